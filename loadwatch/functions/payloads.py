@@ -22,11 +22,12 @@ from pyspark.sql.types import (
 
 Converter = Callable[[Column, DataType], Column]
 
-_TAG = "s"
+# A space, so it can follow every quote: it tags a string's start and is harmless after its end.
+_TAG = " "
 _END = "end"
-# What follows a string's opening quote. The closing quote is optional so that a cut-off string
-# is scanned once, not once per escaped quote in it.
-_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+# Escapes are spelled out first, which leaves only the quotes that delimit strings.
+_TAGGING = (("\\\\", r"\u005c"), ('\\"', r"\u0022"), ('"', '"' + _TAG))
+_TAGGED_STRING = rf'"{_TAG}((?:[^"\\]++|\\.)*+")'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -42,8 +43,9 @@ def parse_payload(payload: str, names: Sequence[str] | None = None) -> Column:
         tagged_names = [_TAG + name for name in names]
         members = StructType([StructField(name, StringType()) for name in [*tagged_names, _END]])
     layout = StructType().add("items", ArrayType(members)).add("damaged", StringType())
-    text = F.try_validate_utf8(F.col(payload).cast("string"))
-    tagged = F.regexp_replace(text, '"' + _STRING_REST, f'"{_TAG}$1')
+    tagged = F.try_validate_utf8(F.col(payload).cast("string"))
+    for found, replacement in _TAGGING:
+        tagged = F.replace(tagged, F.lit(found), F.lit(replacement))
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END}":""}}]}}'))
     return F.from_json(wrapped, layout, _STRICT_JSON)
 
@@ -56,21 +58,19 @@ def payload_object(parsed: Column) -> Column:
 
 
 def member(json_object: Column, name: str) -> Column:
-    """One of the members that `parse_payload` was asked for by name."""
+    """A member's value, for the functions below; null if it is missing or holds JSON null."""
     return json_object[_TAG + name]
 
 
-def member_list(json_object: Column) -> Column:
-    """All members as (name, value) pairs; of repeated names only the last remains."""
-    names, entries = F.map_keys(json_object), F.map_entries(json_object)
+def without_repeats(json_object: Column) -> Column:
+    """The map of all members, in which only the last of each repeated name remains."""
+    names = F.map_keys(json_object)
     last_of_each = F.filter(
-        entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry.key)
+        F.map_entries(json_object),
+        lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"]),
     )
     all_differ = F.size(F.array_distinct(names)) == F.size(names)
-    return F.transform(
-        F.when(all_differ, entries).otherwise(last_of_each),
-        lambda entry: F.struct(string_content(entry.key).alias("name"), entry.value.alias("value")),
-    )
+    return F.when(all_differ, json_object).otherwise(F.map_from_entries(last_of_each))
 
 
 def json_type(value: Column) -> Column:
@@ -101,12 +101,14 @@ def string_content(value: Column) -> Column:
 
 def strict_value(value: Column, kind: DataType) -> Column:
     """The value as `kind`; null unless it has just that JSON type and fits."""
-    return string_content(value) if expected_json_type(kind) == "string" else value.try_cast(kind)
+    if expected_json_type(kind) == "string":
+        return string_content(value)
+    return F.when(~value.startswith(_TAG), value.try_cast(kind))
 
 
 def lenient_value(value: Column, kind: DataType) -> Column:
     """As `strict_value`, except that a text column takes any other value as its JSON text."""
     if expected_json_type(kind) != "string":
         return strict_value(value, kind)
-    json_text = F.regexp_replace(value, f'"{_TAG}{_STRING_REST}', '"$1')
+    json_text = F.regexp_replace(value, _TAGGED_STRING, '"$1')
     return F.coalesce(string_content(value), json_text)

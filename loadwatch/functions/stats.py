@@ -29,11 +29,16 @@ def holds(condition: Column) -> Column:
 
 
 def reaches(statistic: Column, threshold: Column | float) -> Column:
-    return holds(F.round(statistic, DECIMALS) >= threshold)
+    return _is_near_or_above(statistic, threshold) & (F.round(statistic, DECIMALS) >= threshold)
 
 
 def exceeds(statistic: Column, threshold: Column | float) -> Column:
-    return holds(F.round(statistic, DECIMALS) > threshold)
+    return _is_near_or_above(statistic, threshold) & (F.round(statistic, DECIMALS) > threshold)
+
+
+def _is_near_or_above(statistic: Column, threshold: Column | float) -> Column:
+    """A cheap first test that spares most rows the slow decimal arithmetic; false for null."""
+    return holds(statistic >= threshold - NOISE)
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _WIRE_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -23,8 +24,9 @@ def micros(span: timedelta) -> int:
 
 def parse_wire_time(text: Column | str) -> Column:
     """The instant that a wire time names; null for any other text and for impossible dates."""
-    iso_text = F.concat(F.overlay(text, F.lit("T"), 11), F.lit("Z"))
-    return F.when(F.rlike(text, F.lit(_WIRE_TIME)), iso_text.try_cast("timestamp"))
+    on_the_clock = F.overlay(text, F.lit("T"), 11).try_cast("timestamp_ntz")
+    seconds = F.timestamp_diff("SECOND", F.expr(_EPOCH), on_the_clock)
+    return F.when(F.rlike(text, F.lit(_WIRE_TIME)), F.timestamp_seconds(seconds))
 
 
 def format_wire_time(time: Column | str) -> Column:
@@ -34,8 +36,7 @@ def format_wire_time(time: Column | str) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """An instant as yyyy-MM-dd HH:mm:ss on the UTC clock."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), F.expr(_EPOCH)).cast("string")
 
 
 def utc_date(time: Column | str) -> Column:

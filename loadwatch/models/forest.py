@@ -14,12 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType
 
 from loadwatch.functions.stats import holds, is_finite
 from loadwatch.models.isolation_trees import Trees, grow_forests, isolation_scores
 from loadwatch.operators.joins import attach
-from loadwatch.operators.quantiles import quantiles
+from loadwatch.operators.quantiles import as_ratio, quantiles
+from loadwatch.schemas import DOUBLE, layout
 from loadwatch.session import materialize, shuffle_partitions
 from loadwatch.settings import ForestSettings
 from loadwatch.sources.tables import Table
@@ -65,12 +66,12 @@ def iforest_scores(
     """
     rows = df.withColumn("_vector", feature_vector(features)).where("_vector IS NOT NULL")
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
-    large = sizes.where(F.col("_size") > min(_pool_rows(settings), shard_rows))
+    large = materialize(sizes.where(F.col("_size") > min(_pool_rows(settings), shard_rows)))
     size = F.coalesce("_size", F.lit(1))
     shards = F.ceil(size / shard_rows)
     destinations = F.when(F.col("_pooled"), F.sequence(F.lit(0), shards - 1))
     placed = (
-        attach(rows, large, by, "left")
+        attach(rows, large, by, "left", stored=True)
         .withColumn("_home", F.pmod(F.xxhash64(*key), shards))
         .withColumn("_pooled", _in_pool(key, size, settings))
         .withColumn("_shard", F.explode(destinations.otherwise(F.array("_home"))))
@@ -80,15 +81,22 @@ def iforest_scores(
         placed.repartition(shuffle_partitions(df.sparkSession), *by, "_shard")
         .withColumn("_place", F.row_number().over(Window.partitionBy(*by, "_shard").orderBy(*key)))
         .sortWithinPartitions(*by, "_shard", *key)
-        .select(*df.columns, "_vector", "_place", "_pooled", F.expr("_shard = _home AS _at_home"))
+        .withColumns({"_at_home": F.expr("_shard = _home"), "_is_split": shards > 1})
     )
-    added = [StructField("score", DoubleType())]
-    if explain:
-        added.append(StructField("credit", ArrayType(DoubleType())))
-    score = partial(_score_shards, columns=df.columns, settings=settings, explain=explain)
-    scored = materialize(arranged.mapInArrow(score, StructType(df.schema.fields + added)))
-    judged = attach(scored, _cutoffs(scored, by, settings), by)
-    return judged.withColumn("iso_pred", iso_prediction(F.col("cutoff"))).drop("cutoff")
+    kept = arranged.select(*df.columns, "_is_split").schema
+    added = {"score": DOUBLE, "cutoff": DOUBLE} | ({"credit": ArrayType(DOUBLE)} if explain else {})
+    scored = arranged.select(*kept.names, "_vector", "_place", "_pooled", "_at_home").mapInArrow(
+        partial(_score_shards, columns=kept.names, settings=settings, explain=explain),
+        layout(kept, **added),
+    )
+    # A shard knows the cutoff only if it holds its whole group.
+    if not large.where(F.col("_size") > shard_rows).isEmpty():
+        scored = materialize(scored)
+        overall = _cutoffs(scored.where("_is_split"), by, settings)
+        scored = attach(scored.withColumnRenamed("cutoff", "_own"), overall, by, "left")
+        scored = scored.withColumn("cutoff", F.coalesce("cutoff", "_own"))
+    judged = scored.withColumn("iso_pred", iso_prediction(F.col("cutoff")))
+    return judged.drop("cutoff", "_own", "_is_split")
 
 
 def iforest_anomalies(
@@ -251,6 +259,14 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _shard_cutoffs(scores: np.ndarray, shard_of: np.ndarray, settings: ForestSettings) -> np.ndarray:
+    """For each row, its shard's greatest score that does not lie above the cutoff quantile."""
+    _, starts, sizes = np.unique(shard_of, return_index=True, return_counts=True)
+    steps, scale = as_ratio(1 - settings.contamination)
+    ascending = scores[np.lexsort((scores, shard_of))]
+    return np.repeat(ascending[starts + (sizes - 1) * steps // scale], sizes)
+
+
 def _score_shards(
     batches: Iterator[pa.RecordBatch], columns: list[str], settings: ForestSettings, explain: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -261,7 +277,9 @@ def _score_shards(
         forests = grow_forests(points[pooled], np.bincount(shard_of[pooled]), settings)
         credit = np.zeros_like(points[at_home]) if explain else None
         scores = isolation_scores(forests, points[at_home], shard_of[at_home], credit)
-        scored = shards.select(columns).filter(at_home).append_column("score", pa.array(scores))
+        cutoffs = _shard_cutoffs(scores, shard_of[at_home], settings)
+        scored = shards.select(columns).filter(at_home)
+        scored = scored.append_column("score", [scores]).append_column("cutoff", [cutoffs])
         if explain:
             offsets = np.arange(0, credit.size + 1, credit.shape[1])
             per_tree = pa.ListArray.from_arrays(offsets, credit.ravel() / settings.trees)

@@ -43,7 +43,7 @@ def fit_volume_model(training: DataFrame, time: str, coverage: float = 0.9) -> D
         .where(F.col("training_rows") >= MIN_ROWS)
     )
 
-    ratios = attach(rows, model, BY_TABLE).withColumn("ratio", F.col(ROW_COUNT) / _level())
+    ratios = _ratios(rows, model, _level())
     factors = (
         quantiles(ratios, "ratio", [*BY_TABLE, "weekday"], {"factor": 0.5})
         .where(F.col("value_count") >= MIN_ROWS_PER_WEEKDAY)
@@ -52,7 +52,7 @@ def fit_volume_model(training: DataFrame, time: str, coverage: float = 0.9) -> D
     )
     model = materialize(join_groups(model, factors, BY_TABLE, "left"))
 
-    ratios = attach(rows, model, BY_TABLE).withColumn("ratio", F.col(ROW_COUNT) / _expected())
+    ratios = _ratios(rows, model, _expected())
     tails = {"low_ratio": (1 - coverage) / 2, "high_ratio": (1 + coverage) / 2}
     band = quantiles(ratios, "ratio", BY_TABLE, tails).drop("value_count")
     return join_groups(model, band, BY_TABLE)
@@ -76,6 +76,11 @@ def apply_volume_model(loads: DataFrame, time: str, model: DataFrame) -> DataFra
     )
 
 
+def _ratios(rows: DataFrame, model: DataFrame, expected: Column) -> DataFrame:
+    modelled = attach(rows, model, BY_TABLE, stored=True)
+    return modelled.withColumn("ratio", F.col(ROW_COUNT) / expected)
+
+
 def _calendar(time: str) -> list[Column]:
     quarter = F.pmod(interval_number(time, timedelta(hours=6)), F.lit(4)).cast("int")
     return [quarter.alias("quarter"), F.weekday(utc_date(time)).alias("weekday")]

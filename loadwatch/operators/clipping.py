@@ -46,7 +46,7 @@ def zscore_clipping(
     if oversized.isEmpty():
         passes = _clip_within_tasks(histogram, value, by, reach, max_passes)
     else:
-        sized = attach(histogram, oversized, by, "left")
+        sized = attach(histogram, oversized, by, "left", stored=True)
         small, large = sized.where("_values IS NULL"), sized.where("_values IS NOT NULL")
         passes = _clip_within_tasks(small, value, by, reach, max_passes).unionByName(
             _clip_across_tasks(large, value, by, reach, max_passes)
@@ -83,7 +83,7 @@ def _clip_across_tasks(
         steps.append(step)
         if step.isEmpty():
             break
-        bounded = attach(histogram, step.select(*by, "low", "high"), by)
+        bounded = attach(histogram, step.select(*by, "low", "high"), by, stored=True)
         remaining = bounded.where(F.col(value).between(F.col("low"), F.col("high")))
     in_order = F.sort_array(F.collect_list(F.struct("clip_round", "low", "high", "moments")))
     return reduce(DataFrame.union, steps).groupBy(*by).agg(in_order.alias("passes"))

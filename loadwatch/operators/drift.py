@@ -40,8 +40,8 @@ def both_sides(base: DataFrame, cur: DataFrame, columns: Sequence[str]) -> DataF
 
 def side_counts() -> list[Column]:
     """Aggregates `base_rows` and `cur_rows` over the result of `both_sides`."""
-    is_current = F.col("is_current")
-    return [F.count_if(~is_current).alias("base_rows"), F.count_if(is_current).alias("cur_rows")]
+    sides = {"base_rows": ~F.col("is_current"), "cur_rows": F.col("is_current")}
+    return [F.count(F.when(on_side, 1)).alias(name) for name, on_side in sides.items()]
 
 
 def cumulative_counts(

@@ -20,15 +20,19 @@ def join_groups(
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def attach(rows: DataFrame, facts: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, facts: DataFrame, by: Sequence[str], how: str = "inner", stored: bool = False
+) -> DataFrame:
     """Give every row the columns of its group's one row in `facts`; `how` is inner or left.
 
-    `facts` is computed once and measured. It is broadcast if it fits the session's threshold.
-    Beyond that both sides are shuffled, with hot groups spread over many tasks.
+    `facts` is computed once, unless it is `stored` already, and measured. It is broadcast if it
+    fits the session's threshold. Beyond that both sides are shuffled, with hot groups spread over
+    many tasks.
     """
     if not by:
         return _attach_single_row(rows, facts, how)
-    facts = materialize(facts)
+    if not stored:
+        facts = materialize(facts)
     if _size_in_bytes(facts) <= broadcast_limit(rows.sparkSession):
         return join_groups(rows, F.broadcast(facts), by, how)
     return _salted_join(rows, facts, by, how)

@@ -5,12 +5,17 @@ and sums of squares are therefore kept as exact decimals, and turned into double
 mean has been taken out. Other numeric types use Spark's floating-point aggregates.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, ShortType
 
+from loadwatch.functions.evaluation import computed_once
+from loadwatch.functions.stats import is_finite
+
+_SHORT_WINDOW = 32
+
 
 def power_sums(value: str, weight: str | None = None) -> dict[str, Column]:
     """Aggregates `n`, `total` and `squares` of 32-bit integers. They merge by addition."""
@@ -44,6 +49,39 @@ def with_moments(df: DataFrame, value: str, frame: WindowSpec, name: str = "mome
     return _finish(df.withColumn(name, _tally(df, value, frame)), name)
 
 
+def with_trailing_moments(
+    df: DataFrame, window: WindowSpec, value: str, sizes: Mapping[str, int]
+) -> DataFrame:
+    """Under each name in `sizes`, add the moments of that many rows up to this one.
+
+    They are null if one of those rows has no value. A short window is summed as the earlier rows'
+    differences from the current one, which is as accurate as decimals and several times faster.
+    """
+    if max(sizes.values()) > _SHORT_WINDOW:
+        for name, size in sizes.items():
+            frame = window.rowsBetween(1 - size, 0)
+            complete = F.col(f"{name}.n") == F.count("*").over(frame)
+            df = with_moments(df, value, frame, name).withColumn(name, F.when(complete, F.col(name)))
+        return df
+
+    # A row before the start of the group stands in as the current one and so adds nothing.
+    current = F.col(value)
+    gaps = {
+        f"_gap{back}": F.call_function("lag", current, F.lit(back), current).over(window)
+        - current.cast("double")
+        for back in range(1, max(sizes.values()))
+    }
+    lagged = df.withColumns({**gaps, "_gap0": current * 0.0, "_seen": F.row_number().over(window)})
+    for name, size in sizes.items():
+        n = F.least("_seen", F.lit(size)).cast("long")
+        total = F.expr(" + ".join(f"_gap{back}" for back in range(size)))
+        squares = F.expr(" + ".join(f"_gap{back} * _gap{back}" for back in range(size)))
+        spread = F.sqrt(n * squares - total * total) / n
+        found = _moments(n, current.cast("double"), total / n, spread)
+        lagged = lagged.withColumn(name, computed_once(F.when(is_finite(total), found)))
+    return lagged.drop(*gaps, "_gap0", "_seen")
+
+
 def mean(moments: str = "moments") -> Column:
     return F.col(f"{moments}.centre") + F.col(f"{moments}.offset")
 
@@ -78,7 +116,8 @@ def _tally(df: DataFrame, value: str, frame: WindowSpec | None) -> Column:
 def _finish(df: DataFrame, name: str) -> DataFrame:
     tally = F.col(name)
     if "squares" in df.schema[name].dataType.names:
-        return df.withColumn(name, moments_of_sums(tally["n"], tally["total"], tally["squares"]))
+        exact = moments_of_sums(tally["n"], tally["total"], tally["squares"])
+        return df.withColumn(name, computed_once(exact))
     constant = tally["low"] == tally["high"]
     centre = F.when(constant, tally["low"]).otherwise(tally["mean"]).cast("double")
     spread = F.when(constant, 0.0).otherwise(F.nanvl(tally["deviation"], F.lit(None)))

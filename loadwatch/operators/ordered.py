@@ -17,9 +17,10 @@ from loadwatch.session import shuffle_partitions
 
 SLICE = "_slice"
 
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 2**15
-_SAMPLES_PER_SLICE = 16
+# There is normally one slice per shuffle partition, within these limits on their number and size.
+_MIN_SLICES, _MAX_SLICES = 4, 2**14
+_MIN_SLICE_ROWS, _MAX_SLICE_ROWS = 10_000, 20_000_000
+_SAMPLES_PER_SLICE, _MAX_SAMPLES = 100, 400_000
 
 
 def rows_before(window: WindowSpec) -> WindowSpec:
@@ -43,37 +44,36 @@ class SlicedWindow:
 
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
         self.by, self.order = list(by), list(order)
+        self.in_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
+        self.across_slices = Window.partitionBy(*by).orderBy(SLICE)
         self._group = F.xxhash64(F.lit(0), *by)
         self._position = F.struct(self._group.alias("_group"), *order)
-        partitions = shuffle_partitions(like.sparkSession)
-        self._slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
-        self._cuts = self._sample_cuts(like)
-        self._in_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
-        self._across_slices = Window.partitionBy(*by).orderBy(SLICE)
-
-    def _sample_cuts(self, like: DataFrame) -> Column:
-        """Evenly spaced positions from a sample whose size depends on the slice count alone."""
-        fraction = min(1.0, self._slices * _SAMPLES_PER_SLICE / max(like.count(), 1))
-        sample = like.sample(fraction, seed=0).select(self._position.alias("position"))
-        ranked = sample.agg(F.sort_array(F.collect_list("position")).alias("ranked"))
-        stride = F.ceil(F.size("ranked") / self._slices)
-        cuts = F.filter("ranked", lambda _, i: (i > 0) & (i % stride == 0))
-        as_json = ranked.select(F.to_json(cuts)).first()[0]
-        return F.from_json(F.lit(as_json), ArrayType(sample.schema["position"].dataType))
+        rows = like.count()
+        parallel = min(shuffle_partitions(like.sparkSession), rows // _MIN_SLICE_ROWS)
+        self._slices = min(max(parallel, rows // _MAX_SLICE_ROWS, _MIN_SLICES), _MAX_SLICES)
+        self._cuts = self._sample_cuts(like, rows)
+
+    def _sample_cuts(self, like: DataFrame, rows: int) -> Column:
+        """Evenly spaced positions, as a constant array, from a sample of bounded size."""
+        wanted = min(self._slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
+        sample = like.sample(min(1.0, wanted / max(rows, 1)), seed=0)
+        ranked = sample.select(self._position.alias("at")).orderBy("at").limit(2 * wanted)
+        found = [row[0] for row in ranked.select(F.to_json("at")).collect()]
+        cuts = [found[k * len(found) // self._slices] for k in range(1, self._slices) if found]
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(ranked.schema["at"].dataType))
 
     def with_slice(self, df: DataFrame) -> DataFrame:
         """Add the slice number: how many cuts lie at or before the row, by binary search."""
-        strides = [2**bit for bit in reversed(range((self._slices - 1).bit_length()))]
+        searching = df.withColumns({"_position": self._position, SLICE: F.lit(0)})
+        for bit in reversed(range((self._slices - 1).bit_length())):
+            is_behind = F.get(self._cuts, F.col(SLICE) + (2**bit - 1)) <= F.col("_position")
+            stride = F.when(is_behind, 2**bit).otherwise(0)
+            searching = searching.withColumn(SLICE, F.col(SLICE) + stride)
+        return searching.drop("_position")
 
-        def advance(passed: Column, stride: Column) -> Column:
-            is_behind = F.get(self._cuts, passed + stride - 1) <= F.col("_position")
-            return F.when(is_behind, passed + stride).otherwise(passed)
-
-        return (
-            df.withColumn("_position", self._position)
-            .withColumn(SLICE, F.aggregate(F.lit(strides), F.lit(0), advance))
-            .drop("_position")
-        )
+    def spread(self, sliced: DataFrame) -> DataFrame:
+        """Give each slice a task of its own."""
+        return sliced.repartitionById(self._slices, SLICE)
 
     def look_back(
         self, df: DataFrame, rows: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]
@@ -85,32 +85,30 @@ class SlicedWindow:
         """
         follows_cut = F.get(self._cuts, F.col(SLICE) - 1)["_group"].eqNullSafe(self._group)
         precedes_cut = F.get(self._cuts, F.col(SLICE))["_group"].eqNullSafe(self._group)
-        marked = self.with_slice(df).withColumns(
-            {
-                "_head": follows_cut & (F.row_number().over(self._in_slice) <= rows),
-                "_tail": precedes_cut & F.lead(SLICE, rows).over(self._in_slice).isNull(),
-            }
-        )
+        head = follows_cut & (F.row_number().over(self.in_slice) <= rows)
+        tail = precedes_cut & F.lead(SLICE, rows).over(self.in_slice).isNull()
+        sliced = self.spread(self.with_slice(df))
+        inner = compute(sliced, self.in_slice).withColumn("_head", head).where("NOT _head")
+        near_cuts = sliced.withColumns({"_head": head, "_tail": tail}).where("_head OR _tail")
         whole_group = Window.partitionBy(*self.by).orderBy(*self.order)
-        inner = compute(marked, self._in_slice).where("NOT _head")
-        heads = compute(marked.where("_head OR _tail"), whole_group).where("_head")
-        return inner.unionByName(heads).drop(SLICE, "_head", "_tail")
+        heads = compute(near_cuts.drop("_tail"), whole_group).where("_head")
+        return inner.unionByName(heads).drop(SLICE, "_head")
 
     def running_totals(self, df: DataFrame, amounts: Sequence[str]) -> DataFrame:
-        """For each non-null amount, add `<amount>_so_far`, this row included, and `<amount>_total`."""
+        """Add `<amount>_so_far`, this row included, and `<amount>_total` of non-null amounts."""
         sliced = self.with_slice(df)
         per_slice = sliced.groupBy(*self.by, SLICE).agg(*[F.sum(a).alias(a) for a in amounts])
         offsets, local, combined = {}, {}, {}
         for amount in amounts:
             added = F.sum(amount)
             so_far, total = f"{amount}_so_far", f"{amount}_total"
-            offsets[f"_{so_far}"] = added.over(rows_before(self._across_slices))
-            offsets[f"_{total}"] = added.over(all_rows(self._across_slices))
-            local[so_far] = added.over(rows_so_far(self._in_slice))
-            local[total] = added.over(all_rows(self._in_slice))
+            offsets[f"_{so_far}"] = added.over(rows_before(self.across_slices))
+            offsets[f"_{total}"] = added.over(all_rows(self.across_slices))
+            local[so_far] = added.over(rows_so_far(self.in_slice))
+            local[total] = added.over(all_rows(self.in_slice))
             combined[so_far] = F.col(so_far) + F.coalesce(f"_{so_far}", F.lit(0))
             combined[total] = F.coalesce(f"_{total}", total)
-        joined = self.join_across_cuts(sliced.withColumns(local), per_slice, offsets)
+        joined = self.join_across_cuts(self.spread(sliced).withColumns(local), per_slice, offsets)
         return joined.withColumns(combined).drop(SLICE, *offsets)
 
     def row_numbers(self, df: DataFrame, name: str) -> DataFrame:
@@ -126,11 +124,11 @@ class SlicedWindow:
         for name in columns:
             latest = F.last(name, ignorenulls=True)
             closing.append(F.max_by(name, F.when(F.isnotnull(name), position)).alias(name))
-            offsets[f"_{name}_earlier"] = latest.over(rows_before(self._across_slices))
-            local[name] = latest.over(rows_before(self._in_slice))
+            offsets[f"_{name}_earlier"] = latest.over(rows_before(self.across_slices))
+            local[name] = latest.over(rows_before(self.in_slice))
             combined[name] = F.coalesce(name, f"_{name}_earlier")
         per_slice = sliced.groupBy(*self.by, SLICE).agg(*closing)
-        joined = self.join_across_cuts(sliced.withColumns(local), per_slice, offsets)
+        joined = self.join_across_cuts(self.spread(sliced).withColumns(local), per_slice, offsets)
         return joined.withColumns(combined).drop(SLICE, *offsets)
 
     def join_across_cuts(
@@ -141,10 +139,11 @@ class SlicedWindow:
         Groups that lie within one slice get nulls. A cut splits only one group, so the broadcast
         holds at most two rows per cut, however large the data is.
         """
-        parts = F.count("*").over(all_rows(self._across_slices))
+        parts = F.count("*").over(all_rows(self.across_slices))
         wanted = [column.alias(name) for name, column in columns.items()]
-        split = per_slice.select(*self.by, SLICE, parts.alias("_parts"), *wanted).where("_parts > 1")
-        return join_groups(sliced, F.broadcast(split.drop("_parts")), [*self.by, SLICE], "left")
+        counted = per_slice.select(*self.by, SLICE, parts.alias("_parts"), *wanted)
+        split = counted.where("_parts > 1").drop("_parts")
+        return join_groups(sliced, F.broadcast(split), [*self.by, SLICE], "left")
 
 
 def trailing_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], n: int) -> DataFrame:

@@ -29,8 +29,7 @@ def quantiles(
     ranked = _rank_values(df, value, by, like)
     columns = []
     for name, fraction in fractions.items():
-        # Whole-number arithmetic, because 0.9 * 10 must be position 9 and not just short of it.
-        steps, scale = Fraction(fraction).limit_denominator(10**6).as_integer_ratio()
+        steps, scale = as_ratio(fraction)
         position = (F.col("n_total") - 1) * steps
         lower = _value_at(value, whole_quotient(position, scale))
         upper = _value_at(value, whole_quotient(position + (scale - 1), scale))
@@ -45,6 +44,11 @@ def bin_edges(df: DataFrame, value: str, by: Sequence[str], bins: int) -> DataFr
     return _rank_values(df, value, by, None).groupBy(*by).agg(edges.alias("edges"))
 
 
+def as_ratio(fraction: float) -> tuple[int, int]:
+    """Numerator and denominator, because 0.7 of 90 must be position 63 and not just short of it."""
+    return Fraction(fraction).limit_denominator(10**6).as_integer_ratio()
+
+
 def _rank_values(df: DataFrame, value: str, by: Sequence[str], like: DataFrame | None) -> DataFrame:
     counts = df.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("n"))
     return SlicedWindow(df if like is None else like, by, [value]).running_totals(counts, ["n"])

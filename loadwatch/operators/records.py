@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from loadwatch.functions import loads as load_fields
 from loadwatch.functions import payloads
+from loadwatch.functions.evaluation import computed_once
 from loadwatch.functions.stats import holds
 from loadwatch.functions.times import (
     format_wire_time,
@@ -91,13 +92,27 @@ def payload_validate(
     )
 
 
-def json_members(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add `members`, the payload's top-level (name, value) pairs; null unless it is an object.
+def json_members(
+    messages: DataFrame, payload: str = "payload", context: Sequence[str] = ()
+) -> DataFrame:
+    """One row per top-level member of each payload that is a JSON object.
 
-    Read the values with `json_type` and `string_content` from `loadwatch.functions.payloads`.
+    Adds `member_name`, `json_type` and the member's `place` from 0, and repeats on each row the
+    string members named in `context`. An empty object gives one row without a member.
     """
-    members = payloads.member_list(F.col("_object"))
-    return _with_object(messages, payload, None).withColumn("members", members).drop("_object")
+    json_object = F.col("_object")
+    parsed = _with_object(messages, payload, None)
+    members = (
+        parsed.withColumn("_object", computed_once(payloads.without_repeats(json_object)))
+        .where(json_object.isNotNull())
+        .withColumns({n: payloads.string_content(payloads.member(json_object, n)) for n in context})
+        .select("*", F.posexplode_outer(json_object).alias("place", "_name", "_value"))
+    )
+    described = {
+        "member_name": payloads.string_content(F.col("_name")),
+        "json_type": payloads.json_type(F.col("_value")),
+    }
+    return members.withColumns(described).drop("_object", "_name", "_value")
 
 
 def json_encode(records: DataFrame) -> DataFrame:
@@ -148,7 +163,7 @@ def wire_timestamps(df: DataFrame, names: Mapping[str, str] = TYPED_TIMES) -> Da
 
 def with_event_time(loads: DataFrame) -> DataFrame:
     """The loads whose `table_timestamp` is readable, with that instant as `event_time`."""
-    timed = loads.withColumn("event_time", parse_wire_time("table_timestamp"))
+    timed = loads.withColumn("event_time", computed_once(parse_wire_time("table_timestamp")))
     return timed.where("event_time IS NOT NULL")
 
 

@@ -1,10 +1,10 @@
 """Changes in the shape of raw JSON messages, which decoding to a fixed schema would hide."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwatch.functions.payloads import expected_json_type, json_type, string_content
+from loadwatch.functions.payloads import expected_json_type
 from loadwatch.operators.drift import both_sides, side_counts
 from loadwatch.operators.joins import attach
 from loadwatch.operators.records import json_members
@@ -48,25 +48,20 @@ def member_presence(base: DataFrame, cur: DataFrame, payload: str = "payload") -
     )
 
 
-def first_sightings(messages: DataFrame, schema: StructType = LOAD_RECORD) -> DataFrame:
-    """The first message in which each upstream table sent each member with each JSON type.
+def first_sightings(
+    messages: DataFrame, known: DataFrame, schema: StructType = LOAD_RECORD
+) -> DataFrame:
+    """The first message with each combination of table, member and JSON type that is not `known`.
 
     `verdict` compares the sighting with `schema`: 'expected', 'wrong_type' or 'unknown_member'.
     """
-    sender = F.get(F.filter("members", lambda member: member["name"] == "table_name"), 0)
+    # Finding each debut's time needs no sort. Only the messages of those times are then ranked.
+    debuts = _sightings(messages).agg(F.min("broker_time").alias("broker_time"))
+    debut_times = join_groups(debuts, known, SIGHTING_KEY, "anti").select("broker_time").distinct()
     arrival = F.struct(F.col("broker_time").alias("first_seen"), *MESSAGE_KEY)
-    sightings = (
-        json_members(messages)
-        .select(arrival.alias("arrival"), string_content(sender["value"]).alias("sender"), "members")
-        .select("arrival", "sender", F.inline("members"))
-        .where("value IS NOT NULL")
-        .groupBy(
-            F.col("sender").alias("table_name"),
-            F.col("name").alias("member_name"),
-            json_type(F.col("value")).alias("json_type"),
-        )
-        .agg(F.min("arrival").alias("arrival"))
-    )
+    candidates = _sightings(attach(messages, debut_times, ["broker_time"]))
+    earliest = candidates.agg(F.min(arrival).alias("arrival"))
+    sightings = join_groups(earliest, known, SIGHTING_KEY, "anti")
     declared = F.map_from_arrays(
         F.lit(schema.names), F.lit([expected_json_type(field.dataType) for field in schema])
     )
@@ -79,19 +74,18 @@ def first_sightings(messages: DataFrame, schema: StructType = LOAD_RECORD) -> Da
     return sightings.select(*SIGHTING_KEY, "arrival.*", verdict.alias("verdict"))
 
 
+def _sightings(messages: DataFrame) -> GroupedData:
+    members = json_members(messages, context=["table_name"])
+    return members.where("json_type IS NOT NULL").groupBy(*SIGHTING_KEY)
+
+
 def _member_counts(base: DataFrame, cur: DataFrame, payload: str) -> DataFrame:
     """Messages per member and type. Every object, even `{}`, is in one `opens_object` count."""
-    members = json_members(both_sides(base, cur, [payload]), payload).select(
-        "is_current",
-        F.isnotnull("members").alias("is_object"),
-        F.posexplode_outer("members").alias("place", "member"),
-    )
-    return members.groupBy(
-        F.col("member.name").alias("member_name"),
-        json_type(F.col("member.value")).alias("json_type"),
-        F.expr("is_object AND coalesce(place, 0) = 0").alias("opens_object"),
-    ).agg(*side_counts())
+    members = json_members(both_sides(base, cur, [payload]), payload)
+    opens_object = (F.zeroifnull("place") == 0).alias("opens_object")
+    return members.groupBy("member_name", "json_type", opens_object).agg(*side_counts())
 
 
 def _types_seen(rows: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_set(F.when(F.col(rows) > 0, F.col("json_type")))), ",")
+    seen = F.collect_set(F.when(F.col(rows) > 0, F.col("json_type")))
+    return F.array_join(F.sort_array(seen), ",")

@@ -35,17 +35,14 @@ def trailing_quantiles(
     summaries: DataFrame, by: Sequence[str], date: str, days: int, fractions: Mapping[str, float]
 ) -> DataFrame:
     """For each daily summary, the `row_count` and quantiles of the `days` days that end with it."""
-    spans = summaries.withColumn("_age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-    merged = spans.groupBy(*by, F.date_add(date, "_age").alias(date)).agg(
-        F.min("_age").alias("_age"),
-        F.sum("row_count").alias("row_count"),
-        F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"),
+    span = Window.partitionBy(*by).orderBy(F.unix_date(date)).rangeBetween(1 - days, 0)
+    merged = F.kll_merge_agg_bigint("sketch", KLL_SIZE).over(span)
+    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(fractions.values())))
+    covered = summaries.select(
+        *by, date, F.sum("row_count").over(span).alias("row_count"), estimates.alias("estimates")
     )
-    estimates = [
-        F.kll_sketch_get_quantile_bigint("sketch", F.lit(fraction)).cast("double").alias(name)
-        for name, fraction in fractions.items()
-    ]
-    return merged.where("_age = 0").select(*by, date, "row_count", *estimates)
+    named = {name: F.get("estimates", i).cast("double") for i, name in enumerate(fractions)}
+    return covered.withColumns(named).drop("estimates")
 
 
 def distinct_summaries(df: DataFrame, date: str, counted: Mapping[str, str]) -> DataFrame:

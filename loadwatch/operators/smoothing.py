@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -32,11 +32,10 @@ def with_ewma(
     compute, `like` gives a similar frame to plan the work from.
     """
     window = SlicedWindow(df if like is None else like, by, order)
-    in_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
     numbered = (
-        window.with_slice(df)
-        .withColumn("_step", F.row_number().over(in_slice))
-        .withColumn("_seed", F.first(value).over(in_slice))
+        window.spread(window.with_slice(df))
+        .withColumn("_step", F.row_number().over(window.in_slice))
+        .withColumn("_seed", F.first(value).over(window.in_slice))
         .sortWithinPartitions(*by, SLICE, *order)
     )
     added = [StructField(name, DoubleType()) for name in ("_before", "_after")]
@@ -57,7 +56,7 @@ def with_ewma(
         return average + F.pow(1 - alpha, steps) * F.zeroifnull(entering - seed)
 
     earlier_slices = F.collect_list(F.struct("_seed", "_step", "_after")).over(
-        rows_before(Window.partitionBy(*by).orderBy(SLICE))
+        rows_before(window.across_slices)
     )
     carried = F.aggregate(
         earlier_slices,

@@ -28,7 +28,7 @@ def apply_table_rules(
         "z_threshold": _positive_or("z_threshold", defaults.z_threshold),
     }
     watched = (
-        attach(narrow, rules, BY_TABLE, "left")
+        attach(narrow, rules, BY_TABLE, "left", stored=True)
         .where(is_default_or("enable_rules", "true"))
         .withColumns(in_effect)
     )

@@ -92,5 +92,5 @@ def _double_pointers(
             return passed
         passed = passed.union(reached)
         second_hop = links.select(*by, F.col(time).alias("_next"), F.col("_next").alias("_beyond"))
-        doubled = attach(links, second_hop, [*by, "_next"])
+        doubled = attach(links, second_hop, [*by, "_next"], stored=True)
         links = doubled.select(*by, time, F.col("_beyond").alias("_next"))

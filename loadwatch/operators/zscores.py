@@ -10,12 +10,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadwatch.functions.stats import exceeds, reaches
+from loadwatch.functions.evaluation import computed_once
+from loadwatch.functions.stats import exceeds, reaches, whole_quotient
 from loadwatch.operators import moments
-from loadwatch.operators.joins import attach, join_groups
+from loadwatch.operators.joins import attach
 from loadwatch.operators.ordered import SlicedWindow, trailing_rows
 from loadwatch.operators.readings import with_placeholders
 
+_LEG_ROWS = 1024
+
 
 def window_moments(
     df: DataFrame, value: str, by: Sequence[str], order: Sequence[str], n: int = 10
@@ -59,8 +62,8 @@ def zscore_rolling(
     threshold: float = 2.5,
 ) -> DataFrame:
     """Rows whose |z| over themselves and the `n - 1` rows before reaches `threshold`."""
-    window = SlicedWindow(df, by, order)
-    scored = window.look_back(df, n - 1, partial(_trailing_moments, value=value, n=n))
+    score = partial(moments.with_trailing_moments, value=value, sizes={"moments": n})
+    scored = SlicedWindow(df, by, order).look_back(df, n - 1, score)
     return _spell_out(scored, value).where(reaches(F.abs("zscore"), threshold))
 
 
@@ -80,16 +83,24 @@ def with_rolling_zscore(
         "_squares": (whole * whole).cast("decimal(22,0)"),
     }
     totals = SlicedWindow(df, by, order).running_totals(df.withColumns(terms), list(terms))
-    before_window = totals.select(
-        *by,
-        (F.col("_rows_so_far") + F.col(size)).alias("_rows_so_far"),
-        *[F.col(f"{term}_so_far").alias(f"{term}_before") for term in terms],
-    )
-    paired = join_groups(totals, before_window, [*by, "_rows_so_far"], "left")
-    rows, n, total, squares = (F.col(f"{t}_so_far") - F.zeroifnull(f"{t}_before") for t in terms)
+    # Rows that are a window's length apart form a lane, so the totals to subtract are one row
+    # back. Lanes are cut into short legs, and a leg's last row is repeated to open the next leg.
+    place, lap = F.col("_rows_so_far"), whole_quotient(F.col("_rows_so_far"), F.col(size))
+    own_leg, next_leg = whole_quotient(lap, _LEG_ROWS), whole_quotient(lap + 1, _LEG_ROWS)
+    leg = Window.partitionBy("_lane", "_leg", *by).orderBy(place)
+    differences = {
+        term: F.col(f"{term}_so_far") - F.lag(f"{term}_so_far", 1, 0).over(leg) for term in terms
+    }
+    rows, n, total, squares = map(F.col, terms)
     complete = F.when(n == rows, moments.moments_of_sums(n, total, squares))
-    scored = paired.withColumn("moments", complete)
-    return scored.select(*df.columns, moments.zscore(value).alias("zscore"))
+    return (
+        totals.withColumn("_lane", place % F.col(size))
+        .withColumn("_leg", F.explode(F.sequence(own_leg, next_leg)))
+        .withColumns(differences)
+        .where(F.col("_leg") == own_leg)
+        .withColumn("moments", computed_once(complete))
+        .select(*df.columns, moments.zscore(value).alias("zscore"))
+    )
 
 
 def zscore_outliers(
@@ -114,12 +125,8 @@ def zscore_sweep(
     `all_row_hits` tests every row and `latest_row_hits` only each group's last.
     `blocked_batches` counts the groups whose last row has no score because of a null.
     """
-
-    def score(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        for n in sizes:
-            rows = _trailing_moments(rows, window, value, n, f"moments_{n}")
-        return rows
-
+    named_sizes = {f"moments_{n}": n for n in sizes}
+    score = partial(moments.with_trailing_moments, value=value, sizes=named_sizes)
     narrow = df.select(*by, *order, value)
     every_row = SlicedWindow(narrow, by, order).look_back(narrow, max(sizes) - 1, score)
     tails = trailing_rows(narrow, by, order, max(sizes))
@@ -153,20 +160,6 @@ def _outcome_of_size(value: str, n: int) -> Column:
     )
 
 
-def _trailing_moments(
-    df: DataFrame, window: WindowSpec, value: str, n: int, name: str = "moments"
-) -> DataFrame:
-    """Add the moments of the last `n` rows; null if one of them has no value."""
-    frame = window.rowsBetween(1 - n, Window.currentRow)
-    counted = df.withColumn("_frame_rows", F.count("*").over(frame))
-    complete = F.when(F.col(f"{name}.n") == F.col("_frame_rows"), F.col(name))
-    return (
-        moments.with_moments(counted, value, frame, name)
-        .withColumn(name, complete)
-        .drop("_frame_rows")
-    )
-
-
 def _spell_out(df: DataFrame, value: str) -> DataFrame:
     scored = {"mean": moments.mean(), "deviation": moments.deviation()}
     return df.withColumns({**scored, "zscore": moments.zscore(value)}).drop("moments")

@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwatch.functions.times import utc_date
 from loadwatch.models.forest import ForestModel, feature_vector
 from loadwatch.operators.bins import bin_counts, psi_of_counts, with_bins
-from loadwatch.operators.joins import join_groups
 from loadwatch.operators.readings import feature_readings
-from loadwatch.operators.schema_drift import SIGHTING_KEY, first_sightings
+from loadwatch.operators.schema_drift import first_sightings
 from loadwatch.schemas import MEASURES
 from loadwatch.sources.tables import Table
 from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Step, append_stream, for_each_trigger
@@ -61,7 +60,7 @@ def start_schema_watch(
 
     def report(batch: DataFrame, step: Step) -> None:
         known = notices.read_or_empty(step.spark, SCHEMA_NOTICES)
-        step.append(notices, join_groups(first_sightings(batch), known, SIGHTING_KEY, "anti"))
+        step.append(notices, first_sightings(batch, known))
 
     return for_each_trigger(messages, report, checkpoint, trigger)
 
