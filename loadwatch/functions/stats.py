@@ -51,6 +51,16 @@ def quotient_to_cents(dividend: Column, divisor: Column | int) -> Column:
     return whole_quotient(dividend.cast("decimal(30,0)") * 200 + divisor, divisor * 2) / 100
 
 
+def percentage_point_change(base_part: str, base_all: str, cur_part: str, cur_all: str) -> Column:
+    """The current percentage minus the baseline's; null if either period is empty.
+
+    The counts meet over a common denominator, so that a change of exactly 5 comes out as 5.0.
+    """
+    base_rows, cur_rows = (F.col(name).cast("decimal(18,0)") for name in (base_all, cur_all))
+    rise = 100 * (F.col(cur_part) * base_rows - F.col(base_part) * cur_rows)
+    return F.try_divide(rise.cast("double"), (base_rows * cur_rows).cast("double"))
+
+
 def psi_term(base_share: Column, cur_share: Column) -> Column:
     """One bin's part of the population stability index; null if a share is unknown."""
     base = F.greatest(base_share, F.lit(SHARE_FLOOR))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from loadwatch.functions.times import HOUR
 from loadwatch.operators.alerts import alert_digest, throttle_digests
-from loadwatch.operators.joins import attach, greatest_value
+from loadwatch.operators.joins import attach
+from loadwatch.operators.throttle import last_sent_times
 from loadwatch.schemas import ALERTS, BY_MICRO_BATCH
 from loadwatch.session import materialize, shuffle_partitions
 from loadwatch.sources.csv_reports import write_csv_report
@@ -49,8 +50,8 @@ def send_alerts(
     spark = anomalies.sparkSession
     decided = tables.log.read_or_empty(spark, ALERTS)
     undecided = alert_digest(anomalies, loads).join(decided, "micro_batch_id", "anti")
-    last_sent = greatest_value(decided.where("sent"), "alert_time")
-    tables.log.append(throttle_digests(undecided, min_gap, last_sent).select(*ALERTS.names))
+    throttled = throttle_digests(undecided, min_gap, last_sent_times(decided))
+    tables.log.append(throttled.select(*ALERTS.names))
 
     posted = tables.outbox.read_or_empty(spark, "micro_batch_id bigint")
     sent = tables.log.read(spark, ALERTS).where("sent").drop("sent")
@@ -66,7 +67,8 @@ def send_alerts(
 def _write_reports(anomalies: DataFrame, alerts: DataFrame, path: str) -> None:
     """One folder per alert: a single file as a rule, several for a very large micro-batch."""
     file_count = F.ceil(F.col("anomaly_count") / ROWS_PER_REPORT_FILE).alias("_files")
-    reported = attach(anomalies, alerts.select("micro_batch_id", file_count), BY_MICRO_BATCH)
+    wanted = alerts.select("micro_batch_id", file_count)
+    reported = attach(anomalies, wanted, BY_MICRO_BATCH, stored=True)
     file_number = F.pmod(F.xxhash64(*anomalies.columns), F.col("_files"))
     tasks = shuffle_partitions(anomalies.sparkSession)
     spread = reported.repartition(tasks, "micro_batch_id", file_number)

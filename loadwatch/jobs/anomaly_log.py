@@ -25,16 +25,15 @@ def backfill_anomalies(
     """Replace the log's entries for the micro-batches committed from `first_day` to `last_day`."""
     in_range = F.col("log_date").between(F.lit(first_day.isoformat()), F.lit(last_day.isoformat()))
     commits = loads.groupBy("micro_batch_id").agg(utc_date(F.max("ingested_at")).alias("log_date"))
-    commits = commits.where(in_range)
+    commits = materialize(commits.where(in_range))
     # Micro-batch ids grow with time, so this plain range lets the scan skip the other days' files.
     first, last = commits.agg(F.min("micro_batch_id"), F.max("micro_batch_id")).first()
     found = detect_anomalies(loads.where(F.col("micro_batch_id").between(first, last)), settings)
-    entries = attach(found, commits, BY_MICRO_BATCH).withColumns(
-        {"window_n": F.lit(settings.window_n), "z_threshold": F.lit(float(settings.z_threshold))}
-    )
+    used = {"window_n": F.lit(settings.window_n), "z_threshold": F.lit(float(settings.z_threshold))}
+    entries = materialize(attach(found, commits, BY_MICRO_BATCH, stored=True).withColumns(used))
     # A day is overwritten only if it gets a row, so one that has lost all entries gets a blank.
-    logged_days = log.read_or_empty(loads.sparkSession, DAILY_LOG).where(in_range).select("log_date")
-    emptied = logged_days.distinct().join(entries.select("log_date").distinct(), "log_date", "anti")
+    logged = log.read_or_empty(loads.sparkSession, DAILY_LOG).where(in_range).select("log_date")
+    emptied = logged.distinct().join(entries.select("log_date").distinct(), "log_date", "anti")
     log.replace_partitions(entries.unionByName(emptied, allowMissingColumns=True), "log_date")
 
 

@@ -5,10 +5,11 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwatch.functions.stats import exceeds, finite, holds
-from loadwatch.operators import drift
+from loadwatch.functions.stats import exceeds, holds, percentage_point_change, two_sample_scale
+from loadwatch.operators.drift import distribution_shift, moment_drift
 from loadwatch.operators.metrics import metric_shift, worsening
-from loadwatch.operators.readings import with_placeholders
+from loadwatch.operators.periods import periods_around
+from loadwatch.operators.readings import value_grid
 from loadwatch.operators.schema_drift import member_presence
 from loadwatch.schemas import MEASURES
 from loadwatch.settings import DriftThresholds
@@ -25,56 +26,56 @@ def run_drift_monitor(
     split_date: date,
     limits: DriftThresholds = DriftThresholds(),
 ) -> None:
-    """Compare the time from `split_date` on with the time before, replacing that date's findings."""
+    """Compare the time from `split_date` on with the time before. Replaces that date's findings."""
     split = datetime.combine(split_date, time(), UTC)
     found = (
-        feature_findings(*drift.split_at(profiles, "observed_at", split), limits)
-        .union(schema_findings(*drift.split_at(messages, "broker_time", split)))
-        .union(metric_findings(*drift.split_at(metrics, "recorded_at", split), limits))
+        feature_findings(periods_around(profiles, "observed_at", split), limits)
+        .union(schema_findings(periods_around(messages, "broker_time", split)))
+        .union(metric_findings(periods_around(metrics, "recorded_at", split), limits))
     )
     dated = found.withColumn("split_date", F.lit(split_date.isoformat()).cast("date"))
     findings.replace_partitions(dated, "split_date")
 
 
-def feature_findings(base: DataFrame, cur: DataFrame, limits: DriftThresholds) -> DataFrame:
+def feature_findings(periods: DataFrame, limits: DriftThresholds) -> DataFrame:
     """Four checks of every measure, all upstream tables pooled."""
-    base, cur = (side.select([finite(m).alias(m) for m in MEASURES]) for side in (base, cur))
-    cumulative = drift.cumulative_counts(base, cur, MEASURES)
-    stability = drift.binned_shift(cumulative, ["feature"])
-    distances = drift.ks_test(cumulative, ["feature"], limits.ks_coefficient)
-    nulls = drift.null_rate_change(base, cur, MEASURES, max_rise=limits.null_rise_points)
-    shifts = drift.moment_drift(base, cur, MEASURES)
-    shifted = exceeds(F.abs("mean_shift"), limits.mean_shift)
-    found = (
-        _findings(stability, "psi", "feature", "psi", exceeds(F.col("psi"), limits.psi))
-        .union(_findings(distances, "ks", "feature", "ks_distance", F.col("drifted")))
-        .union(_findings(nulls, "null_rate", "column_name", "change_points", F.col("flagged")))
-        .union(_findings(shifts, "mean_shift", "feature", "mean_shift", shifted))
+    measured = (
+        value_grid(periods.sparkSession, feature=MEASURES)
+        .join(distribution_shift(periods, MEASURES), "feature", "left")
+        .join(moment_drift(periods, MEASURES), "feature", "left")
+        .selectExpr("*", "base_rows - base_n AS base_nulls", "cur_rows - cur_n AS cur_nulls")
     )
-    checks = ("psi", "ks", "null_rate", "mean_shift")
-    return (
-        with_placeholders(found, check_name=checks, subject=MEASURES)
-        .groupBy("check_name", "subject")
-        .agg(F.max("statistic").alias("statistic"), holds(F.max("flagged")).alias("flagged"))
+    psi, distance, shift = F.col("psi"), F.col("ks_distance"), F.col("mean_shift")
+    critical = limits.ks_coefficient * two_sample_scale("base_n", "cur_n")
+    null_rise = percentage_point_change("base_nulls", "base_rows", "cur_nulls", "cur_rows")
+    checks = F.array(
+        _finding("psi", "feature", psi, exceeds(psi, limits.psi)),
+        _finding("ks", "feature", distance, distance > critical),
+        _finding("null_rate", "feature", null_rise, null_rise > limits.null_rise_points),
+        _finding("mean_shift", "feature", shift, exceeds(F.abs(shift), limits.mean_shift)),
     )
+    return measured.select(F.inline(checks))
 
 
-def schema_findings(base: DataFrame, cur: DataFrame) -> DataFrame:
-    """How each JSON member's presence changed, flagged if it occurs on one side only."""
-    presence = member_presence(base, cur).withColumn("change", F.expr("cur_pct - base_pct"))
-    return _findings(presence, "schema", "member_name", "change", F.expr("base_pct * cur_pct = 0"))
+def schema_findings(periods: DataFrame) -> DataFrame:
+    """How each JSON member's presence changed, flagged if it occurs in one period only."""
+    change, one_sided = F.expr("cur_pct - base_pct"), F.expr("base_pct * cur_pct = 0")
+    check = _finding("schema", "member_name", change, one_sided)
+    return member_presence(periods).select(F.inline(F.array(check)))
 
 
-def metric_findings(base: DataFrame, cur: DataFrame, limits: DriftThresholds) -> DataFrame:
+def metric_findings(periods: DataFrame, limits: DriftThresholds) -> DataFrame:
     """How each metric's mean changed, flagged if it got markedly worse."""
-    degraded = exceeds(worsening(F.col("change")), limits.metric_change)
-    return _findings(metric_shift(base, cur), "metric", "metric_name", "change", degraded)
+    change = F.col("change")
+    degraded = exceeds(worsening(change), limits.metric_change)
+    check = _finding("metric", "metric_name", change, degraded)
+    return metric_shift(periods).select(F.inline(F.array(check)))
 
 
-def _findings(df: DataFrame, check: str, subject: str, statistic: str, flagged: Column) -> DataFrame:
-    return df.select(
+def _finding(check: str, subject: str, statistic: Column, flagged: Column) -> Column:
+    return F.struct(
         F.lit(check).alias("check_name"),
         F.col(subject).alias("subject"),
-        F.col(statistic).alias("statistic"),
+        statistic.alias("statistic"),
         holds(flagged).alias("flagged"),
     )

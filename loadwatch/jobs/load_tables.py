@@ -37,7 +37,7 @@ def increments(df: DataFrame, order: str, cuts: Sequence[datetime | float]) -> I
 
 
 def write_typed_loads(loads: DataFrame, typed: Table) -> None:
-    """Write the loads with real timestamps, by day. A rerun renews every day that it has rows for."""
+    """Write the loads with real timestamps, by day. A rerun renews each day that it covers."""
     typed.replace_partitions(typed_loads(loads), "load_date")
 
 

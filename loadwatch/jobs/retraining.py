@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from loadwatch.models.classifier import fit_classifier, model_quality, with_probability
 from loadwatch.models.forest import feature_vector
-from loadwatch.operators.drift import split_at
+from loadwatch.operators.periods import split_at
 from loadwatch.operators.verdicts import with_labels
 from loadwatch.schemas import MEASURES
 from loadwatch.session import materialize
@@ -28,7 +28,8 @@ def retrain_and_compare(
     model is saved at `model_path`, which must be new.
     """
     usable = profiles.where(feature_vector(MEASURES).isNotNull())
-    labelled = materialize(with_labels(usable.select("profile_id", "observed_at", *MEASURES), verdicts))
+    measures = usable.select("profile_id", "observed_at", *MEASURES)
+    labelled = materialize(with_labels(measures, verdicts))
     training, held_out = split_at(labelled, "observed_at", held_out_from)
     old, recent = split_at(training, "observed_at", recent_from)
     stale, fresh = fit_classifier(old, MEASURES), fit_classifier(recent, MEASURES)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwatch.operators.drift import cumulative_counts
+from loadwatch.operators.periods import periods_from
 
 # Added to a measure's size before taking the logarithm, which tames the measures' long tails.
 LOG_OFFSET = 0.01
@@ -41,7 +42,7 @@ def with_probability(
 def model_quality(scored: DataFrame, probabilities: Sequence[str]) -> DataFrame:
     """Per probability column: labelled rows, exact area under the ROC curve, and error rate."""
     good, bad = scored.where("label = 0"), scored.where("label = 1")
-    ranked = cumulative_counts(good, bad, probabilities).where("value IS NOT NULL")
+    ranked = cumulative_counts(periods_from(good, bad), probabilities).where("value IS NOT NULL")
     good_rows, bad_rows = F.col("base_rows"), F.col("cur_rows")
     # The area is the chance that a bad load outscores a good one, a tie counting half.
     outscored = F.try_divide(F.col("base_so_far") - good_rows / 2, "base_total")

@@ -133,6 +133,7 @@ def explain_anomalies(
         *key, *by, "score", helpful.alias("helpful"), F.posexplode(F.sort_array(reasons, asc=False))
     )
     share = F.zeroifnull(F.try_divide(F.greatest("col.splits_saved", F.lit(0.0)), "helpful"))
+    reason = F.format_string("%s = %s (%.0f%%)", "col.measure", "col.value", 100 * share)
     return ranked.select(
         *key,
         *by,
@@ -142,7 +143,7 @@ def explain_anomalies(
         "col.value",
         "col.splits_saved",
         share.alias("share"),
-        F.format_string("%s = %s (%.0f%%)", "col.measure", "col.value", 100 * share).alias("reason"),
+        reason.alias("reason"),
     )
 
 
@@ -229,7 +230,8 @@ def fit_and_judge(
 
 
 def _cutoffs(scored: DataFrame, by: Sequence[str], settings: ForestSettings) -> DataFrame:
-    return quantiles(scored, "score", by, {"cutoff": 1 - settings.contamination}).drop("value_count")
+    wanted = {"cutoff": 1 - settings.contamination}
+    return quantiles(scored, "score", by, wanted).drop("value_count")
 
 
 def _pool_rows(settings: ForestSettings) -> int:
@@ -259,7 +261,9 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _shard_cutoffs(scores: np.ndarray, shard_of: np.ndarray, settings: ForestSettings) -> np.ndarray:
+def _shard_cutoffs(
+    scores: np.ndarray, shard_of: np.ndarray, settings: ForestSettings
+) -> np.ndarray:
     """For each row, its shard's greatest score that does not lie above the cutoff quantile."""
     _, starts, sizes = np.unique(shard_of, return_index=True, return_counts=True)
     steps, scale = as_ratio(1 - settings.contamination)

@@ -31,7 +31,9 @@ def expected_depth(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 2, 2 * harmonic - 2 * (sizes - 1) / sizes, sizes - 1)
 
 
-def grow_forests(points: np.ndarray, sizes: np.ndarray, settings: ForestSettings) -> Iterator[Trees]:
+def grow_forests(
+    points: np.ndarray, sizes: np.ndarray, settings: ForestSettings
+) -> Iterator[Trees]:
     """Tree after tree for consecutive groups of `sizes` points, each from a fresh subsample."""
     starts = np.cumsum(sizes) - sizes
     oversized = sizes > settings.sample_size

@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwatch.functions.loads import has_failed
 from loadwatch.functions.times import HOUR, utc_text
 from loadwatch.operators.ordered import as_of_join
-from loadwatch.operators.throttle import alert_throttle, passing_times
+from loadwatch.operators.throttle import alert_throttle
 from loadwatch.schemas import BY_MICRO_BATCH
 from loadwatch.session import materialize
 
@@ -57,10 +57,10 @@ def alert_digest(anomalies: DataFrame, loads: DataFrame | None = None) -> DataFr
 
 
 def throttle_digests(
-    digests: DataFrame, min_gap: timedelta = HOUR, last_sent: Column | None = None
+    digests: DataFrame, min_gap: timedelta = HOUR, last_sent: DataFrame | None = None
 ) -> DataFrame:
-    """Decide which alerts are `sent`. Under a throttle, only those get a subject, with their time."""
-    decided = alert_throttle(digests, [], "alert_time", min_gap, BY_MICRO_BATCH, last_sent)
+    """Decide which alerts are `sent`. Under a throttle only those get a subject, with the time."""
+    decided = alert_throttle(digests, [], min_gap, BY_MICRO_BATCH, last_sent)
     if not min_gap:
         return decided
     minute = F.substring_index(utc_text("alert_time"), ":", 2)
@@ -76,8 +76,9 @@ def backlog_reports(loads: DataFrame, min_gap: timedelta = HOUR) -> DataFrame:
     failures = materialize(
         loads.where(has_failed()).groupBy("ingested_at", "table_name").agg(F.count("*").alias("n"))
     )
-    reports = passing_times(failures.select("ingested_at").distinct(), [], "ingested_at", min_gap)
-    reports = materialize(reports.withColumn("report_time", F.col("ingested_at")))
+    occasions = failures.selectExpr("ingested_at AS alert_time").distinct()
+    sent = alert_throttle(occasions, min_gap=min_gap).where("sent")
+    reports = materialize(sent.selectExpr("alert_time AS ingested_at", "alert_time AS report_time"))
     assigned = as_of_join(
         failures, reports, [], "ingested_at", forward=True, tie_break=["table_name"]
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwatch.functions.stats import psi_term
-from loadwatch.operators.drift import both_sides, side_counts
+from loadwatch.operators.periods import period_counts
 from loadwatch.operators.quantiles import bin_edges
 from loadwatch.operators.readings import feature_readings, with_placeholders
 
@@ -18,14 +18,17 @@ Edges = Mapping[str, Sequence[float]]
 
 def with_bins(readings: DataFrame, edges: Edges) -> DataFrame:
     """Add `bin_number`: 0 for null, else 1 plus the number of edges strictly below the value."""
-    edges_below = F.size(F.filter(_per_feature(edges), lambda edge: edge < F.col("value")))
-    number = F.when(F.isnull("value"), NULL_BIN).otherwise(edges_below + 1)
-    return readings.where(F.col("feature").isin(list(edges))).withColumn("bin_number", number)
+    most = max(map(len, edges.values()), default=0)
+    # Spelled out, because a lambda over the array would keep the stage from being compiled.
+    steps = ["1", *[f"IF(get(_edges, {k}) < value, 1, 0)" for k in range(most)]]
+    number = F.when(F.isnull("value"), NULL_BIN).otherwise(F.expr(" + ".join(steps)))
+    known = readings.withColumn("_edges", _per_feature(edges)).where("_edges IS NOT NULL")
+    return known.withColumn("bin_number", number).drop("_edges")
 
 
 def bin_counts(bins: int) -> Column:
     """Aggregate: the rows in each bin as an array, the null bin first."""
-    return F.array(*[F.count_if(F.col("bin_number") == number) for number in range(bins + 1)])
+    return F.array(*[F.expr(f"count_if(bin_number = {number})") for number in range(bins + 1)])
 
 
 def baseline_profile(base: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
@@ -52,11 +55,7 @@ def psi_of_counts(counts: str, rows: str, base_shares: Edges) -> Column:
 
 
 def psi_by_bin(
-    base: DataFrame,
-    cur: DataFrame,
-    features: Sequence[str],
-    bins: int = 10,
-    rank_error: float = 0.0002,
+    periods: DataFrame, features: Sequence[str], bins: int = 10, rank_error: float = 0.0002
 ) -> DataFrame:
     """Each bin's edge, exact row counts and part of the stability index, empty bins included.
 
@@ -65,16 +64,17 @@ def psi_by_bin(
     """
     fractions = [k / bins for k in range(1, bins)]
     sketched = F.percentile_approx("value", fractions, round(1 / rank_error))
-    base_values = feature_readings(base, features).where("value IS NOT NULL")
+    readings = feature_readings(periods, features, ["is_current"])
+    base_values = readings.where("NOT is_current AND value IS NOT NULL")
     edges = dict(base_values.groupBy("feature").agg(sketched).collect())
 
-    readings = feature_readings(both_sides(base, cur, features), features, ["is_current"])
-    binned = with_placeholders(with_bins(readings, edges), feature=edges, bin_number=range(bins + 1))
+    binned = with_bins(readings, edges)
+    binned = with_placeholders(binned, feature=edges, bin_number=range(bins + 1))
     number, feature = F.col("bin_number"), Window.partitionBy("feature")
     base_share, cur_share = (
         F.try_divide(name, F.sum(name).over(feature)) for name in ("base_rows", "cur_rows")
     )
-    counted = binned.groupBy("feature", number).agg(*side_counts())
+    counted = binned.groupBy("feature", number).agg(*period_counts())
     return counted.select(
         "feature",
         number,

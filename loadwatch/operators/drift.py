@@ -1,11 +1,10 @@
-"""Drift statistics that compare a current set of rows with a baseline, per group and feature.
+"""Drift statistics that compare current rows with a baseline, per group and feature.
 
-NaN and infinite values count as null throughout. A statistic is null where a side has nothing to
-compare, and such a row is never flagged.
+The input is one frame of both `periods`. NaN and infinite values count as null throughout. A
+statistic is null where a period has nothing to compare, and such a row is never flagged.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from loadwatch.functions.stats import (
     exceeds,
     holds,
     ks_coefficient,
+    percentage_point_change,
     psi_term,
     two_sample_scale,
     whole_quotient,
@@ -22,104 +22,78 @@ from loadwatch.functions.stats import (
 from loadwatch.operators import moments
 from loadwatch.operators.joins import attach
 from loadwatch.operators.ordered import SlicedWindow
+from loadwatch.operators.periods import period_counts
 from loadwatch.operators.readings import category_readings, feature_readings
 from loadwatch.session import materialize
 
 
-def split_at(df: DataFrame, time: str, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    """The baseline, which is everything before `moment`, and the current rows."""
-    return df.where(F.col(time) < moment), df.where(F.col(time) >= moment)
-
-
-def both_sides(base: DataFrame, cur: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The two sides in one frame, told apart by `is_current`."""
-    return base.select(*columns, F.lit(False).alias("is_current")).union(
-        cur.select(*columns, F.lit(True))
-    )
-
-
-def side_counts() -> list[Column]:
-    """Aggregates `base_rows` and `cur_rows` over the result of `both_sides`."""
-    sides = {"base_rows": ~F.col("is_current"), "cur_rows": F.col("is_current")}
-    return [F.count(F.when(on_side, 1)).alias(name) for name, on_side in sides.items()]
-
-
 def cumulative_counts(
-    base: DataFrame, cur: DataFrame, features: Sequence[str], by: Sequence[str] = ()
+    periods: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Both empirical distributions, from which the stability index and the KS distance follow.
 
-    There is one row per group, feature and distinct value, null included. `<side>_rows` counts the
-    value's rows, `<side>_so_far` the non-null values at or below it and `<side>_total` all of them.
+    There is one row per group, feature and distinct value, null included. For `base` and `cur`,
+    `_rows` counts the value's rows, `_so_far` the non-null values at or below it and `_total` all
+    non-null values.
     """
-    sides = both_sides(base, cur, [*by, *features])
-    return _accumulate(feature_readings(sides, features, [*by, "is_current"]), [*by, "feature"])
+    return _accumulate(feature_readings(periods, features, [*by, "is_current"]), [*by, "feature"])
 
 
-def binned_shift(cumulative: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
-    """`psi` and `drift_pct` over right-closed bins of equal baseline weight, plus a null bin.
+def distribution_shift(
+    periods: DataFrame, features: Sequence[str], by: Sequence[str] = (), bins: int = 10
+) -> DataFrame:
+    """`psi`, `drift_pct` and `ks_distance` from one sort, with the rows and values behind them.
 
-    Edge k is the ceil(kn / bins)-th baseline value. It lies below a value just when kn / bins or
-    more baseline values do, so the running count gives the bin and no edge has to be looked up.
+    The bins are right-closed and of equal baseline weight, plus one for nulls. Edge k is the
+    ceil(kn / bins)-th baseline value. It lies below a value just when kn / bins or more baseline
+    values do, so the running count gives the bin and no edge has to be looked up.
     """
-    below = F.col("base_so_far") - F.col("base_rows")
+    groups = [*by, "feature"]
+    below = F.expr("base_so_far - base_rows")
     edges_below = whole_quotient(below * bins, F.greatest("base_total", F.lit(1)))
     bin_number = F.when(F.isnotnull("value"), F.least(edges_below, F.lit(bins - 1)))
     sizes = [F.sum(name).alias(name) for name in ("base_rows", "cur_rows")]
-    group = Window.partitionBy(*by)
+    whole = Window.partitionBy(*groups)
     shares = {
-        f"{side}_share": F.try_divide(f"{side}_rows", F.sum(f"{side}_rows").over(group))
-        for side in ("base", "cur")
+        "base_share": F.try_divide("base_rows", F.sum("base_rows").over(whole)),
+        "cur_share": F.try_divide("cur_rows", F.sum("cur_rows").over(whole)),
     }
-    per_bin = cumulative.groupBy(*by, bin_number.alias("bin")).agg(*sizes).withColumns(shares)
-    base_share, cur_share = F.col("base_share"), F.col("cur_share")
-    return per_bin.groupBy(*by).agg(
-        *sizes,
-        F.sum(psi_term(base_share, cur_share)).alias("psi"),
-        (50 * F.sum(F.abs(cur_share - base_share))).alias("drift_pct"),
-    )
-
-
-def ks_test(cumulative: DataFrame, by: Sequence[str], coefficient: float) -> DataFrame:
-    """The greatest gap between the two distribution functions, against its critical value."""
-    gap = F.try_divide("base_so_far", "base_total") - F.try_divide("cur_so_far", "cur_total")
-    distances = cumulative.groupBy(*by).agg(
-        F.max("base_total").alias("base_n"),
-        F.max("cur_total").alias("cur_n"),
-        F.max(F.abs(gap)).alias("ks_distance"),
-    )
-    critical = coefficient * two_sample_scale("base_n", "cur_n")
-    return distances.withColumns(
-        {"critical_value": critical, "drifted": holds(F.col("ks_distance") > critical)}
+    return (
+        cumulative_counts(periods, features, by)
+        .groupBy(*groups, bin_number.alias("bin"))
+        .agg(*sizes, *_ks_parts())
+        .withColumns(shares)
+        .groupBy(*groups)
+        .agg(
+            *sizes,
+            *[F.max(name).alias(name) for name in ("base_n", "cur_n", "ks_distance")],
+            F.sum(psi_term(F.col("base_share"), F.col("cur_share"))).alias("psi"),
+            F.expr("50 * sum(abs(cur_share - base_share))").alias("drift_pct"),
+        )
     )
 
 
 def psi_drift(
-    base: DataFrame, cur: DataFrame, features: Sequence[str], by: Sequence[str] = (), bins: int = 10
+    periods: DataFrame, features: Sequence[str], by: Sequence[str] = (), bins: int = 10
 ) -> DataFrame:
     """Population stability index of numeric features over exact baseline quantile bins."""
-    cumulative = cumulative_counts(base, cur, features, by)
-    return binned_shift(cumulative, [*by, "feature"], bins).drop("drift_pct")
+    shift = distribution_shift(periods, features, by, bins)
+    return shift.select(*by, "feature", "base_rows", "cur_rows", "psi")
 
 
 def data_drift_pct(
-    base: DataFrame, cur: DataFrame, features: Sequence[str], by: Sequence[str] = (), bins: int = 10
+    periods: DataFrame, features: Sequence[str], by: Sequence[str] = (), bins: int = 10
 ) -> DataFrame:
     """The percentage of the distribution that changed bins: the total variation distance."""
-    cumulative = cumulative_counts(base, cur, features, by)
-    return binned_shift(cumulative, [*by, "feature"], bins).drop("psi")
+    shift = distribution_shift(periods, features, by, bins)
+    return shift.select(*by, "feature", "base_rows", "cur_rows", "drift_pct")
 
 
 def ks_drift(
-    base: DataFrame,
-    cur: DataFrame,
-    features: Sequence[str],
-    by: Sequence[str] = (),
-    alpha: float = 0.05,
+    periods: DataFrame, features: Sequence[str], by: Sequence[str] = (), alpha: float = 0.05
 ) -> DataFrame:
     """Exact two-sample Kolmogorov-Smirnov test over the non-null values."""
-    cumulative = cumulative_counts(base, cur, features, by)
-    return ks_test(cumulative, [*by, "feature"], ks_coefficient(alpha))
+    return _ks_test(cumulative_counts(periods, features, by), [*by, "feature"], alpha)
 
 
 def ks_day_over_day(
@@ -130,20 +104,19 @@ def ks_day_over_day(
         *by, date, F.col(value).alias("value"), F.explode(F.lit([True, False])).alias("is_current")
     )
     readings = roles.withColumn(date, F.date_add(date, (~F.col("is_current")).cast("int")))
-    tested = ks_test(_accumulate(readings, [*by, date]), [*by, date], ks_coefficient(alpha))
+    tested = _ks_test(_accumulate(readings, [*by, date]), [*by, date], alpha)
     return tested.where("ks_distance IS NOT NULL").withColumnsRenamed(
         {"base_n": "previous_n", "cur_n": "day_n"}
     )
 
 
 def psi_category_drift(
-    base: DataFrame, cur: DataFrame, features: Sequence[str], by: Sequence[str] = ()
+    periods: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Stability index with one bin per distinct value, and the categories that came or went."""
     groups = [*by, "feature"]
-    sides = both_sides(base, cur, [*by, *features])
-    readings = category_readings(sides, features, [*by, "is_current"])
-    categories = materialize(readings.groupBy(*groups, "value").agg(*side_counts()).drop("value"))
+    readings = category_readings(periods, features, [*by, "is_current"])
+    categories = materialize(readings.groupBy(*groups, "value").agg(*period_counts()).drop("value"))
     totals = categories.groupBy(*groups).agg(
         F.sum("base_rows").alias("base_total"), F.sum("cur_rows").alias("cur_total")
     )
@@ -162,29 +135,21 @@ def psi_category_drift(
 
 
 def null_rate_change(
-    base: DataFrame,
-    cur: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str] = (),
-    max_rise: float = 5.0,
+    periods: DataFrame, columns: Sequence[str], by: Sequence[str] = (), max_rise: float = 5.0
 ) -> DataFrame:
-    """Each column's null percentage on both sides; flags a rise of over `max_rise` points."""
+    """Each column's null percentage in both periods; flags a rise of over `max_rise` points."""
     filled = (
-        both_sides(base, cur, [*by, *columns])
-        .groupBy(*by, "is_current")
+        periods.groupBy(*by, "is_current")
         .agg(F.count("*").alias("_rows"), *[F.count(name).alias(name) for name in columns])
         .unpivot([*by, "is_current", "_rows"], list(columns), "column_name", "_filled")
     )
     counts = filled.groupBy(*by, "column_name").agg(
-        F.sum(F.expr("IF(is_current, 0, _rows)")).alias("base_rows"),
-        F.sum(F.expr("IF(is_current, _rows, 0)")).alias("cur_rows"),
-        F.sum(F.expr("IF(is_current, 0, _rows - _filled)")).alias("base_nulls"),
-        F.sum(F.expr("IF(is_current, _rows - _filled, 0)")).alias("cur_nulls"),
+        F.expr("sum(IF(is_current, 0, _rows))").alias("base_rows"),
+        F.expr("sum(IF(is_current, _rows, 0))").alias("cur_rows"),
+        F.expr("sum(IF(is_current, 0, _rows - _filled))").alias("base_nulls"),
+        F.expr("sum(IF(is_current, _rows - _filled, 0))").alias("cur_nulls"),
     )
-    # Over a common denominator, so that a rise of exactly `max_rise` is not pushed over the limit.
-    base_rows, cur_rows = (F.col(name).cast("decimal(18,0)") for name in ("base_rows", "cur_rows"))
-    rise = 100 * (F.col("cur_nulls") * base_rows - F.col("base_nulls") * cur_rows)
-    change = F.try_divide(rise.cast("double"), (base_rows * cur_rows).cast("double"))
+    change = percentage_point_change("base_nulls", "base_rows", "cur_nulls", "cur_rows")
     return counts.withColumns(
         {
             "base_null_pct": F.expr("try_divide(100 * base_nulls, base_rows)"),
@@ -196,8 +161,7 @@ def null_rate_change(
 
 
 def moment_drift(
-    base: DataFrame,
-    cur: DataFrame,
+    periods: DataFrame,
     features: Sequence[str],
     by: Sequence[str] = (),
     max_shift: float = 0.5,
@@ -207,11 +171,10 @@ def moment_drift(
 
     `drifted` means a shift beyond `max_shift`, or a spread that changed over `max_ratio`-fold.
     """
-    sides = both_sides(base, cur, [*by, *features])
-    readings = feature_readings(sides, features, [*by, "is_current"])
-    per_side = moments.group_moments(readings, "value", [*by, "feature", "is_current"])
+    readings = feature_readings(periods, features, [*by, "is_current"])
+    per_period = moments.group_moments(readings, "value", [*by, "feature", "is_current"])
     is_current = F.col("is_current")
-    compared = per_side.groupBy(*by, "feature").agg(
+    compared = per_period.groupBy(*by, "feature").agg(
         F.max(F.when(~is_current, moments.mean())).alias("base_mean"),
         F.max(F.when(is_current, moments.mean())).alias("cur_mean"),
         F.max(F.when(~is_current, moments.deviation())).alias("base_deviation"),
@@ -225,8 +188,7 @@ def moment_drift(
 
 
 def concept_drift(
-    base: DataFrame,
-    cur: DataFrame,
+    periods: DataFrame,
     label: str = "label",
     prediction: str = "prediction",
     by: Sequence[str] = (),
@@ -235,8 +197,7 @@ def concept_drift(
     """Whether a binary classifier's error rate has risen, by a pooled two-proportion z-test."""
     is_current, wrong = F.col("is_current"), (F.col(label) != F.col(prediction)).cast("int")
     rates = (
-        both_sides(base, cur, [*by, label, prediction])
-        .where(F.col(label).isin(0, 1) & F.col(prediction).isin(0, 1))
+        periods.where(F.col(label).isin(0, 1) & F.col(prediction).isin(0, 1))
         .groupBy(*by)
         .agg(
             F.count_if(~is_current).alias("base_n"),
@@ -252,7 +213,26 @@ def concept_drift(
 
 
 def _accumulate(readings: DataFrame, groups: Sequence[str]) -> DataFrame:
-    counts = readings.groupBy(*groups, "value").agg(*side_counts())
-    present = {side: F.expr(f"IF(value IS NULL, 0, {side}_rows)") for side in ("base", "cur")}
-    window = SlicedWindow(readings, groups, ["value"])
-    return window.running_totals(counts.withColumns(present), list(present)).drop(*present)
+    counts = {
+        "base_rows": F.expr("count_if(NOT is_current)"),
+        "cur_rows": F.expr("count_if(is_current)"),
+        "base": F.expr("count_if(NOT is_current AND value IS NOT NULL)"),
+        "cur": F.expr("count_if(is_current AND value IS NOT NULL)"),
+    }
+    return SlicedWindow(readings, groups, ["value"]).cumulative(readings, counts)
+
+
+def _ks_parts() -> list[Column]:
+    """Aggregates: the two sample sizes, and the widest gap between the distribution functions."""
+    gap = F.try_divide("base_so_far", "base_total") - F.try_divide("cur_so_far", "cur_total")
+    return [
+        F.max("base_total").alias("base_n"),
+        F.max("cur_total").alias("cur_n"),
+        F.max(F.abs(gap)).alias("ks_distance"),
+    ]
+
+
+def _ks_test(cumulative: DataFrame, groups: Sequence[str], alpha: float) -> DataFrame:
+    critical = ks_coefficient(alpha) * two_sample_scale("base_n", "cur_n")
+    verdict = {"critical_value": critical, "drifted": holds(F.col("ks_distance") > critical)}
+    return cumulative.groupBy(*groups).agg(*_ks_parts()).withColumns(verdict)

@@ -61,7 +61,8 @@ def with_trailing_moments(
         for name, size in sizes.items():
             frame = window.rowsBetween(1 - size, 0)
             complete = F.col(f"{name}.n") == F.count("*").over(frame)
-            df = with_moments(df, value, frame, name).withColumn(name, F.when(complete, F.col(name)))
+            df = with_moments(df, value, frame, name)
+            df = df.withColumn(name, F.when(complete, F.col(name)))
         return df
 
     # A row before the start of the group stands in as the current one and so adds nothing.

@@ -1,11 +1,13 @@
 """Ordered windows that stay parallel when one group holds most of the rows.
 
-`Window.partitionBy(key).orderBy(...)` gives each key to one task. A `SlicedWindow` cuts the sorted
-rows into slices of about equal size, runs the window inside each slice, and repairs the few rows
-that a cut affects. The cuts come from a sample, but they only balance the work: the results are
-exact wherever they fall.
+`Window.partitionBy(key).orderBy(...)` gives each key to one task. A `SlicedWindow` cuts the groups
+that are too heavy for that into slices of their order, runs the window inside each slice, and hands
+a slice the little that it needs from the ones before it. The cuts come from a sample, but they only
+balance the work: results are exact wherever they fall. Without a heavy group it is a plain window.
 """
 
+import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,14 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from loadwatch.operators.joins import join_groups
-from loadwatch.session import shuffle_partitions
+from loadwatch.session import shuffle_partitions, unsliced_rows
 
 SLICE = "_slice"
 
-# There is normally one slice per shuffle partition, within these limits on their number and size.
-_MIN_SLICES, _MAX_SLICES = 4, 2**14
-_MIN_SLICE_ROWS, _MAX_SLICE_ROWS = 10_000, 20_000_000
-_SAMPLES_PER_SLICE, _MAX_SAMPLES = 100, 400_000
+# A group is heavy if it has more rows than an average shuffle partition, or than this.
+_MAX_TASK_ROWS = 20_000_000
+# Slices are a fraction of a task's share, so that hashing them to tasks evens out.
+_SLICES_PER_TASK = 4
+# These two bound the sample that the cuts are chosen from, however large the data is.
+_MAX_SLICES, _SAMPLES_PER_SLICE = 2**14, 25
 
 
 def rows_before(window: WindowSpec) -> WindowSpec:
@@ -44,72 +48,52 @@ class SlicedWindow:
 
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
         self.by, self.order = list(by), list(order)
-        self.in_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
-        self.across_slices = Window.partitionBy(*by).orderBy(SLICE)
         self._group = F.xxhash64(F.lit(0), *by)
         self._position = F.struct(self._group.alias("_group"), *order)
-        rows = like.count()
-        parallel = min(shuffle_partitions(like.sparkSession), rows // _MIN_SLICE_ROWS)
-        self._slices = min(max(parallel, rows // _MAX_SLICE_ROWS, _MIN_SLICES), _MAX_SLICES)
-        self._cuts = self._sample_cuts(like, rows)
-
-    def _sample_cuts(self, like: DataFrame, rows: int) -> Column:
-        """Evenly spaced positions, as a constant array, from a sample of bounded size."""
-        wanted = min(self._slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
-        sample = like.sample(min(1.0, wanted / max(rows, 1)), seed=0)
-        ranked = sample.select(self._position.alias("at")).orderBy("at").limit(2 * wanted)
-        found = [row[0] for row in ranked.select(F.to_json("at")).collect()]
-        cuts = [found[k * len(found) // self._slices] for k in range(1, self._slices) if found]
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(ranked.schema["at"].dataType))
-
-    def with_slice(self, df: DataFrame) -> DataFrame:
-        """Add the slice number: how many cuts lie at or before the row, by binary search."""
-        searching = df.withColumns({"_position": self._position, SLICE: F.lit(0)})
-        for bit in reversed(range((self._slices - 1).bit_length())):
-            is_behind = F.get(self._cuts, F.col(SLICE) + (2**bit - 1)) <= F.col("_position")
-            stride = F.when(is_behind, 2**bit).otherwise(0)
-            searching = searching.withColumn(SLICE, F.col(SLICE) + stride)
-        return searching.drop("_position")
+        positions = like.select(self._position.alias("at"))
+        self._position_type = positions.schema["at"].dataType
+        self._cuts = _sample_cuts(positions)
+        self.slice_key = [*by, SLICE] if self.is_cut else self.by
+        self.in_slice = Window.partitionBy(*self.slice_key).orderBy(*order)
+        self.across_slices = Window.partitionBy(*by).orderBy(SLICE)
 
-    def spread(self, sliced: DataFrame) -> DataFrame:
-        """Give each slice a task of its own."""
-        return sliced.repartitionById(self._slices, SLICE)
+    @property
+    def is_cut(self) -> bool:
+        """Whether any group is heavy enough to be sliced."""
+        return bool(self._cuts)
 
     def look_back(
         self, df: DataFrame, rows: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]
     ) -> DataFrame:
         """Let `compute` add columns that see at most `rows` earlier rows. `order` has no ties.
 
-        Only the first `rows` rows after a cut lack context. They are computed in a second window
-        over just the rows next to the cuts, at most `2 * rows` per slice.
+        The last `rows` rows before each cut are lent to the slice after it, and dropped again.
         """
-        follows_cut = F.get(self._cuts, F.col(SLICE) - 1)["_group"].eqNullSafe(self._group)
-        precedes_cut = F.get(self._cuts, F.col(SLICE))["_group"].eqNullSafe(self._group)
-        head = follows_cut & (F.row_number().over(self.in_slice) <= rows)
-        tail = precedes_cut & F.lead(SLICE, rows).over(self.in_slice).isNull()
-        sliced = self.spread(self.with_slice(df))
-        inner = compute(sliced, self.in_slice).withColumn("_head", head).where("NOT _head")
-        near_cuts = sliced.withColumns({"_head": head, "_tail": tail}).where("_head OR _tail")
-        whole_group = Window.partitionBy(*self.by).orderBy(*self.order)
-        heads = compute(near_cuts.drop("_tail"), whole_group).where("_head")
-        return inner.unionByName(heads).drop(SLICE, "_head")
+        if not self.is_cut:
+            return compute(df, self.in_slice)
+        tails = trailing_rows(self._heavy_rows(df), self.slice_key, self.order, rows)
+        readers = Window.partitionBy(*self.by).orderBy(*self.order).rowsBetween(0, rows)
+        lent = (
+            tails.select(*df.columns, SLICE, F.max(SLICE).over(readers).alias("_lent_until"))
+            .where(f"{SLICE} < _lent_until")
+            .withColumn(SLICE, F.expr(f"explode(sequence({SLICE} + 1, _lent_until))"))
+        )
+        padded = self.with_slice(df).unionByName(lent, allowMissingColumns=True)
+        computed = compute(padded, self.in_slice)
+        return computed.where("_lent_until IS NULL").drop(SLICE, "_lent_until")
 
     def running_totals(self, df: DataFrame, amounts: Sequence[str]) -> DataFrame:
         """Add `<amount>_so_far`, this row included, and `<amount>_total` of non-null amounts."""
-        sliced = self.with_slice(df)
-        per_slice = sliced.groupBy(*self.by, SLICE).agg(*[F.sum(a).alias(a) for a in amounts])
-        offsets, local, combined = {}, {}, {}
-        for amount in amounts:
-            added = F.sum(amount)
-            so_far, total = f"{amount}_so_far", f"{amount}_total"
-            offsets[f"_{so_far}"] = added.over(rows_before(self.across_slices))
-            offsets[f"_{total}"] = added.over(all_rows(self.across_slices))
-            local[so_far] = added.over(rows_so_far(self.in_slice))
-            local[total] = added.over(all_rows(self.in_slice))
-            combined[so_far] = F.col(so_far) + F.coalesce(f"_{so_far}", F.lit(0))
-            combined[total] = F.coalesce(f"_{total}", total)
-        joined = self.join_across_cuts(self.spread(sliced).withColumns(local), per_slice, offsets)
-        return joined.withColumns(combined).drop(SLICE, *offsets)
+        return self._add_totals(df, df, {name: F.sum(name) for name in amounts})
+
+    def cumulative(self, df: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+        """One row per group and distinct `order` value, with the `running_totals` of `counts`.
+
+        `counts` are aggregates that merge by addition. They are taken before the sort, so a crowd
+        of equal values shrinks to one row.
+        """
+        distinct = df.groupBy(*self.by, *self.order).agg(*_named(counts))
+        return self._add_totals(distinct, df, counts)
 
     def row_numbers(self, df: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1, as a bigint."""
@@ -118,32 +102,68 @@ class SlicedWindow:
 
     def carry_forward(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace each of `columns` by its last non-null value on an earlier row of the group."""
-        sliced = self.with_slice(df)
-        position = F.struct(*self.order)
-        closing, offsets, local, combined = [], {}, {}, {}
-        for name in columns:
-            latest = F.last(name, ignorenulls=True)
-            closing.append(F.max_by(name, F.when(F.isnotnull(name), position)).alias(name))
-            offsets[f"_{name}_earlier"] = latest.over(rows_before(self.across_slices))
-            local[name] = latest.over(rows_before(self.in_slice))
-            combined[name] = F.coalesce(name, f"_{name}_earlier")
-        per_slice = sliced.groupBy(*self.by, SLICE).agg(*closing)
-        joined = self.join_across_cuts(self.spread(sliced).withColumns(local), per_slice, offsets)
-        return joined.withColumns(combined).drop(SLICE, *offsets)
+        latest = {name: F.last(name, ignorenulls=True) for name in columns}
+        local = {name: value.over(rows_before(self.in_slice)) for name, value in latest.items()}
+        carried = self.with_slice(df).withColumns(local)
+        if not self.is_cut:
+            return carried
+        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        closing = {name: F.max_by(name, F.when(F.isnotnull(name), place)) for name in columns}
+        per_slice = self._heavy_rows(df).groupBy(*self.slice_key).agg(*_named(closing))
+        earlier = rows_before(self.across_slices)
+        entering = {f"_{name}_earlier": value.over(earlier) for name, value in latest.items()}
+        filled = {name: F.coalesce(name, f"_{name}_earlier") for name in columns}
+        joined = self.join_slices(carried, per_slice, entering)
+        return joined.withColumns(filled).drop(SLICE, *entering)
+
+    def with_slice(self, df: DataFrame) -> DataFrame:
+        """Complete the columns of `slice_key`. A heavy group's rows search the cuts for theirs."""
+        if not self.is_cut:
+            return df
+        as_json = f"[{','.join(position for _, position in self._cuts)}]"
+        cuts = F.from_json(F.lit(as_json), ArrayType(self._position_type))
+        start = {"_position": F.when(self._is_heavy(), self._position), SLICE: F.lit(0)}
+        searching, number = df.withColumns(start), F.col(SLICE)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            is_behind = F.get(cuts, number + (2**bit - 1)) <= F.col("_position")
+            searching = searching.withColumn(SLICE, number + F.when(is_behind, 2**bit).otherwise(0))
+        return searching.drop("_position")
 
-    def join_across_cuts(
+    def join_slices(
         self, sliced: DataFrame, per_slice: DataFrame, columns: Mapping[str, Column]
     ) -> DataFrame:
-        """Evaluate window `columns` on one summary row per group and slice, and join them back.
+        """Evaluate window `columns` on one summary row per slice, and join them to its rows.
 
-        Groups that lie within one slice get nulls. A cut splits only one group, so the broadcast
-        holds at most two rows per cut, however large the data is.
+        Groups that are not cut get nulls. The broadcast thus holds at most two rows per cut.
         """
-        parts = F.count("*").over(all_rows(self.across_slices))
-        wanted = [column.alias(name) for name, column in columns.items()]
-        counted = per_slice.select(*self.by, SLICE, parts.alias("_parts"), *wanted)
-        split = counted.where("_parts > 1").drop("_parts")
-        return join_groups(sliced, F.broadcast(split), [*self.by, SLICE], "left")
+        facts = per_slice.where(self._is_heavy()).select(*self.slice_key, *_named(columns))
+        return join_groups(sliced, F.broadcast(facts), self.slice_key, "left")
+
+    def _is_heavy(self) -> Column:
+        return self._group.isin(sorted({group for group, _ in self._cuts}))
+
+    def _heavy_rows(self, df: DataFrame) -> DataFrame:
+        return self.with_slice(df.where(self._is_heavy()))
+
+    def _add_totals(
+        self, df: DataFrame, source: DataFrame, sums: Mapping[str, Column]
+    ) -> DataFrame:
+        """Total the columns of `df` named in `sums`, which add up a whole slice of `source`."""
+        local, offsets, combined = {}, {}, {}
+        for name in sums:
+            added, so_far, total = F.sum(name), f"{name}_so_far", f"{name}_total"
+            local[so_far] = added.over(rows_so_far(self.in_slice))
+            local[total] = added.over(all_rows(self.in_slice))
+            offsets[f"_{so_far}"] = added.over(rows_before(self.across_slices))
+            offsets[f"_{total}"] = added.over(all_rows(self.across_slices))
+            combined[so_far] = F.expr(f"{so_far} + coalesce(_{so_far}, 0)")
+            combined[total] = F.coalesce(f"_{total}", total)
+        totalled = self.with_slice(df).withColumns(local)
+        if not self.is_cut:
+            return totalled
+        per_slice = self._heavy_rows(source).groupBy(*self.slice_key).agg(*_named(sums))
+        joined = self.join_slices(totalled, per_slice, offsets)
+        return joined.withColumns(combined).drop(SLICE, *offsets)
 
 
 def trailing_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
@@ -156,6 +176,7 @@ def trailing_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], n: int
 
 
 def latest_row(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's last row."""
     return trailing_rows(df, by, order, 1).drop("recency")
 
 
@@ -167,7 +188,7 @@ def as_of_join(
     forward: bool = False,
     tie_break: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each left row the latest non-null value, at or before its `time`, of every right column.
+    """Give each left row every right column's latest non-null value at or before its `time`.
 
     With `forward` it is the earliest value at or after. `right` has one row per group and time.
     The two sides are sorted together, not paired, so no row is multiplied. `tie_break` names left
@@ -179,4 +200,24 @@ def as_of_join(
     )
     both = both.withColumn("_instant", F.unix_micros(time) * (-1 if forward else 1))
     window = SlicedWindow(both, by, ["_instant", "_is_left", *tie_break])
-    return window.carry_forward(both, carried).where("_is_left").drop("_is_left", "_instant")
+    return window.carry_forward(both, carried).where("_is_left").select(*left.columns, *carried)
+
+
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def _sample_cuts(positions: DataFrame) -> list[tuple[int, str]]:
+    """Evenly spaced positions inside the heavy groups, in order, as (group hash, JSON) pairs."""
+    spark, rows = positions.sparkSession, positions.count()
+    task_rows = max(min(rows // shuffle_partitions(spark), _MAX_TASK_ROWS), unsliced_rows(spark))
+    if rows <= task_rows:
+        return []
+    slices = min(math.ceil(_SLICES_PER_TASK * rows / task_rows), _MAX_SLICES)
+    wanted = slices * _SAMPLES_PER_SLICE
+    sample = positions.sample(min(1.0, wanted / rows), seed=0).orderBy("at").limit(2 * wanted)
+    found = [tuple(row) for row in sample.select("at._group", F.to_json("at")).collect()]
+    per_task = len(found) * task_rows / rows
+    samples_of = Counter(group for group, _ in found)
+    step = max(len(found) // slices, 1)
+    return [(group, at) for group, at in found[step::step] if samples_of[group] > per_task]

@@ -80,7 +80,8 @@ def moving_avg_deviation(
 
     def add_sums(rows: DataFrame, window: WindowSpec) -> DataFrame:
         frame = window.rowsBetween(-n, -1)
-        return rows.withColumns({"_sum": F.sum(value).over(frame), "_n": F.count(value).over(frame)})
+        sums = {"_sum": F.sum(value).over(frame), "_n": F.count(value).over(frame)}
+        return rows.withColumns(sums)
 
     summed = SlicedWindow(df if like is None else like, by, order).look_back(df, n, add_sums)
     # Gap and mean are compared before dividing by the row count, which is exact for whole numbers.
@@ -102,7 +103,8 @@ def detector_agreement(
     present = loads.where(F.isnotnull(value)).select(
         *by, *order, value, has_failed().alias("failed")
     )
-    judged = attach(moving_avg_deviation(present, value, by, order), _limits(present, value, by), by)
+    compared = moving_avg_deviation(present, value, by, order)
+    judged = attach(compared, _limits(present, value, by), by)
     return judged.groupBy(
         *by,
         exceeds(F.abs(moments.zscore(value)), threshold).alias("by_zscore"),

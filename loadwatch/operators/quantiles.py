@@ -50,8 +50,8 @@ def as_ratio(fraction: float) -> tuple[int, int]:
 
 
 def _rank_values(df: DataFrame, value: str, by: Sequence[str], like: DataFrame | None) -> DataFrame:
-    counts = df.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("n"))
-    return SlicedWindow(df if like is None else like, by, [value]).running_totals(counts, ["n"])
+    window = SlicedWindow(df if like is None else like, by, [value])
+    return window.cumulative(df.where(F.isnotnull(value)), {"n": F.count("*")})
 
 
 def _value_at(value: str, rank: Column) -> Column:

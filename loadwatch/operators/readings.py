@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwatch.functions.stats import finite
@@ -14,15 +14,22 @@ def feature_readings(df: DataFrame, features: Sequence[str], keep: Sequence[str]
     return cleaned.unpivot(list(keep), list(features), "feature", "value")
 
 
-def category_readings(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def category_readings(
+    df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per input row and categorical feature, with the value as text."""
     as_text = df.select(*keep, *[F.col(name).cast("string") for name in features])
     return as_text.unpivot(list(keep), list(features), "feature", "value")
 
 
+def value_grid(spark: SparkSession, **values: Sequence) -> DataFrame:
+    """One row per combination of a report's fixed labels, such as its features and bins."""
+    grid = spark.range(1, numPartitions=1)
+    for name, options in values.items():
+        grid = grid.withColumn(name, F.explode(F.lit(list(options))))
+    return grid.select(*values)
+
+
 def with_placeholders(df: DataFrame, **values: Sequence) -> DataFrame:
     """Add an otherwise null row per combination of `values`, so that grouping reports them all."""
-    placeholders = df.sparkSession.range(1, numPartitions=1)
-    for name, options in values.items():
-        placeholders = placeholders.withColumn(name, F.explode(F.lit(list(options))))
-    return df.unionByName(placeholders.select(*values), allowMissingColumns=True)
+    return df.unionByName(value_grid(df.sparkSession, **values), allowMissingColumns=True)

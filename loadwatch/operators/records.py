@@ -44,8 +44,8 @@ def json_decode(
     A member that does not fit its column nulls only that column, and anything but a JSON object
     gives a record of nulls.
     """
-    record = _record(schema, payloads.lenient_value)
-    return _with_object(messages, payload, schema.names).withColumn("record", record).drop("_object")
+    parsed = _with_object(messages, payload, schema.names)
+    return parsed.withColumn("record", _record(schema, payloads.lenient_value)).drop("_object")
 
 
 def payload_flatten(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -204,6 +204,8 @@ def _with_object(messages: DataFrame, payload: str, names: Sequence[str] | None)
 
 
 def _record(schema: StructType, convert: payloads.Converter) -> Column:
-    json_object = F.col("_object")
-    values = [convert(payloads.member(json_object, f.name), f.dataType).alias(f.name) for f in schema]
+    values = [
+        convert(payloads.member(F.col("_object"), field.name), field.dataType).alias(field.name)
+        for field in schema
+    ]
     return F.struct(*values)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwatch.functions.payloads import expected_json_type
-from loadwatch.operators.drift import both_sides, side_counts
-from loadwatch.operators.joins import attach
+from loadwatch.operators.joins import attach, join_groups
+from loadwatch.operators.periods import period_counts
 from loadwatch.operators.records import json_members
 from loadwatch.schemas import LOAD_RECORD, MESSAGE_KEY
 from loadwatch.session import materialize
@@ -14,12 +14,12 @@ from loadwatch.session import materialize
 SIGHTING_KEY = ("table_name", "member_name", "json_type")
 
 
-def schema_changes(base: DataFrame, cur: DataFrame, payload: str = "payload") -> DataFrame:
-    """Per top-level member: its messages and JSON types on each side, and the kind of change.
+def schema_changes(periods: DataFrame, payload: str = "payload") -> DataFrame:
+    """Per top-level member: its messages and JSON types in each period, and the kind of change.
 
     A member that holds JSON null says nothing about its type and is not counted.
     """
-    typed = _member_counts(base, cur, payload).where("json_type IS NOT NULL")
+    typed = _member_counts(periods, payload).where("json_type IS NOT NULL")
     members = typed.groupBy("member_name").agg(
         F.sum("base_rows").alias("base_rows"),
         F.sum("cur_rows").alias("cur_rows"),
@@ -35,9 +35,9 @@ def schema_changes(base: DataFrame, cur: DataFrame, payload: str = "payload") ->
     return members.withColumn("change_kind", change)
 
 
-def member_presence(base: DataFrame, cur: DataFrame, payload: str = "payload") -> DataFrame:
-    """Per member, the percentage of each side's JSON objects that have it, even as null."""
-    counts = materialize(_member_counts(base, cur, payload))
+def member_presence(periods: DataFrame, payload: str = "payload") -> DataFrame:
+    """Per member, the percentage of each period's JSON objects that have it, even as null."""
+    counts = materialize(_member_counts(periods, payload))
     objects = counts.where("opens_object").agg(
         F.sum("base_rows").alias("base_objects"), F.sum("cur_rows").alias("cur_objects")
     )
@@ -79,11 +79,11 @@ def _sightings(messages: DataFrame) -> GroupedData:
     return members.where("json_type IS NOT NULL").groupBy(*SIGHTING_KEY)
 
 
-def _member_counts(base: DataFrame, cur: DataFrame, payload: str) -> DataFrame:
+def _member_counts(periods: DataFrame, payload: str) -> DataFrame:
     """Messages per member and type. Every object, even `{}`, is in one `opens_object` count."""
-    members = json_members(both_sides(base, cur, [payload]), payload)
+    members = json_members(periods.select("is_current", payload), payload)
     opens_object = (F.zeroifnull("place") == 0).alias("opens_object")
-    return members.groupBy("member_name", "json_type", opens_object).agg(*side_counts())
+    return members.groupBy("member_name", "json_type", opens_object).agg(*period_counts())
 
 
 def _types_seen(rows: str) -> Column:

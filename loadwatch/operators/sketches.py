@@ -96,9 +96,9 @@ def ks_between_days(
         .withColumn("earlier_date", F.explode("earlier_date"))
         .join(as_role("earlier").hint("shuffle_hash"), ["feature", "earlier_date"])
     )
-    distance = _widest_lead("earlier_points", "later_points") / steps
+    distance = (_widest_lead("earlier_points", "later_points") / steps).alias("ks_distance")
     measured = pairs.select(
-        "feature", "earlier_date", "later_date", "earlier_n", "later_n", distance.alias("ks_distance")
+        "feature", "earlier_date", "later_date", "earlier_n", "later_n", distance
     )
     critical = ks_coefficient(alpha) * two_sample_scale("earlier_n", "later_n")
     return measured.withColumn("drifted", F.col("ks_distance") > critical)
@@ -108,7 +108,7 @@ def _widest_lead(first: str, second: str) -> Column:
     """The most by which one array has more points at or below some value than the other."""
 
     def votes(points: str, vote: int) -> Column:
-        return F.transform(points, lambda point: F.struct(point.alias("at"), F.lit(vote).alias("by")))
+        return F.transform(points, lambda at: F.struct(at.alias("at"), F.lit(vote).alias("by")))
 
     def state(at: Column, lead: Column, widest: Column) -> Column:
         return F.struct(at.alias("at"), lead.alias("lead"), widest.alias("widest"))

@@ -12,9 +12,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from loadwatch.operators.ordered import SLICE, SlicedWindow, rows_before
+from loadwatch.operators.ordered import SlicedWindow, rows_before
+from loadwatch.schemas import DOUBLE, layout
 from loadwatch.session import materialize
 
 
@@ -33,42 +33,44 @@ def with_ewma(
     """
     window = SlicedWindow(df if like is None else like, by, order)
     numbered = (
-        window.spread(window.with_slice(df))
+        window.with_slice(df)
         .withColumn("_step", F.row_number().over(window.in_slice))
-        .withColumn("_seed", F.first(value).over(window.in_slice))
-        .sortWithinPartitions(*by, SLICE, *order)
+        .sortWithinPartitions(*window.slice_key, *order)
     )
-    added = [StructField(name, DoubleType()) for name in ("_before", "_after")]
-    local = materialize(
-        numbered.mapInArrow(
-            partial(_smooth_slices, value=value, alpha=alpha),
-            StructType(numbered.schema.fields + added),
-        )
+    smoothed = numbered.mapInArrow(
+        partial(_smooth_slices, value=value, alpha=alpha),
+        layout(numbered.schema, previous_ewma=DOUBLE, ewma=DOUBLE),
     )
+    if window.is_cut:
+        smoothed = _join_up(materialize(smoothed), window, value, alpha)
+    return smoothed.select(*df.columns, "previous_ewma", "ewma")
 
-    per_slice = local.groupBy(*by, SLICE).agg(
-        F.max("_seed").alias("_seed"),
-        F.max("_step").alias("_step"),
-        F.max_by("_after", "_step").alias("_after"),
-    )
+
+def _join_up(smoothed: DataFrame, window: SlicedWindow, value: str, alpha: float) -> DataFrame:
+    """Correct each slice's averages for the average with which the series enters the slice."""
 
     def corrected(average: Column, steps: Column, seed: Column, entering: Column) -> Column:
         return average + F.pow(1 - alpha, steps) * F.zeroifnull(entering - seed)
 
-    earlier_slices = F.collect_list(F.struct("_seed", "_step", "_after")).over(
-        rows_before(window.across_slices)
+    per_slice = smoothed.groupBy(*window.slice_key).agg(
+        F.min_by(value, "_step").alias("seed"),
+        F.max("_step").alias("steps"),
+        F.max_by("ewma", "_step").alias("leaving"),
     )
+    ends = F.collect_list(F.struct("seed", "steps", "leaving"))
     carried = F.aggregate(
-        earlier_slices,
+        ends.over(rows_before(window.across_slices)),
         F.lit(None).cast("double"),
-        lambda entering, end: corrected(end["_after"], end["_step"], end["_seed"], entering),
+        lambda entering, end: corrected(end["leaving"], end["steps"], end["seed"], entering),
     )
+    joined = window.join_slices(smoothed, per_slice, {"_seed": F.col("seed"), "_entering": carried})
     step, seed, entering = F.col("_step"), F.col("_seed"), F.col("_entering")
-    previous = F.when(step > 1, corrected(F.col("_before"), step - 1, seed, entering))
-    return window.join_across_cuts(local, per_slice, {"_entering": carried}).select(
-        *df.columns,
-        previous.otherwise(entering).alias("previous_ewma"),
-        corrected(F.col("_after"), step, seed, entering).alias("ewma"),
+    previous = corrected(F.col("previous_ewma"), step - 1, seed, entering)
+    return joined.withColumns(
+        {
+            "previous_ewma": F.coalesce(previous, entering),
+            "ewma": corrected(F.col("ewma"), step, seed, entering),
+        }
     )
 
 
@@ -79,8 +81,9 @@ def _smooth_slices(
     average = 0.0
     for batch in batches:
         values = pd.Series(np.concatenate([[average], batch[value].to_numpy()]))
-        slice_numbers = np.concatenate([[0], np.cumsum(batch["_step"].to_numpy() == 1)])
+        opens_slice = batch["_step"].to_numpy() == 1
+        slice_numbers = np.concatenate([[0], np.cumsum(opens_slice)])
         averages = values.groupby(slice_numbers).ewm(alpha=alpha, adjust=False).mean().to_numpy()
         average = averages[-1]
-        with_before = batch.append_column("_before", pa.array(averages[:-1]))
-        yield with_before.append_column("_after", pa.array(averages[1:]))
+        before, after = pa.array(averages[:-1], mask=opens_slice), pa.array(averages[1:])
+        yield batch.append_column("previous_ewma", before).append_column("ewma", after)

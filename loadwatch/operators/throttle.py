@@ -10,87 +10,81 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwatch.functions.stats import holds
 from loadwatch.functions.times import HOUR, shift_time
 from loadwatch.operators.joins import attach, join_groups
 from loadwatch.operators.ordered import as_of_join
 from loadwatch.session import materialize
 
-# Groups with up to this many distinct alert times are folded inside one task.
-TASK_HISTORY_LIMIT = 500_000
+# Groups with up to this many alerts are folded inside one task: a year of 30-second triggers.
+TASK_HISTORY_LIMIT = 1_100_000
 
 
 def alert_throttle(
     alerts: DataFrame,
     by: Sequence[str] = (),
-    time: str = "alert_time",
     min_gap: timedelta = HOUR,
     tie_break: Sequence[str] = (),
-    last_sent: Column | None = None,
+    last_sent: DataFrame | None = None,
+    task_limit: int = TASK_HISTORY_LIMIT,
 ) -> DataFrame:
     """Add `sent`: true for a group's first alert and each at least `min_gap` after the last sent.
 
-    Suppressed alerts stay in the result and do not move the clock. Of alerts with the same time
-    only the first by `tie_break` can go out. `last_sent` continues the clock of an earlier run.
+    `by`, `alert_time` and `tie_break` identify an alert. Suppressed alerts stay in the result and
+    do not move the clock. `last_sent`, with one `alert_time` per group, continues an earlier run.
     """
     if min_gap <= timedelta(0):
         return alerts.withColumn("sent", F.lit(True))
     alerts = materialize(alerts)
-    eligible = alerts
+    order = ["alert_time", *tie_break]
+    queue = alerts.select(*by, *order, F.lit(True).alias("_is_new"))
     if last_sent is not None:
-        eligible = alerts.where(~holds(F.col(time) < shift_time(last_sent, min_gap)))
-    rank = F.struct(time, *tie_break)
-    firsts = eligible.groupBy(*by, time).agg(F.min(rank).alias("_first"))
-    passing = passing_times(firsts.select(*by, time), by, time, min_gap)
-    winners = join_groups(firsts, passing, [*by, time], "semi")
-    decided = join_groups(alerts, winners, [*by, time], "left")
-    return decided.withColumn("sent", holds(rank == F.col("_first"))).drop("_first")
-
-
-def passing_times(
-    times: DataFrame,
-    by: Sequence[str],
-    time: str,
-    min_gap: timedelta,
-    task_limit: int = TASK_HISTORY_LIMIT,
-) -> DataFrame:
-    """Of each group's distinct `times`, those that a throttle with a positive gap lets through."""
-    if min_gap <= timedelta(0):
-        raise ValueError("min_gap must be positive")
-    if times.groupBy(*by).count().where(F.col("count") > task_limit).isEmpty():
-        return _fold(times, by, time, min_gap)
-    return _double_pointers(materialize(times), by, time, min_gap)
+        earlier = last_sent.where("alert_time IS NOT NULL").withColumn("_is_new", F.lit(False))
+        queue = queue.unionByName(earlier, allowMissingColumns=True)
+    is_short = alerts.groupBy(*by).count().where(F.col("count") > task_limit).isEmpty()
+    passed = (_fold if is_short else _double_pointers)(queue, by, order, min_gap)
+    decided = join_groups(alerts, passed.where("_is_new"), [*by, *order], "left")
+    return decided.select(*alerts.columns, F.isnotnull("_is_new").alias("sent"))
+
+
+def last_sent_times(decided: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The clocks that the next run of the throttle continues from."""
+    return decided.where("sent").groupBy(*by).agg(F.max("alert_time").alias("alert_time"))
 
 
-def _fold(times: DataFrame, by: Sequence[str], time: str, min_gap: timedelta) -> DataFrame:
-    def admit(passed: Column, candidate: Column) -> Column:
-        too_soon = candidate < shift_time(F.try_element_at(passed, F.lit(-1)), min_gap)
-        return F.when(too_soon, passed).otherwise(F.array_append(passed, candidate))
+def _fold(queue: DataFrame, by: Sequence[str], order: list[str], min_gap: timedelta) -> DataFrame:
+    def admit(passed: Column, alert: Column) -> Column:
+        allowed_from = shift_time(F.element_at(passed, -1)["alert_time"], min_gap)
+        too_soon = alert["alert_time"] < allowed_from
+        return F.when(too_soon, passed).otherwise(F.concat(passed, F.array(alert)))
 
-    history = F.sort_array(F.collect_list(time))
-    passed = F.aggregate(history, F.array().cast("array<timestamp>"), admit)
-    return times.groupBy(*by).agg(passed.alias(time)).withColumn(time, F.explode(time))
+    in_order = F.sort_array(F.collect_list(F.struct("_is_new", *order)))
+    histories = queue.groupBy(*by).agg(in_order.alias("history"))
+    return histories.select(*by, F.inline(F.aggregate("history", F.slice("history", 1, 1), admit)))
 
 
 def _double_pointers(
-    times: DataFrame, by: Sequence[str], time: str, min_gap: timedelta
+    queue: DataFrame, by: Sequence[str], order: list[str], min_gap: timedelta
 ) -> DataFrame:
     """Link each time to the first one allowed after it, then walk the chain in doubling strides.
 
     With a stride of k, the first k passing times lead to the next k. A year of hourly alerts
     takes fourteen steps.
     """
-    allowed_from = times.withColumn("_from", shift_time(time, min_gap))
-    targets = times.select(*by, F.col(time).alias("_from"), F.col(time).alias("_next"))
+    moment, first = [*by, "alert_time"], F.min(F.struct("_is_new", *order)).alias("first")
+    times = materialize(queue.select(*moment).distinct())
+    allowed_from = times.withColumn("_from", shift_time("alert_time", min_gap))
+    targets = times.selectExpr(*by, "alert_time AS _from", "alert_time AS _next")
     links = as_of_join(allowed_from, targets, by, "_from", forward=True).drop("_from")
-    passed = materialize(times.groupBy(*by).agg(F.min(time).alias(time)))
+    passed = materialize(queue.groupBy(*by).agg(first).select(*by, "first.alert_time"))
     while True:
         links = materialize(links.where("_next IS NOT NULL"))
-        onward = join_groups(links, passed, [*by, time], "semi")
-        reached = materialize(onward.select(*by, F.col("_next").alias(time)))
+        onward = attach(links, passed, moment, stored=True)
+        reached = materialize(onward.selectExpr(*by, "_next AS alert_time"))
         if reached.isEmpty():
-            return passed
+            break
         passed = passed.union(reached)
-        second_hop = links.select(*by, F.col(time).alias("_next"), F.col("_next").alias("_beyond"))
+        second_hop = links.selectExpr(*by, "alert_time AS _next", "_next AS _beyond")
         doubled = attach(links, second_hop, [*by, "_next"], stored=True)
-        links = doubled.select(*by, time, F.col("_beyond").alias("_next"))
+        links = doubled.selectExpr(*moment, "_beyond AS _next")
+    at_passing_times = attach(queue, passed, moment, stored=True)
+    return at_passing_times.groupBy(*moment).agg(first).select(*by, "first.*")

@@ -54,8 +54,10 @@ def hourly_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
 HOURLY_ALERT_REPORT_SQL = f"""
 WITH RECURSIVE {_DIGESTS}, {sent_times_sql("digests")}
 SELECT micro_batch_id, alert_time, anomaly_count,
-    sent_at IS NOT NULL AND micro_batch_id = min(micro_batch_id) OVER (PARTITION BY alert_time) AS sent,
-    if(sent, printf('{alerts.HOURLY_SUBJECT}', strftime(alert_time, '%Y-%m-%d %H:%M')), NULL) AS subject
+    sent_at IS NOT NULL
+        AND micro_batch_id = min(micro_batch_id) OVER (PARTITION BY alert_time) AS sent,
+    if(sent, printf('{alerts.HOURLY_SUBJECT}', strftime(alert_time, '%Y-%m-%d %H:%M')), NULL)
+        AS subject
 FROM digests LEFT JOIN sent_times ON sent_at = alert_time
 """
 
@@ -66,7 +68,7 @@ def messages_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Storage.scratch(spark, "chain")
     chain = Chain(FolderTopic(replay.feed.path), work, "earliest", with_reports=False)
     for _ in replay:
-        chain.catch_up(spark, final=replay.is_complete)
+        chain.catch_up(spark, replay.is_complete)
     log = chain.alerts.log.read_or_empty(spark, ALERTS)
     return log.select("alert_time", "failed_count", "zscore", "sent")
 
@@ -88,7 +90,8 @@ WITH RECURSIVE {RECORDS}, loads AS (
     SELECT alert_time, failed_count, if(round(abs(z), 9) >= 2.5, z, NULL) AS zscore
     FROM latest WHERE failed_count > 0 OR zscore IS NOT NULL
 ), {sent_times_sql("raised")}
-SELECT raised.*, sent_at IS NOT NULL AS sent FROM raised LEFT JOIN sent_times ON sent_at = alert_time
+SELECT raised.*, sent_at IS NOT NULL AS sent
+FROM raised LEFT JOIN sent_times ON sent_at = alert_time
 """
 
 
@@ -114,7 +117,8 @@ def alert_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = work.table("alerts"), work.checkpoint("alerts")
     settings = read_input(spark, data_dir, "monitor_settings")
     history = read_input(spark, data_dir, "table_batches")
-    for loads in Replay(history.select("ingested_at", "table_name", "process_status"), "ingested_at"):
+    outcomes = history.select("ingested_at", "table_name", "process_status")
+    for loads in Replay(outcomes, "ingested_at"):
         start_table_alerts(loads, settings, table, checkpoint, AVAILABLE_NOW).awaitTermination()
     return read_table_alerts(spark, table)
 

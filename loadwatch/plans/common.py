@@ -98,7 +98,8 @@ PROFILES = f"profiles AS ({_with_period('load_features', 'observed_at')})"
 READINGS = f"""{PROFILES}, readings AS (
     SELECT * EXCLUDE (raw), CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (SELECT profile_id, table_name, observed_at, is_current,
-        unnest({list(MEASURES)}) AS feature, unnest([{", ".join(MEASURES)}]) AS raw FROM profiles))"""
+        unnest({list(MEASURES)}) AS feature, unnest([{", ".join(MEASURES)}]) AS raw
+        FROM profiles))"""
 
 LABELS = """labels AS (
     SELECT profile_id, last(is_bad ORDER BY reviewed_at, is_bad) AS label

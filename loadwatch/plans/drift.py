@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadwatch.functions.times import utc_date
 from loadwatch.jobs.drift_monitor import FINDINGS, run_drift_monitor
 from loadwatch.operators import bins, drift, schema_drift, sketches
+from loadwatch.operators.periods import periods_around, split_at
 from loadwatch.operators.records import with_event_time
 from loadwatch.operators.verdicts import with_labels
 from loadwatch.plans.common import (
@@ -44,7 +45,8 @@ def _binned_sql(source: str, group: str) -> str:
 def _shares_sql(source: str, group: str) -> str:
     """Per group and `bin`: the baseline share `b`, the current share `c` and the sides' sizes."""
     return f"""
-    SELECT {group}, sum(base) OVER sides::BIGINT AS base_rows, sum(cur) OVER sides::BIGINT AS cur_rows,
+    SELECT {group}, sum(base) OVER sides::BIGINT AS base_rows,
+        sum(cur) OVER sides::BIGINT AS cur_rows,
         base, cur, base / nullif(base_rows, 0) AS b, cur / nullif(cur_rows, 0) AS c
     FROM (SELECT {group}, bin, count(*) FILTER (NOT is_current) AS base,
               count(*) FILTER (is_current) AS cur FROM ({source}) GROUP BY ALL)
@@ -78,7 +80,7 @@ def _moments_sql(group: str) -> str:
 
 def psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population stability index of every measure of every upstream table."""
-    return drift.psi_drift(*_profile_periods(spark, data_dir), MEASURES, BY_TABLE)
+    return drift.psi_drift(_profile_periods(spark, data_dir), MEASURES, BY_TABLE)
 
 
 PSI_DRIFT_SQL = f"""
@@ -91,7 +93,7 @@ GROUP BY table_name, feature, base_rows, cur_rows
 
 def psi_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stability index of each table's stages and formats, and which ones came or went."""
-    return drift.psi_category_drift(*_profile_periods(spark, data_dir), CATEGORIES, BY_TABLE)
+    return drift.psi_category_drift(_profile_periods(spark, data_dir), CATEGORIES, BY_TABLE)
 
 
 _CATEGORY_BINS = f"""SELECT table_name, is_current, unnest({list(CATEGORIES)}) AS feature,
@@ -108,14 +110,14 @@ GROUP BY table_name, feature, base_rows, cur_rows
 
 def psi_bins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each measure's distribution moved, bin by bin, over sketched baseline deciles."""
-    return bins.psi_by_bin(*_profile_periods(spark, data_dir), MEASURES)
+    return bins.psi_by_bin(_profile_periods(spark, data_dir), MEASURES)
 
 
 def psi_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's stability index per measure, kept up as profiles arrive after the baseline."""
     work = Storage.scratch(spark, "daily-psi")
     baseline, daily, checkpoint = work.table("baseline"), work.table("psi"), work.checkpoint("psi")
-    base, cur = _profile_periods(spark, data_dir)
+    base, cur = split_at(read_input(spark, data_dir, "load_features"), "observed_at", BASELINE_END)
     baseline.create(bins.baseline_profile(base, MEASURES))
     for profiles in Replay(cur.select("profile_id", "observed_at", *MEASURES), "profile_id"):
         start_psi_watch(profiles, baseline, daily, checkpoint, AVAILABLE_NOW).awaitTermination()
@@ -140,7 +142,7 @@ GROUP BY observed_date, feature, n
 
 def data_drift_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of each table's row-count distribution that has moved since the baseline."""
-    moved = drift.data_drift_pct(*_load_periods(spark, data_dir), [ROW_COUNT], BY_TABLE)
+    moved = drift.data_drift_pct(_load_periods(spark, data_dir), [ROW_COUNT], BY_TABLE)
     return moved.drop("feature")
 
 
@@ -153,7 +155,7 @@ FROM ({_shares_sql(_binned_sql("counts", "table_name"), "table_name")}) GROUP BY
 
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact two-sample Kolmogorov-Smirnov test of every measure of every upstream table."""
-    return drift.ks_drift(*_profile_periods(spark, data_dir), MEASURES, BY_TABLE)
+    return drift.ks_drift(_profile_periods(spark, data_dir), MEASURES, BY_TABLE)
 
 
 KS_DRIFT_SQL = f"""
@@ -191,7 +193,7 @@ def ks_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rise of missing values in each field of each upstream table's load records."""
-    return drift.null_rate_change(*_load_periods(spark, data_dir), _NULLABLE_FIELDS, BY_TABLE)
+    return drift.null_rate_change(_load_periods(spark, data_dir), _NULLABLE_FIELDS, BY_TABLE)
 
 
 NULL_RATE_CHANGE_SQL = f"""
@@ -211,7 +213,7 @@ FROM cells GROUP BY table_name, column_name
 
 def moment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts in the mean and the spread of every measure of every upstream table."""
-    return drift.moment_drift(*_profile_periods(spark, data_dir), MEASURES, BY_TABLE)
+    return drift.moment_drift(_profile_periods(spark, data_dir), MEASURES, BY_TABLE)
 
 
 MOMENT_DRIFT_SQL = f"""
@@ -225,10 +227,9 @@ FROM ({_moments_sql("table_name, feature")})
 
 def concept_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upstream table, whether the deployed model errs significantly more than it used to."""
-    labelled = with_labels(
-        read_input(spark, data_dir, "load_features"), read_input(spark, data_dir, "load_reviews")
-    )
-    return drift.concept_drift(*drift.split_at(labelled, "observed_at", BASELINE_END), by=BY_TABLE)
+    verdicts = read_input(spark, data_dir, "load_reviews")
+    labelled = with_labels(_profile_periods(spark, data_dir), verdicts)
+    return drift.concept_drift(labelled, by=BY_TABLE)
 
 
 CONCEPT_DRIFT_SQL = f"""
@@ -255,7 +256,8 @@ def concept_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         Replay(read_input(spark, data_dir, "load_reviews"), "reviewed_at"),
     )
     for profiles, verdicts in zip(*replays, strict=True):
-        start_error_tracking(profiles, verdicts, daily, checkpoint, AVAILABLE_NOW).awaitTermination()
+        job = start_error_tracking(profiles, verdicts, daily, checkpoint, AVAILABLE_NOW)
+        job.awaitTermination()
     return daily.read_or_empty(spark, DAILY_ERRORS)
 
 
@@ -277,7 +279,7 @@ FROM judged GROUP BY observed_date
 def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON members that were added to the raw messages, removed from them or retyped."""
     messages = read_input(spark, data_dir, "load_messages")
-    return schema_drift.schema_changes(*drift.split_at(messages, "broker_time", BASELINE_END))
+    return schema_drift.schema_changes(periods_around(messages, "broker_time", BASELINE_END))
 
 
 SCHEMA_CHANGES_SQL = f"""
@@ -355,7 +357,8 @@ WITH {READINGS}, {MEMBERS}, {METRIC_LOG}, features AS (
     UNION ALL SELECT 'ks', feature, ks_distance,
         ks_distance > 1.3581 * sqrt(1 / base_n + 1 / cur_n) FROM features
     UNION ALL SELECT 'null_rate', feature, null_rise, round(null_rise, 11) > 5 FROM features
-    UNION ALL SELECT 'mean_shift', feature, mean_shift, round(abs(mean_shift), 9) > 0.5 FROM features
+    UNION ALL SELECT 'mean_shift', feature, mean_shift,
+        round(abs(mean_shift), 9) > 0.5 FROM features
     UNION ALL SELECT 'schema', member_name, c - b, b * c = 0 FROM presence
     UNION ALL SELECT 'metric', metric_name, shift,
         round(if(metric_name LIKE 'throughput%', -shift, shift), 9) > 0.2 FROM means)
@@ -363,9 +366,9 @@ SELECT check_name, subject, statistic, coalesce(beyond_limit, false) AS flagged
 """
 
 
-def _profile_periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return drift.split_at(read_input(spark, data_dir, "load_features"), "observed_at", BASELINE_END)
+def _profile_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods_around(read_input(spark, data_dir, "load_features"), "observed_at", BASELINE_END)
 
 
-def _load_periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return drift.split_at(read_input(spark, data_dir, "table_batches"), "ingested_at", BASELINE_END)
+def _load_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods_around(read_input(spark, data_dir, "table_batches"), "ingested_at", BASELINE_END)

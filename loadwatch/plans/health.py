@@ -67,7 +67,8 @@ WITH {LOADS}, masked AS (
     SELECT table_name, coalesce(nullif(trim(first_line, ' '), ''), 'unknown') AS cause,
         count(*) AS failures, max(ingested_at) AS last_seen
     FROM masked GROUP BY ALL)
-SELECT table_name, row_number() OVER (per_table ORDER BY failures DESC, cause)::INTEGER AS cause_rank,
+SELECT table_name,
+    row_number() OVER (per_table ORDER BY failures DESC, cause)::INTEGER AS cause_rank,
     cause, failures, failures / sum(failures) OVER per_table AS failure_share, last_seen
 FROM causes WINDOW per_table AS (PARTITION BY table_name) QUALIFY cause_rank <= 3
 """
@@ -144,7 +145,7 @@ def duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_loads_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct loads and active tables per day and to date, from stored daily sketches."""
+    """Distinct loads and active tables per day and to date, estimated from stored sketches."""
     dated = _loads(spark, data_dir).withColumn("ingest_date", utc_date("ingested_at"))
     counted = {"loads": "batch_id", "tables": "table_name"}
     daily = _stored(sketches.distinct_summaries(dated, "ingest_date", counted))
@@ -162,7 +163,8 @@ def table_status_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TABLE_STATUS_UPSERT_STREAM_SQL = f"""
 WITH {LOADS}, marked AS (
-    SELECT *, max(row_id) FILTER (succeeded) OVER (PARTITION BY table_name) AS success_row FROM loads)
+    SELECT *, max(row_id) FILTER (succeeded) OVER (PARTITION BY table_name) AS success_row
+    FROM loads)
 SELECT table_name, max(row_id) AS last_row_id, last(process_status ORDER BY row_id) AS last_status,
     last(source_record_count ORDER BY row_id) AS last_count, count(*) AS load_count,
     count(*) FILTER (failed) AS failed_count,
@@ -193,7 +195,8 @@ QUALIFY table_name IS NOT NULL AND coalesce(resumed_at, max(last_seen) OVER ())
 def failure_rate_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each processing stage's failure rate in one-hour windows that start every 15 minutes."""
     work = Storage.scratch(spark, "failure-rates")
-    rates, set_aside, checkpoint = work.table("rates"), work.table("set_aside"), work.checkpoint("rates")
+    rates, set_aside = work.table("rates"), work.table("set_aside")
+    checkpoint = work.checkpoint("rates")
     history = _loads(spark, data_dir).select(
         "row_id", "ingested_at", "table_timestamp", "process_stage", "process_status"
     )
@@ -209,8 +212,8 @@ WITH {LOADS}, windowed AS (
         time_bucket(INTERVAL 15 MINUTE, table_time) - to_minutes(unnest([0, 15, 30, 45]))
             AS window_start
     FROM loads WHERE table_time BETWEEN ingested_at - INTERVAL 2 HOUR AND ingested_at)
-SELECT process_stage, window_start, count(*) AS load_count, count(*) FILTER (failed) AS failed_count,
-    failed_count / load_count AS failure_rate
+SELECT process_stage, window_start, count(*) AS load_count,
+    count(*) FILTER (failed) AS failed_count, failed_count / load_count AS failure_rate
 FROM windowed GROUP BY process_stage, window_start
 """
 

@@ -45,7 +45,7 @@ FROM loads WHERE {_HAS_CONTENT}
 
 
 def batch_key_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch id's counter and time, and its place in the micro-batch as text and as a number."""
+    """Each batch id's counter and time, and its micro-batch position as text and as a number."""
     keyed = records.batch_key(read_input(spark, data_dir, "table_batches"))
     orders = {
         "text_position": ["batch_id", "row_id"],
@@ -58,11 +58,13 @@ def batch_key_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BATCH_KEY_ORDER_SQL = """
 WITH keyed AS (
-    SELECT *, CASE WHEN regexp_full_match(batch_id, '[0-9]{15,32}') AND right(batch_id, 14) >= '0001'
+    SELECT *,
+        CASE WHEN regexp_full_match(batch_id, '[0-9]{15,32}') AND right(batch_id, 14) >= '0001'
             THEN try_strptime(right(batch_id, 14), '%Y%m%d%H%M%S') END AS key_time,
         if(key_time IS NULL, NULL, try_cast(left(batch_id, -14) AS BIGINT)) AS key_counter
     FROM table_batches)
-SELECT row_id, micro_batch_id, key_counter, key_time, run_id = key_counter % 5 + 1 AS run_id_matches,
+SELECT row_id, micro_batch_id, key_counter, key_time,
+    run_id = key_counter % 5 + 1 AS run_id_matches,
     row_number() OVER (in_batch ORDER BY batch_id NULLS FIRST, row_id) AS text_position,
     row_number() OVER (in_batch ORDER BY key_counter NULLS FIRST, key_time, row_id)
         AS numeric_position
@@ -84,9 +86,8 @@ def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         version = load_tables.version_at(stored, moment)
         marks = {"as_of": F.lit(moment), "table_version": F.lit(version).cast("long")}
         totals.append(health.table_totals(load_tables.snapshot(stored, version)).withColumns(marks))
-    return reduce(DataFrame.union, totals).select(
-        "as_of", "table_name", "table_version", "load_count", "failed_count", "record_sum", "last_row_id"
-    )
+    counts = ["load_count", "failed_count", "record_sum", "last_row_id"]
+    return reduce(DataFrame.union, totals).select("as_of", "table_name", "table_version", *counts)
 
 
 TABLE_AS_OF_SQL = f"""
@@ -102,7 +103,7 @@ FROM versions JOIN loads ON micro_batch_id <= table_version GROUP BY ALL
 
 
 def load_outcome_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current outcome of each load, after its resends and retries were merged in three steps."""
+    """The current outcome of each load, with resends and retries merged in three increments."""
     loads = read_input(spark, data_dir, "table_batches")
     table = Storage.scratch(spark, "load-outcomes").table("outcomes")
     for increment in load_tables.increments(loads, "ingested_at", OUTCOME_CUTS):

@@ -7,7 +7,7 @@ from loadwatch.functions.times import utc
 from loadwatch.jobs.retraining import retrain_and_compare
 from loadwatch.models import forest
 from loadwatch.models.volume import apply_volume_model, fit_volume_model
-from loadwatch.operators.drift import split_at
+from loadwatch.operators.periods import split_at
 from loadwatch.operators.records import with_event_time
 from loadwatch.plans.common import BASELINE_END
 from loadwatch.schemas import BY_TABLE, MEASURES, ROW_COUNT
@@ -58,7 +58,8 @@ def iforest_saved_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     if model.can_isolate:
         model.save(spark, saved)
         for arriving in Replay(cur.select("profile_id", *MEASURES), "profile_id", 2):
-            start_forest_scoring(arriving, saved, scores, checkpoint, AVAILABLE_NOW).awaitTermination()
+            job = start_forest_scoring(arriving, saved, scores, checkpoint, AVAILABLE_NOW)
+            job.awaitTermination()
     baseline = baseline.where(F.isnotnull("score") & model.can_isolate)
     current = scores.read_or_empty(spark, PROFILE_SCORES)
     both = baseline.withColumn("period_name", F.lit("baseline")).unionByName(
@@ -82,7 +83,8 @@ def concept_drift_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load against the row count that its table usually has at that time of day and week."""
-    timed = with_event_time(read_input(spark, data_dir, "table_batches").where(F.col(ROW_COUNT) > 0))
+    carrying = read_input(spark, data_dir, "table_batches").where(F.col(ROW_COUNT) > 0)
+    timed = with_event_time(carrying)
     in_training = (F.col("event_time") < BASELINE_END).alias("in_training")
     loads = timed.select("row_id", "table_name", ROW_COUNT, in_training, "event_time")
     model = fit_volume_model(loads.where("in_training"), "event_time")
@@ -90,4 +92,5 @@ def expected_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "load_features").select("profile_id", "table_name", *MEASURES)
+    profiles = read_input(spark, data_dir, "load_features")
+    return profiles.select("profile_id", "table_name", *MEASURES)

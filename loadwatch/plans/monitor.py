@@ -9,7 +9,7 @@ from loadwatch import schemas
 from loadwatch.functions.stats import reaches
 from loadwatch.jobs.anomaly_log import backfill_anomalies, read_daily_log
 from loadwatch.operators import anomalies, table_rules, zscores
-from loadwatch.operators.drift import split_at
+from loadwatch.operators.periods import split_at
 from loadwatch.plans.common import (
     ANOMALIES,
     BASELINE_END,
@@ -66,7 +66,9 @@ def micro_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-score test of every micro-batch's latest row, to show why it did or did not fire."""
     loads = read_input(spark, data_dir, "table_batches")
     defaults = MonitorSettings()
-    scored = zscores.window_moments(loads, ROW_COUNT, BY_MICRO_BATCH, MONITOR_ORDER, defaults.window_n)
+    scored = zscores.window_moments(
+        loads, ROW_COUNT, BY_MICRO_BATCH, MONITOR_ORDER, defaults.window_n
+    )
     return scored.select(
         "micro_batch_id",
         "row_id",
@@ -89,17 +91,18 @@ WITH {LOADS}, latest AS (
            recent AS (in_batch ROWS 9 PRECEDING)
     QUALIFY lead(row_id) OVER in_batch IS NULL)
 SELECT micro_batch_id, row_id, source_record_count, n::INTEGER AS window_rows,
-    if(complete, mean, NULL) AS mean_count, if(complete, if(spread = 0, 1, spread), NULL) AS deviation,
-    if(complete, coalesce(z, 0), NULL) AS zscore, coalesce(round(abs(z), 9) >= 2.5, false) AS flagged
+    if(complete, mean, NULL) AS mean_count,
+    if(complete, if(spread = 0, 1, spread), NULL) AS deviation,
+    if(complete, coalesce(z, 0), NULL) AS zscore,
+    coalesce(round(abs(z), 9) >= 2.5, false) AS flagged
 FROM latest
 """
 
 
 def monitor_table_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and rolling z-score hits under each upstream table's own settings."""
-    return table_rules.apply_table_rules(
-        read_input(spark, data_dir, "table_batches"), read_input(spark, data_dir, "monitor_settings")
-    )
+    loads = read_input(spark, data_dir, "table_batches")
+    return table_rules.apply_table_rules(loads, read_input(spark, data_dir, "monitor_settings"))
 
 
 MONITOR_TABLE_SETTINGS_SQL = f"""
@@ -133,7 +136,8 @@ WITH {LOADS}, grid AS (
     SELECT window_n, round(abs({zscore_sql("recent")}), 9) AS distance,
         lead(row_id) OVER in_batch IS NULL AS is_last, bool_or(x IS NULL) OVER recent AS blocked
     FROM (SELECT *, unnest({SWEPT_WINDOWS}) AS window_n FROM loads)
-    WINDOW in_batch AS (PARTITION BY window_n, micro_batch_id ORDER BY batch_id NULLS FIRST, row_id),
+    WINDOW in_batch AS (
+               PARTITION BY window_n, micro_batch_id ORDER BY batch_id NULLS FIRST, row_id),
            recent AS (in_batch ROWS window_n - 1 PRECEDING))
 SELECT window_n, z_threshold, count(*) FILTER (distance >= z_threshold) AS all_row_hits,
     count(*) FILTER (is_last AND distance >= z_threshold) AS latest_row_hits,
@@ -231,7 +235,8 @@ def _replay_through_monitor(
     spark: SparkSession, data_dir: str, settings: MonitorSettings
 ) -> DataFrame:
     work = Storage.scratch(spark, "monitor")
-    log, alerts, checkpoint = work.table("anomalies"), work.table("alerts"), work.checkpoint("monitor")
+    log, alerts = work.table("anomalies"), work.table("alerts")
+    checkpoint = work.checkpoint("monitor")
     history = anomalies.monitor_projection(read_input(spark, data_dir, "table_batches"))
     for loads in Replay(history, "micro_batch_id", 2):
         start_monitor(loads, log, checkpoint, AVAILABLE_NOW, settings, alerts).awaitTermination()

@@ -202,7 +202,8 @@ WITH {READINGS}, {LABELS}, limits AS (
         unnest([varies AND excess > 1e-9, greatest(lower_bound - v, v - upper_bound) > 1e-9]) AS hit
     FROM limits JOIN labels USING (profile_id)
 ), grid AS (
-    SELECT *, unnest({list(MEASURES)}) AS feature FROM (SELECT unnest(['zscore', 'iqr']) AS detector))
+    SELECT *, unnest({list(MEASURES)}) AS feature
+    FROM (SELECT unnest(['zscore', 'iqr']) AS detector))
 SELECT detector, feature,
     count(*) FILTER (hit AND label = 1) AS true_pos,
     count(*) FILTER (hit AND label = 0) AS false_pos,

@@ -7,12 +7,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Session setting: a group with up to this many rows is always sorted by a single task.
+UNSLICED_ROWS = "spark.loadwatch.unslicedRows"
+
 
 def session_builder(app_name: str = "loadwatch") -> SparkSession.Builder:
     """A builder with suitable defaults. Master, sizes and credentials are the deployment's."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        # The jobs run unattended, so they open no web port unless asked to.
+        .config("spark.ui.enabled", "false")
+        # Streams checkpoint small frames on every trigger, which would otherwise pile up.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Unlike the default encoding, this one has file statistics, so time filters skip files.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         # Recording a Python call site for every expression slows down each trigger's planning.
@@ -23,18 +30,25 @@ def session_builder(app_name: str = "loadwatch") -> SparkSession.Builder:
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting for the length of a block. A stream that starts inside keeps it."""
-    previous = spark.conf.get(key)
+    previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unsliced_rows(spark: SparkSession) -> int:
+    return max(int(spark.conf.get(UNSLICED_ROWS, "25000")), 1)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -17,8 +17,8 @@ from loadwatch.sources.tables import Storage
 class Replay:
     """Delivers `history` in the order of one numeric or timestamp column.
 
-    Rows with the same value arrive together. The instalments are about equal in size unless `cuts`
-    gives the first value of each one after the first.
+    Rows with the same value arrive together. The instalments cover equal stretches of it unless
+    `cuts` gives the first value of each one after the first.
     """
 
     def __init__(
@@ -53,10 +53,9 @@ class Replay:
 
 
 def even_cuts(df: DataFrame, order: str, parts: int) -> list[float]:
-    """Values of `order` that divide `df` into `parts` stretches of about equal size."""
-    fractions = [part / parts for part in range(1, parts)]
-    position = F.col(order).cast("double").alias("position")
-    return df.select(position).approxQuantile("position", fractions, 0.01) or [0.0] * len(fractions)
+    """The values that divide the range of `order` into `parts` stretches of equal length."""
+    low, high = df.agg(F.min(order).cast("double"), F.max(order).cast("double")).fillna(0).first()
+    return [low + (high - low) * part / parts for part in range(1, parts)]
 
 
 def part_number(order: str, cuts: Sequence[datetime | float]) -> Column:

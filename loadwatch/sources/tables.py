@@ -8,8 +8,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from loadwatch.session import shared_folder
@@ -50,14 +51,12 @@ class Table:
         fields = _as_struct(schema).fields
         return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
-    def follow(
-        self, spark: SparkSession, schema: StructType | str | None = None, **options: str
-    ) -> DataFrame:
+    def follow(self, spark: SparkSession, schema: StructType | str, **options: str) -> DataFrame:
         """The table's past and future appends as a stream."""
         if not self.exists(spark):
             raise FileNotFoundError(f"no table at {self.path}; start the job that writes it first")
         reader = spark.readStream.format(self.format).options(**options)
-        return self._load(reader.option("recursiveFileLookup", True), schema or self.read(spark).schema)
+        return self._load(reader.option("recursiveFileLookup", True), schema)
 
     def initialise(self, spark: SparkSession, schema: StructType) -> None:
         """Make sure the table exists, so that it can be followed before it has any rows."""
@@ -115,14 +114,18 @@ class Table:
                 return
             merged = changes
             if self.exists(changes.sparkSession):
-                is_touched = F.col(partition).isin(touched) | (F.isnull(partition) & (None in touched))
+                is_touched = F.col(partition).isin(touched)
+                if None in touched:
+                    is_touched |= F.isnull(partition)
                 stored = self.read(changes.sparkSession, changes.schema).where(is_touched)
                 merged = _merge_rows(stored, changes, [partition, *key], version, combine)
             self.replace_partitions(merged, partition)
         finally:
             changes.unpersist()
 
-    def _load(self, reader, schema: StructType | str | None) -> DataFrame:
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, schema: StructType | str | None
+    ) -> DataFrame:
         if schema is None:
             return reader.load(self.path).drop(WRITE_ID)
         if self.format != "delta":

@@ -11,7 +11,7 @@ from loadwatch.functions.times import HOUR
 from loadwatch.jobs.alerting import AlertTables, send_alerts
 from loadwatch.operators.joins import attach
 from loadwatch.operators.table_rules import is_default_or
-from loadwatch.operators.throttle import alert_throttle
+from loadwatch.operators.throttle import alert_throttle, last_sent_times
 from loadwatch.schemas import BY_TABLE
 from loadwatch.sources.tables import Table
 from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
@@ -47,23 +47,18 @@ def start_table_alerts(
 
     A table is throttled unless `settings` give it an `email_mode` other than 'hourly'.
     """
-    clocks = Carry(checkpoint, "last_sent", "table_name string, last_sent timestamp")
+    clocks = Carry(checkpoint, "last_sent", "table_name string, alert_time timestamp")
+    modes = settings.select("table_name", "email_mode")
 
     def alert(failures: DataFrame, step: Step) -> None:
-        last_sent = clocks.recall(step)
-        per_table = last_sent.join(settings.select("table_name", "email_mode"), "table_name", "full")
-        raised = failures.groupBy("table_name", "alert_time").agg(F.count("*").alias("failure_count"))
-        throttled = alert_throttle(
-            attach(raised, per_table, BY_TABLE, "left"),
-            BY_TABLE,
-            min_gap=min_gap,
-            last_sent=F.col("last_sent"),
-        )
+        earlier = clocks.recall(step)
+        raised = failures.groupBy(*BY_TABLE, "alert_time").agg(F.count("*").alias("failure_count"))
+        throttled = step.cache(alert_throttle(raised, BY_TABLE, min_gap, last_sent=earlier))
         sent = F.col("sent") | ~is_default_or("email_mode", "hourly")
-        decided = step.cache(throttled.select(*raised.columns, sent.alias("sent")))
-        step.append(alerts, decided)
-        sent_times = last_sent.union(decided.where("sent").select("table_name", "alert_time"))
-        clocks.keep(step, sent_times.groupBy("table_name").agg(F.max("last_sent").alias("last_sent")))
+        configured = attach(throttled, modes, BY_TABLE, "left", stored=True)
+        step.append(alerts, configured.select(*raised.columns, sent.alias("sent")))
+        moved = earlier.union(last_sent_times(throttled, BY_TABLE)).groupBy(*BY_TABLE)
+        clocks.keep(step, moved.agg(F.max("alert_time").alias("alert_time")))
 
     failures = loads.where(has_failed()).selectExpr("table_name", "ingested_at AS alert_time")
     return for_each_trigger(failures, alert, checkpoint, trigger)

@@ -13,11 +13,14 @@ from loadwatch.settings import MonitorSettings
 from loadwatch.sources.tables import Storage, Table
 from loadwatch.sources.topics import Topic
 from loadwatch.streaming.alerting import start_alerting
-from loadwatch.streaming.ingest import INGEST_TRIGGER, start_ingest
+from loadwatch.streaming.ingest import INGEST_TRIGGER, start_ingest, start_validated_ingest
 from loadwatch.streaming.monitor import start_monitor
 from loadwatch.streaming.progress import supervise
 from loadwatch.streaming.triggers import AVAILABLE_NOW, DEFAULT_TRIGGER
 
+# Names of the chain's tables within its storage folder.
+LOADS, QUARANTINED, ANOMALY_LOG = "table_batches", "quarantine", "table_anomalies"
+
 
 @dataclass(frozen=True)
 class Chain:
@@ -29,48 +32,58 @@ class Chain:
     topic: Topic
     storage: Storage
     starting_offsets: str = "latest"
+    validate: bool = False
     settings: MonitorSettings = field(default_factory=MonitorSettings)
     min_gap: timedelta = HOUR
     with_reports: bool = True
 
     @property
     def loads(self) -> Table:
-        return self.storage.table("table_batches")
+        return self.storage.table(LOADS)
 
     @property
     def anomalies(self) -> Table:
-        return self.storage.table("table_anomalies")
+        return self.storage.table(ANOMALY_LOG)
 
     @property
     def alerts(self) -> AlertTables:
         return AlertTables.within(self.storage, self.with_reports)
 
-    def start(self, spark: SparkSession, trigger: str | None = None) -> dict[str, StreamingQuery]:
+    def start(
+        self, spark: SparkSession, trigger: str | None = None, complete: bool = False
+    ) -> dict[str, StreamingQuery]:
         """Start the stages in order and leave them running."""
         return {
             "ingest": self.start_ingest(spark, trigger or INGEST_TRIGGER),
-            "monitor": self.start_monitor(spark, trigger or DEFAULT_TRIGGER),
+            "monitor": self.start_monitor(spark, trigger or DEFAULT_TRIGGER, complete),
             "alerting": self.start_alerting(spark, trigger or DEFAULT_TRIGGER),
         }
 
-    def catch_up(self, spark: SparkSession, final: bool = False, metrics: Table | None = None) -> None:
-        """Run each stage in turn over what has arrived. `final` says that nothing more will."""
+    def catch_up(
+        self, spark: SparkSession, complete: bool = False, metrics: Table | None = None
+    ) -> None:
+        """Run each stage in turn over what has arrived."""
         supervise(spark, {"ingest": self.start_ingest(spark, AVAILABLE_NOW)}, metrics)
-        supervise(spark, {"monitor": self.start_monitor(spark, AVAILABLE_NOW, final)}, metrics)
+        supervise(spark, {"monitor": self.start_monitor(spark, AVAILABLE_NOW, complete)}, metrics)
         supervise(spark, {"alerting": self.start_alerting(spark, AVAILABLE_NOW)}, metrics)
 
     def start_ingest(self, spark: SparkSession, trigger: str) -> StreamingQuery:
         checkpoint = self.storage.checkpoint("ingest")
         messages = self.topic.subscribe(spark, checkpoint, self.starting_offsets)
         self.loads.initialise(spark, INGESTED)
-        return start_ingest(messages, self.loads, checkpoint, trigger)
+        if not self.validate:
+            return start_ingest(messages, self.loads, checkpoint, trigger)
+        quarantine = self.storage.table(QUARANTINED)
+        return start_validated_ingest(messages, self.loads, quarantine, checkpoint, trigger)
 
-    def start_monitor(self, spark: SparkSession, trigger: str, final: bool = False) -> StreamingQuery:
-        """The ingest may stop in the middle of a micro-batch, so the newest one is held back."""
+    def start_monitor(
+        self, spark: SparkSession, trigger: str, complete: bool = False
+    ) -> StreamingQuery:
+        """The ingest may stop amid a micro-batch, so the newest waits unless it is `complete`."""
         loads, checkpoint = self.loads.follow(spark, INGESTED), self.storage.checkpoint("monitor")
         self.anomalies.initialise(spark, INGESTED_ANOMALIES)
         return start_monitor(
-            loads, self.anomalies, checkpoint, trigger, self.settings, hold_newest=not final
+            loads, self.anomalies, checkpoint, trigger, self.settings, hold_newest=not complete
         )
 
     def start_alerting(self, spark: SparkSession, trigger: str) -> StreamingQuery:

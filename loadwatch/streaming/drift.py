@@ -36,11 +36,12 @@ def start_psi_watch(
     stored = baseline.read(profiles.sparkSession).collect()
     edges = {row["feature"]: row["edges"] for row in stored}
     shares = {row["feature"]: row["shares"] for row in stored}
+    bins = len(stored[0]["shares"]) - 1
     dated = profiles.withColumn("observed_date", utc_date("observed_at"))
     days = (
         with_bins(feature_readings(dated, list(edges), ["observed_date"]), edges)
         .groupBy("observed_date", "feature")
-        .agg(F.count("*").alias("day_rows"), bin_counts(len(stored[0]["shares"]) - 1).alias("counts"))
+        .agg(F.count("*").alias("day_rows"), bin_counts(bins).alias("counts"))
         .withColumn("psi", psi_of_counts("counts", "day_rows", shares))
     )
 

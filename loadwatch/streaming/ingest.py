@@ -9,7 +9,7 @@ from loadwatch.operators.records import (
     payload_validate,
     stamp_micro_batches,
 )
-from loadwatch.schemas import ARRIVAL, QUARANTINE
+from loadwatch.schemas import ARRIVAL, MESSAGE_KEY, QUARANTINE
 from loadwatch.sources.tables import Table
 from loadwatch.streaming.progress import observe_arrivals
 from loadwatch.streaming.triggers import Step, append_stream, for_each_trigger
@@ -41,3 +41,11 @@ def start_validated_ingest(
 
     checked = payload_validate(stamp_micro_batches(observe_arrivals(messages, "broker_time")))
     return for_each_trigger(checked, route, checkpoint, trigger)
+
+
+def start_console_tail(
+    messages: DataFrame, checkpoint: str, trigger: str = INGEST_TRIGGER, rows: int = 20
+) -> StreamingQuery:
+    """Print the first `rows` messages of each trigger, to see what a sender is putting out."""
+    checked = payload_flatten(payload_validate(messages), [*MESSAGE_KEY, "reject_reason"])
+    return for_each_trigger(checked, lambda batch, _: batch.show(rows), checkpoint, trigger)

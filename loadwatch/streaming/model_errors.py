@@ -47,10 +47,11 @@ def start_error_tracking(
     deadline = shift_time("observed_at", wait)
 
     def track(batch: DataFrame, step: Step) -> None:
-        fresh = batch.where("prediction IS NOT NULL").select(*_PREDICTION, F.lit(True).alias("is_new"))
+        fresh = batch.where("prediction IS NOT NULL").selectExpr(*_PREDICTION, "true AS is_new")
         predictions = waiting.recall(step).unionByName(fresh, allowMissingColumns=True)
         heard = early.recall(step).union(batch.where("is_bad IS NOT NULL").select(*VERDICTS.names))
-        paired = attach(heard, predictions.select("profile_id", "observed_at"), ["profile_id"], "left")
+        observed = predictions.select("profile_id", "observed_at")
+        paired = attach(heard, observed, ["profile_id"], "left", stored=True)
         in_time = paired.where(F.col("reviewed_at").between(F.col("observed_at"), deadline))
         labelled = step.cache(_relabel(predictions, in_time))
 
@@ -73,7 +74,8 @@ def start_error_tracking(
 
 def _relabel(predictions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add each prediction's `old_label`, and its `label` in the light of these verdicts."""
-    news = latest_verdict_times(verdicts).withColumnsRenamed({t: f"new_{t}" for t in _VERDICT_TIMES})
+    renamed = {time: f"new_{time}" for time in _VERDICT_TIMES}
+    news = latest_verdict_times(verdicts).withColumnsRenamed(renamed)
     return (
         predictions.withColumn("old_label", standing_label())
         .join(news, "profile_id", "left")

@@ -59,7 +59,7 @@ def start_metric_smoothing(
     average before it by more than a share `tolerance`. A late point is judged where it arrives.
     """
     resume = Carry(checkpoint, "averages", layout(METRICS, role=INT))
-    by, order = ["metric_name"], ["role", "recorded_at"]
+    by, order, alpha = ["metric_name"], ["role", "recorded_at"], 2 / (span + 1)
 
     def smooth(batch: DataFrame, step: Step) -> None:
         readings = resume.recall(step).union(batch.withColumn("role", F.lit(_NEW_POINT)))
@@ -68,15 +68,17 @@ def start_metric_smoothing(
             F.min("role").alias("role"),
             (F.max("role") == _NEW_POINT).alias("is_new"),
         )
-        smoothed = step.cache(with_ewma(merged, "metric_value", by, order, 2 / (span + 1), readings))
+        smoothed = step.cache(with_ewma(merged, "metric_value", by, order, alpha, readings))
         excess = F.expr("abs(metric_value - previous_ewma)") - tolerance * F.abs("previous_ewma")
         judged = smoothed.where("is_new").withColumn("flagged", holds(excess > NOISE))
         step.append(points, judged.select(*by, "recorded_at", "metric_value", "ewma", "flagged"))
 
         carried = latest_row(smoothed, by, order).selectExpr(
             "metric_name",
-            f"stack(2, previous_ewma, NULL, {_PRIOR_AVERAGE}, metric_value, recorded_at, {_LAST_POINT})"
-            " AS (metric_value, recorded_at, role)",
+            f"""stack(2,
+                previous_ewma, NULL, {_PRIOR_AVERAGE},
+                metric_value, recorded_at, {_LAST_POINT}
+            ) AS (metric_value, recorded_at, role)""",
         )
         resume.keep(step, carried.where("metric_value IS NOT NULL"))
 
@@ -84,7 +86,7 @@ def start_metric_smoothing(
 
 
 def read_smoothed_points(spark: SparkSession, points: Table) -> DataFrame:
-    """One row per point. One whose readings came in two triggers is stored twice; the greater stands."""
+    """One row per point. If its readings came in two triggers, the greater one stands."""
     stored = points.read_or_empty(spark, SMOOTHED_POINTS)
     standing = [F.max_by(name, "metric_value").alias(name) for name in stored.columns[2:]]
     return stored.groupBy("metric_name", "recorded_at").agg(*standing)

@@ -12,6 +12,7 @@ from loadwatch.functions.times import shift_time, utc_date
 from loadwatch.operators.gaps import pauses
 from loadwatch.operators.joins import attach, greatest_value, join_groups
 from loadwatch.schemas import BY_TABLE, ROW_COUNT
+from loadwatch.session import materialize
 from loadwatch.sources.tables import Table
 from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
 
@@ -41,22 +42,33 @@ def start_table_status(
 def table_status(loads: DataFrame) -> DataFrame:
     """Each table's latest load, its last success and the failures since, from `loads` alone."""
     success_row = F.when(has_succeeded(), F.col("row_id"))
-    summary = loads.groupBy("table_name").agg(
-        F.max("row_id").alias("last_row_id"),
-        F.max_by("process_status", "row_id").alias("last_status"),
-        F.max_by(ROW_COUNT, "row_id").alias("last_count"),
-        F.count("*").alias("load_count"),
-        F.count_if(has_failed()).alias("failed_count"),
-        F.max_by("ingested_at", success_row).alias("last_success_at"),
+    # Grouping by status first keeps text out of the aggregates, which spares the rows a sort.
+    per_status = loads.groupBy("table_name", "process_status").agg(
+        F.max("row_id").alias("row_id"),
+        F.max_by(ROW_COUNT, "row_id").alias(ROW_COUNT),
+        F.max_by("ingested_at", "row_id").alias("ingested_at"),
+        F.count("*").alias("loads"),
     )
-    last_successes = loads.groupBy("table_name").agg(F.max(success_row).alias("success_row"))
+    summary = materialize(
+        per_status.groupBy("table_name").agg(
+            F.max("row_id").alias("last_row_id"),
+            F.max_by("process_status", "row_id").alias("last_status"),
+            F.max_by(ROW_COUNT, "row_id").alias("last_count"),
+            F.sum("loads").alias("load_count"),
+            F.sum(F.when(has_failed(), F.col("loads")).otherwise(0)).alias("failed_count"),
+            F.max_by("ingested_at", success_row).alias("last_success_at"),
+            F.max(success_row).alias("success_row"),
+        )
+    )
+    last_successes = summary.select("table_name", "success_row")
     unrecovered = (
-        attach(loads.where(has_failed()), last_successes, BY_TABLE)
+        attach(loads.where(has_failed()), last_successes, BY_TABLE, stored=True)
         .where("success_row IS NULL OR row_id > success_row")
         .groupBy("table_name")
         .agg(F.count("*").alias("failures_since_success"))
     )
-    return join_groups(summary, unrecovered, BY_TABLE, "left").fillna(0, "failures_since_success")
+    status = join_groups(summary.drop("success_row"), unrecovered, BY_TABLE, "left")
+    return status.fillna(0, "failures_since_success")
 
 
 def _continue_status(old: Column, new: Column) -> dict[str, Column]:
@@ -93,6 +105,7 @@ def start_silence_watch(
             {"alert_time": alert_time, "alert_date": utc_date(alert_time), "is_over": is_over}
         )
         silences.merge(news, ["table_name", "last_seen"], "alert_date", version="is_over")
-        last_seen.keep(step, found.where(~is_over).selectExpr("table_name", "last_seen AS ingested_at"))
+        still_open = found.where(~is_over)
+        last_seen.keep(step, still_open.selectExpr("table_name", "last_seen AS ingested_at"))
 
     return for_each_trigger(arrivals, watch, checkpoint, trigger)
