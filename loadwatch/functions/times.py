@@ -43,6 +43,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(interval_number(time, timedelta(days=1)).cast("int"))
 
 
+def month_of(date: Column | str) -> Column:
+    """A date's first of the month: the partition of tables that have only a few rows a day."""
+    return F.trunc(date, "month")
+
+
 def interval_number(time: Column | str, length: timedelta) -> Column:
     """How many whole intervals of `length` lie between 1970 and `time`."""
     if length < timedelta(seconds=1) or length.microseconds:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from loadwatch.models.classifier import fit_classifier, model_quality, with_probability
-from loadwatch.models.forest import feature_vector
+from loadwatch.models.forest import is_usable
 from loadwatch.operators.periods import split_at
 from loadwatch.operators.verdicts import with_labels
 from loadwatch.schemas import MEASURES
@@ -27,7 +27,7 @@ def retrain_and_compare(
     then and `held_out_from`. Both models' held-out quality is appended to `quality`, and the fresh
     model is saved at `model_path`, which must be new.
     """
-    usable = profiles.where(feature_vector(MEASURES).isNotNull())
+    usable = profiles.where(is_usable(MEASURES))
     measures = usable.select("profile_id", "observed_at", *MEASURES)
     labelled = materialize(with_labels(measures, verdicts))
     training, held_out = split_at(labelled, "observed_at", held_out_from)
@@ -38,7 +38,6 @@ def retrain_and_compare(
 
     scored = with_probability(held_out, stale, MEASURES, "stale")
     scored = with_probability(scored, fresh, MEASURES, "fresh")
+    scored = materialize(scored.select("profile_id", "label", "stale", "fresh"))
     quality.append(model_quality(scored, ["stale", "fresh"]))
-    return scored.selectExpr(
-        "profile_id", "label", "stale AS stale_probability", "fresh AS fresh_probability"
-    )
+    return scored.withColumnsRenamed({"stale": "stale_probability", "fresh": "fresh_probability"})

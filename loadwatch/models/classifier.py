@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwatch.operators.drift import cumulative_counts
-from loadwatch.operators.periods import periods_from
+from loadwatch.session import cached
 
 # Added to a measure's size before taking the logarithm, which tames the measures' long tails.
 LOG_OFFSET = 0.01
@@ -20,29 +21,34 @@ def with_model_input(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return df.withColumn("features", array_to_vector(logs))
 
 
-def fit_classifier(labelled: DataFrame, measures: Sequence[str]) -> LogisticRegressionModel | None:
-    """Fit on the rows that have a `label`; there is no model unless both labels occur."""
+def fit_classifier(labelled: DataFrame, measures: Sequence[str]) -> Model | None:
+    """Fit on the rows that have a `label`; there is no model unless both labels occur.
+
+    With so few features, Newton steps need a fifth of the passes that gradient steps would.
+    """
     rows = with_model_input(labelled.dropna(subset="label"), measures).select("features", "label")
-    if tuple(rows.agg(F.min("label"), F.max("label")).first()) != (0, 1):
-        return None
-    # The slight penalty keeps the weights finite where the labels can be separated perfectly.
-    return LogisticRegression(regParam=1e-5, tol=1e-6).fit(rows)
+    with cached(rows):
+        if tuple(rows.agg(F.min("label"), F.max("label")).first()) != (0, 1):
+            return None
+        # The slight penalty keeps the steps solvable where two measures say the same.
+        return GeneralizedLinearRegression(family="binomial", regParam=1e-5, tol=1e-2).fit(rows)
 
 
 def with_probability(
-    df: DataFrame, model: LogisticRegressionModel | None, measures: Sequence[str], name: str
+    df: DataFrame, model: Model | None, measures: Sequence[str], name: str
 ) -> DataFrame:
     """Add the model's chance of label 1 as the column `name`; null without a model."""
     if model is None:
         return df.withColumn(name, F.lit(None).cast("double"))
-    predicted = model.transform(with_model_input(df, measures), {model.predictionCol: ""})
-    return predicted.select(*df.columns, vector_to_array("probability")[1].alias(name))
+    predicted = model.transform(with_model_input(df, measures), {model.predictionCol: name})
+    return predicted.drop("features")
 
 
 def model_quality(scored: DataFrame, probabilities: Sequence[str]) -> DataFrame:
     """Per probability column: labelled rows, exact area under the ROC curve, and error rate."""
-    good, bad = scored.where("label = 0"), scored.where("label = 1")
-    ranked = cumulative_counts(periods_from(good, bad), probabilities).where("value IS NOT NULL")
+    # Good and bad loads are compared like the two periods of a drift check.
+    sides = scored.where("label IS NOT NULL").withColumn("is_current", F.col("label") == 1)
+    ranked = cumulative_counts(sides, probabilities).where("value IS NOT NULL")
     good_rows, bad_rows = F.col("base_rows"), F.col("cur_rows")
     # The area is the chance that a bad load outscores a good one, a tie counting half.
     outscored = F.try_divide(F.col("base_so_far") - good_rows / 2, "base_total")

@@ -7,7 +7,8 @@ Results depend on the data and the seed, never on row order or partitioning.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from loadwatch.functions.stats import holds, is_finite
 from loadwatch.models.isolation_trees import Trees, grow_forests, isolation_scores
 from loadwatch.operators.joins import attach
 from loadwatch.operators.quantiles import as_ratio, quantiles
-from loadwatch.schemas import DOUBLE, layout
-from loadwatch.session import materialize, shuffle_partitions
+from loadwatch.schemas import DOUBLE, INT, layout
+from loadwatch.session import materialize, shuffle_partitions, small_frame
 from loadwatch.settings import ForestSettings
 from loadwatch.sources.tables import Table
 
@@ -32,17 +33,27 @@ SHARD_ROWS = 100_000
 # Numeric column names, or one array column in which every usable value has the same length.
 Features = Sequence[str] | Column
 
-_SAVED_TREES = (
-    "tree int, cutoff double, "
-    "feature array<int>, threshold array<double>, left array<int>, path array<double>"
+_SAVED_TREES = layout(
+    tree=INT,
+    cutoff=DOUBLE,
+    feature=ArrayType(INT),
+    threshold=ArrayType(DOUBLE),
+    left=ArrayType(INT),
+    path=ArrayType(DOUBLE),
 )
 
 
+def is_usable(features: Features) -> Column:
+    """Whether all of a row's features are finite."""
+    if isinstance(features, Column):
+        return holds(F.forall(features, is_finite))
+    return holds(reduce(and_, [is_finite(F.col(name).cast("double")) for name in features]))
+
+
 def feature_vector(features: Features) -> Column:
-    """The features as an array of doubles; null unless all of them are finite."""
+    """The features as an array of doubles; null unless the row is usable."""
     vector = features if isinstance(features, Column) else F.array(*features)
-    vector = vector.cast("array<double>")
-    return F.when(F.forall(vector, is_finite), vector)
+    return F.when(is_usable(features), vector.cast("array<double>"))
 
 
 def iso_prediction(cutoff: Column) -> Column:
@@ -64,7 +75,7 @@ def iforest_scores(
     `key` must identify a row. With `explain`, the array `credit` tells how many splits sooner than
     usual each feature got the row isolated; together they account for the whole score.
     """
-    rows = df.withColumn("_vector", feature_vector(features)).where("_vector IS NOT NULL")
+    rows = df.where(is_usable(features))
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
     large = materialize(sizes.where(F.col("_size") > min(_pool_rows(settings), shard_rows)))
     size = F.coalesce("_size", F.lit(1))
@@ -76,12 +87,14 @@ def iforest_scores(
         .withColumn("_pooled", _in_pool(key, size, settings))
         .withColumn("_shard", F.explode(destinations.otherwise(F.array("_home"))))
     )
+    shard = [*by, "_shard"]
     # A fixed partition count, because scoring costs far more than the rows' bytes suggest.
     arranged = (
-        placed.repartition(shuffle_partitions(df.sparkSession), *by, "_shard")
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*by, "_shard").orderBy(*key)))
-        .sortWithinPartitions(*by, "_shard", *key)
+        placed.repartition(shuffle_partitions(df.sparkSession), *shard)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*shard).orderBy("_shard")))
+        .sortWithinPartitions(*shard)
         .withColumns({"_at_home": F.expr("_shard = _home"), "_is_split": shards > 1})
+        .withColumn("_vector", feature_vector(features))
     )
     kept = arranged.select(*df.columns, "_is_split").schema
     added = {"score": DOUBLE, "cutoff": DOUBLE} | ({"credit": ArrayType(DOUBLE)} if explain else {})
@@ -163,12 +176,14 @@ class ForestModel:
         settings: ForestSettings = ForestSettings(),
     ) -> "ForestModel":
         """Grow the trees from all of `df`'s usable rows; without any, the model scores nothing."""
-        rows = df.select(*key, feature_vector(features).alias("_vector")).dropna(subset="_vector")
-        pool = rows.where(_in_pool(key, F.lit(rows.count()), settings)).toArrow()
-        if not pool.num_rows:
+        rows = df.where(is_usable(features))
+        pool = rows.where(_in_pool(key, F.lit(rows.count()), settings))
+        vectors = pool.select(feature_vector(features)).toArrow()[0]
+        if not len(vectors):
             return cls(())
-        points = _matrix(pool.sort_by([(name, "ascending") for name in key])["_vector"])
-        return cls(tuple(grow_forests(points, np.array([len(points)]), settings)))
+        points = _points(vectors)
+        in_order = points.take(np.lexsort(points), axis=1)
+        return cls(tuple(grow_forests(in_order, np.array([len(vectors)]), settings)))
 
     @property
     def can_isolate(self) -> bool:
@@ -186,8 +201,8 @@ class ForestModel:
             usable = vectors.is_valid().to_numpy(zero_copy_only=False)
             scores = np.zeros(len(vectors))
             if usable.any():
-                points = _matrix(vectors.drop_null())
-                scores[usable] = isolation_scores(trees, points, np.zeros(len(points), int))
+                roots = np.zeros(usable.sum(), int)
+                scores[usable] = isolation_scores(trees, _points(vectors.drop_null()), roots)
             return pa.array(scores, mask=~usable)
 
         return df.withColumn("score", isolation_score(feature_vector(features)))
@@ -204,10 +219,10 @@ class ForestModel:
     def save(self, spark: SparkSession, table: Table) -> None:
         """Store the model as a new table with one row per tree."""
         rows = [
-            (number, self.cutoff, *[array.tolist() for array in tree])
+            {"tree": number, "cutoff": self.cutoff, **tree._asdict()}
             for number, tree in enumerate(self.trees)
         ]
-        table.create(spark.createDataFrame(rows, _SAVED_TREES))
+        table.create(small_frame(spark, rows, _SAVED_TREES))
 
     @classmethod
     def load(cls, spark: SparkSession, table: Table) -> "ForestModel":
@@ -244,8 +259,9 @@ def _in_pool(key: Sequence[str], group_size: Column, settings: ForestSettings) -
     return holds(ticket < _pool_rows(settings))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+def _points(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A matrix with one row per feature and one column per vector."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).T.copy()
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -274,18 +290,26 @@ def _shard_cutoffs(
 def _score_shards(
     batches: Iterator[pa.RecordBatch], columns: list[str], settings: ForestSettings, explain: bool
 ) -> Iterator[pa.RecordBatch]:
-    for shards in _whole_shards(batches):
-        points = _matrix(shards["_vector"])
-        shard_of = np.cumsum(shards["_place"].to_numpy() == 1) - 1
+    """Grow each shard's forest from its pooled rows, and score its own rows, equal ones once."""
+    for unsorted in _whole_shards(batches):
+        shard_of = np.cumsum(unsorted["_place"].to_numpy() == 1) - 1
+        shards = unsorted.take(np.lexsort((*_points(unsorted["_vector"]), shard_of)))
+        points = _points(shards["_vector"])
         pooled, at_home = shards["_pooled"].to_numpy(), shards["_at_home"].to_numpy()
-        forests = grow_forests(points[pooled], np.bincount(shard_of[pooled]), settings)
-        credit = np.zeros_like(points[at_home]) if explain else None
-        scores = isolation_scores(forests, points[at_home], shard_of[at_home], credit)
+        pool = points.compress(pooled, axis=1)
+        forests = grow_forests(pool, np.bincount(shard_of[pooled]), settings)
+
+        is_new = np.diff(shard_of, prepend=-1) > 0
+        is_new[1:] |= (points[:, 1:] != points[:, :-1]).any(axis=0)
+        distinct, own = points.compress(is_new, axis=1), (np.cumsum(is_new) - 1)[at_home]
+        credit = np.zeros_like(distinct) if explain else None
+        scores = isolation_scores(forests, distinct, shard_of[is_new], credit)[own]
+
+        scored = shards.select(columns).filter(at_home).append_column("score", [scores])
         cutoffs = _shard_cutoffs(scores, shard_of[at_home], settings)
-        scored = shards.select(columns).filter(at_home)
-        scored = scored.append_column("score", [scores]).append_column("cutoff", [cutoffs])
+        scored = scored.append_column("cutoff", [cutoffs])
         if explain:
-            offsets = np.arange(0, credit.size + 1, credit.shape[1])
-            per_tree = pa.ListArray.from_arrays(offsets, credit.ravel() / settings.trees)
-            scored = scored.append_column("credit", per_tree)
+            per_tree = credit.T[own].ravel() / settings.trees
+            offsets = np.arange(0, len(per_tree) + 1, len(points))
+            scored = scored.append_column("credit", pa.ListArray.from_arrays(offsets, per_tree))
         yield from scored.to_batches()

@@ -1,7 +1,8 @@
 """The in-task arithmetic of isolation trees (Liu, Ting and Zhou, "Isolation Forest", 2008).
 
-Trees are grown one level at a time, for all of a task's groups at once. Each random choice is a
-hash of the seed and the node's place in its tree, so it does not matter which groups share a task.
+Trees are grown one level at a time, for all of a task's groups at once. Each random choice belongs
+to the seed and the node's place in its tree, so it does not matter which groups share a task.
+Points are held as one row per feature.
 """
 
 from collections.abc import Iterable, Iterator
@@ -38,13 +39,14 @@ def grow_forests(
     starts = np.cumsum(sizes) - sizes
     oversized = sizes > settings.sample_size
     for number in range(settings.trees):
-        entropy = np.random.SeedSequence([settings.seed, number])
+        for_rows, for_splits = np.random.SeedSequence([settings.seed, number]).spawn(2)
         chosen = np.repeat(~oversized, sizes)
         for start, size in zip(starts[oversized], sizes[oversized], strict=True):
-            drawn = np.random.default_rng(entropy).choice(size, settings.sample_size, replace=False)
-            chosen[start + drawn] = True
-        keys = np.repeat(entropy.generate_state(1, np.uint64), len(sizes))
-        yield _grow(points[chosen], np.minimum(sizes, settings.sample_size), keys)
+            sampler = np.random.default_rng(for_rows)
+            chosen[start + sampler.choice(size, settings.sample_size, replace=False)] = True
+        draws = np.random.default_rng(for_splits).random((2, 2 * settings.sample_size))
+        sample = points.compress(chosen, axis=1)
+        yield _grow(sample, np.minimum(sizes, settings.sample_size), draws)
 
 
 def isolation_scores(
@@ -52,59 +54,77 @@ def isolation_scores(
 ) -> np.ndarray:
     """Score each point in the trees at its root: near 1 is isolated, 0.5 or less is ordinary.
 
-    `credit`, if given, collects by how much the splits on each feature shortened the paths.
+    `credit`, shaped like `points`, collects by how much each feature's splits shortened the paths.
     """
-    rows = np.arange(len(points))
-    total_path, total_expected = np.zeros(len(points)), np.zeros(len(points))
+    total_path, total_expected = np.zeros(len(roots)), np.zeros(len(roots))
     for trees in forest:
         nodes = roots
         while True:
-            features = trees.feature[nodes]
-            children = trees.left[nodes] + (points[rows, features] > trees.threshold[nodes])
+            features = trees.feature.take(nodes)
+            goes_right = _pick(points, features) > trees.threshold.take(nodes)
+            children = trees.left.take(nodes) + goes_right
             if np.array_equal(children, nodes):
                 break
             if credit is not None:
-                credit[rows, features] += trees.path[nodes] - trees.path[children]
+                saved = trees.path.take(nodes) - trees.path.take(children)
+                credit[features, np.arange(len(nodes))] += saved
             nodes = children
-        total_path += trees.path[nodes]
-        total_expected += trees.path[roots]
+        total_path += trees.path.take(nodes)
+        total_expected += trees.path.take(roots)
     alone = total_expected == 0
     return 2.0 ** -((total_path + alone) / (total_expected + alone))
 
 
-def _grow(points: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> Trees:
-    height_limits = np.ceil(np.log2(sizes))
+def _grow(points: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> Trees:
+    """Place 1 is the root and p has the children 2p and 2p + 1. `draws` has a column per place."""
+    remaining_depth = expected_depth(np.arange(1, sizes.max() + 1))
+    places, height_limits = np.ones_like(sizes), np.ceil(np.log2(sizes))
     levels, first_node = [], 0
     while len(sizes):
-        nodes, starts, depth = np.arange(len(sizes)), np.cumsum(sizes) - sizes, len(levels)
-        lows, highs = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
-        varying = np.cumsum(highs > lows, axis=1)
-        splits = (varying[:, -1] > 0) & (depth < height_limits)
-
-        features = np.argmax(varying > (_uniform(keys, 1) * varying[:, -1])[:, None], axis=1)
-        low, high, share = lows[nodes, features], highs[nodes, features], _uniform(keys, 2)
-        between = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
-        thresholds = np.where(splits, between, np.inf)
-        first_child = 2 * (np.cumsum(splits) - 1)
-        left = first_node + np.where(splits, len(nodes) + first_child, nodes)
-        levels.append((features, thresholds, left, depth + expected_depth(sizes)))
-
-        points, parents = points[np.repeat(splits, sizes)], np.repeat(nodes[splits], sizes[splits])
-        goes_right = points[np.arange(len(points)), features[parents]] > thresholds[parents]
-        children = first_child[parents] + goes_right
-        points, sizes = points[np.argsort(children, kind="stable")], np.bincount(children)
-        keys = np.column_stack([_hash(keys[splits], 3), _hash(keys[splits], 4)]).ravel()
-        height_limits, first_node = np.repeat(height_limits[splits], 2), first_node + len(nodes)
+        starts, depth, width = np.cumsum(sizes) - sizes, len(levels), len(sizes)
+        lows = np.minimum.reduceat(points, starts, axis=1)
+        highs = np.maximum.reduceat(points, starts, axis=1)
+        splits = (highs > lows).any(axis=0) & (depth < height_limits)
+        inner = np.flatnonzero(splits)
+        places, inner_sizes = places.take(inner), sizes.take(inner)
+        features, thresholds = _choose_splits(
+            lows.take(inner, axis=1), highs.take(inner, axis=1), *draws.take(places, axis=1)
+        )
+        first_children = 2 * np.arange(len(inner))
+
+        level = _leaves(first_node, depth + remaining_depth.take(sizes - 1))
+        first_node += width
+        level.feature[inner], level.threshold[inner] = features, thresholds
+        level.left[inner] = first_node + first_children
+        levels.append(level)
+
+        points = points.compress(np.repeat(splits, sizes), axis=1)
+        parents = np.repeat(np.arange(len(inner)), inner_sizes)
+        children = 2 * parents + (_pick(points, features.take(parents)) > thresholds.take(parents))
+        points = points.take(np.argsort(children, kind="stable"), axis=1)
+        sizes, height_limits = np.bincount(children), np.repeat(height_limits.take(inner), 2)
+        places = np.column_stack([2 * places, 2 * places + 1]).ravel()
     return Trees(*map(np.concatenate, zip(*levels, strict=True)))
 
 
-def _hash(keys: np.ndarray, draw: int) -> np.ndarray:
-    """Output number `draw` of the SplitMix64 generators seeded with `keys`."""
-    mixed = keys + np.uint64(draw * 0x9E3779B97F4A7C15 % 2**64)
-    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> np.uint64(31))
+def _choose_splits(
+    lows: np.ndarray, highs: np.ndarray, feature_draws: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, a feature that varies in it and a threshold with rows on both sides."""
+    varying = np.cumsum(highs > lows, axis=0)
+    features = (varying <= feature_draws * varying[-1]).sum(axis=0)
+    low, high = _pick(lows, features), _pick(highs, features)
+    between = low * (1 - shares) + high * shares
+    return features, np.where((low <= between) & (between < high), between, low)
 
 
-def _uniform(keys: np.ndarray, draw: int) -> np.ndarray:
-    return (_hash(keys, draw) >> np.uint64(11)) * 2.0**-53
+def _leaves(first_node: int, paths: np.ndarray) -> Trees:
+    count = len(paths)
+    return Trees(np.zeros(count, int), np.full(count, np.inf), first_node + np.arange(count), paths)
+
+
+def _pick(points: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Each point's value of the feature given for it."""
+    if len(points) == 1:
+        return points[0]
+    return points.take(features * len(features) + np.arange(len(features)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwatch.functions.loads import error_cause, has_failed, has_succeeded, records_carried
 from loadwatch.functions.times import HOUR, parse_wire_time, seconds_between, utc_date
-from loadwatch.operators.joins import join_groups
+from loadwatch.operators.joins import join_groups, mark_repeats
 from loadwatch.operators.ordered import SlicedWindow
 from loadwatch.operators.quantiles import quantiles
 from loadwatch.schemas import BY_TABLE, ROW_COUNT
@@ -17,15 +17,21 @@ _ROLLUP_LEVELS = ["table_day", "table", "day", "all"]
 
 
 def health_rollup(loads: DataFrame) -> DataFrame:
-    """Loads, failures, corrupt counts and volume per table and day, with all subtotals."""
-    cube = loads.withColumn("load_date", utc_date("ingested_at")).cube("table_name", "load_date")
+    """Loads, failures, corrupt counts and volume per table and day, with all subtotals.
+
+    A batch id that occurs once adds 1 at every level, so only repeated ids need a distinct count.
+    """
+    marked = mark_repeats(loads, ["batch_id"]).withColumn("load_date", utc_date("ingested_at"))
+    cube = marked.cube("table_name", "load_date")
+    lone_ids = F.count(F.expr("IF(may_repeat, NULL, batch_id)"))
+    repeated_ids = F.count_distinct(F.expr("IF(may_repeat, batch_id, NULL)"))
     failed_count = F.count_if(has_failed())
     measures = {
         "load_count": F.count("*"),
         "failed_count": failed_count,
         "failure_rate": failed_count / F.count("*"),
         "corrupt_count": F.count_if(F.col(ROW_COUNT) < 0),
-        "distinct_batches": F.count_distinct("batch_id"),
+        "distinct_batches": lone_ids + repeated_ids,
         "loaded_records": F.sum(F.when(has_succeeded(), records_carried()).otherwise(0)),
     }
     level = F.get(F.lit(_ROLLUP_LEVELS), F.grouping_id().cast("int")).alias("rollup_level")

@@ -38,6 +38,17 @@ def attach(
     return _salted_join(rows, facts, by, how)
 
 
+def mark_repeats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `may_repeat`, which is false only for rows that equal no other row in `columns`.
+
+    Only hashes are shuffled to find out. Where repeats are rare, the costly exact comparison can
+    then be kept to the few marked rows.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*columns))
+    shared = hashed.groupBy("_hash").agg((F.count("*") > 1).alias("may_repeat")).where("may_repeat")
+    return attach(hashed, shared, ["_hash"], "left").fillna(False, "may_repeat").drop("_hash")
+
+
 def greatest_value(df: DataFrame, name: str) -> Column:
     """A column's maximum as a constant, to compare rows with; null if there is none."""
     kind = df.schema[name].dataType

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadwatch.functions.evaluation import computed_once
 from loadwatch.functions.loads import load_duration
 from loadwatch.functions.times import parse_wire_time, utc_date
 from loadwatch.operators import gaps, health, sketches, table_rules
@@ -136,7 +137,7 @@ def duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     durations = _loads(spark, data_dir).select(
         "table_name",
         utc_date(parse_wire_time("batch_end_timestamp")).alias("end_date"),
-        load_duration().alias("seconds"),
+        computed_once(load_duration()).alias("seconds"),
     )
     daily = _stored(sketches.quantile_summaries(durations, "seconds", [*BY_TABLE, "end_date"]))
     wanted = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}

@@ -2,14 +2,22 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Session setting: a group with up to this many rows is always sorted by a single task.
 UNSLICED_ROWS = "spark.loadwatch.unslicedRows"
 
+_SHORT_LIVED_CACHE = {
+    # Otherwise a cached result keeps every shuffle partition, and is written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 def session_builder(app_name: str = "loadwatch") -> SparkSession.Builder:
     """A builder with suitable defaults. Master, sizes and credentials are the deployment's."""
@@ -28,17 +36,19 @@ def session_builder(app_name: str = "loadwatch") -> SparkSession.Builder:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting for the length of a block. A stream that starts inside keeps it."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. A stream that starts inside keeps them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -76,3 +86,20 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache `df` for the length of a block. What a lost executor held is computed again."""
+    with session_settings(df.sparkSession, _SHORT_LIVED_CACHE):
+        df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
+    """A few local rows as one partition. Going through Arrow starts no Python workers."""
+    columns = {name: [row[name] for row in rows] for name in schema.names}
+    return spark.createDataFrame(pa.table(columns), schema).coalesce(1)

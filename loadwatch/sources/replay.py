@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwatch.session import session_settings
 from loadwatch.sources import files
 from loadwatch.sources.tables import Storage
 
@@ -39,7 +40,10 @@ class Replay:
         spark, pending = self._history.sparkSession, self._folder.path("pending")
         try:
             numbered = self._history.withColumn("part", part_number(self._order, self._cuts))
-            numbered.write.partitionBy("part").parquet(pending)
+            # With a file open for every instalment, the rows need not be sorted first.
+            open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(self._cuts) + 2)}
+            with session_settings(spark, open_files):
+                numbered.write.partitionBy("part").parquet(pending)
             self.feed.initialise(spark, self._history.schema)
             stream = self.feed.follow(spark, self._history.schema)
             for part in range(len(self._cuts) + 1):

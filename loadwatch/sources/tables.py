@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from loadwatch.session import shared_folder
+from loadwatch.session import cached, session_settings, shared_folder
 from loadwatch.sources import files
 
 # In file formats, each run of `append_once` has a subfolder named by this column.
@@ -22,6 +22,9 @@ WRITE_ID = "write_id"
 # Given the stored row and the incoming row as structs, the columns that need more than replacing.
 Combine = Callable[[Column, Column], Mapping[str, Column]]
 
+# Opening a file takes long however few rows it gets, so small partitions are spread over all cores.
+_SPREAD_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -91,7 +94,8 @@ class Table:
     def replace_partitions(self, df: DataFrame, partition: str) -> None:
         """Overwrite the partitions for which `df` has rows, and leave all others alone."""
         output = df.hint("rebalance", partition).write.format(self.format).partitionBy(partition)
-        output.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        with session_settings(df.sparkSession, _SPREAD_FILES):
+            output.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def merge(
         self,
@@ -107,21 +111,19 @@ class Table:
         updated only by a row with a greater `version`, so merging the same changes again is
         harmless. The incoming values win, except in the columns that `combine` returns.
         """
-        changes = changes.persist()
-        try:
+        if not self.exists(changes.sparkSession):
+            self.replace_partitions(changes, partition)
+            return
+        with cached(changes):
             touched = [row[0] for row in changes.select(partition).distinct().collect()]
             if not touched:
                 return
-            merged = changes
-            if self.exists(changes.sparkSession):
-                is_touched = F.col(partition).isin(touched)
-                if None in touched:
-                    is_touched |= F.isnull(partition)
-                stored = self.read(changes.sparkSession, changes.schema).where(is_touched)
-                merged = _merge_rows(stored, changes, [partition, *key], version, combine)
+            is_touched = F.col(partition).isin(touched)
+            if None in touched:
+                is_touched |= F.isnull(partition)
+            stored = self.read(changes.sparkSession, changes.schema).where(is_touched)
+            merged = _merge_rows(stored, changes, [*key, partition], version, combine)
             self.replace_partitions(merged, partition)
-        finally:
-            changes.unpersist()
 
     def _load(
         self, reader: DataFrameReader | DataStreamReader, schema: StructType | str | None

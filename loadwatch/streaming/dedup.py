@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwatch.functions.loads import has_content
 from loadwatch.functions.stats import holds
 from loadwatch.functions.times import HOUR, interval_number, shift_time
-from loadwatch.operators.joins import greatest_value
+from loadwatch.operators.joins import greatest_value, mark_repeats
 from loadwatch.schemas import LOAD_FIELDS
 from loadwatch.sources.tables import Table
 from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
@@ -43,13 +43,16 @@ def start_load_dedup(
 def first_copies(loads: DataFrame, within: timedelta = HOUR) -> DataFrame:
     """The records that no equal record precedes by `within` or less.
 
-    Inside a clock interval of that length only a record's first copy can qualify. So a flood of
-    copies shrinks to one row per interval before anything is shuffled.
+    Records without any copy are never shuffled. Of the others, only the first copy inside a clock
+    interval of that length can qualify, so a flood of copies shrinks to one row per interval.
     """
-    bursts = loads.groupBy(*LOAD_FIELDS, interval_number("ingested_at", within)).agg(
+    columns = ["row_id", "ingested_at", *LOAD_FIELDS]
+    marked = mark_repeats(loads, LOAD_FIELDS)
+    lone, copied = marked.where("NOT may_repeat"), marked.where("may_repeat")
+    bursts = copied.groupBy(*LOAD_FIELDS, interval_number("ingested_at", within)).agg(
         F.min(F.struct("ingested_at", "row_id")).alias("first"), F.max("ingested_at").alias("last")
     )
     previous = F.lag("last").over(Window.partitionBy(*LOAD_FIELDS).orderBy("last"))
     is_repeat = holds(F.col("first.ingested_at") <= shift_time(previous, within))
     kept = bursts.withColumn("is_repeat", is_repeat).where("NOT is_repeat")
-    return kept.select("first.row_id", "first.ingested_at", *LOAD_FIELDS)
+    return lone.select(*columns).unionByName(kept.select("first.*", *LOAD_FIELDS))

@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwatch.functions.times import utc_date
-from loadwatch.models.forest import ForestModel, feature_vector
+from loadwatch.functions.times import month_of, utc_date
+from loadwatch.models.forest import ForestModel, is_usable
 from loadwatch.operators.bins import bin_counts, psi_of_counts, with_bins
 from loadwatch.operators.readings import feature_readings
 from loadwatch.operators.schema_drift import first_sightings
 from loadwatch.schemas import MEASURES
 from loadwatch.sources.tables import Table
-from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Step, append_stream, for_each_trigger
+from loadwatch.streaming.triggers import (
+    DEFAULT_TRIGGER,
+    Step,
+    append_stream,
+    for_each_trigger,
+    state_stores,
+)
 
 DAILY_PSI = "observed_date date, feature string, day_rows bigint, psi double"
 SCHEMA_NOTICES = """
@@ -43,12 +49,14 @@ def start_psi_watch(
         .groupBy("observed_date", "feature")
         .agg(F.count("*").alias("day_rows"), bin_counts(bins).alias("counts"))
         .withColumn("psi", psi_of_counts("counts", "day_rows", shares))
+        .withColumn("month", month_of("observed_date"))
     )
 
     def store(changed: DataFrame, _: Step) -> None:
-        daily_psi.merge(changed, ["feature"], "observed_date", version="day_rows")
+        daily_psi.merge(changed, ["observed_date", "feature"], "month", version="day_rows")
 
-    return for_each_trigger(days, store, checkpoint, trigger, "update")
+    with state_stores(profiles.sparkSession, at_most=1):
+        return for_each_trigger(days, store, checkpoint, trigger, "update")
 
 
 def start_schema_watch(
@@ -78,6 +86,6 @@ def start_forest_scoring(
     Without a quota, a calm period flags few loads and a drifting one many.
     """
     model = ForestModel.load(profiles.sparkSession, saved_model)
-    usable = profiles.where(feature_vector(MEASURES).isNotNull())
+    usable = profiles.where(is_usable(MEASURES))
     judged = model.judge(model.score(usable, MEASURES).select("profile_id", "score"))
     return append_stream(judged, scores, checkpoint, trigger)

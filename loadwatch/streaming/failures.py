@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwatch.functions.loads import has_failed, records_carried
-from loadwatch.functions.times import parse_wire_time, shift_time, utc_date
-from loadwatch.session import session_setting
+from loadwatch.functions.times import month_of, parse_wire_time, shift_time, utc_date
+from loadwatch.session import session_settings
 from loadwatch.sources import files
 from loadwatch.sources.tables import Table
-from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Step, append_stream, for_each_trigger
+from loadwatch.streaming.triggers import (
+    DEFAULT_TRIGGER,
+    Step,
+    append_stream,
+    for_each_trigger,
+    state_stores,
+)
 
 FAILURE_RATES = """
     process_stage string, window_start timestamp, load_count bigint, failed_count bigint,
@@ -22,7 +28,10 @@ INCIDENTS = """
     records_affected bigint
 """
 
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# Every input task then sends a hot table's sessions through the shuffle, not its rows.
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def start_failure_rates(
@@ -60,16 +69,19 @@ def start_failure_rates(
             "load_count",
             "failed_count",
             F.expr("failed_count / load_count AS failure_rate"),
-            utc_date("window.start").alias("window_date"),
+            month_of(utc_date("window.start")).alias("month"),
         )
     )
 
     def store(changed: DataFrame, _: Step) -> None:
-        rates.merge(changed, ["process_stage", "window_start"], "window_date", version="load_count")
+        rates.merge(changed, ["process_stage", "window_start"], "month", version="load_count")
 
     rejects = judged.where("set_aside_reason IS NOT NULL").drop("event_time")
+    spark = loads.sparkSession
+    with state_stores(spark, at_most=spark.sparkContext.defaultParallelism):
+        counting = for_each_trigger(windows, store, f"{checkpoint}/rates", trigger, "update")
     return {
-        "failure_rates": for_each_trigger(windows, store, f"{checkpoint}/rates", trigger, "update"),
+        "failure_rates": counting,
         "set_aside": append_stream(rejects, set_aside, f"{checkpoint}/set_aside", trigger),
     }
 
@@ -97,8 +109,11 @@ def start_incidents(
             F.sum(records_carried()).alias("records_affected"),
         )
     )
-    # Every input task then sends a hot table's sessions through the shuffle, not its rows.
-    with session_setting(loads.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
+    spark = loads.sparkSession
+    with (
+        state_stores(spark, at_most=spark.sparkContext.defaultParallelism),
+        session_settings(spark, _MERGE_BEFORE_SHUFFLE),
+    ):
         return append_stream(sessions.drop("session_window"), incidents, checkpoint, trigger)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwatch.functions.stats import holds
-from loadwatch.functions.times import shift_time, utc_date
+from loadwatch.functions.times import month_of, shift_time, utc_date
 from loadwatch.operators.joins import attach, greatest_value
 from loadwatch.operators.verdicts import latest_verdict_times, standing_label
 from loadwatch.schemas import VERDICTS
@@ -51,12 +51,13 @@ def start_error_tracking(
         predictions = waiting.recall(step).unionByName(fresh, allowMissingColumns=True)
         heard = early.recall(step).union(batch.where("is_bad IS NOT NULL").select(*VERDICTS.names))
         observed = predictions.select("profile_id", "observed_at")
-        paired = attach(heard, observed, ["profile_id"], "left", stored=True)
+        paired = step.cache(attach(heard, observed, ["profile_id"], "left", stored=True))
         in_time = paired.where(F.col("reviewed_at").between(F.col("observed_at"), deadline))
         labelled = step.cache(_relabel(predictions, in_time))
 
-        changes = _tally_changes(labelled).withColumn("trigger_number", F.lit(step.number))
-        daily_errors.merge(changes, [], "observed_date", "trigger_number", _add_tallies)
+        filing = {"month": month_of("observed_date"), "trigger_number": F.lit(step.number)}
+        changes = _tally_changes(labelled).withColumns(filing)
+        daily_errors.merge(changes, ["observed_date"], "month", "trigger_number", _add_tallies)
 
         expired = holds(deadline < greatest_value(batch, "reviewed_at"))
         waiting.keep(step, labelled.where(~expired).select(*_PREDICTION, *_VERDICT_TIMES))

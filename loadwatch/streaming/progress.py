@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from loadwatch.schemas import METRICS
+from loadwatch.session import small_frame
 from loadwatch.sources.tables import Table
 
 _ARRIVALS = "arrivals"
@@ -34,7 +35,7 @@ class ProgressRecorder:
         fresh = [p for p in query.recentProgress if p.batchId > done and "addBatch" in p.durationMs]
         if fresh:
             rows = [reading for progress in fresh for reading in _readings(job, progress)]
-            readings = self._spark.createDataFrame(rows, METRICS).repartition(1)
+            readings = small_frame(self._spark, rows, METRICS)
             self._metrics.append_once(readings, query.id, fresh[-1].batchId)
             self._recorded_through[query.id] = fresh[-1].batchId
 
@@ -61,9 +62,9 @@ def supervise(
             query.stop()
 
 
-def _readings(job: str, progress: StreamingQueryProgress) -> Iterator[tuple[str, float, datetime]]:
+def _readings(job: str, progress: StreamingQueryProgress) -> Iterator[dict]:
     seconds = progress.durationMs["triggerExecution"] / 1000
-    finished = datetime.fromisoformat(progress.timestamp) + timedelta(seconds=seconds)
+    ended = datetime.fromisoformat(progress.timestamp) + timedelta(seconds=seconds)
     values = {
         "input_rows": progress.numInputRows,
         "batch_latency": seconds,
@@ -71,9 +72,9 @@ def _readings(job: str, progress: StreamingQueryProgress) -> Iterator[tuple[str,
     }
     arrivals = progress.observedMetrics.get(_ARRIVALS)
     if arrivals and arrivals["newest"] is not None:
-        values["consumer_lag"] = max(finished.timestamp() - arrivals["newest"], 0)
+        values["consumer_lag"] = max(ended.timestamp() - arrivals["newest"], 0)
     for source in progress.sources:
         if "maxOffsetsBehindLatest" in source.metrics:
             values["offset_lag"] = source.metrics["maxOffsetsBehindLatest"]
     for kind, value in values.items():
-        yield f"{kind}.{job}", float(value), finished
+        yield {"metric_name": f"{kind}.{job}", "metric_value": float(value), "recorded_at": ended}

@@ -1,12 +1,14 @@
 """Starting streaming queries, and making per-trigger code safe to repeat."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from loadwatch.session import cached, session_settings, shuffle_partitions
 from loadwatch.sources import files
 from loadwatch.sources.tables import Table
 
@@ -22,12 +24,11 @@ class Step:
     spark: SparkSession
     query_id: str
     number: int
-    cached: list[DataFrame] = field(default_factory=list)
+    cleanup: ExitStack = field(default_factory=ExitStack)
 
     def cache(self, df: DataFrame) -> DataFrame:
         """Keep `df` for reuse until the trigger ends."""
-        self.cached.append(df.persist())
-        return df
+        return self.cleanup.enter_context(cached(df))
 
     def append(self, table: Table, df: DataFrame) -> None:
         """This trigger's one append to `table`, skipped if an earlier attempt got that far."""
@@ -81,15 +82,21 @@ def for_each_trigger(
         spark = batch.sparkSession
         # Trigger numbers start again with a new checkpoint, and the query id changes with it.
         step = Step(spark, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        try:
+        with step.cleanup:
             handle(step.cache(batch), step)
-        finally:
-            for df in reversed(step.cached):
-                df.unpersist()
 
     return _writer(stream, checkpoint, trigger).outputMode(output_mode).foreachBatch(run).start()
 
 
+def state_stores(spark: SparkSession, at_most: int) -> AbstractContextManager[None]:
+    """Limit the partitions of a stateful query that starts inside the block.
+
+    Each partition commits a file on every trigger, even if empty, and is never merged with another.
+    """
+    count = min(shuffle_partitions(spark), at_most)
+    return session_settings(spark, {"spark.sql.shuffle.partitions": str(count)})
+
+
 def _writer(stream: DataFrame, checkpoint: str, trigger: str) -> DataStreamWriter:
     if not checkpoint:
         raise ValueError("a streaming job needs a checkpoint location")
