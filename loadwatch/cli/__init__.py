@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from loadwatch.cli.arguments import build_parser
+from loadwatch.cli.commands import spark_settings_from
 from loadwatch.session import session_builder
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand. Arguments are checked before Spark is started."""
     args = build_parser().parse_args(argv)
-    spark = session_builder(f"loadwatch {args.command}").config(map=dict(args.conf)).getOrCreate()
-    args.run(spark, args)
+    builder = session_builder(f"loadwatch {args.command}").config(map=spark_settings_from(args))
+    args.run(builder.getOrCreate(), args)

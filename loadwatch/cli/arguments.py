@@ -5,6 +5,7 @@ from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentType
 from datetime import date
 
 from loadwatch.cli import commands
+from loadwatch.cli.watches import WATCHES
 from loadwatch.plans.index import all_plans
 from loadwatch.settings import DriftThresholds, MonitorSettings
 from loadwatch.sources.topics import DEFAULT_TOPIC
@@ -14,18 +15,19 @@ from loadwatch.streaming.triggers import AVAILABLE_NOW, DEFAULT_TRIGGER
 
 def build_parser() -> ArgumentParser:
     """A parser whose result has the subcommand's function as `run`."""
+    streaming = [_storage, _trigger, _progress]
+    ingesting = [_topic, _subscription, _decoding, *streaming]
     subcommands = {
         "publish": (commands.publish, [_topic, _format, _publishing]),
         "tail": (commands.tail, [_topic, _subscription, _trigger]),
-        "ingest": (commands.ingest, [_topic, _subscription, _storage, _validation]),
-        "monitor": (commands.monitor, [_storage, _load_layout, _holding, _detectors]),
-        "alert": (commands.alert, [_storage, _load_layout, _throttle]),
-        "run": (
-            commands.run_chain,
-            [_topic, _subscription, _storage, _validation, _holding, _detectors, _throttle],
-        ),
+        "ingest": (commands.ingest, ingesting),
+        "monitor": (commands.monitor, [*streaming, _load_layout, _holding, _detectors]),
+        "alert": (commands.alert, [*streaming, _load_layout, _throttle]),
+        "run": (commands.run_chain, [*ingesting, _holding, _detectors, _throttle]),
+        "watch": (commands.watch, [*streaming, _watching]),
+        "baseline": (commands.baseline, [_storage, _split_date]),
         "collect-metrics": (commands.collect_metrics, [_format, _metric_collection]),
-        "drift": (commands.drift, [_format, _drift]),
+        "drift": (commands.drift, [_format, _split_date, _drift]),
         "backfill": (commands.backfill, [_format, _backfill, _detectors]),
         "report": (commands.report, [_format, _report]),
     }
@@ -37,12 +39,17 @@ def build_parser() -> ArgumentParser:
             name, help=summary, description=summary, formatter_class=ArgumentDefaultsHelpFormatter
         )
         subparser.set_defaults(run=run)
-        _add_pairs(subparser, "--conf", "a Spark setting")
-        for add_options in option_sets:
+        for add_options in (*option_sets, _session):
             add_options(subparser)
     return parser
 
 
+def _session(parser: ArgumentParser) -> None:
+    _add_pairs(parser, "--conf", "a Spark setting")
+    variables = ", ".join(f"${name}" for name in commands.SERVICE_PRINCIPAL)
+    parser.add_argument("--azure-account", help=f"a storage account to sign in to with {variables}")
+
+
 def _topic(parser: ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--servers", type=_location, help="Kafka bootstrap servers")
@@ -75,14 +82,28 @@ def _format(parser: ArgumentParser) -> None:
 
 
 def _storage(parser: ArgumentParser) -> None:
-    _add_location(parser, "--storage", "the folder of the chain's tables and checkpoints")
-    parser.add_argument("--metrics", type=_location, help="a metric log for the job's own progress")
+    _add_location(parser, "--storage", "the folder of the jobs' tables and checkpoints")
     _format(parser)
-    _trigger(parser)
 
 
-def _validation(parser: ArgumentParser) -> None:
+def _progress(parser: ArgumentParser) -> None:
+    parser.add_argument("--metrics", type=_location, help="a metric log for the job's own progress")
+
+
+def _decoding(parser: ArgumentParser) -> None:
     parser.add_argument("--validate", action="store_true", help="quarantine bad messages")
+    parser.add_argument(
+        "--add-row-ids", action="store_true", help="number the loads, as the watch jobs need"
+    )
+
+
+def _watching(parser: ArgumentParser) -> None:
+    meanings = " ".join(f"{name}: {inspect.getdoc(start)}" for name, start in WATCHES.items())
+    parser.add_argument("jobs", nargs="+", choices=WATCHES, metavar="JOB", help=meanings)
+
+
+def _split_date(parser: ArgumentParser) -> None:
+    _add_day(parser, "--split-date", "the first day after the baseline")
 
 
 def _load_layout(parser: ArgumentParser) -> None:
@@ -132,7 +153,6 @@ def _drift(parser: ArgumentParser) -> None:
     _add_location(parser, "--messages", "the table of raw messages")
     _add_location(parser, "--metrics", "the metric log")
     _add_location(parser, "--findings", "the table to store the findings in")
-    _add_day(parser, "--split-date", "the first day after the baseline")
     usual = DriftThresholds()
     add = parser.add_argument_group("limits").add_argument
     add("--psi", type=float, default=usual.psi, help="population stability index")

@@ -2,31 +2,38 @@
 
 import os
 from argparse import Namespace
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwatch import schemas
+from loadwatch.cli.watches import BASELINE_BINS, BASELINE_FOREST, Watch
+from loadwatch.functions.times import midnight
 from loadwatch.jobs.alerting import AlertTables
 from loadwatch.jobs.anomaly_log import backfill_anomalies
+from loadwatch.jobs.baselines import store_baseline
 from loadwatch.jobs.drift_monitor import run_drift_monitor
 from loadwatch.jobs.metric_log import collect_load_metrics
 from loadwatch.jobs.publishing import publish_loads
 from loadwatch.plans.index import all_plans
 from loadwatch.settings import DriftThresholds, ForestSettings, MonitorSettings
+from loadwatch.sources.azure import service_principal_settings
 from loadwatch.sources.tables import Storage, Table
 from loadwatch.sources.topics import FolderTopic, KafkaTopic, Topic, mutual_tls_options
 from loadwatch.streaming.alerting import start_alerting
 from loadwatch.streaming.chain import ANOMALY_LOG, LOADS, Chain
 from loadwatch.streaming.ingest import INGEST_TRIGGER, start_console_tail
-from loadwatch.streaming.monitor import start_monitor
+from loadwatch.streaming.monitor import USUAL_PATIENCE, start_monitor
 from loadwatch.streaming.progress import supervise
 from loadwatch.streaming.triggers import AVAILABLE_NOW, DEFAULT_TRIGGER
 
 # Environment variables, because other users of a machine can read a command line.
 TRUSTSTORE_PASSWORD = "LOADWATCH_TRUSTSTORE_PASSWORD"
 KEYSTORE_PASSWORD = "LOADWATCH_KEYSTORE_PASSWORD"
+SERVICE_PRINCIPAL = ("AZURE_TENANT_ID", "AZURE_CLIENT_ID", "AZURE_CLIENT_SECRET")
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -43,8 +50,7 @@ def tail(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the topic's messages to the load table."""
-    chain = Chain(topic_from(args), _storage(args), args.starting_offsets, args.validate)
-    job = chain.start_ingest(spark, args.trigger or INGEST_TRIGGER)
+    job = _chain(args).start_ingest(spark, args.trigger or INGEST_TRIGGER)
     supervise(spark, {"ingest": job}, _progress_log(args))
 
 
@@ -60,7 +66,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
         storage.checkpoint("monitor"),
         args.trigger or DEFAULT_TRIGGER,
         settings_from(args),
-        hold_newest=not args.complete,
+        patience=0 if args.complete else USUAL_PATIENCE,
     )
     supervise(spark, {"monitor": job}, _progress_log(args))
 
@@ -80,20 +86,30 @@ def alert(spark: SparkSession, args: Namespace) -> None:
 
 def run_chain(spark: SparkSession, args: Namespace) -> None:
     """Run ingest, monitor and alerting together."""
-    chain = Chain(
-        topic_from(args),
-        _storage(args),
-        args.starting_offsets,
-        args.validate,
-        settings_from(args),
-        timedelta(minutes=args.min_gap),
-    )
+    min_gap = timedelta(minutes=args.min_gap)
+    chain = replace(_chain(args), settings=settings_from(args), min_gap=min_gap)
     if args.trigger == AVAILABLE_NOW:
         chain.catch_up(spark, args.complete, _progress_log(args))
     else:
         supervise(spark, chain.start(spark, args.trigger, args.complete), _progress_log(args))
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Run further streaming checks on the tables of a storage folder."""
+    jobs = {}
+    for name in dict.fromkeys(args.jobs):
+        jobs |= Watch(spark, _storage(args), name, args.trigger or DEFAULT_TRIGGER).start()
+    supervise(spark, jobs, _progress_log(args))
+
+
+def baseline(spark: SparkSession, args: Namespace) -> None:
+    """Store the bins and the forest that arriving profiles are compared with."""
+    storage = _storage(args)
+    profiles = storage.table("load_features").read(spark, schemas.PROFILES)
+    usual = profiles.where(F.col("observed_at") < midnight(args.split_date))
+    store_baseline(usual, storage.table(BASELINE_BINS), storage.table(BASELINE_FOREST))
+
+
 def collect_metrics(spark: SparkSession, args: Namespace) -> None:
     """Append the loads' latency and throughput to the metric log."""
     loads = _read(spark, args.loads, args.format, schemas.LOAD_RECORD)
@@ -129,6 +145,13 @@ def report(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def spark_settings_from(args: Namespace) -> dict[str, str]:
+    sign_in = {}
+    if args.azure_account:
+        sign_in = service_principal_settings(args.azure_account, *map(_secret, SERVICE_PRINCIPAL))
+    return sign_in | dict(args.conf)
+
+
 def topic_from(args: Namespace) -> Topic:
     options = dict(args.option)
     if args.topic_folder:
@@ -149,10 +172,15 @@ def settings_from(args: Namespace) -> MonitorSettings:
 
 def _secret(variable: str) -> str:
     if variable not in os.environ:
-        raise SystemExit(f"--tls needs the environment variable {variable}")
+        raise SystemExit(f"set the environment variable {variable}")
     return os.environ[variable]
 
 
+def _chain(args: Namespace) -> Chain:
+    topic, storage = topic_from(args), _storage(args)
+    return Chain(topic, storage, args.starting_offsets, args.validate, add_row_ids=args.add_row_ids)
+
+
 def _storage(args: Namespace) -> Storage:
     return Storage(args.storage, args.format)
 

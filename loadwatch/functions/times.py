@@ -3,7 +3,7 @@
 Load records carry their times as "wire time": UTC text of the form yyyy-MM-dd-HH:mm:ss.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def utc(year: int, month: int, day: int, *clock: int) -> datetime:
     return datetime(year, month, day, *clock, tzinfo=UTC)
 
 
+def midnight(day: date) -> datetime:
+    """The instant at which a UTC day begins."""
+    return utc(day.year, day.month, day.day)
+
+
 def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
@@ -25,7 +30,7 @@ def micros(span: timedelta) -> int:
 def parse_wire_time(text: Column | str) -> Column:
     """The instant that a wire time names; null for any other text and for impossible dates."""
     on_the_clock = F.overlay(text, F.lit("T"), 11).try_cast("timestamp_ntz")
-    seconds = F.timestamp_diff("SECOND", F.expr(_EPOCH), on_the_clock)
+    seconds = (on_the_clock - F.expr(_EPOCH)).cast("long")
     return F.when(F.rlike(text, F.lit(_WIRE_TIME)), F.timestamp_seconds(seconds))
 
 
@@ -43,9 +48,9 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(interval_number(time, timedelta(days=1)).cast("int"))
 
 
-def month_of(date: Column | str) -> Column:
+def month_of(day: Column | str) -> Column:
     """A date's first of the month: the partition of tables that have only a few rows a day."""
-    return F.trunc(date, "month")
+    return F.trunc(day, "month")
 
 
 def interval_number(time: Column | str, length: timedelta) -> Column:

@@ -1,11 +1,12 @@
 """One run that checks features, message schemas and metrics, and stores all findings."""
 
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwatch.functions.stats import exceeds, holds, percentage_point_change, two_sample_scale
+from loadwatch.functions.times import midnight
 from loadwatch.operators.drift import distribution_shift, moment_drift
 from loadwatch.operators.metrics import metric_shift, worsening
 from loadwatch.operators.periods import periods_around
@@ -27,7 +28,7 @@ def run_drift_monitor(
     limits: DriftThresholds = DriftThresholds(),
 ) -> None:
     """Compare the time from `split_date` on with the time before. Replaces that date's findings."""
-    split = datetime.combine(split_date, time(), UTC)
+    split = midnight(split_date)
     found = (
         feature_findings(periods_around(profiles, "observed_at", split), limits)
         .union(schema_findings(periods_around(messages, "broker_time", split)))

@@ -15,12 +15,13 @@ def service_principal_settings(
     account: str, tenant_id: str, client_id: str, client_secret: str
 ) -> dict[str, str]:
     """Session settings under which Spark signs in to one storage account with OAuth."""
+    endpoint = f"https://login.microsoftonline.com/{tenant_id}/oauth2/token"
     settings = {
         "auth.type": "OAuth",
         "oauth.provider.type": _CLIENT_CREDENTIALS,
         "oauth2.client.id": client_id,
         "oauth2.client.secret": client_secret,
-        "oauth2.client.endpoint": f"https://login.microsoftonline.com/{tenant_id}/oauth2/token",
+        "oauth2.client.endpoint": endpoint,
     }
     return {f"fs.azure.account.{key}.{_host(account)}": value for key, value in settings.items()}
 

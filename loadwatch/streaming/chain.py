@@ -13,8 +13,13 @@ from loadwatch.settings import MonitorSettings
 from loadwatch.sources.tables import Storage, Table
 from loadwatch.sources.topics import Topic
 from loadwatch.streaming.alerting import start_alerting
-from loadwatch.streaming.ingest import INGEST_TRIGGER, start_ingest, start_validated_ingest
-from loadwatch.streaming.monitor import start_monitor
+from loadwatch.streaming.ingest import (
+    INGEST_TRIGGER,
+    start_ingest,
+    start_numbered_ingest,
+    start_validated_ingest,
+)
+from loadwatch.streaming.monitor import USUAL_PATIENCE, start_monitor
 from loadwatch.streaming.progress import supervise
 from loadwatch.streaming.triggers import AVAILABLE_NOW, DEFAULT_TRIGGER
 
@@ -26,7 +31,8 @@ LOADS, QUARANTINED, ANOMALY_LOG = "table_batches", "quarantine", "table_anomalie
 class Chain:
     """From the messages of `topic` to throttled alerts, with all tables kept in `storage`.
 
-    Every stage has its own checkpoint, and can be stopped and resumed without the others.
+    Every stage has its own checkpoint, and can be stopped and resumed without the others. With
+    `validate`, bad messages are quarantined, and with `add_row_ids`, loads get a `row_id`.
     """
 
     topic: Topic
@@ -36,6 +42,7 @@ class Chain:
     settings: MonitorSettings = field(default_factory=MonitorSettings)
     min_gap: timedelta = HOUR
     with_reports: bool = True
+    add_row_ids: bool = False
 
     @property
     def loads(self) -> Table:
@@ -71,10 +78,12 @@ class Chain:
         checkpoint = self.storage.checkpoint("ingest")
         messages = self.topic.subscribe(spark, checkpoint, self.starting_offsets)
         self.loads.initialise(spark, INGESTED)
-        if not self.validate:
-            return start_ingest(messages, self.loads, checkpoint, trigger)
-        quarantine = self.storage.table(QUARANTINED)
-        return start_validated_ingest(messages, self.loads, quarantine, checkpoint, trigger)
+        quarantine = self.storage.table(QUARANTINED) if self.validate else None
+        if self.add_row_ids:
+            return start_numbered_ingest(messages, self.loads, checkpoint, trigger, quarantine)
+        if quarantine:
+            return start_validated_ingest(messages, self.loads, quarantine, checkpoint, trigger)
+        return start_ingest(messages, self.loads, checkpoint, trigger)
 
     def start_monitor(
         self, spark: SparkSession, trigger: str, complete: bool = False
@@ -82,8 +91,9 @@ class Chain:
         """The ingest may stop amid a micro-batch, so the newest waits unless it is `complete`."""
         loads, checkpoint = self.loads.follow(spark, INGESTED), self.storage.checkpoint("monitor")
         self.anomalies.initialise(spark, INGESTED_ANOMALIES)
+        patience = 0 if complete else USUAL_PATIENCE
         return start_monitor(
-            loads, self.anomalies, checkpoint, trigger, self.settings, hold_newest=not complete
+            loads, self.anomalies, checkpoint, trigger, self.settings, patience=patience
         )
 
     def start_alerting(self, spark: SparkSession, trigger: str) -> StreamingQuery:

@@ -97,10 +97,12 @@ def start_incidents(
 
     Loads must arrive in `ingested_at` order.
     """
+    # A delay above zero, so that a commit which is read in two triggers does not count as late.
+    clocked = loads.withWatermark("ingested_at", "1 second")
+    # Successes must move the clock too. A filter that mentions the time stays above the watermark.
+    failure_time = F.when(has_failed(), F.col("ingested_at"))
     sessions = (
-        loads.where(has_failed())
-        # Not zero, so that a commit which is read in two triggers does not count as late.
-        .withWatermark("ingested_at", "1 second")
+        clocked.where(failure_time.isNotNull())
         .groupBy("table_name", F.session_window("ingested_at", gap))
         .agg(
             F.min("ingested_at").alias("first_failure"),

@@ -1,10 +1,16 @@
 """From a stream of raw messages to the load table."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadwatch.operators.joins import greatest_value
 from loadwatch.operators.records import (
     json_decode,
+    number_arrivals,
     payload_flatten,
     payload_validate,
     stamp_micro_batches,
@@ -12,7 +18,7 @@ from loadwatch.operators.records import (
 from loadwatch.schemas import ARRIVAL, MESSAGE_KEY, QUARANTINE
 from loadwatch.sources.tables import Table
 from loadwatch.streaming.progress import observe_arrivals
-from loadwatch.streaming.triggers import Step, append_stream, for_each_trigger
+from loadwatch.streaming.triggers import Carry, Step, append_stream, for_each_trigger
 
 INGEST_TRIGGER = "15 seconds"
 
@@ -21,8 +27,7 @@ def start_ingest(
     messages: DataFrame, loads: Table, checkpoint: str, trigger: str = INGEST_TRIGGER
 ) -> StreamingQuery:
     """Append one record per message, decodable or not, in the layout `schemas.INGESTED`."""
-    stamped = stamp_micro_batches(observe_arrivals(messages, "broker_time"))
-    records = payload_flatten(json_decode(stamped), keep=ARRIVAL.names)
+    records = payload_flatten(json_decode(_stamped(messages)), keep=ARRIVAL.names)
     return append_stream(records, loads, checkpoint, trigger)
 
 
@@ -34,13 +39,34 @@ def start_validated_ingest(
     trigger: str = INGEST_TRIGGER,
 ) -> StreamingQuery:
     """Append good records to `loads`, and bad messages, bytes unchanged, to `quarantine`."""
+    route = partial(_route, loads=loads, quarantine=quarantine, keep=ARRIVAL.names)
+    return for_each_trigger(payload_validate(_stamped(messages)), route, checkpoint, trigger)
+
 
-    def route(batch: DataFrame, step: Step) -> None:
-        step.append(loads, payload_flatten(batch.where("reject_reason IS NULL"), ARRIVAL.names))
-        step.append(quarantine, batch.where("reject_reason IS NOT NULL").select(*QUARANTINE.names))
+def start_numbered_ingest(
+    messages: DataFrame,
+    loads: Table,
+    checkpoint: str,
+    trigger: str = INGEST_TRIGGER,
+    quarantine: Table | None = None,
+) -> StreamingQuery:
+    """An ingest that also gives each record the `row_id` that the per-table streams order by.
 
-    checked = payload_validate(stamp_micro_batches(observe_arrivals(messages, "broker_time")))
-    return for_each_trigger(checked, route, checkpoint, trigger)
+    That costs a sort on every trigger. With a `quarantine` the messages are validated too.
+    """
+    counter = Carry(checkpoint, "last_row_id", "row_id bigint")
+
+    def store(batch: DataFrame, step: Step) -> None:
+        earlier = F.zeroifnull(greatest_value(counter.recall(step), "row_id"))
+        numbered = number_arrivals(batch).withColumn("row_id", earlier + F.col("row_id"))
+        keep = ["row_id", *ARRIVAL.names]
+        if quarantine:
+            _route(step.cache(payload_validate(numbered)), step, loads, quarantine, keep)
+        else:
+            step.append(loads, payload_flatten(json_decode(numbered), keep))
+        counter.keep(step, batch.agg((earlier + F.count("*")).alias("row_id")))
+
+    return for_each_trigger(_stamped(messages), store, checkpoint, trigger)
 
 
 def start_console_tail(
@@ -49,3 +75,14 @@ def start_console_tail(
     """Print the first `rows` messages of each trigger, to see what a sender is putting out."""
     checked = payload_flatten(payload_validate(messages), [*MESSAGE_KEY, "reject_reason"])
     return for_each_trigger(checked, lambda batch, _: batch.show(rows), checkpoint, trigger)
+
+
+def _stamped(messages: DataFrame) -> DataFrame:
+    return stamp_micro_batches(observe_arrivals(messages, "broker_time"))
+
+
+def _route(
+    checked: DataFrame, step: Step, loads: Table, quarantine: Table, keep: Sequence[str]
+) -> None:
+    step.append(loads, payload_flatten(checked.where("reject_reason IS NULL"), keep))
+    step.append(quarantine, checked.where("reject_reason IS NOT NULL").select(*QUARANTINE.names))

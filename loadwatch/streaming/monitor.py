@@ -6,12 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwatch.operators.alerts import alert_digest
 from loadwatch.operators.anomalies import detect_anomalies, monitor_projection
-from loadwatch.operators.joins import greatest_value
+from loadwatch.schemas import LONG, layout
 from loadwatch.settings import MonitorSettings
 from loadwatch.sources.tables import Table
 from loadwatch.streaming.progress import observe_arrivals
 from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
 
+# Triggers in a row without a load, after which the newest micro-batch counts as complete.
+USUAL_PATIENCE = 2
+
 
 def start_monitor(
     loads: DataFrame,
@@ -20,23 +23,18 @@ def start_monitor(
     trigger: str = DEFAULT_TRIGGER,
     settings: MonitorSettings = MonitorSettings(),
     alerts: Table | None = None,
-    hold_newest: bool = False,
+    patience: int | None = None,
 ) -> StreamingQuery:
     """Append anomalies to `anomalies` and, if given, one unthrottled alert each to `alerts`.
 
     An empty or clean trigger writes to neither. Where the source may spread a micro-batch over
-    several triggers, set `hold_newest`: the newest micro-batch then waits until a later one has
-    begun. A run without it judges the waiting rows with its first trigger.
+    several triggers, give a `patience` on every start: the newest micro-batch then waits until a
+    later one begins or it has not grown for that many triggers. With 0 it is judged at once.
     """
-    projected = monitor_projection(loads)
-    waiting = Carry(checkpoint, "open_micro_batch", projected.schema)
+    projected = observe_arrivals(monitor_projection(loads), "ingested_at")
+    waiting = Carry(checkpoint, "open_micro_batch", layout(projected.schema, trigger_number=LONG))
 
-    def judge(batch: DataFrame, step: Step) -> None:
-        rows = waiting.recall(step).union(batch)
-        if hold_newest:
-            is_open = F.col("micro_batch_id") == greatest_value(rows, "micro_batch_id")
-            waiting.keep(step, rows.where(is_open))
-            rows = rows.where(~is_open)
+    def judge(rows: DataFrame, step: Step) -> None:
         found = step.cache(detect_anomalies(rows, settings))
         if found.isEmpty():
             return
@@ -44,4 +42,25 @@ def start_monitor(
         if alerts:
             step.append(alerts, alert_digest(found, rows))
 
-    return for_each_trigger(observe_arrivals(projected, "ingested_at"), judge, checkpoint, trigger)
+    def judge_when_whole(batch: DataFrame, step: Step) -> None:
+        arrived = batch.where("micro_batch_id IS NOT NULL")
+        rows = waiting.recall(step).union(arrived.select("*", F.lit(step.number)))
+        newest = rows.agg(F.max(F.struct("micro_batch_id", "trigger_number"))).first()[0]
+        if newest is None:
+            return
+        if step.number - newest["trigger_number"] < patience:
+            is_open = F.col("micro_batch_id") == newest["micro_batch_id"]
+            waiting.keep(step, rows.where(is_open))
+            rows = rows.where(~is_open)
+        judge(rows.drop("trigger_number"), step)
+
+    if patience is None:
+        return for_each_trigger(projected, judge, checkpoint, trigger)
+    return for_each_trigger(_with_heartbeat(projected), judge_when_whole, checkpoint, trigger)
+
+
+def _with_heartbeat(stream: DataFrame) -> DataFrame:
+    """Add a row of nulls to every trigger, because Spark skips the triggers that have no input."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch")
+    blank = beats.options(rowsPerBatch=1, numPartitions=1).load().select()
+    return stream.unionByName(blank, allowMissingColumns=True)

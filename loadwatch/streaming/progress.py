@@ -16,8 +16,9 @@ _ARRIVALS = "arrivals"
 
 
 def observe_arrivals(stream: DataFrame, time: str) -> DataFrame:
-    """Have each trigger report the newest `time` that it read, which the lag is measured from."""
-    return stream.observe(_ARRIVALS, F.max(time).cast("double").alias("newest"))
+    """Have each trigger report its rows and their newest `time`, which the lag is measured from."""
+    newest = F.max(time).cast("double").alias("newest")
+    return stream.observe(_ARRIVALS, F.count("*").alias("rows"), newest)
 
 
 class ProgressRecorder:
@@ -65,12 +66,11 @@ def supervise(
 def _readings(job: str, progress: StreamingQueryProgress) -> Iterator[dict]:
     seconds = progress.durationMs["triggerExecution"] / 1000
     ended = datetime.fromisoformat(progress.timestamp) + timedelta(seconds=seconds)
-    values = {
-        "input_rows": progress.numInputRows,
-        "batch_latency": seconds,
-        "throughput": progress.numInputRows / seconds if seconds else 0,
-    }
     arrivals = progress.observedMetrics.get(_ARRIVALS)
+    rows = arrivals["rows"] if arrivals else progress.numInputRows
+    values = {"input_rows": rows, "batch_latency": seconds}
+    if rows and seconds:
+        values["throughput"] = rows / seconds
     if arrivals and arrivals["newest"] is not None:
         values["consumer_lag"] = max(ended.timestamp() - arrivals["newest"], 0)
     for source in progress.sources:

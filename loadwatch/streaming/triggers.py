@@ -48,7 +48,7 @@ class Carry:
         self._written: list[Table] = []
 
     def recall(self, step: Step) -> DataFrame:
-        """What the trigger before `step` kept."""
+        """What the trigger before `step` kept, if anything."""
         return self._table(step.number - 1).read_or_empty(step.spark, self._schema)
 
     def keep(self, step: Step, rows: DataFrame) -> None:

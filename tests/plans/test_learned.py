@@ -62,12 +62,14 @@ def test_multivariate_forests_and_their_explanations(spark, data_dir):
     assert explained.keys() == {(row["profile_id"],) for row in scored if row["iso_pred"] == -1}
     for (key,), reasons in explained.items():
         reasons.sort(key=lambda row: row["measure_rank"])
-        assert {r["measure"]: r["value"] for r in reasons} == {m: profiles[key][m] for m in MEASURES}
+        named = {row["measure"]: row["value"] for row in reasons}
+        assert named == {name: profiles[key][name] for name in MEASURES}
         assert (np.diff(column(reasons, "splits_saved")) <= 0).all()
 
 
 def test_forest_over_fill_vectors(spark, data_dir):
-    fills = {row["profile_id"]: row["column_fill"] for row in stored_rows(data_dir, "load_features")}
+    profiles = stored_rows(data_dir, "load_features")
+    fills = {row["profile_id"]: row["column_fill"] for row in profiles}
     good = {key for key, fill in fills.items() if fill and len(fill) == 16 and all_finite(fill)}
     found = grouped(records(models.iforest_high_dimensional(spark, data_dir)), "usable")
     usable, unusable = found[(True,)], found[(False,)]
@@ -137,10 +139,12 @@ def test_retrained_models_are_as_good_as_a_logistic_regression(spark, data_dir):
     profiles = usable_profiles(data_dir)
     scored = records(models.concept_drift_retrain(spark, data_dir))
     held_out = [key for key, row in profiles.items() if row["observed_at"] >= models.HELD_OUT_FROM]
-    assert {row["profile_id"]: row["label"] for row in scored} == {k: labels.get(k) for k in held_out}
+    shown = {row["profile_id"]: row["label"] for row in scored}
+    assert shown == {key: labels.get(key) for key in held_out}
 
     judged = [row for row in scored if row["label"] is not None]
-    inputs, truth = design_matrix([profiles[r["profile_id"]] for r in judged]), column(judged, "label")
+    inputs = design_matrix([profiles[row["profile_id"]] for row in judged])
+    truth = column(judged, "label")
     training = [profiles[key] for key in profiles.keys() & labels.keys() - set(held_out)]
     for name, is_recent in (("stale_probability", False), ("fresh_probability", True)):
         rows = [row for row in training if (row["observed_at"] >= BASELINE_END) == is_recent]

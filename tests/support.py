@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from loadwatch.functions.times import utc
 from loadwatch.schemas import LOAD_TABLE, ROW_COUNT
 from loadwatch.sources.catalog import INPUT_TABLES
+from loadwatch.streaming.triggers import AVAILABLE_NOW
 
 START = utc(2024, 3, 1)
 
@@ -133,7 +134,7 @@ class StreamTrial:
 
     def restart(self):
         stream = self._feed.follow(self._spark, self._schema)
-        started = self._start(stream, self.checkpoint)
+        started = self._start(stream, checkpoint=self.checkpoint, trigger=AVAILABLE_NOW)
         for query in started.values() if isinstance(started, dict) else [started]:
             query.awaitTermination()
 
