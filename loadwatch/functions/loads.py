@@ -65,6 +65,5 @@ def batch_id_time(batch_id: str) -> Column:
 
 
 def batch_id_counter(batch_id: str) -> Column:
-    """The sender's counter inside a well-formed batch id, else null."""
-    digits = F.left(batch_id, F.length(batch_id) - _TIME_DIGITS)
-    return F.when(batch_id_time(batch_id).isNotNull(), digits.try_cast("long"))
+    """The sender's counter inside a batch id that is known to be well-formed."""
+    return F.left(batch_id, F.length(batch_id) - _TIME_DIGITS).try_cast("long")

@@ -26,7 +26,7 @@ Converter = Callable[[Column, DataType], Column]
 _TAG = " "
 _END = "end"
 # Escapes are spelled out first, which leaves only the quotes that delimit strings.
-_TAGGING = (("\\\\", r"\u005c"), ('\\"', r"\u0022"), ('"', '"' + _TAG))
+_ESCAPES = {"\\\\": r"\u005c", '\\"': r"\u0022"}
 _TAGGED_STRING = rf'"{_TAG}((?:[^"\\]++|\\.)*+")'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -43,9 +43,11 @@ def parse_payload(payload: str, names: Sequence[str] | None = None) -> Column:
         tagged_names = [_TAG + name for name in names]
         members = StructType([StructField(name, StringType()) for name in [*tagged_names, _END]])
     layout = StructType().add("items", ArrayType(members)).add("damaged", StringType())
-    tagged = F.try_validate_utf8(F.col(payload).cast("string"))
-    for found, replacement in _TAGGING:
-        tagged = F.replace(tagged, F.lit(found), F.lit(replacement))
+    text = spelled_out = F.col(payload).cast("string")
+    for escape, code in _ESCAPES.items():
+        spelled_out = F.replace(spelled_out, F.lit(escape), F.lit(code))
+    plain = F.try_validate_utf8(F.when(text.contains("\\"), spelled_out).otherwise(text))
+    tagged = F.replace(plain, F.lit('"'), F.lit('"' + _TAG))
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END}":""}}]}}'))
     return F.from_json(wrapped, layout, _STRICT_JSON)
 

@@ -56,12 +56,16 @@ def send_alerts(
     posted = tables.outbox.read_or_empty(spark, "micro_batch_id bigint")
     sent = tables.log.read(spark, ALERTS).where("sent").drop("sent")
     due = materialize(sent.join(posted, "micro_batch_id", "anti"))
-    if due.isEmpty():
-        return
-    if tables.reports:
-        _write_reports(anomalies, due, tables.reports)
-    folder = F.concat(F.lit(tables.reports), F.lit("/micro_batch_id="), F.col("micro_batch_id"))
-    tables.outbox.append(due.withColumn("report_path", folder))
+    if not due.isEmpty():
+        tables.outbox.append(add_reports(due, anomalies, tables.reports))
+
+
+def add_reports(alerts: DataFrame, anomalies: DataFrame, path: str | None) -> DataFrame:
+    """Write each alert's anomalies as CSV under `path`, if given, and add its `report_path`."""
+    if path:
+        _write_reports(anomalies, alerts, path)
+    folder = F.concat(F.lit(path), F.lit("/micro_batch_id="), F.col("micro_batch_id"))
+    return alerts.withColumn("report_path", folder)
 
 
 def _write_reports(anomalies: DataFrame, alerts: DataFrame, path: str) -> None:

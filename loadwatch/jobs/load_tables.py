@@ -120,9 +120,10 @@ def read_daily_profile(spark: SparkSession, profile: Table) -> DataFrame:
     )
 
 
-def version_at(loads: DataFrame, moment: datetime) -> int | None:
-    """The load table's version at `moment`: the newest micro-batch committed by then, if any."""
-    return loads.where(F.col("ingested_at") <= moment).agg(F.max("micro_batch_id")).first()[0]
+def versions_at(loads: DataFrame, instants: Sequence[datetime]) -> list[int | None]:
+    """The load table's version at each instant: the newest micro-batch committed by then."""
+    committed = [F.when(F.col("ingested_at") <= time, F.col("micro_batch_id")) for time in instants]
+    return list(loads.agg(*map(F.max, committed)).first())
 
 
 def snapshot(loads: DataFrame, as_of: int | datetime | None) -> DataFrame:
@@ -130,5 +131,5 @@ def snapshot(loads: DataFrame, as_of: int | datetime | None) -> DataFrame:
 
     Each append holds its own range of versions, so file statistics skip the later appends.
     """
-    version = version_at(loads, as_of) if isinstance(as_of, datetime) else as_of
+    version = versions_at(loads, [as_of])[0] if isinstance(as_of, datetime) else as_of
     return loads.where(F.col("micro_batch_id") <= F.lit(version))

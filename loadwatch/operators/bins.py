@@ -1,5 +1,6 @@
 """Counting features into fixed bins, for drift checks that show or store the bins themselves."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -87,7 +88,5 @@ def psi_by_bin(
 
 def _per_feature(lists: Edges) -> Column:
     """The list that belongs to the row's feature, as a constant array."""
-    chosen = F.when(F.lit(False), F.lit(None).cast("array<double>"))
-    for feature, values in lists.items():
-        chosen = chosen.when(F.col("feature") == feature, F.lit(list(values)).cast("array<double>"))
-    return chosen
+    constants = F.from_json(F.lit(json.dumps(lists)), "map<string, array<double>>")
+    return F.try_element_at(constants, F.col("feature"))

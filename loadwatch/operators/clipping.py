@@ -53,8 +53,10 @@ def zscore_clipping(
         )
 
     excluding = F.filter("passes", lambda step: ~F.col(value).between(step["low"], step["high"]))
+    survivors = {"_least": F.array_max("passes.low"), "_most": F.array_min("passes.high")}
     return (
-        attach(present, passes, by)
+        attach(present, passes.withColumns(survivors), by)
+        .where(~F.col(value).between(F.col("_least"), F.col("_most")))
         .select(*df.columns, F.inline(F.slice(excluding, 1, 1)))
         .select(*df.columns, "clip_round", moments.zscore(value).alias("zscore"))
     )

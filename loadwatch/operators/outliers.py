@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from loadwatch.functions.loads import has_failed
-from loadwatch.functions.stats import NOISE, exceeds, holds
+from loadwatch.functions.stats import NOISE, exceeds, finite, holds
 from loadwatch.operators import moments
 from loadwatch.operators.joins import attach, join_groups
 from loadwatch.operators.ordered import SlicedWindow
@@ -14,24 +14,35 @@ from loadwatch.operators.quantiles import quantiles
 from loadwatch.operators.readings import feature_readings, with_placeholders
 
 
-def iqr_fences(
-    df: DataFrame, value: str, by: Sequence[str], k: float = 1.5, rank_error: float = 0.0
+def iqr_fences(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5) -> DataFrame:
+    """Per group: `value_count`, exact `q1` and `q3`, and bounds `k` times their distance beyond."""
+    return _with_bounds(quantiles(df, value, by, {"q1": 0.25, "q3": 0.75}), k)
+
+
+def sketched_fences(
+    df: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str],
+    k: float = 1.5,
+    rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Per group: `value_count`, `q1`, `q3` and the bounds `k` interquartile ranges beyond them.
+    """As `iqr_fences` for each group and `feature`, from quartiles off by `rank_error` of the rows.
 
-    The quartiles are exact unless `rank_error` allows them to be off by that share of the rows;
-    then they come from a fixed-size sketch, and no values are shuffled.
+    They come from sketches of a fixed size, so no values are shuffled.
     """
-    if rank_error:
-        sketched = F.percentile_approx(value, [0.25, 0.75], round(1 / rank_error))
-        quartiles = df.groupBy(*by).agg(
-            F.count(value).alias("value_count"), sketched[0].alias("q1"), sketched[1].alias("q3")
+
+    def summary(name: str) -> Column:
+        quartiles = F.percentile_approx(name, [0.25, 0.75], round(1 / rank_error))
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.count(name).alias("value_count"),
+            quartiles[0].alias("q1"),
+            quartiles[1].alias("q3"),
         )
-    else:
-        quartiles = quantiles(df, value, by, {"q1": 0.25, "q3": 0.75})
-    q1, q3 = F.col("q1").cast("double"), F.col("q3").cast("double")
-    margin = k * (q3 - q1)
-    return quartiles.withColumns({"lower_bound": q1 - margin, "upper_bound": q3 + margin})
+
+    cleaned = df.withColumns({name: finite(name) for name in features})
+    groups = cleaned.groupBy(*by).agg(F.array(*map(summary, features)).alias("summaries"))
+    return _with_bounds(groups.select(*by, F.inline("summaries")).where("value_count > 0"), k)
 
 
 def fence_side(value: str, slack: float = 0.0) -> Column:
@@ -47,11 +58,8 @@ def iqr_outliers(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5) -
     return fenced.withColumn("side", fence_side(value)).where("side IS NOT NULL")
 
 
-def iqr_outlier_counts(
-    df: DataFrame, value: str, by: Sequence[str], k: float = 1.5, rank_error: float = 0.0
-) -> DataFrame:
-    """Each group's fences, with the exact numbers of values below and above them."""
-    fences = iqr_fences(df, value, by, k, rank_error)
+def count_outliers(df: DataFrame, value: str, by: Sequence[str], fences: DataFrame) -> DataFrame:
+    """Each group's `fences`, with the exact numbers of values below and above them."""
     side = fence_side(value)
     return (
         attach(df, fences, by)
@@ -149,6 +157,12 @@ def evaluate_detectors(
     )
 
 
+def _with_bounds(quartiles: DataFrame, k: float) -> DataFrame:
+    q1, q3 = F.col("q1"), F.col("q3")
+    margin = k * (q3 - q1)
+    return quartiles.withColumns({"lower_bound": q1 - margin, "upper_bound": q3 + margin})
+
+
 def _limits(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Each group's moments and exact fences."""
     fences = iqr_fences(df, value, by).select(*by, "lower_bound", "upper_bound")

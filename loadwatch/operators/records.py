@@ -182,12 +182,12 @@ def typed_loads(loads: DataFrame) -> DataFrame:
 
 def batch_key(loads: DataFrame) -> DataFrame:
     """Split `batch_id` into `key_counter` and `key_time`, and check `run_id` against it."""
-    parts = {
-        "key_counter": load_fields.batch_id_counter("batch_id"),
-        "key_time": load_fields.batch_id_time("batch_id"),
-    }
-    matches = F.col("run_id") == load_fields.make_run_id("key_counter")
-    return loads.withColumns(parts).withColumn("run_id_matches", matches)
+    counter = F.when(F.isnotnull("key_time"), load_fields.batch_id_counter("batch_id"))
+    return (
+        loads.withColumn("key_time", load_fields.batch_id_time("batch_id"))
+        .withColumn("key_counter", counter)
+        .withColumn("run_id_matches", F.col("run_id") == load_fields.make_run_id("key_counter"))
+    )
 
 
 def batch_order(loads: DataFrame, orders: Mapping[str, Sequence[str]]) -> DataFrame:

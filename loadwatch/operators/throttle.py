@@ -10,13 +10,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwatch.functions.times import HOUR, shift_time
+from loadwatch.functions.times import HOUR, seconds_between, shift_time
 from loadwatch.operators.joins import attach, join_groups
 from loadwatch.operators.ordered import as_of_join
 from loadwatch.session import materialize
 
-# Groups with up to this many alerts are folded inside one task: a year of 30-second triggers.
-TASK_HISTORY_LIMIT = 1_100_000
+# Groups with up to this many alerts are folded inside one task: four months of 30-second triggers.
+TASK_HISTORY_LIMIT = 350_000
+# The fold copies its list of sent alerts with each new one, so that list must stay short too.
+_MOST_SENT_IN_A_FOLD = 10_000
 
 
 def alert_throttle(
@@ -40,8 +42,8 @@ def alert_throttle(
     if last_sent is not None:
         earlier = last_sent.where("alert_time IS NOT NULL").withColumn("_is_new", F.lit(False))
         queue = queue.unionByName(earlier, allowMissingColumns=True)
-    is_short = alerts.groupBy(*by).count().where(F.col("count") > task_limit).isEmpty()
-    passed = (_fold if is_short else _double_pointers)(queue, by, order, min_gap)
+    follow = _fold if _fits_one_task(alerts, by, min_gap, task_limit) else _double_pointers
+    passed = follow(queue, by, order, min_gap)
     decided = join_groups(alerts, passed.where("_is_new"), [*by, *order], "left")
     return decided.select(*alerts.columns, F.isnotnull("_is_new").alias("sent"))
 
@@ -51,6 +53,13 @@ def last_sent_times(decided: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return decided.where("sent").groupBy(*by).agg(F.max("alert_time").alias("alert_time"))
 
 
+def _fits_one_task(alerts: DataFrame, by: Sequence[str], min_gap: timedelta, limit: int) -> bool:
+    span = seconds_between(F.min("alert_time"), F.max("alert_time"))
+    most_sent = F.least(F.count("*"), span / min_gap.total_seconds())
+    too_long = (F.count("*") > limit) | (most_sent > _MOST_SENT_IN_A_FOLD)
+    return alerts.groupBy(*by).agg(too_long.alias("too_long")).where("too_long").isEmpty()
+
+
 def _fold(queue: DataFrame, by: Sequence[str], order: list[str], min_gap: timedelta) -> DataFrame:
     def admit(passed: Column, alert: Column) -> Column:
         allowed_from = shift_time(F.element_at(passed, -1)["alert_time"], min_gap)

@@ -11,7 +11,7 @@ from loadwatch.operators import health, records
 from loadwatch.plans.common import LOADS
 from loadwatch.schemas import LOAD_FIELDS, LOAD_TABLE
 from loadwatch.sources.catalog import read_input
-from loadwatch.sources.replay import Replay, even_cuts
+from loadwatch.sources.replay import Replay
 from loadwatch.sources.tables import Storage
 from loadwatch.streaming.dedup import start_load_dedup
 from loadwatch.streaming.triggers import AVAILABLE_NOW
@@ -76,14 +76,14 @@ def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-table totals of the append-only load table as it stood at three earlier moments."""
     loads = read_input(spark, data_dir, "table_batches")
     table = Storage.scratch(spark, "versioned-loads").table("loads")
-    appends = load_tables.increments(loads, "micro_batch_id", even_cuts(loads, "micro_batch_id", 3))
-    for number, rows in enumerate(appends):
+    first, last = loads.agg(F.min("micro_batch_id"), F.max("micro_batch_id")).fillna(0).first()
+    thirds = [first + (last - first) * part // 3 for part in (1, 2)]
+    for number, rows in enumerate(load_tables.increments(loads, "micro_batch_id", thirds)):
         table.append_once(rows, "history", number)
     stored = table.read(spark, LOAD_TABLE)
 
-    totals = []
-    for moment in SNAPSHOT_MOMENTS:
-        version = load_tables.version_at(stored, moment)
+    totals, versions = [], load_tables.versions_at(stored, SNAPSHOT_MOMENTS)
+    for moment, version in zip(SNAPSHOT_MOMENTS, versions, strict=True):
         marks = {"as_of": F.lit(moment), "table_version": F.lit(version).cast("long")}
         totals.append(health.table_totals(load_tables.snapshot(stored, version)).withColumns(marks))
     counts = ["load_count", "failed_count", "record_sum", "last_row_id"]

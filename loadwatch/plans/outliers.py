@@ -161,10 +161,10 @@ FROM loads WINDOW history AS (PARTITION BY table_name) QUALIFY side IS NOT NULL
 
 def iqr_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fences from sketched quartiles for every table and measure, with exact outlier counts."""
-    readings = feature_readings(read_input(spark, data_dir, "load_features"), MEASURES, BY_TABLE)
-    return outliers.iqr_outlier_counts(
-        readings.where("value IS NOT NULL"), "value", [*BY_TABLE, "feature"], rank_error=0.0002
-    )
+    profiles = read_input(spark, data_dir, "load_features")
+    fences = outliers.sketched_fences(profiles, MEASURES, BY_TABLE)
+    readings = feature_readings(profiles, MEASURES, BY_TABLE)
+    return outliers.count_outliers(readings, "value", [*BY_TABLE, "feature"], fences)
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

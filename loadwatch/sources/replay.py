@@ -14,6 +14,9 @@ from loadwatch.session import session_settings
 from loadwatch.sources import files
 from loadwatch.sources.tables import Storage
 
+# Feed files are not cut smaller than this.
+_LEAST_ROWS = 10_000
+
 
 class Replay:
     """Delivers `history` in the order of one numeric or timestamp column.
@@ -30,7 +33,10 @@ class Replay:
         cuts: Sequence[datetime | float] | None = None,
     ) -> None:
         self._history, self._order = history, order
-        self._cuts = even_cuts(history, order, instalments) if cuts is None else list(cuts)
+        extent = [F.count("*"), F.min(order).cast("double"), F.max(order).cast("double")]
+        self._rows, low, high = history.agg(*extent).fillna(0).first()
+        even_cuts = [low + (high - low) * part / instalments for part in range(1, instalments)]
+        self._cuts = even_cuts if cuts is None else list(cuts)
         self._folder = Storage.scratch(history.sparkSession, "replay")
         self.feed = self._folder.table("feed")
         self.is_complete = False
@@ -39,11 +45,7 @@ class Replay:
         """Yield the feed as a stream after each delivery, and discard the feed at the end."""
         spark, pending = self._history.sparkSession, self._folder.path("pending")
         try:
-            numbered = self._history.withColumn("part", part_number(self._order, self._cuts))
-            # With a file open for every instalment, the rows need not be sorted first.
-            open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(self._cuts) + 2)}
-            with session_settings(spark, open_files):
-                numbered.write.partitionBy("part").parquet(pending)
+            self._write_instalments(pending)
             self.feed.initialise(spark, self._history.schema)
             stream = self.feed.follow(spark, self._history.schema)
             for part in range(len(self._cuts) + 1):
@@ -55,14 +57,16 @@ class Replay:
         finally:
             files.remove_own_folder(spark, self._folder.root)
 
-
-def even_cuts(df: DataFrame, order: str, parts: int) -> list[float]:
-    """The values that divide the range of `order` into `parts` stretches of equal length."""
-    low, high = df.agg(F.min(order).cast("double"), F.max(order).cast("double")).fillna(0).first()
-    return [low + (high - low) * part / parts for part in range(1, parts)]
+    def _write_instalments(self, path: str) -> None:
+        """In one pass without a shuffle or a sort, and with a file per core in each instalment."""
+        spark, parts = self._history.sparkSession, len(self._cuts) + 1
+        file_rows = max(self._rows // (parts * spark.sparkContext.defaultParallelism), _LEAST_ROWS)
+        numbered = self._history.withColumn("part", _part_number(self._order, self._cuts))
+        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(parts + 1)}):
+            numbered.write.option("maxRecordsPerFile", file_rows).partitionBy("part").parquet(path)
 
 
-def part_number(order: str, cuts: Sequence[datetime | float]) -> Column:
+def _part_number(order: str, cuts: Sequence[datetime | float]) -> Column:
     """How many of the ascending `cuts` the row has reached."""
     position = F.col(order).cast("double")
     return sum(((position >= F.lit(cut).cast("double")).cast("int") for cut in cuts), F.lit(0))

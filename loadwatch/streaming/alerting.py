@@ -1,5 +1,6 @@
 """Throttled alerts on a stream: for the monitor as a whole, or per upstream table."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwatch.functions.loads import has_failed
 from loadwatch.functions.times import HOUR
-from loadwatch.jobs.alerting import AlertTables, send_alerts
+from loadwatch.jobs.alerting import AlertTables, add_reports
+from loadwatch.operators.alerts import alert_digest, throttle_digests
 from loadwatch.operators.joins import attach
 from loadwatch.operators.table_rules import is_default_or
 from loadwatch.operators.throttle import alert_throttle, last_sent_times
-from loadwatch.schemas import BY_TABLE
+from loadwatch.schemas import ALERTS, BY_TABLE
 from loadwatch.sources.tables import Table
 from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
 
@@ -26,11 +28,23 @@ def start_alerting(
     trigger: str = DEFAULT_TRIGGER,
     min_gap: timedelta = HOUR,
 ) -> StreamingQuery:
-    """Follow the anomaly log and send at most one alert per `min_gap`."""
+    """Follow the anomaly log and send at most one alert per `min_gap`.
 
-    def alert(batch: DataFrame, _: Step) -> None:
-        if not batch.isEmpty():
-            send_alerts(batch, tables, min_gap)
+    Only the time of the last sent alert is remembered, so a trigger's cost does not grow with the
+    alert log. Anomalies that reach a micro-batch late raise an alert of their own.
+    """
+    clock = Carry(checkpoint, "last_sent", "alert_time timestamp")
+
+    def alert(batch: DataFrame, step: Step) -> None:
+        earlier = clock.recall(step)
+        throttled = throttle_digests(alert_digest(batch), min_gap, earlier)
+        decided = step.cache(throttled.select(*ALERTS.names))
+        step.append(tables.log, decided)
+        due = decided.where("sent").drop("sent")
+        if not due.isEmpty():
+            reports = tables.reports and f"{tables.reports}/trigger={step.number}"
+            step.append(tables.outbox, add_reports(due, batch, reports))
+        clock.keep(step, _advance(earlier, decided, by=[]))
 
     return for_each_trigger(anomalies, alert, checkpoint, trigger)
 
@@ -57,8 +71,7 @@ def start_table_alerts(
         sent = F.col("sent") | ~is_default_or("email_mode", "hourly")
         configured = attach(throttled, modes, BY_TABLE, "left", stored=True)
         step.append(alerts, configured.select(*raised.columns, sent.alias("sent")))
-        moved = earlier.union(last_sent_times(throttled, BY_TABLE)).groupBy(*BY_TABLE)
-        clocks.keep(step, moved.agg(F.max("alert_time").alias("alert_time")))
+        clocks.keep(step, _advance(earlier, throttled, BY_TABLE))
 
     failures = loads.where(has_failed()).selectExpr("table_name", "ingested_at AS alert_time")
     return for_each_trigger(failures, alert, checkpoint, trigger)
@@ -68,3 +81,8 @@ def read_table_alerts(spark: SparkSession, alerts: Table) -> DataFrame:
     """One row per alert. A commit that was read in two triggers is stored in two pieces."""
     pieces = alerts.read_or_empty(spark, TABLE_ALERTS).groupBy("table_name", "alert_time")
     return pieces.agg(F.sum("failure_count").alias("failure_count"), F.max("sent").alias("sent"))
+
+
+def _advance(clocks: DataFrame, decided: DataFrame, by: Sequence[str]) -> DataFrame:
+    sent_before = clocks.withColumn("sent", F.lit(True))
+    return last_sent_times(sent_before.union(decided.select(*sent_before.columns)), by)

@@ -10,6 +10,7 @@ from loadwatch.functions.times import HOUR
 from loadwatch.jobs.alerting import AlertTables
 from loadwatch.schemas import INGESTED, INGESTED_ANOMALIES
 from loadwatch.settings import MonitorSettings
+from loadwatch.sources import files
 from loadwatch.sources.tables import Storage, Table
 from loadwatch.sources.topics import Topic
 from loadwatch.streaming.alerting import start_alerting
@@ -79,6 +80,7 @@ class Chain:
         messages = self.topic.subscribe(spark, checkpoint, self.starting_offsets)
         self.loads.initialise(spark, INGESTED)
         quarantine = self.storage.table(QUARANTINED) if self.validate else None
+        self._check_same_kind_of_ingest(spark, checkpoint)
         if self.add_row_ids:
             return start_numbered_ingest(messages, self.loads, checkpoint, trigger, quarantine)
         if quarantine:
@@ -100,3 +102,11 @@ class Chain:
         anomalies = self.anomalies.follow(spark, INGESTED_ANOMALIES)
         checkpoint = self.storage.checkpoint("alerting")
         return start_alerting(anomalies, self.alerts, checkpoint, trigger, self.min_gap)
+
+    def _check_same_kind_of_ingest(self, spark: SparkSession, checkpoint: str) -> None:
+        """The plain ingest keeps a list of its files, and readers then ignore all other files."""
+        if self.storage.format == "delta" or not files.exists(spark, f"{checkpoint}/offsets"):
+            return
+        was_plain = files.exists(spark, f"{self.loads.path}/_spark_metadata")
+        if was_plain == (self.validate or self.add_row_ids):
+            raise ValueError("a plain ingest cannot share its table with another kind of ingest")

@@ -69,7 +69,9 @@ def start_schema_watch(
 
     def report(batch: DataFrame, step: Step) -> None:
         known = notices.read_or_empty(step.spark, SCHEMA_NOTICES)
-        step.append(notices, first_sightings(batch, known))
+        news = step.cache(first_sightings(batch, known))
+        if not news.isEmpty():
+            step.append(notices, news)
 
     return for_each_trigger(messages, report, checkpoint, trigger)
 

@@ -1,6 +1,7 @@
 """Ingest, monitor and alerting across stops, crashes and restarts."""
 
 import time
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -105,6 +106,16 @@ def test_the_last_failure_is_reported_when_the_topic_falls_quiet(spark, storage)
     assert values(chain.alerts.outbox.read(spark), "failed_count") == [1]
 
 
+@pytest.mark.parametrize("validate", [False, True])
+def test_a_change_of_ingest_that_would_hide_rows_is_refused(spark, storage, validate):
+    topic = FolderTopic(storage.path("topic"))
+    topic.table.append(frame(spark, MESSAGES, [sent(1)]))
+    chain = Chain(topic, storage, "earliest", validate)
+    chain.start_ingest(spark, AVAILABLE_NOW).awaitTermination()
+    with pytest.raises(ValueError, match="another kind of ingest"):
+        replace(chain, validate=not validate).start_ingest(spark, AVAILABLE_NOW)
+
+
 def test_one_failing_job_stops_the_others(spark, storage):
     def fail(batch, step):
         raise OSError("storage is away")
