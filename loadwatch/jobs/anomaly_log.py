@@ -31,12 +31,18 @@ def backfill_anomalies(
     first, last = commits.agg(F.min("micro_batch_id"), F.max("micro_batch_id")).first()
     found = detect_anomalies(loads.where(F.col("micro_batch_id").between(first, last)), settings)
     used = {"window_n": F.lit(settings.window_n), "z_threshold": F.lit(float(settings.z_threshold))}
-    entries = materialize(attach(found, commits, BY_MICRO_BATCH, stored=True).withColumns(used))
-    # A day is overwritten only if it gets a row, so one that has lost all entries gets a blank.
-    logged = log.read_or_empty(loads.sparkSession, DAILY_LOG).where(in_range).select("log_date")
-    emptied = logged.distinct().join(entries.select("log_date").distinct(), "log_date", "anti")
-    log.replace_partitions(entries.unionByName(emptied, allowMissingColumns=True), "log_date")
+    entries = attach(found, commits, BY_MICRO_BATCH, stored=True).withColumns(used)
+    if log.exists(loads.sparkSession):
+        entries = _covering(log.read(loads.sparkSession, DAILY_LOG).where(in_range), entries)
+    log.replace_partitions(entries, "log_date")
 
 
 def read_daily_log(spark: SparkSession, log: Table) -> DataFrame:
     return log.read_or_empty(spark, DAILY_LOG).where("anomaly_type IS NOT NULL")
+
+
+def _covering(old: DataFrame, new: DataFrame) -> DataFrame:
+    """A day is overwritten only if it gets a row, so one that has lost all entries gets a blank."""
+    new = materialize(new)
+    emptied = old.select("log_date").distinct().subtract(new.select("log_date").distinct())
+    return new.unionByName(emptied, allowMissingColumns=True)

@@ -8,6 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwatch.functions.stats import DECIMALS
 from loadwatch.operators.drift import cumulative_counts
 from loadwatch.session import cached
 
@@ -41,7 +42,8 @@ def with_probability(
     if model is None:
         return df.withColumn(name, F.lit(None).cast("double"))
     predicted = model.transform(with_model_input(df, measures), {model.predictionCol: name})
-    return predicted.drop("features")
+    # The last digits vary with the order in which the fit's partial sums came in.
+    return predicted.drop("features").withColumn(name, F.round(name, DECIMALS))
 
 
 def model_quality(scored: DataFrame, probabilities: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ def sketched_fences(
     features: Sequence[str],
     by: Sequence[str],
     k: float = 1.5,
-    rank_error: float = 0.0005,
+    rank_error: float = 0.00025,
 ) -> DataFrame:
     """As `iqr_fences` for each group and `feature`, from quartiles off by `rank_error` of the rows.
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,6 +92,26 @@ def payload_validate(
     )
 
 
+def daily_message_quality(messages: DataFrame) -> DataFrame:
+    """Per UTC day and `outcome`, 'accepted' or a reason to reject: its messages and their share.
+
+    Each row also says where in the topic one such message is, to go and look at it.
+    """
+    outcome = F.coalesce("reject_reason", F.lit("accepted")).alias("outcome")
+    per_partition = (
+        payload_validate(messages)
+        .groupBy(utc_date("broker_time").alias("message_date"), outcome, "topic_partition")
+        .agg(F.count("*").alias("messages"), F.min("log_offset").alias("log_offset"))
+    )
+    outcomes = per_partition.groupBy("message_date", "outcome").agg(
+        F.sum("messages").alias("messages"),
+        F.min("topic_partition").alias("example_partition"),
+        F.min_by("log_offset", "topic_partition").alias("example_offset"),
+    )
+    whole_day = F.sum("messages").over(Window.partitionBy("message_date"))
+    return outcomes.withColumn("share", F.col("messages") / whole_day)
+
+
 def json_members(
     messages: DataFrame, payload: str = "payload", context: Sequence[str] = ()
 ) -> DataFrame:

@@ -74,6 +74,22 @@ FROM records
 """
 
 
+def message_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What validation would reject on each day and why: a dry run before it is switched on."""
+    return records.daily_message_quality(read_input(spark, data_dir, "load_messages"))
+
+
+MESSAGE_QUALITY_DAILY_SQL = f"""
+SELECT make_timestamp(epoch_us(broker_time))::DATE AS message_date,
+    coalesce(reject_reason, 'accepted') AS outcome, count(*) AS messages,
+    min(topic_partition) AS example_partition,
+    first(log_offset ORDER BY topic_partition, log_offset) AS example_offset,
+    count(*) / sum(count(*)) OVER (PARTITION BY message_date) AS share
+FROM ({INGEST_VALIDATED_STREAM_SQL}) JOIN load_messages USING (topic_partition, log_offset)
+GROUP BY message_date, outcome
+"""
+
+
 def ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, what an ingest stores that skips the backlog, is stopped and then resumes."""
     work = Storage.scratch(spark, "late-ingest")

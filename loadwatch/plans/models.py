@@ -10,7 +10,7 @@ from loadwatch.models.volume import apply_volume_model, fit_volume_model
 from loadwatch.operators.periods import split_at
 from loadwatch.operators.records import with_event_time
 from loadwatch.plans.common import BASELINE_END
-from loadwatch.schemas import BY_TABLE, MEASURES, ROW_COUNT
+from loadwatch.schemas import BY_MICRO_BATCH, BY_TABLE, MEASURES, ROW_COUNT
 from loadwatch.sources.catalog import read_input
 from loadwatch.sources.replay import Replay
 from loadwatch.sources.tables import Storage
@@ -29,6 +29,13 @@ def iforest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.iforest_scores(counts, [ROW_COUNT], ["row_id"], BY_TABLE)
 
 
+def iforest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the monitor's forest would log over all history, with the scores that the log omits."""
+    loads = read_input(spark, data_dir, "table_batches")
+    counts = loads.select("row_id", "micro_batch_id", "table_name", ROW_COUNT)
+    return forest.iforest_anomalies(counts, [ROW_COUNT], ["row_id"], BY_MICRO_BATCH)
+
+
 def iforest_multivariate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads that are irregular across several measures at once, by one forest per table."""
     profiles = _measures(spark, data_dir)

@@ -74,7 +74,7 @@ def start_table_alerts(
         clocks.keep(step, _advance(earlier, throttled, BY_TABLE))
 
     failures = loads.where(has_failed()).selectExpr("table_name", "ingested_at AS alert_time")
-    return for_each_trigger(failures, alert, checkpoint, trigger)
+    return for_each_trigger(failures, alert, checkpoint, trigger, reads_once=True)
 
 
 def read_table_alerts(spark: SparkSession, alerts: Table) -> DataFrame:

@@ -1,5 +1,7 @@
 """Drift on a stream: of feature distributions, of message schemas and against a saved forest."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,7 @@ from loadwatch.streaming.triggers import (
     append_stream,
     for_each_trigger,
     state_stores,
+    upsert_stream,
 )
 
 DAILY_PSI = "observed_date date, feature string, day_rows bigint, psi double"
@@ -51,12 +54,10 @@ def start_psi_watch(
         .withColumn("psi", psi_of_counts("counts", "day_rows", shares))
         .withColumn("month", month_of("observed_date"))
     )
-
-    def store(changed: DataFrame, _: Step) -> None:
-        daily_psi.merge(changed, ["observed_date", "feature"], "month", version="day_rows")
-
-    with state_stores(profiles.sparkSession, at_most=1):
-        return for_each_trigger(days, store, checkpoint, trigger, "update")
+    key = ["observed_date", "feature"]
+    merge = partial(daily_psi.merge, key=key, partition="month", version="day_rows")
+    with state_stores(profiles.sparkSession, at_most=2):
+        return upsert_stream(days, merge, checkpoint, trigger)
 
 
 def start_schema_watch(

@@ -1,6 +1,7 @@
 """Failures over time, in Spark's own event-time windows: sliding rates and incidents."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,7 @@ from loadwatch.functions.times import month_of, parse_wire_time, shift_time, utc
 from loadwatch.session import session_settings
 from loadwatch.sources import files
 from loadwatch.sources.tables import Table
-from loadwatch.streaming.triggers import (
-    DEFAULT_TRIGGER,
-    Step,
-    append_stream,
-    for_each_trigger,
-    state_stores,
-)
+from loadwatch.streaming.triggers import DEFAULT_TRIGGER, append_stream, state_stores, upsert_stream
 
 FAILURE_RATES = """
     process_stage string, window_start timestamp, load_count bigint, failed_count bigint,
@@ -72,14 +67,12 @@ def start_failure_rates(
             month_of(utc_date("window.start")).alias("month"),
         )
     )
-
-    def store(changed: DataFrame, _: Step) -> None:
-        rates.merge(changed, ["process_stage", "window_start"], "month", version="load_count")
-
+    key = ["process_stage", "window_start"]
+    merge = partial(rates.merge, key=key, partition="month", version="load_count")
     rejects = judged.where("set_aside_reason IS NOT NULL").drop("event_time")
     spark = loads.sparkSession
     with state_stores(spark, at_most=spark.sparkContext.defaultParallelism):
-        counting = for_each_trigger(windows, store, f"{checkpoint}/rates", trigger, "update")
+        counting = upsert_stream(windows, merge, f"{checkpoint}/rates", trigger)
     return {
         "failure_rates": counting,
         "set_aside": append_stream(rejects, set_aside, f"{checkpoint}/set_aside", trigger),

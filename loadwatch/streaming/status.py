@@ -108,4 +108,4 @@ def start_silence_watch(
         still_open = found.where(~is_over)
         last_seen.keep(step, still_open.selectExpr("table_name", "last_seen AS ingested_at"))
 
-    return for_each_trigger(arrivals, watch, checkpoint, trigger)
+    return for_each_trigger(arrivals, watch, checkpoint, trigger, reads_once=True)

@@ -75,19 +75,35 @@ def for_each_trigger(
     checkpoint: str,
     trigger: str,
     output_mode: str = "append",
+    reads_once: bool = False,
 ) -> StreamingQuery:
-    """Call `handle` with each trigger's rows. An error stops the query, so no trigger is lost."""
+    """Call `handle` with each trigger's rows, which are cached unless it only `reads_once`.
+
+    An error stops the query, so no trigger is lost.
+    """
 
     def run(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         # Trigger numbers start again with a new checkpoint, and the query id changes with it.
         step = Step(spark, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         with step.cleanup:
-            handle(step.cache(batch), step)
+            handle(batch if reads_once else step.cache(batch), step)
 
     return _writer(stream, checkpoint, trigger).outputMode(output_mode).foreachBatch(run).start()
 
 
+def upsert_stream(
+    aggregated: DataFrame, merge: Callable[[DataFrame], None], checkpoint: str, trigger: str
+) -> StreamingQuery:
+    """Pass the groups that each trigger has changed to `merge`, which stores them."""
+    # Nothing waits for the watermark here, so a trigger without input could change no group.
+    only_with_input = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with session_settings(aggregated.sparkSession, only_with_input):
+        return for_each_trigger(
+            aggregated, lambda rows, _: merge(rows), checkpoint, trigger, "update", reads_once=True
+        )
+
+
 def state_stores(spark: SparkSession, at_most: int) -> AbstractContextManager[None]:
     """Limit the partitions of a stateful query that starts inside the block.
 

@@ -35,6 +35,13 @@ def test_there_is_no_model_without_both_labels(spark):
     assert values(with_probability(one_sided, model, ["x"], "chance"), "chance") == [None] * 3
 
 
+@pytest.mark.parametrize(("second", "expected"), [(1.0, [0.5, 0.5]), (1e300, [0, 1])])
+def test_two_rows_are_enough_for_a_model(spark, second, expected):
+    rows = frame(spark, "x double, y double, label int", [(1.0, 0.0, 0), (second, 0.0, 1)])
+    scored = with_probability(rows, fit_classifier(rows, ["x", "y"]), ["x", "y"], "chance")
+    assert values(scored, "chance") == pytest.approx(expected, abs=0.01)
+
+
 def test_tied_scores_count_half_in_the_area_under_the_curve(spark):
     rows = [(0.1, 0), (0.6, 0), (0.6, 1), (0.9, 1), (0.5, None)]
     quality = model_quality(frame(spark, "chance double, label int", rows), ["chance"])

@@ -18,7 +18,7 @@ PLANTED = 1500
 
 @pytest.fixture
 def cloud(spark):
-    """A round cloud, and one point that is far out in `b` alone."""
+    """A cloud of points, and one point that is far out in `b` alone."""
     points = [*np.random.default_rng(4).normal(size=(PLANTED, 2)), (0.0, 40.0)]
     return frame(spark, POINTS, [(i, "hot", a, b) for i, (a, b) in enumerate(points)])
 

@@ -86,7 +86,7 @@ def test_encoding_writes_nulls_out_on_one_line(spark):
 
 
 def test_members_are_typed_by_how_they_are_written(spark):
-    payload = '{"a":1,"A":1.0,"b":1e2,"c":"1","d":[],"e":{},"f":null,"":true,"a":%s}' % ("9" * 60)
+    payload = '{"a":1,"A":1.0,"b":1e2,"c":"1","d":[],"e":{},"f":null,"":true,"a":%s}' % ("9" * 2000)
     members = records.json_members(topic(spark, [payload, "[1]"]))
     assert tuples(members, "member_name", "json_type") == [
         ("", "boolean"),

@@ -102,6 +102,7 @@ def test_monitor_with_a_forest_keeps_its_quota_and_finds_lone_spikes(spark, data
     assert {(row["zscore"], row["iso_pred"]) for row in log[("iso_forest",)]} == {(-9999.0, -1)}
 
     isolated, spikes = set(column(log[("iso_forest",)], "row_id")), 0
+    assert set(column(records(models.iforest_anomalies(spark, data_dir)), "row_id")) == isolated
     counted = [row for row in stored_rows(data_dir, "table_batches") if row[ROW_COUNT] is not None]
     for rows in grouped(counted, "micro_batch_id").values():
         verdicts = sorted((row[ROW_COUNT], row["row_id"] in isolated) for row in rows)
