@@ -18,10 +18,10 @@ def build_parser() -> ArgumentParser:
     streaming = [_storage, _trigger, _progress]
     ingesting = [_topic, _subscription, _decoding, *streaming]
     subcommands = {
-        "publish": (commands.publish, [_topic, _format, _publishing]),
+        "publish": (commands.publish, [_topic, _format, _publishing, _trigger]),
         "tail": (commands.tail, [_topic, _subscription, _trigger]),
         "ingest": (commands.ingest, ingesting),
-        "monitor": (commands.monitor, [*streaming, _load_layout, _holding, _detectors]),
+        "monitor": (commands.monitor, [*streaming, _loads, _load_layout, _holding, _detectors]),
         "alert": (commands.alert, [*streaming, _load_layout, _throttle]),
         "run": (commands.run_chain, [*ingesting, _holding, _detectors, _throttle]),
         "watch": (commands.watch, [*streaming, _watching]),
@@ -73,7 +73,7 @@ def _trigger(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--trigger",
         help=f"an interval, or '{AVAILABLE_NOW}' to catch up and stop; if left out, "
-        f"{INGEST_TRIGGER} for reading the topic and {DEFAULT_TRIGGER} for later stages",
+        f"{INGEST_TRIGGER} for reading the topic and {DEFAULT_TRIGGER} for all else",
     )
 
 
@@ -106,9 +106,16 @@ def _split_date(parser: ArgumentParser) -> None:
     _add_day(parser, "--split-date", "the first day after the baseline")
 
 
+def _loads(parser: ArgumentParser) -> None:
+    parser.add_argument("--loads", type=_location, help="a load table outside the storage folder")
+
+
 def _load_layout(parser: ArgumentParser) -> None:
     parser.add_argument(
-        "--numbered", action="store_true", help="loads have a row_id in place of a topic offset"
+        "--layout",
+        choices=commands.LOAD_LAYOUTS,
+        default="ingested",
+        help="whether loads come with their topic offset, with a row_id, or as bare records",
     )
 
 
@@ -140,6 +147,9 @@ def _throttle(parser: ArgumentParser) -> None:
 
 def _publishing(parser: ArgumentParser) -> None:
     _add_location(parser, "--runs", "the table of finished loads")
+    parser.add_argument(
+        "--follow", type=_location, metavar="CHECKPOINT", help="go on publishing as the table grows"
+    )
 
 
 def _metric_collection(parser: ArgumentParser) -> None:

@@ -21,13 +21,14 @@ from loadwatch.jobs.publishing import publish_loads
 from loadwatch.plans.index import all_plans
 from loadwatch.settings import DriftThresholds, ForestSettings, MonitorSettings
 from loadwatch.sources.azure import service_principal_settings
-from loadwatch.sources.tables import Storage, Table
+from loadwatch.sources.tables import DELTA_SETTINGS, Storage, Table
 from loadwatch.sources.topics import FolderTopic, KafkaTopic, Topic, mutual_tls_options
 from loadwatch.streaming.alerting import start_alerting
 from loadwatch.streaming.chain import ANOMALY_LOG, LOADS, Chain
 from loadwatch.streaming.ingest import INGEST_TRIGGER, start_console_tail
-from loadwatch.streaming.monitor import USUAL_PATIENCE, start_monitor
+from loadwatch.streaming.monitor import USUAL_PATIENCE, start_monitor, start_record_monitor
 from loadwatch.streaming.progress import supervise
+from loadwatch.streaming.publishing import start_publishing
 from loadwatch.streaming.triggers import AVAILABLE_NOW, DEFAULT_TRIGGER
 
 # Environment variables, because other users of a machine can read a command line.
@@ -35,10 +36,21 @@ TRUSTSTORE_PASSWORD = "LOADWATCH_TRUSTSTORE_PASSWORD"
 KEYSTORE_PASSWORD = "LOADWATCH_KEYSTORE_PASSWORD"
 SERVICE_PRINCIPAL = ("AZURE_TENANT_ID", "AZURE_CLIENT_ID", "AZURE_CLIENT_SECRET")
 
+LOAD_LAYOUTS = {
+    "ingested": schemas.INGESTED,
+    "numbered": schemas.LOAD_TABLE,
+    "bare": schemas.LOAD_RECORD,
+}
+
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Announce finished loads on the topic."""
-    publish_loads(_read(spark, args.runs, args.format, schemas.LOAD_RUNS), topic_from(args))
+    runs, topic = Table(args.runs, args.format), topic_from(args)
+    if not args.follow:
+        publish_loads(runs.read(spark, schemas.LOAD_RUNS), topic)
+        return
+    arriving, trigger = runs.follow(spark, schemas.LOAD_RUNS), args.trigger or DEFAULT_TRIGGER
+    start_publishing(arriving, topic, args.follow, trigger).awaitTermination()
 
 
 def tail(spark: SparkSession, args: Namespace) -> None:
@@ -57,17 +69,15 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Follow the load table and log its anomalies."""
     storage = _storage(args)
-    layout = schemas.LOAD_TABLE if args.numbered else schemas.INGESTED
-    loads, log = storage.table(LOADS).follow(spark, layout), storage.table(ANOMALY_LOG)
+    source = Table(args.loads, args.format) if args.loads else storage.table(LOADS)
+    loads, log = source.follow(spark, LOAD_LAYOUTS[args.layout]), storage.table(ANOMALY_LOG)
     log.initialise(spark, _anomaly_layout(args))
-    job = start_monitor(
-        loads,
-        log,
-        storage.checkpoint("monitor"),
-        args.trigger or DEFAULT_TRIGGER,
-        settings_from(args),
-        patience=0 if args.complete else USUAL_PATIENCE,
-    )
+    checkpoint, trigger = storage.checkpoint("monitor"), args.trigger or DEFAULT_TRIGGER
+    if args.layout == "bare":
+        job = start_record_monitor(loads, log, checkpoint, trigger, settings_from(args))
+    else:
+        patience = 0 if args.complete else USUAL_PATIENCE
+        job = start_monitor(loads, log, checkpoint, trigger, settings_from(args), patience=patience)
     supervise(spark, {"monitor": job}, _progress_log(args))
 
 
@@ -146,10 +156,10 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def spark_settings_from(args: Namespace) -> dict[str, str]:
-    sign_in = {}
+    settings = dict(DELTA_SETTINGS) if vars(args).get("format") == "delta" else {}
     if args.azure_account:
-        sign_in = service_principal_settings(args.azure_account, *map(_secret, SERVICE_PRINCIPAL))
-    return sign_in | dict(args.conf)
+        settings |= service_principal_settings(args.azure_account, *map(_secret, SERVICE_PRINCIPAL))
+    return settings | dict(args.conf)
 
 
 def topic_from(args: Namespace) -> Topic:
@@ -190,7 +200,7 @@ def _progress_log(args: Namespace) -> Table | None:
 
 
 def _anomaly_layout(args: Namespace) -> StructType:
-    return schemas.ANOMALIES if args.numbered else schemas.INGESTED_ANOMALIES
+    return schemas.INGESTED_ANOMALIES if args.layout == "ingested" else schemas.ANOMALIES
 
 
 def _read(

@@ -16,6 +16,11 @@ from pyspark.sql.types import StructType
 from loadwatch.session import cached, session_settings, shared_folder
 from loadwatch.sources import files
 
+# The session settings that the Delta connector needs.
+DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
 # In file formats, each run of `append_once` has a subfolder named by this column.
 WRITE_ID = "write_id"
 

@@ -1 +1 @@
-"""Structured Streaming jobs. Each resumes from its checkpoint and writes nothing twice."""
+"""Structured Streaming jobs. Each resumes from its checkpoint and stores no row twice."""

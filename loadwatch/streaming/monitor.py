@@ -1,12 +1,16 @@
 """The monitor: follows the load table and logs the anomalies of each micro-batch."""
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwatch.operators.alerts import alert_digest
-from loadwatch.operators.anomalies import detect_anomalies, monitor_projection
+from loadwatch.operators.anomalies import MONITORED_FIELDS, detect_anomalies, monitor_projection
 from loadwatch.schemas import LONG, layout
+from loadwatch.session import materialize
 from loadwatch.settings import MonitorSettings
 from loadwatch.sources.tables import Table
 from loadwatch.streaming.progress import observe_arrivals
@@ -33,14 +37,7 @@ def start_monitor(
     """
     projected = observe_arrivals(monitor_projection(loads), "ingested_at")
     waiting = Carry(checkpoint, "open_micro_batch", layout(projected.schema, trigger_number=LONG))
-
-    def judge(rows: DataFrame, step: Step) -> None:
-        found = step.cache(detect_anomalies(rows, settings))
-        if found.isEmpty():
-            return
-        step.append(anomalies, found)
-        if alerts:
-            step.append(alerts, alert_digest(found, rows))
+    judge = partial(_judge, settings=settings, anomalies=anomalies, alerts=alerts)
 
     def judge_when_whole(batch: DataFrame, step: Step) -> None:
         arrived = batch.where("micro_batch_id IS NOT NULL")
@@ -59,6 +56,41 @@ def start_monitor(
     return for_each_trigger(_with_heartbeat(projected), judge_when_whole, checkpoint, trigger)
 
 
+def start_record_monitor(
+    records: DataFrame,
+    anomalies: Table,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    settings: MonitorSettings = MonitorSettings(),
+) -> StreamingQuery:
+    """Monitor a table of bare load records, such as one that another ingest fills.
+
+    Without arrival columns, each trigger is one micro-batch, so findings depend on the timing.
+    """
+
+    def judge(batch: DataFrame, step: Step) -> None:
+        arrival = {
+            "row_id": F.monotonically_increasing_id(),
+            "micro_batch_id": F.lit(step.number).cast("long"),
+            "ingested_at": F.lit(datetime.now(UTC)),
+        }
+        _judge(materialize(batch.withColumns(arrival)), step, settings, anomalies, alerts=None)
+
+    monitored = records.select(*MONITORED_FIELDS)
+    return for_each_trigger(monitored, judge, checkpoint, trigger, reads_once=True)
+
+
+def _judge(
+    loads: DataFrame, step: Step, settings: MonitorSettings, anomalies: Table, alerts: Table | None
+) -> None:
+    found = step.cache(detect_anomalies(loads, settings))
+    if found.isEmpty():
+        return
+    step.append(anomalies, found)
+    if alerts:
+        step.append(alerts, alert_digest(found, loads))
+
+
 def _with_heartbeat(stream: DataFrame) -> DataFrame:
     """Add a row of nulls to every trigger, because Spark skips the triggers that have no input."""
     beats = stream.sparkSession.readStream.format("rate-micro-batch")

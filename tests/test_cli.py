@@ -9,11 +9,11 @@ from loadwatch.cli import main
 from loadwatch.cli.arguments import build_parser
 from loadwatch.cli.commands import settings_from, spark_settings_from, topic_from
 from loadwatch.cli.watches import WATCHES
-from loadwatch.schemas import LOAD_RUNS
+from loadwatch.schemas import LOAD_FIELDS, LOAD_RUNS
 from loadwatch.session import session_settings
 from loadwatch.settings import MonitorSettings
 from loadwatch.sources.catalog import INPUT_TABLES
-from tests.support import at, frame, tuples, values
+from tests.support import at, frame, load, load_frame, tuples, values
 
 ZONE = "spark.sql.session.timeZone"
 ONCE = "--storage {0} --trigger available-now"
@@ -59,6 +59,22 @@ def test_the_whole_chain_feeds_a_watch(spark, storage, run, published):
     assert tuples(status, "load_count", "failed_count") == [(3, 1)]
 
 
+def test_a_table_of_bare_records_can_be_monitored(spark, storage, run):
+    records = load_frame(spark, [*map(load, range(9)), load(9, 999)]).select(*LOAD_FIELDS)
+    storage.table("elsewhere").create(records)
+    run(f"monitor {ONCE} --layout bare --loads {{0}}/elsewhere")
+    run(f"alert {ONCE} --layout bare")
+    assert tuples(storage.table("outbox").read(spark), "anomaly_types") == [("zscore",)]
+
+
+def test_a_following_publisher_sends_only_new_runs(spark, storage, run):
+    for number in range(2):
+        finished = [{"batch_index": number, "started_at": at(number)}]
+        storage.table("runs").append(frame(spark, LOAD_RUNS, finished))
+        run("publish --runs {0}/runs --topic-folder {0}/out --follow {0}/c --trigger available-now")
+    assert storage.table("out").read(spark).count() == 2
+
+
 def test_tail_prints_decoded_messages(run, published, capsys):
     run(f"tail {published} --trigger available-now")
     assert "220240301000200" in capsys.readouterr().out
