@@ -60,11 +60,9 @@ def greatest_value(df: DataFrame, name: str) -> Column:
 
 
 def _attach_single_row(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    fact = facts.first()
-    constants = {
-        field.name: F.lit(fact and fact[field.name]).cast(field.dataType) for field in facts.schema
-    }
-    return rows.withColumns(constants).where(F.lit(fact is not None or how == "left"))
+    paired = rows.withColumn("_fact", facts.select(F.struct("*")).scalar())
+    kept = paired if how == "left" else paired.where("_fact IS NOT NULL")
+    return kept.select(*rows.columns, "_fact.*")
 
 
 def _size_in_bytes(df: DataFrame) -> int:

@@ -10,13 +10,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwatch.functions.times import HOUR, seconds_between, shift_time
+from loadwatch.functions.times import HOUR, micros, seconds_between, shift_time
 from loadwatch.operators.joins import attach, join_groups
 from loadwatch.operators.ordered import as_of_join
 from loadwatch.session import materialize
 
-# Groups with up to this many alerts are folded inside one task: four months of 30-second triggers.
-TASK_HISTORY_LIMIT = 350_000
+# Groups with up to this many alerts are folded inside one task, where they take about 60 MB.
+TASK_HISTORY_LIMIT = 1_500_000
 # The fold copies its list of sent alerts with each new one, so that list must stay short too.
 _MOST_SENT_IN_A_FOLD = 10_000
 
@@ -61,14 +61,22 @@ def _fits_one_task(alerts: DataFrame, by: Sequence[str], min_gap: timedelta, lim
 
 
 def _fold(queue: DataFrame, by: Sequence[str], order: list[str], min_gap: timedelta) -> DataFrame:
-    def admit(passed: Column, alert: Column) -> Column:
-        allowed_from = shift_time(F.element_at(passed, -1)["alert_time"], min_gap)
-        too_soon = alert["alert_time"] < allowed_from
-        return F.when(too_soon, passed).otherwise(F.concat(passed, F.array(alert)))
+    """Sort each stretch of `min_gap` on its own, then take at most one alert from each in turn."""
 
-    in_order = F.sort_array(F.collect_list(F.struct("_is_new", *order)))
-    histories = queue.groupBy(*by).agg(in_order.alias("history"))
-    return histories.select(*by, F.inline(F.aggregate("history", F.slice("history", 1, 1), admit)))
+    def admit(passed: Column, stretch: Column) -> Column:
+        allowed_from = shift_time(F.element_at(passed, -1)["alert_time"], min_gap)
+        allowed = F.filter(stretch, lambda alert: alert["alert_time"] >= allowed_from)
+        return F.concat(passed, F.slice(allowed, 1, 1))
+
+    number = F.floor(F.unix_micros("alert_time") / micros(min_gap))
+    histories = (
+        queue.groupBy(*by, "_is_new", number)
+        .agg(F.sort_array(F.collect_list(F.struct("_is_new", *order))).alias("stretch"))
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list("stretch")).alias("history"))
+    )
+    first = F.slice(F.get("history", 0), 1, 1)
+    return histories.select(*by, F.inline(F.aggregate("history", first, admit)))
 
 
 def _double_pointers(

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from loadwatch.models.forest import iforest_scores
 from loadwatch.operators import outliers, zscores
 from loadwatch.operators.anomalies import detect_anomalies
 from loadwatch.operators.clipping import zscore_clipping
@@ -115,6 +116,23 @@ def test_clipping_uncovers_masked_outliers_within_or_across_tasks(spark, task_li
     assert scores == pytest.approx([(x[-1] - np.mean(x)) / np.std(x) for x in remaining])
 
 
+@pytest.mark.usefixtures("slicing")
+@pytest.mark.parametrize(
+    "detect",
+    [
+        lambda df: zscores.zscore_latest(df, "x", [], ["i"]),
+        lambda df: zscores.zscore_rolling(df, "x", [], ["i"]),
+        lambda df: zscores.zscore_outliers(df, "x", []),
+        lambda df: outliers.iqr_outliers(df, "x", []),
+        lambda df: zscore_clipping(df, "x", []),
+        lambda df: iforest_scores(df, ["x"], ["i"], [], shard_rows=10).where("iso_pred = -1"),
+    ],
+    ids=["latest", "rolling", "whole", "fences", "clipping", "forest"],
+)
+def test_without_grouping_columns_all_rows_are_pooled(spark, detect):
+    assert values(detect(series(spark, {"any": [5] * 30 + [99]})), "x") == [99]
+
+
 def test_a_load_is_logged_once_per_detector_with_placeholders_for_nulls(spark):
     usual = [load(i, status=status) for i, status in enumerate(["FAILED", "failed ", None] * 3)]
     found = detect_anomalies(load_frame(spark, [*usual, load(9, 10**6, "failed", None)]))
