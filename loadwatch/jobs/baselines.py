@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from loadwatch.models.forest import fit_and_judge
+from loadwatch.models.shared_forest import fit_and_judge
 from loadwatch.operators.bins import baseline_profile
 from loadwatch.schemas import MEASURES
 from loadwatch.settings import ForestSettings

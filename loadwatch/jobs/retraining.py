@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from loadwatch.models.classifier import fit_classifier, model_quality, with_probability
-from loadwatch.models.forest import is_usable
+from loadwatch.models.forest_parts import is_usable
 from loadwatch.operators.periods import split_at
 from loadwatch.operators.verdicts import with_labels
 from loadwatch.schemas import MEASURES

@@ -1,63 +1,40 @@
-"""Isolation forests as Spark jobs: one forest per group, or one shared forest that can be saved.
+"""An isolation forest per group, fitted on the same rows that it scores.
 
-A tree sees only a few hundred rows, so fitting is cheap and scoring is the real work. A large
-group draws its trees' rows from a hash-chosen pool of bounded size, and every row is then scored.
-Results depend on the data and the seed, never on row order or partitioning.
+Many small groups share a task. A large one is dealt into shards that all receive its training
+pool, so each grows the same forest and no model has to be collected or broadcast.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
-from operator import and_
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from loadwatch.functions.stats import holds, is_finite
-from loadwatch.models.isolation_trees import Trees, grow_forests, isolation_scores
+from loadwatch.models.forest_parts import (
+    ANOMALOUS,
+    Features,
+    as_points,
+    feature_vector,
+    in_pool,
+    is_usable,
+    iso_prediction,
+    pool_rows,
+    score_cutoffs,
+)
+from loadwatch.models.isolation_trees import grow_forests, isolation_scores
 from loadwatch.operators.joins import attach
-from loadwatch.operators.quantiles import as_ratio, quantiles
-from loadwatch.schemas import DOUBLE, INT, layout
-from loadwatch.session import materialize, shuffle_partitions, small_frame
+from loadwatch.operators.quantiles import as_ratio
+from loadwatch.schemas import DOUBLE, layout
+from loadwatch.session import materialize, shuffle_partitions
 from loadwatch.settings import ForestSettings
-from loadwatch.sources.tables import Table
 
-ANOMALOUS, NORMAL = -1, 1
-# A group with more rows is scored in several shards, each of which grows the same forest.
+# A group with more rows is scored in several shards.
 SHARD_ROWS = 100_000
-
-# Numeric column names, or one array column in which every usable value has the same length.
-Features = Sequence[str] | Column
-
-_SAVED_TREES = layout(
-    tree=INT,
-    cutoff=DOUBLE,
-    feature=ArrayType(INT),
-    threshold=ArrayType(DOUBLE),
-    left=ArrayType(INT),
-    path=ArrayType(DOUBLE),
-)
-
-
-def is_usable(features: Features) -> Column:
-    """Whether all of a row's features are finite."""
-    if isinstance(features, Column):
-        return holds(F.forall(features, is_finite))
-    return holds(reduce(and_, [is_finite(F.col(name).cast("double")) for name in features]))
-
-
-def feature_vector(features: Features) -> Column:
-    """The features as an array of doubles; null unless the row is usable."""
-    vector = features if isinstance(features, Column) else F.array(*features)
-    return F.when(is_usable(features), vector.cast("array<double>"))
-
-
-def iso_prediction(cutoff: Column) -> Column:
-    return F.when(F.col("score") > cutoff, ANOMALOUS).when(F.isnotnull("score"), NORMAL)
+# Fewer rows are not worth a Python worker of their own.
+_LEAST_TASK_ROWS = 10_000
 
 
 def iforest_scores(
@@ -75,41 +52,27 @@ def iforest_scores(
     `key` must identify a row. With `explain`, the array `credit` tells how many splits sooner than
     usual each feature got the row isolated; together they account for the whole score.
     """
-    rows = df.where(is_usable(features))
+    rows, most_rows = df.where(is_usable(features)), df.count()
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
-    large = materialize(sizes.where(F.col("_size") > min(_pool_rows(settings), shard_rows)))
-    size = F.coalesce("_size", F.lit(1))
-    shards = F.ceil(size / shard_rows)
-    destinations = F.when(F.col("_pooled"), F.sequence(F.lit(0), shards - 1))
-    placed = (
-        attach(rows, large, by, "left", stored=True)
-        .withColumn("_home", F.pmod(F.xxhash64(*key), shards))
-        .withColumn("_pooled", _in_pool(key, size, settings))
-        .withColumn("_shard", F.explode(destinations.otherwise(F.array("_home"))))
-    )
-    shard = [*by, "_shard"]
-    # A fixed partition count, because scoring costs far more than the rows' bytes suggest.
-    arranged = (
-        placed.repartition(shuffle_partitions(df.sparkSession), *shard)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*shard).orderBy("_shard")))
-        .sortWithinPartitions(*shard)
-        .withColumns({"_at_home": F.expr("_shard = _home"), "_is_split": shards > 1})
-        .withColumn("_vector", feature_vector(features))
-    )
-    kept = arranged.select(*df.columns, "_is_split").schema
-    added = {"score": DOUBLE, "cutoff": DOUBLE} | ({"credit": ArrayType(DOUBLE)} if explain else {})
-    scored = arranged.select(*kept.names, "_vector", "_place", "_pooled", "_at_home").mapInArrow(
+    large = materialize(sizes.where(F.col("_size") > min(pool_rows(settings), shard_rows)))
+    dealt = _deal(attach(rows, large, by, "left", stored=True), key, settings, shard_rows)
+    # A fixed task count, because scoring costs far more than the rows' bytes suggest.
+    tasks = min(1 + most_rows // _LEAST_TASK_ROWS, shuffle_partitions(df.sparkSession))
+    shards = _line_up(dealt, [*by, "_shard"], tasks).withColumn("_vector", feature_vector(features))
+
+    kept = shards.select(*df.columns, "_is_split").schema
+    added = {"score": DOUBLE, "_own": DOUBLE} | ({"credit": ArrayType(DOUBLE)} if explain else {})
+    scored = shards.select(*kept.names, "_vector", "_place", "_pooled", "_at_home").mapInArrow(
         partial(_score_shards, columns=kept.names, settings=settings, explain=explain),
         layout(kept, **added),
     )
-    # A shard knows the cutoff only if it holds its whole group.
-    if not large.where(F.col("_size") > shard_rows).isEmpty():
+    # A shard's own cutoff is right only if it holds its whole group.
+    cutoff = F.col("_own")
+    if most_rows > shard_rows and not large.where(F.col("_size") > shard_rows).isEmpty():
         scored = materialize(scored)
-        overall = _cutoffs(scored.where("_is_split"), by, settings)
-        scored = attach(scored.withColumnRenamed("cutoff", "_own"), overall, by, "left")
-        scored = scored.withColumn("cutoff", F.coalesce("cutoff", "_own"))
-    judged = scored.withColumn("iso_pred", iso_prediction(F.col("cutoff")))
-    return judged.drop("cutoff", "_own", "_is_split")
+        scored = attach(scored, score_cutoffs(scored.where("_is_split"), by, settings), by, "left")
+        cutoff = F.coalesce("cutoff", cutoff)
+    return scored.withColumn("iso_pred", iso_prediction(cutoff)).drop("cutoff", "_own", "_is_split")
 
 
 def iforest_anomalies(
@@ -160,108 +123,23 @@ def explain_anomalies(
     )
 
 
-@dataclass(frozen=True)
-class ForestModel:
-    """One fitted forest. Its size is set by the settings alone, so it ships with every task."""
-
-    trees: tuple[Trees, ...]
-    cutoff: float | None = None
-
-    @classmethod
-    def fit(
-        cls,
-        df: DataFrame,
-        features: Features,
-        key: Sequence[str],
-        settings: ForestSettings = ForestSettings(),
-    ) -> "ForestModel":
-        """Grow the trees from all of `df`'s usable rows; without any, the model scores nothing."""
-        rows = df.where(is_usable(features))
-        pool = rows.where(_in_pool(key, F.lit(rows.count()), settings))
-        vectors = pool.select(feature_vector(features)).toArrow()[0]
-        if not len(vectors):
-            return cls(())
-        points = _points(vectors)
-        in_order = points.take(np.lexsort(points), axis=1)
-        return cls(tuple(grow_forests(in_order, np.array([len(vectors)]), settings)))
-
-    @property
-    def can_isolate(self) -> bool:
-        """Whether the forest was fitted on at least two rows."""
-        return bool(self.trees and self.trees[0].path[0] > 0)
-
-    def score(self, df: DataFrame, features: Features) -> DataFrame:
-        """Add `score`, null for unusable rows. Needs no shuffle, and works on streams."""
-        if not self.trees:
-            return df.withColumn("score", F.lit(None).cast("double"))
-        trees = self.trees
-
-        @F.arrow_udf("double")
-        def isolation_score(vectors: pa.Array) -> pa.Array:
-            usable = vectors.is_valid().to_numpy(zero_copy_only=False)
-            scores = np.zeros(len(vectors))
-            if usable.any():
-                roots = np.zeros(usable.sum(), int)
-                scores[usable] = isolation_scores(trees, _points(vectors.drop_null()), roots)
-            return pa.array(scores, mask=~usable)
-
-        return df.withColumn("score", isolation_score(feature_vector(features)))
-
-    def calibrated(self, scored: DataFrame, settings: ForestSettings) -> "ForestModel":
-        """This model with the cutoff above which the contaminated share of `scored` lies."""
-        return ForestModel(self.trees, _cutoffs(scored, [], settings).first()["cutoff"])
-
-    def judge(self, scored: DataFrame) -> DataFrame:
-        """Add `cutoff` and `iso_pred` to scored rows."""
-        cutoff = F.lit(self.cutoff).cast("double")
-        return scored.withColumns({"cutoff": cutoff, "iso_pred": iso_prediction(cutoff)})
-
-    def save(self, spark: SparkSession, table: Table) -> None:
-        """Store the model as a new table with one row per tree."""
-        rows = [
-            {"tree": number, "cutoff": self.cutoff, **tree._asdict()}
-            for number, tree in enumerate(self.trees)
-        ]
-        table.create(small_frame(spark, rows, _SAVED_TREES))
-
-    @classmethod
-    def load(cls, spark: SparkSession, table: Table) -> "ForestModel":
-        rows = sorted(table.read(spark, _SAVED_TREES).collect(), key=lambda row: row["tree"])
-        trees = [Trees(*[np.array(row[name]) for name in Trees._fields]) for row in rows]
-        return cls(tuple(trees), rows[0]["cutoff"] if rows else None)
-
-
-def fit_and_judge(
-    df: DataFrame,
-    features: Features,
-    key: Sequence[str],
-    settings: ForestSettings = ForestSettings(),
-) -> tuple[ForestModel, DataFrame]:
-    """Fit one forest on all of `df`. Returns the calibrated model and its verdict on each `key`."""
-    model = ForestModel.fit(df, features, key, settings)
-    scored = materialize(model.score(df, features).select(*key, "score"))
-    model = model.calibrated(scored, settings)
-    return model, model.judge(scored)
-
-
-def _cutoffs(scored: DataFrame, by: Sequence[str], settings: ForestSettings) -> DataFrame:
-    wanted = {"cutoff": 1 - settings.contamination}
-    return quantiles(scored, "score", by, wanted).drop("value_count")
-
-
-def _pool_rows(settings: ForestSettings) -> int:
-    """Enough rows that the trees' subsamples overlap little, and never too few for one."""
-    return max(settings.trees * settings.sample_size, 2 * settings.sample_size + 1000)
-
-
-def _in_pool(key: Sequence[str], group_size: Column, settings: ForestSettings) -> Column:
-    ticket = F.try_mod(F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), *key), 1), group_size)
-    return holds(ticket < _pool_rows(settings))
+def _deal(sized: DataFrame, key: Sequence[str], settings: ForestSettings, limit: int) -> DataFrame:
+    """Send each row to its home `_shard`, and copy pooled ones to their group's other shards."""
+    size = F.coalesce("_size", F.lit(1))
+    shards = F.ceil(size / limit)
+    destinations = F.when(F.col("_pooled"), F.sequence(F.lit(0), shards - 1))
+    return (
+        sized.withColumn("_home", F.pmod(F.xxhash64(*key), shards))
+        .withColumn("_pooled", in_pool(key, size, settings))
+        .withColumn("_shard", F.explode(destinations.otherwise(F.array("_home"))))
+        .withColumns({"_at_home": F.expr("_shard = _home"), "_is_split": shards > 1})
+    )
 
 
-def _points(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A matrix with one row per feature and one column per vector."""
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).T.copy()
+def _line_up(dealt: DataFrame, shard: Sequence[str], tasks: int) -> DataFrame:
+    """Put each shard's rows next to each other in one task; `_place` is 1 for the first."""
+    place = F.row_number().over(Window.partitionBy(*shard).orderBy("_shard"))
+    return dealt.repartition(tasks, *shard).withColumn("_place", place).sortWithinPartitions(*shard)
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -293,8 +171,8 @@ def _score_shards(
     """Grow each shard's forest from its pooled rows, and score its own rows, equal ones once."""
     for unsorted in _whole_shards(batches):
         shard_of = np.cumsum(unsorted["_place"].to_numpy() == 1) - 1
-        shards = unsorted.take(np.lexsort((*_points(unsorted["_vector"]), shard_of)))
-        points = _points(shards["_vector"])
+        shards = unsorted.take(np.lexsort((*as_points(unsorted["_vector"]), shard_of)))
+        points = as_points(shards["_vector"])
         pooled, at_home = shards["_pooled"].to_numpy(), shards["_at_home"].to_numpy()
         pool = points.compress(pooled, axis=1)
         forests = grow_forests(pool, np.bincount(shard_of[pooled]), settings)
@@ -307,7 +185,7 @@ def _score_shards(
 
         scored = shards.select(columns).filter(at_home).append_column("score", [scores])
         cutoffs = _shard_cutoffs(scores, shard_of[at_home], settings)
-        scored = scored.append_column("cutoff", [cutoffs])
+        scored = scored.append_column("_own", [cutoffs])
         if explain:
             per_tree = credit.T[own].ravel() / settings.trees
             offsets = np.arange(0, len(per_tree) + 1, len(points))

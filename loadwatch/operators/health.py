@@ -64,7 +64,7 @@ def failure_streaks(loads: DataFrame) -> DataFrame:
         F.when(has_failed(), row_id).alias("last_failure"),
         F.when(has_succeeded(), row_id).alias("last_success"),
     )
-    window = SlicedWindow(outcomes, BY_TABLE, ["row_id"])
+    window = SlicedWindow(loads, BY_TABLE, ["row_id"])
     linked = window.carry_forward(outcomes, ["last_failure", "last_success"])
     follows_failure = F.col("last_failure") == F.greatest("last_failure", "last_success")
     streaks = (

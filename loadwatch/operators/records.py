@@ -9,9 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwatch.functions import loads as load_fields
 from loadwatch.functions import payloads
 from loadwatch.functions.evaluation import computed_once
+from loadwatch.functions.loads import (
+    batch_id_counter,
+    batch_id_time,
+    has_content,
+    make_batch_id,
+    make_run_id,
+)
 from loadwatch.functions.stats import holds
 from loadwatch.functions.times import (
     format_wire_time,
@@ -145,8 +151,8 @@ def load_records(runs: DataFrame) -> DataFrame:
     failed = holds(F.col("has_failed"))
     started, ended = format_wire_time("started_at"), format_wire_time("ended_at")
     derived = {
-        "batch_id": load_fields.make_batch_id("batch_index", "started_at"),
-        "run_id": load_fields.make_run_id("batch_index"),
+        "batch_id": make_batch_id("batch_index", "started_at"),
+        "run_id": make_run_id("batch_index"),
         "table_timestamp": started,
         "load_timestamp": F.when(~failed, ended),
         "process_status": F.when(failed, "failed").otherwise("success"),
@@ -197,16 +203,16 @@ def typed_loads(loads: DataFrame) -> DataFrame:
         "duration_seconds": whole_seconds_between("start_time", "end_time"),
         "load_date": utc_date("table_time"),
     }
-    return wire_timestamps(loads.where(load_fields.has_content())).withColumns(derived)
+    return wire_timestamps(loads.where(has_content())).withColumns(derived)
 
 
 def batch_key(loads: DataFrame) -> DataFrame:
     """Split `batch_id` into `key_counter` and `key_time`, and check `run_id` against it."""
-    counter = F.when(F.isnotnull("key_time"), load_fields.batch_id_counter("batch_id"))
+    counter = F.when(F.isnotnull("key_time"), batch_id_counter("batch_id"))
     return (
-        loads.withColumn("key_time", load_fields.batch_id_time("batch_id"))
+        loads.withColumn("key_time", batch_id_time("batch_id"))
         .withColumn("key_counter", counter)
-        .withColumn("run_id_matches", F.col("run_id") == load_fields.make_run_id("key_counter"))
+        .withColumn("run_id_matches", F.col("run_id") == make_run_id("key_counter"))
     )
 
 

@@ -7,6 +7,7 @@ from loadwatch.functions.loads import has_failed, has_succeeded
 from loadwatch.functions.stats import reaches
 from loadwatch.functions.times import parse_wire_time
 from loadwatch.operators.joins import attach, greatest_value
+from loadwatch.operators.ordered import SlicedWindow
 from loadwatch.operators.zscores import with_rolling_zscore
 from loadwatch.schemas import BY_TABLE, ROW_COUNT
 from loadwatch.settings import MonitorSettings
@@ -32,7 +33,8 @@ def apply_table_rules(
         .where(is_default_or("enable_rules", "true"))
         .withColumns(in_effect)
     )
-    scored = with_rolling_zscore(watched, ROW_COUNT, BY_TABLE, ["row_id"], "window_n")
+    by_arrival = SlicedWindow(narrow, BY_TABLE, ["row_id"])
+    scored = with_rolling_zscore(watched, ROW_COUNT, by_arrival, "window_n")
     hits = scored.where(reaches(F.abs("zscore"), F.col("z_threshold")))
     failures = watched.where(has_failed()).withColumn("anomaly_type", F.lit("failed"))
     return (

@@ -60,17 +60,19 @@ def zscore_rolling(
     order: Sequence[str],
     n: int = 10,
     threshold: float = 2.5,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows whose |z| over themselves and the `n - 1` rows before reaches `threshold`."""
+    """Rows whose |z| over themselves and the `n - 1` rows before reaches `threshold`.
+
+    If `df` is costly to compute, `like` gives a similar frame to plan the work from.
+    """
     score = partial(moments.with_trailing_moments, value=value, sizes={"moments": n})
-    scored = SlicedWindow(df, by, order).look_back(df, n - 1, score)
+    scored = SlicedWindow(df if like is None else like, by, order).look_back(df, n - 1, score)
     return _spell_out(scored, value).where(reaches(F.abs("zscore"), threshold))
 
 
-def with_rolling_zscore(
-    df: DataFrame, value: str, by: Sequence[str], order: Sequence[str], size: str
-) -> DataFrame:
-    """Add the `zscore` of a 32-bit `value` over a trailing window of `size` rows.
+def with_rolling_zscore(df: DataFrame, value: str, window: SlicedWindow, size: str) -> DataFrame:
+    """Add the `zscore` of a 32-bit `value` over the last `size` rows of `window`.
 
     `size` is a column that is constant within each group. A window's sums are the difference of
     two running totals, so the cost does not depend on its length.
@@ -82,12 +84,12 @@ def with_rolling_zscore(
         "_sum": whole.cast("decimal(14,0)"),
         "_squares": (whole * whole).cast("decimal(22,0)"),
     }
-    totals = SlicedWindow(df, by, order).running_totals(df.withColumns(terms), list(terms))
+    totals = window.running_totals(df.withColumns(terms), list(terms))
     # Rows that are a window's length apart form a lane, so the totals to subtract are one row
     # back. Lanes are cut into short legs, and a leg's last row is repeated to open the next leg.
     place, lap = F.col("_rows_so_far"), whole_quotient(F.col("_rows_so_far"), F.col(size))
     own_leg, next_leg = whole_quotient(lap, _LEG_ROWS), whole_quotient(lap + 1, _LEG_ROWS)
-    leg = Window.partitionBy("_lane", "_leg", *by).orderBy(place)
+    leg = Window.partitionBy("_lane", "_leg", *window.by).orderBy(place)
     differences = {
         term: F.col(f"{term}_so_far") - F.lag(f"{term}_so_far", 1, 0).over(leg) for term in terms
     }

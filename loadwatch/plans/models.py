@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadwatch.functions.times import utc
 from loadwatch.jobs.retraining import retrain_and_compare
 from loadwatch.models import forest
+from loadwatch.models.shared_forest import fit_and_judge
 from loadwatch.models.volume import apply_volume_model, fit_volume_model
 from loadwatch.operators.periods import split_at
 from loadwatch.operators.records import with_event_time
@@ -51,7 +52,7 @@ def iforest_high_dimensional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads with an irregular pattern of filled columns, by one forest over all loads."""
     profiles = read_input(spark, data_dir, "load_features")
     fill = F.when(F.size("column_fill") == COLUMNS_PER_LOAD, F.col("column_fill"))
-    _, judged = forest.fit_and_judge(profiles, fill, _PROFILE_KEY)
+    _, judged = fit_and_judge(profiles, fill, _PROFILE_KEY)
     return judged.select("profile_id", F.isnotnull("score").alias("usable"), "score", "iso_pred")
 
 
@@ -61,7 +62,7 @@ def iforest_saved_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     saved, scores, checkpoint = work.table("model"), work.table("scores"), work.checkpoint("scores")
     profiles = read_input(spark, data_dir, "load_features")
     base, cur = split_at(profiles, "observed_at", BASELINE_END)
-    model, baseline = forest.fit_and_judge(base, MEASURES, _PROFILE_KEY)
+    model, baseline = fit_and_judge(base, MEASURES, _PROFILE_KEY)
     if model.can_isolate:
         model.save(spark, saved)
         for arriving in Replay(cur.select("profile_id", *MEASURES), "profile_id", 2):

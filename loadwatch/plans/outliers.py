@@ -7,7 +7,7 @@ from loadwatch.functions.stats import reaches
 from loadwatch.operators import outliers, zscores
 from loadwatch.operators.clipping import zscore_clipping
 from loadwatch.operators.readings import feature_readings
-from loadwatch.operators.records import with_event_time
+from loadwatch.operators.records import wire_timestamps, with_event_time
 from loadwatch.operators.verdicts import with_labels
 from loadwatch.plans.common import LABELS, LOADS, READINGS, deviation_sql, zscore_sql
 from loadwatch.schemas import BY_TABLE, MEASURES, ROW_COUNT
@@ -58,9 +58,11 @@ FROM latest
 
 def zscore_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads that stand out from their table's last ten, taken in the order in which they began."""
-    timed = with_event_time(read_input(spark, data_dir, "table_batches"))
-    counts = timed.select(*_COUNT_COLUMNS, "event_time")
-    hits = zscores.zscore_rolling(counts, ROW_COUNT, BY_TABLE, ["event_time", "row_id"])
+    loads = read_input(spark, data_dir, "table_batches")
+    counts = with_event_time(loads).select(*_COUNT_COLUMNS, "event_time")
+    unfiltered = wire_timestamps(loads, {"table_timestamp": "event_time"})
+    order = ["event_time", "row_id"]
+    hits = zscores.zscore_rolling(counts, ROW_COUNT, BY_TABLE, order, like=unfiltered)
     return hits.drop("event_time").withColumnRenamed("mean", "mean_count")
 
 

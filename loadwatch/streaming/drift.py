@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwatch.functions.times import month_of, utc_date
-from loadwatch.models.forest import ForestModel, is_usable
+from loadwatch.models.forest_parts import is_usable
+from loadwatch.models.shared_forest import ForestModel
 from loadwatch.operators.bins import bin_counts, psi_of_counts, with_bins
 from loadwatch.operators.readings import feature_readings
 from loadwatch.operators.schema_drift import first_sightings

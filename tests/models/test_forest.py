@@ -5,8 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadwatch.models.forest import ForestModel, explain_anomalies, fit_and_judge, iforest_scores
+from loadwatch.models.forest import explain_anomalies, iforest_scores
 from loadwatch.models.isolation_trees import expected_depth, grow_forests, isolation_scores
+from loadwatch.models.shared_forest import ForestModel, fit_and_judge
 from loadwatch.session import session_settings
 from loadwatch.settings import ForestSettings
 from tests.support import frame, records, tuples

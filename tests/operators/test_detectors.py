@@ -10,6 +10,7 @@ from loadwatch.models.forest import iforest_scores
 from loadwatch.operators import outliers, zscores
 from loadwatch.operators.anomalies import detect_anomalies
 from loadwatch.operators.clipping import zscore_clipping
+from loadwatch.operators.ordered import SlicedWindow
 from loadwatch.operators.quantiles import bin_edges, quantiles
 from loadwatch.schemas import ANOMALIES
 from loadwatch.settings import ForestSettings, MonitorSettings
@@ -66,7 +67,8 @@ def test_rolling_scores_match_brute_force_for_short_and_long_windows(spark, n):
 
     df = series(spark, {"only": counts}).selectExpr("name", "i", "x + 2000000000 AS x", f"{n} AS n")
     fixed = zscores.zscore_rolling(df, "x", ["name"], ["i"], n, threshold=0)
-    per_group = zscores.with_rolling_zscore(df, "x", ["name"], ["i"], "n").dropna(subset="zscore")
+    window = SlicedWindow(df, ["name"], ["i"])
+    per_group = zscores.with_rolling_zscore(df, "x", window, "n").dropna(subset="zscore")
     assert dict(tuples(fixed, "i", "zscore")) == pytest.approx(expected)
     assert dict(tuples(per_group, "i", "zscore")) == pytest.approx(expected)
 
