@@ -50,7 +50,8 @@ def iforest_scores(
 
     `iso_pred` is -1 for scores strictly above the group's 1 - contamination quantile, else 1.
     `key` must identify a row. With `explain`, the array `credit` tells how many splits sooner than
-    usual each feature got the row isolated; together they account for the whole score.
+    usual each feature got the row isolated; together they account for the whole score. The array
+    `usual` then holds the features' medians in the training pool.
     """
     rows, most_rows = df.where(is_usable(features)), df.count()
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
@@ -61,10 +62,10 @@ def iforest_scores(
     shards = _line_up(dealt, [*by, "_shard"], tasks).withColumn("_vector", feature_vector(features))
 
     kept = shards.select(*df.columns, "_is_split").schema
-    added = {"score": DOUBLE, "_own": DOUBLE} | ({"credit": ArrayType(DOUBLE)} if explain else {})
+    reasons = dict.fromkeys(["credit", "usual"] if explain else [], ArrayType(DOUBLE))
     scored = shards.select(*kept.names, "_vector", "_place", "_pooled", "_at_home").mapInArrow(
         partial(_score_shards, columns=kept.names, settings=settings, explain=explain),
-        layout(kept, **added),
+        layout(kept, score=DOUBLE, _own=DOUBLE, **reasons),
     )
     # A shard's own cutoff is right only if it holds its whole group.
     cutoff = F.col("_own")
@@ -96,20 +97,21 @@ def explain_anomalies(
     """For each flagged row, all features ranked by how much they helped to isolate it.
 
     `splits_saved` is negative for a feature that made the row look ordinary, and `share` is the
-    feature's part of the positive ones.
+    feature's part of the positive ones. `reason` is a phrase for the alert text.
     """
     scored = iforest_scores(df, features, key, by, settings, explain=True)
     reasons = F.arrays_zip(
         F.col("credit").alias("splits_saved"),
         F.lit(list(features)).alias("measure"),
         feature_vector(features).alias("value"),
+        F.col("usual").alias("usual_value"),
     )
     helpful = F.aggregate("credit", F.lit(0.0), lambda total, c: total + F.greatest(c, F.lit(0.0)))
     ranked = scored.where(F.col("iso_pred") == ANOMALOUS).select(
         *key, *by, "score", helpful.alias("helpful"), F.posexplode(F.sort_array(reasons, asc=False))
     )
     share = F.zeroifnull(F.try_divide(F.greatest("col.splits_saved", F.lit(0.0)), "helpful"))
-    reason = F.format_string("%s = %s (%.0f%%)", "col.measure", "col.value", 100 * share)
+    reason = F.format_string("%s is %s, usually %s", "col.measure", "col.value", "col.usual_value")
     return ranked.select(
         *key,
         *by,
@@ -117,6 +119,7 @@ def explain_anomalies(
         (F.col("pos") + 1).alias("measure_rank"),
         "col.measure",
         "col.value",
+        "col.usual_value",
         "col.splits_saved",
         share.alias("share"),
         reason.alias("reason"),
@@ -155,14 +158,16 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _shard_cutoffs(
-    scores: np.ndarray, shard_of: np.ndarray, settings: ForestSettings
-) -> np.ndarray:
-    """For each row, its shard's greatest score that does not lie above the cutoff quantile."""
-    _, starts, sizes = np.unique(shard_of, return_index=True, return_counts=True)
-    steps, scale = as_ratio(1 - settings.contamination)
-    ascending = scores[np.lexsort((scores, shard_of))]
-    return np.repeat(ascending[starts + (sizes - 1) * steps // scale], sizes)
+def _per_shard(values: np.ndarray, shard_of: np.ndarray, fraction: float) -> np.ndarray:
+    """Indexed by shard: its greatest value that does not lie above the quantile at `fraction`."""
+    sizes = np.bincount(shard_of)
+    steps, scale = as_ratio(fraction)
+    ascending = values[np.lexsort((values, shard_of))]
+    return ascending[np.cumsum(sizes) - sizes + (sizes - 1) * steps // scale]
+
+
+def _as_vectors(points: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, points.size + 1, len(points)), points.T.ravel())
 
 
 def _score_shards(
@@ -183,11 +188,12 @@ def _score_shards(
         credit = np.zeros_like(distinct) if explain else None
         scores = isolation_scores(forests, distinct, shard_of[is_new], credit)[own]
 
-        scored = shards.select(columns).filter(at_home).append_column("score", [scores])
-        cutoffs = _shard_cutoffs(scores, shard_of[at_home], settings)
-        scored = scored.append_column("_own", [cutoffs])
+        home = shard_of[at_home]
+        cutoffs = _per_shard(scores, home, 1 - settings.contamination)
+        added = {"score": scores, "_own": cutoffs[home]}
         if explain:
-            per_tree = credit.T[own].ravel() / settings.trees
-            offsets = np.arange(0, len(per_tree) + 1, len(points))
-            scored = scored.append_column("credit", pa.ListArray.from_arrays(offsets, per_tree))
-        yield from scored.to_batches()
+            medians = np.array([_per_shard(values, shard_of[pooled], 0.5) for values in pool])
+            added["credit"] = _as_vectors(credit[:, own] / settings.trees)
+            added["usual"] = _as_vectors(medians[:, home])
+        kept = {name: shards[name].filter(at_home) for name in columns}
+        yield from pa.table(kept | added).to_batches()

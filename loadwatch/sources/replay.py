@@ -22,7 +22,7 @@ class Replay:
     """Delivers `history` in the order of one numeric or timestamp column.
 
     Rows with the same value arrive together. The instalments cover equal stretches of it unless
-    `cuts` gives the first value of each one after the first.
+    `cuts` gives the first value of each one after the first. `end` is the last, as a number.
     """
 
     def __init__(
@@ -39,7 +39,7 @@ class Replay:
         self._cuts = even_cuts if cuts is None else list(cuts)
         self._folder = Storage.scratch(history.sparkSession, "replay")
         self.feed = self._folder.table("feed")
-        self.is_complete = False
+        self.end, self.is_complete = high, False
 
     def __iter__(self) -> Iterator[DataFrame]:
         """Yield the feed as a stream after each delivery, and discard the feed at the end."""

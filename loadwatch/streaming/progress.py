@@ -31,11 +31,12 @@ class ProgressRecorder:
         self._spark, self._metrics = spark, metrics
         self._recorded_through: dict[str, int] = {}
 
-    def record(self, job: str, query: StreamingQuery) -> None:
+    def record(self, job: str, query: StreamingQuery, source_end: float | None = None) -> None:
+        """Lag is measured up to the present, or for stored history up to its last Unix second."""
         done = self._recorded_through.get(query.id, -1)
         fresh = [p for p in query.recentProgress if p.batchId > done and "addBatch" in p.durationMs]
         if fresh:
-            rows = [reading for progress in fresh for reading in _readings(job, progress)]
+            rows = [row for progress in fresh for row in _readings(job, progress, source_end)]
             readings = small_frame(self._spark, rows, METRICS)
             self._metrics.append_once(readings, query.id, fresh[-1].batchId)
             self._recorded_through[query.id] = fresh[-1].batchId
@@ -63,7 +64,7 @@ def supervise(
             query.stop()
 
 
-def _readings(job: str, progress: StreamingQueryProgress) -> Iterator[dict]:
+def _readings(job: str, progress: StreamingQueryProgress, until: float | None) -> Iterator[dict]:
     seconds = progress.durationMs["triggerExecution"] / 1000
     ended = datetime.fromisoformat(progress.timestamp) + timedelta(seconds=seconds)
     arrivals = progress.observedMetrics.get(_ARRIVALS)
@@ -72,7 +73,7 @@ def _readings(job: str, progress: StreamingQueryProgress) -> Iterator[dict]:
     if rows and seconds:
         values["throughput"] = rows / seconds
     if arrivals and arrivals["newest"] is not None:
-        values["consumer_lag"] = max(ended.timestamp() - arrivals["newest"], 0)
+        values["consumer_lag"] = max((until or ended.timestamp()) - arrivals["newest"], 0)
     for source in progress.sources:
         if "maxOffsetsBehindLatest" in source.metrics:
             values["offset_lag"] = source.metrics["maxOffsetsBehindLatest"]

@@ -7,7 +7,7 @@ from loadwatch.session import UNSLICED_ROWS, session_builder, session_settings
 from loadwatch.sources.tables import Storage
 from tests.awkward_tables import write_awkward_tables
 
-# On a few rows, optimising the generated code takes longer than running it.
+# On a few rows, optimising the generated code would take longer than running it.
 QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 

@@ -10,7 +10,7 @@ from loadwatch.models.isolation_trees import expected_depth, grow_forests, isola
 from loadwatch.models.shared_forest import ForestModel, fit_and_judge
 from loadwatch.session import session_settings
 from loadwatch.settings import ForestSettings
-from tests.support import frame, records, tuples
+from tests.support import frame, records, tuples, values
 from tests.textbook_forest import assert_close_scores, average_scores
 
 POINTS = "id int, name string, a double, b double"
@@ -55,7 +55,8 @@ def test_groups_without_differences_score_one_half(spark):
 def test_explanations_name_the_odd_feature_and_add_up_to_the_score(cloud):
     explained = explain_anomalies(cloud, ["a", "b"], ["id"], ["name"])
     first, second = records(explained.where(f"id = {PLANTED}").orderBy("measure_rank"))
-    assert first["measure"] == "b" and first["reason"].startswith("b = 40.0")
+    assert first["measure"] == "b" and first["reason"].startswith("b is 40.0, usually ")
+    assert first["usual_value"] == np.median(values(cloud, "b"))
     shortening = (first["splits_saved"] + second["splits_saved"]) / expected_depth(np.array(256))
     assert first["score"] == pytest.approx(2 ** (shortening - 1))
 

@@ -112,8 +112,8 @@ def test_the_moving_average_leaves_out_the_row_under_test(spark):
 def test_clipping_uncovers_masked_outliers_within_or_across_tasks(spark, task_limit):
     groups = {"wide": [9, 10, 11] * 10 + [100, 10**6], None: [5] * 20 + [6], "flat": [1] * 9}
     removed = zscore_clipping(series(spark, groups), "x", ["name"], task_limit=task_limit)
-    *rounds, scores = zip(*tuples(removed, "name", "x", "clip_round", "zscore"), strict=True)
-    assert rounds == [(None, "wide", "wide"), (6, 100, 10**6), (1, 2, 1)]
+    *columns, scores = zip(*tuples(removed, "name", "x", "clip_round", "zscore"), strict=True)
+    assert columns == [(None, "wide", "wide"), (6, 100, 10**6), (1, 2, 1)]
     remaining = [groups[None], groups["wide"][:-1], groups["wide"]]
     assert scores == pytest.approx([(x[-1] - np.mean(x)) / np.std(x) for x in remaining])
 
