@@ -1,7 +1,13 @@
 """The subcommands and their options."""
 
 import inspect
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError
+from argparse import (
+    ArgumentDefaultsHelpFormatter,
+    ArgumentParser,
+    ArgumentTypeError,
+    RawDescriptionHelpFormatter,
+)
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from loadwatch.cli import commands
@@ -13,6 +19,10 @@ from loadwatch.streaming.ingest import INGEST_TRIGGER
 from loadwatch.streaming.triggers import AVAILABLE_NOW, DEFAULT_TRIGGER
 
 
+class _Help(ArgumentDefaultsHelpFormatter, RawDescriptionHelpFormatter):
+    """Shows the options' defaults, and keeps the line breaks of lists."""
+
+
 def build_parser() -> ArgumentParser:
     """A parser whose result has the subcommand's function as `run`."""
     streaming = [_storage, _trigger, _progress]
@@ -36,7 +46,7 @@ def build_parser() -> ArgumentParser:
     for name, (run, option_sets) in subcommands.items():
         summary = inspect.getdoc(run)
         subparser = subparsers.add_parser(
-            name, help=summary, description=summary, formatter_class=ArgumentDefaultsHelpFormatter
+            name, help=summary, description=summary, formatter_class=_Help
         )
         subparser.set_defaults(run=run)
         for add_options in (*option_sets, _session):
@@ -55,6 +65,7 @@ def _topic(parser: ArgumentParser) -> None:
     where.add_argument("--servers", type=_location, help="Kafka bootstrap servers")
     where.add_argument("--topic-folder", type=_location, help="a folder that stands in for Kafka")
     parser.add_argument("--topic", default=DEFAULT_TOPIC, help="the Kafka topic")
+    parser.add_argument("--topic-format", default="kafka", help="the connector that reaches it")
     parser.add_argument(
         "--tls",
         nargs=2,
@@ -98,8 +109,8 @@ def _decoding(parser: ArgumentParser) -> None:
 
 
 def _watching(parser: ArgumentParser) -> None:
-    meanings = " ".join(f"{name}: {inspect.getdoc(start)}" for name, start in WATCHES.items())
-    parser.add_argument("jobs", nargs="+", choices=WATCHES, metavar="JOB", help=meanings)
+    parser.add_argument("jobs", nargs="+", choices=WATCHES, metavar="JOB", help="see below")
+    parser.epilog = _listing("jobs", WATCHES)
 
 
 def _split_date(parser: ArgumentParser) -> None:
@@ -180,11 +191,17 @@ def _backfill(parser: ArgumentParser) -> None:
 
 
 def _report(parser: ArgumentParser) -> None:
-    parser.add_argument("plan", choices=all_plans(), metavar="PLAN", help="one of: %(choices)s")
+    parser.add_argument("plan", choices=all_plans(), metavar="PLAN", help="see below")
+    parser.epilog = _listing("plans", all_plans())
     _add_location(parser, "--data", "the folder of input tables")
     parser.add_argument("--output", type=_location, help="a new table for the whole result")
 
 
+def _listing(title: str, functions: Mapping[str, Callable]) -> str:
+    lines = [f"  {name}\n    {inspect.getdoc(f).splitlines()[0]}" for name, f in functions.items()]
+    return "\n".join([f"{title}:", *lines])
+
+
 def _add_location(parser: ArgumentParser, flag: str, meaning: str) -> None:
     parser.add_argument(flag, type=_location, required=True, help=meaning)
 

@@ -172,7 +172,7 @@ def topic_from(args: Namespace) -> Topic:
             truststore, _secret(TRUSTSTORE_PASSWORD), keystore, _secret(KEYSTORE_PASSWORD)
         )
         options = secured | options
-    return KafkaTopic(args.servers, args.topic, options)
+    return KafkaTopic(args.servers, args.topic, options, args.topic_format)
 
 
 def settings_from(args: Namespace) -> MonitorSettings:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from loadwatch.session import broadcast_limit, materialize, shuffle_partitions
 
@@ -49,14 +48,15 @@ def mark_repeats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return attach(hashed, shared, ["_hash"], "left").fillna(False, "may_repeat").drop("_hash")
 
 
-def greatest_value(df: DataFrame, name: str) -> Column:
-    """A column's maximum as a constant, to compare rows with; null if there is none."""
-    kind = df.schema[name].dataType
-    if isinstance(kind, TimestampType):
-        # As a number, because Python would read the instant back on the machine's local clock.
-        instant = df.agg(F.unix_micros(F.max(name))).first()[0]
-        return F.timestamp_micros(F.lit(instant).cast("long"))
-    return F.lit(df.agg(F.max(name)).first()[0]).cast(kind)
+def latest_times(df: DataFrame, *names: str) -> list[Column]:
+    """Each timestamp column's maximum as a constant, to compare rows with; null without one."""
+    # As numbers, because Python would read the instants back on the machine's local clock.
+    instants = df.agg(*[F.unix_micros(F.max(name)) for name in names]).first()
+    return [F.timestamp_micros(F.lit(instant).cast("long")) for instant in instants]
+
+
+def latest_time(df: DataFrame, name: str) -> Column:
+    return latest_times(df, name)[0]
 
 
 def _attach_single_row(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadwatch.functions.loads import has_failed, has_succeeded
 from loadwatch.functions.stats import reaches
 from loadwatch.functions.times import parse_wire_time
-from loadwatch.operators.joins import attach, greatest_value
+from loadwatch.operators.joins import attach, latest_time
 from loadwatch.operators.ordered import SlicedWindow
 from loadwatch.operators.zscores import with_rolling_zscore
 from loadwatch.schemas import BY_TABLE, ROW_COUNT
@@ -49,7 +49,7 @@ def table_freshness(loads: DataFrame, settings: DataFrame) -> DataFrame:
 
     The present is the latest commit in `loads`, so successes dated in the future do not count.
     """
-    now = F.unix_seconds(greatest_value(loads, "ingested_at"))
+    now = F.unix_seconds(latest_time(loads, "ingested_at"))
     loaded_at = F.col("loaded_at")
     last_successes = (
         loads.where(has_succeeded())

@@ -34,11 +34,15 @@ def mutual_tls_options(
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. `options` go to the connector as they are and override the defaults."""
+    """A Kafka topic. `options` go to the connector as they are and override the defaults.
+
+    `format` may name another connector with the same options and columns.
+    """
 
     servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    format: str = "kafka"
 
     def read_options(self, starting_offsets: str = "latest") -> dict[str, str]:
         """Offsets that the broker has already discarded are passed over, not treated as fatal."""
@@ -57,12 +61,12 @@ class KafkaTopic:
         self, spark: SparkSession, checkpoint: str, starting_offsets: str = "latest"
     ) -> DataFrame:
         """The messages as a stream. The connector itself keeps its position in the checkpoint."""
-        reader = spark.readStream.format("kafka").options(**self.read_options(starting_offsets))
+        reader = spark.readStream.format(self.format).options(**self.read_options(starting_offsets))
         return from_kafka_columns(reader.load())
 
     def publish(self, payloads: DataFrame) -> None:
         keyless = payloads.select(F.col("payload").alias("value"))
-        keyless.write.format("kafka").options(**self.write_options()).save()
+        keyless.write.format(self.format).mode("append").options(**self.write_options()).save()
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:

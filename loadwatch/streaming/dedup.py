@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwatch.functions.loads import has_content
 from loadwatch.functions.stats import holds
 from loadwatch.functions.times import HOUR, interval_number, shift_time
-from loadwatch.operators.joins import greatest_value, mark_repeats
+from loadwatch.operators.joins import latest_time, mark_repeats
 from loadwatch.schemas import LOAD_FIELDS
 from loadwatch.sources.tables import Table
 from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
@@ -33,7 +33,7 @@ def start_load_dedup(
     def deduplicate(batch: DataFrame, step: Step) -> None:
         rows = batch.unionByName(recent.recall(step), allowMissingColumns=True)
         step.append(cleaned, first_copies(rows, within).where("row_id IS NOT NULL"))
-        horizon = shift_time(greatest_value(rows, "ingested_at"), -within)
+        horizon = shift_time(latest_time(rows, "ingested_at"), -within)
         still_recent = rows.where(F.col("ingested_at") >= horizon).groupBy(*LOAD_FIELDS)
         recent.keep(step, still_recent.agg(F.max("ingested_at").alias("ingested_at")))
 

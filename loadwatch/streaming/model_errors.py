@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwatch.functions.stats import holds
 from loadwatch.functions.times import month_of, shift_time, utc_date
-from loadwatch.operators.joins import attach, greatest_value
+from loadwatch.operators.joins import attach, latest_times
 from loadwatch.operators.verdicts import latest_verdict_times, standing_label
-from loadwatch.schemas import VERDICTS
+from loadwatch.schemas import INT, TIME, VERDICTS, layout
+from loadwatch.session import materialize
 from loadwatch.sources.tables import Table
 from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
 
@@ -21,10 +22,8 @@ DAILY_ERRORS = """
 
 _PREDICTION = ("profile_id", "observed_at", "prediction")
 _VERDICT_TIMES = ("called_bad_at", "called_good_at")
-_WAITING = """
-    profile_id bigint, observed_at timestamp, prediction int,
-    called_bad_at timestamp, called_good_at timestamp
-"""
+# Predictions whose time for verdicts is not up, and verdicts whose prediction is yet to come.
+_WAITING = layout(VERDICTS, observed_at=TIME, prediction=INT, **dict.fromkeys(_VERDICT_TIMES, TIME))
 _TALLIES = ("predictions", "labelled", "false_alarms", "misses")
 
 
@@ -42,28 +41,28 @@ def start_error_tracking(
     A prediction counts at once, and its day is corrected as verdicts come in or change. The tallies
     are running sums, so `daily_errors` belongs to this one checkpoint.
     """
-    waiting = Carry(checkpoint, "waiting_predictions", _WAITING)
-    early = Carry(checkpoint, "early_verdicts", VERDICTS)
+    waiting = Carry(checkpoint, "waiting", _WAITING)
     deadline = shift_time("observed_at", wait)
 
     def track(batch: DataFrame, step: Step) -> None:
-        fresh = batch.where("prediction IS NOT NULL").selectExpr(*_PREDICTION, "true AS is_new")
-        predictions = waiting.recall(step).unionByName(fresh, allowMissingColumns=True)
-        heard = early.recall(step).union(batch.where("is_bad IS NOT NULL").select(*VERDICTS.names))
+        fresh = batch.withColumn("is_new", F.lit(True))
+        rows = fresh.unionByName(waiting.recall(step), allowMissingColumns=True)
+        predictions = rows.where("prediction IS NOT NULL")
+        heard = rows.where("is_bad IS NOT NULL").select(*VERDICTS.names)
         observed = predictions.select("profile_id", "observed_at")
-        paired = step.cache(attach(heard, observed, ["profile_id"], "left", stored=True))
+        paired = materialize(attach(heard, observed, ["profile_id"], "left", stored=True))
         in_time = paired.where(F.col("reviewed_at").between(F.col("observed_at"), deadline))
-        labelled = step.cache(_relabel(predictions, in_time))
+        labelled = materialize(_relabel(predictions, in_time))
 
         filing = {"month": month_of("observed_date"), "trigger_number": F.lit(step.number)}
         changes = _tally_changes(labelled).withColumns(filing)
         daily_errors.merge(changes, ["observed_date"], "month", "trigger_number", _add_tallies)
 
-        expired = holds(deadline < greatest_value(batch, "reviewed_at"))
-        waiting.keep(step, labelled.where(~expired).select(*_PREDICTION, *_VERDICT_TIMES))
-        too_old = holds(F.col("reviewed_at") < greatest_value(batch, "observed_at"))
-        unpaired = paired.where(F.isnull("observed_at") & ~too_old)
-        early.keep(step, unpaired.select(*VERDICTS.names))
+        last_reviewed, last_observed = latest_times(batch, "reviewed_at", "observed_at")
+        still_open = labelled.where(~holds(deadline < last_reviewed))
+        early = paired.where(F.isnull("observed_at") & ~holds(F.col("reviewed_at") < last_observed))
+        both = still_open.unionByName(early, allowMissingColumns=True)
+        waiting.keep(step, both.select(*_WAITING.names))
 
     events = (
         profiles.where("prediction IN (0, 1)")

@@ -10,7 +10,7 @@ from loadwatch.functions.loads import has_failed, has_succeeded
 from loadwatch.functions.stats import holds
 from loadwatch.functions.times import shift_time, utc_date
 from loadwatch.operators.gaps import pauses
-from loadwatch.operators.joins import attach, greatest_value, join_groups
+from loadwatch.operators.joins import attach, join_groups, latest_time
 from loadwatch.schemas import BY_TABLE, ROW_COUNT
 from loadwatch.session import materialize
 from loadwatch.sources.tables import Table
@@ -99,8 +99,8 @@ def start_silence_watch(
         earlier = last_seen.recall(step)
         found = step.cache(pauses(earlier.union(batch), "ingested_at", BY_TABLE, limit))
         alert_time, is_over = shift_time("last_seen", limit), F.isnotnull("resumed_at")
-        was_due = holds(alert_time < greatest_value(earlier, "ingested_at"))
-        is_due = alert_time < greatest_value(found, "last_seen")
+        was_due = holds(alert_time < latest_time(earlier, "ingested_at"))
+        is_due = alert_time < latest_time(found, "last_seen")
         news = found.where(F.isnotnull("table_name") & (is_over | (is_due & ~was_due))).withColumns(
             {"alert_time": alert_time, "alert_date": utc_date(alert_time), "is_over": is_over}
         )

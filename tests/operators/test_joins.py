@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loadwatch.operators.joins import attach, greatest_value, mark_repeats
+from loadwatch.operators.joins import attach, latest_time, mark_repeats
 from loadwatch.session import session_settings
 from tests.support import at, frame, physical_plan, tuples, values
 
@@ -50,6 +50,6 @@ def test_every_copy_is_marked_as_a_possible_repeat(spark):
 
 def test_the_greatest_instant_keeps_its_microseconds(spark):
     times = frame(spark, "t timestamp", [(at(microseconds=1),), (at(),), (None,)])
-    latest = times.where(F.col("t") == greatest_value(times, "t"))
+    latest = times.where(F.col("t") == latest_time(times, "t"))
     assert values(latest, "t") == [at(microseconds=1)]
-    assert times.where(greatest_value(times.limit(0), "t").isNotNull()).isEmpty()
+    assert times.where(latest_time(times.limit(0), "t").isNotNull()).isEmpty()

@@ -9,6 +9,7 @@ from loadwatch.cli import main
 from loadwatch.cli.arguments import build_parser
 from loadwatch.cli.commands import settings_from, spark_settings_from, topic_from
 from loadwatch.cli.watches import WATCHES
+from loadwatch.plans.index import all_plans
 from loadwatch.schemas import LOAD_FIELDS, LOAD_RUNS
 from loadwatch.session import session_settings
 from loadwatch.settings import MonitorSettings
@@ -123,6 +124,14 @@ def test_the_ingest_refuses_to_start_without_a_storage_location(extra, capsys):
     assert "--storage" in capsys.readouterr().err.splitlines()[-1]
 
 
+@pytest.mark.parametrize(("command", "choices"), [("report", all_plans()), ("watch", WATCHES)])
+def test_the_help_says_what_each_choice_does(command, choices, capsys):
+    with pytest.raises(SystemExit):
+        main([command, "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"{name}\n    {job.__doc__[:20]}" in shown for name, job in choices.items())
+
+
 def test_detector_options_become_settings():
     parse = build_parser().parse_args
     assert settings_from(parse("monitor --storage s".split())) == MonitorSettings()
