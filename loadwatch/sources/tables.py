@@ -120,10 +120,12 @@ class Table:
             self.replace_partitions(changes, partition)
             return
         with cached(changes):
-            touched = [row[0] for row in changes.select(partition).distinct().collect()]
+            # As text, because very old dates do not survive the trip through Python.
+            named = changes.select(F.col(partition).cast("string")).distinct()
+            touched = [name for (name,) in named.collect()]
             if not touched:
                 return
-            is_touched = F.col(partition).isin(touched)
+            is_touched = F.col(partition).cast("string").isin(touched)
             if None in touched:
                 is_touched |= F.isnull(partition)
             stored = self.read(changes.sparkSession, changes.schema).where(is_touched)

@@ -1,4 +1,7 @@
-"""Failures over time, in Spark's own event-time windows: sliding rates and incidents."""
+"""Failures over time, in Spark's own event-time windows: sliding rates and incidents.
+
+Spark's watermark starts at 1970, so loads must not have been ingested before that.
+"""
 
 from datetime import timedelta
 from functools import partial

@@ -23,7 +23,8 @@ ODD_TIMES = [
     "",
     "1970-01-01-00:00:00",
     "1969-12-31-23:59:59",
-    "1500-06-01-12:00:00",
+    "0001-01-01-00:00:00",
+    "1582-10-10-12:00:00",
     "2999-12-31-23:59:59",
     "2024-02-30-10:00:00",
     "2024-01-15-24:00:00",
