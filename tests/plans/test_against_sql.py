@@ -1,18 +1,41 @@
 """Every plan that has a SQL statement must return just what DuckDB computes from it."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from loadwatch.plans.index import all_plans
+from loadwatch.session import UNSLICED_ROWS
 from tests.support import assert_same_table, run_sql
 
+PLANS = all_plans()
 
-def statement_of(plan):
-    return getattr(sys.modules[plan.__module__], f"{plan.__name__.upper()}_SQL", None)
 
+def statement_of(name):
+    return getattr(sys.modules[PLANS[name].__module__], f"{name.upper()}_SQL", None)
 
-@pytest.mark.parametrize("name", [name for name, plan in all_plans().items() if statement_of(plan)])
-def test_plan_matches_its_sql(spark, data_dir, name):
-    plan = all_plans()[name]
-    assert_same_table(plan(spark, data_dir).toArrow(), run_sql(data_dir, statement_of(plan)))
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_tables, awkward_tables):
+    """Both results of each selected case. A few run at a time, as each uses only a core or two."""
+    folders = {"sample": sample_tables, "awkward": awkward_tables}
+
+    def run(tables, name):
+        session, data_dir = spark.newSession(), folders[tables]
+        if tables == "awkward":
+            session.conf.set(UNSLICED_ROWS, "1")
+        return PLANS[name](session, data_dir).toArrow(), run_sql(data_dir, statement_of(name))
+
+    # PySpark sets up its way back into Python with the first stream, and not safely across threads.
+    run("awkward", "ingest_validated_stream")
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if statement_of(name)])
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_plan_matches_its_sql(outcomes, tables, name):
+    assert_same_table(*outcomes[tables, name].result())
