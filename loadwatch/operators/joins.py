@@ -66,7 +66,7 @@ def _attach_single_row(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame
 
 
 def _size_in_bytes(df: DataFrame) -> int:
-    """The rows' length as JSON, which is no less than their size in a hash table."""
+    """The rows' length as JSON, which is close to their size in a hash table."""
     row_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     return df.agg(F.sum(F.octet_length(row_text))).first()[0] or 0
 
