@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwatch.operators.joins import latest_time
 from loadwatch.operators.records import (
     json_decode,
     number_arrivals,
@@ -57,7 +56,7 @@ def start_numbered_ingest(
     counter = Carry(checkpoint, "last_row_id", "row_id bigint")
 
     def store(batch: DataFrame, step: Step) -> None:
-        earlier = F.zeroifnull(latest_time(counter.recall(step), "row_id"))
+        earlier = counter.recall(step).agg(F.max("row_id")).first()[0] or 0
         numbered = number_arrivals(batch).withColumn("row_id", earlier + F.col("row_id"))
         keep = ["row_id", *ARRIVAL.names]
         if quarantine:
