@@ -1,9 +1,9 @@
 """Quality rules that hold a text's character classes and common words against its language's.
 
 Prose has a steady mix of small letters, capitals, spaces and punctuation, and a steady use of a few
-dozen common words. Shouting, symbol runs, menus and keyword lists do not. The gap is measured as the
-Jensen-Shannon distance in bits, from 0 for equal histograms to 1 for disjoint ones. Everything here
-is built from DataFrame functions; no Python runs in tasks.
+dozen common words. Shouting, symbol runs, menus and keyword lists do not. The gap is measured as
+the Jensen-Shannon distance in bits, from 0 for equal histograms to 1 for disjoint ones. Everything
+here is built from DataFrame functions; no Python runs in tasks.
 """
 
 from collections.abc import Sequence
@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwatch.functions.evaluation import bind
 from loadwatch.llm.samples import rows_per_language
-from loadwatch.llm.text_stats import bind, split_words, text_stats
+from loadwatch.llm.text_stats import split_words, text_stats
 from loadwatch.operators.ordered import trailing_rows
 
-# After small or caseless letters and white space, which make up most of a text. The rest is "other".
+# The classes beside small or caseless letters, white space, and "other" for what is in none.
 _RARER_CLASSES = {
     "capital": r"[\p{Lu}\p{Lt}]",
     "digit": r"\p{N}",
@@ -26,6 +27,8 @@ _RARER_CLASSES = {
 }
 CHARACTER_CLASSES = ["letter", "space", *_RARER_CLASSES, "other"]
 
+_REFERENCE = "struct<lang string, classes array<double>, words array<string>, shares array<double>>"
+
 
 @dataclass(frozen=True)
 class LanguageReference:
@@ -109,9 +112,8 @@ def check_divergence(
 
     def judge(stats: Column, reference: Column) -> Column:
         shares = _class_shares(text, stats["word_chars"])
-        class_distance = _distance(_total(F.zip_with(shares, reference["classes"], _bin_divergence)))
         return (
-            stats.withField("class_distance", class_distance)
+            stats.withField("class_distance", _distance(shares, reference["classes"]))
             .withField("word_distance", reference["distance"])
             .withField("reference_lang", reference["lang"])
         )
@@ -142,28 +144,23 @@ def _class_shares(text: Column, word_chars: Column) -> Column:
         common = F.array(word_chars - F.length(rest), F.length(text) - word_chars)
         return bind(rarer, lambda own: F.concat(common, own, F.array(F.length(rest) - _total(own))))
 
-    # Taking out the two common classes first leaves little for the other patterns to read.
-    counts = bind(F.regexp_replace(text, r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""), count)
+    # Taking out the common characters first leaves little for the costly Unicode classes to read.
+    uncommon = F.regexp_replace(text, "[abcdefghijklmnopqrstuvwxyz ]+", "")
+    counts = bind(F.regexp_replace(uncommon, r"[\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""), count)
     return bind(F.length(text), lambda n: F.transform(counts, lambda own: F.try_divide(own, n)))
 
 
 def _nearest_reference(words: Column, references: Sequence[LanguageReference]) -> Column:
     """A struct of the least word `distance`, with that reference's `lang` and `classes`."""
     vocabulary = sorted({word for reference in references for word in reference.word_shares})
-    constants = F.array(*[_as_struct(reference) for reference in references]).cast(
-        "array<struct<lang string, classes array<double>, words array<string>, shares array<double>>>"
-    )
+    constants = F.array(*map(_as_struct, references)).cast(f"array<{_REFERENCE}>")
 
     def compare(counts: Column, reference: Column) -> Column:
-        def divergence(shares: Column) -> Column:
-            rest = [F.greatest(1 - _total(own), F.lit(0.0)) for own in (shares, reference["shares"])]
-            listed = F.zip_with(shares, reference["shares"], _bin_divergence)
-            return _total(listed) + _bin_divergence(*rest)
-
         def share(word: Column) -> Column:
             return F.coalesce(F.try_element_at(counts, word), F.lit(0)) / F.size(words)
 
-        distance = _distance(bind(F.transform(reference["words"], share), divergence))
+        shares = bind(F.transform(reference["words"], share), _with_remainder)
+        distance = _distance(shares, _with_remainder(reference["shares"]))
         named = [reference[name].alias(name) for name in ("lang", "classes")]
         return F.struct(distance.alias("distance"), *named)
 
@@ -193,14 +190,18 @@ def _histogram(values: Column) -> Column:
     return bind(F.transform(values, lambda value: F.xxhash64(value)), count)
 
 
-def _bin_divergence(p: Column, q: Column) -> Column:
-    """One bin's part of the Jensen-Shannon divergence."""
-    halves = [F.when(s == 0, 0.0).otherwise(s / 2 * F.log2(2 * s / (p + q))) for s in (p, q)]
-    return halves[0] + halves[1]
+def _with_remainder(shares: Column) -> Column:
+    return F.concat(shares, F.array(F.greatest(1 - _total(shares), F.lit(0.0))))
+
+
+def _distance(shares: Column, other_shares: Column) -> Column:
+    """The Jensen-Shannon distance between two histograms."""
 
+    def divergence(p: Column, q: Column) -> Column:
+        halves = [F.when(s == 0, 0.0).otherwise(s / 2 * F.log2(2 * s / (p + q))) for s in (p, q)]
+        return halves[0] + halves[1]
 
-def _distance(divergence: Column) -> Column:
-    return F.sqrt(F.abs(divergence))
+    return F.sqrt(F.abs(_total(F.zip_with(shares, other_shares, divergence))))
 
 
 def _total(values: Column) -> Column:

@@ -1,18 +1,15 @@
 """Counts of words, symbols and repetition in a text, as built-in column expressions."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadwatch.functions.evaluation import bind
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-REPEAT_WINDOW = 8
-
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, even where the body uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+_REPEAT_WINDOW = 8
 
 
 def split_words(text: Column) -> Column:
@@ -37,17 +34,21 @@ def text_stats(text: Column, words: Column) -> dict[str, Column]:
 
 
 def _repeat_words(words: Column) -> Column:
-    def window_hashes(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(hashes) - (REPEAT_WINDOW - 1))
-        return F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, REPEAT_WINDOW)))
+    def doubled(runs: Column, length: int) -> Column:
+        """The 64-bit hashes of all runs of twice the `length`, each from its two halves."""
+        second_halves = F.slice(runs, length + 1, F.size(runs))
+        first_halves = F.slice(runs, 1, F.size(runs) - length)
+        return F.zip_with(first_halves, second_halves, lambda a, b: F.xxhash64(a, b))
 
     def count(windows: Column) -> Column:
         # Most texts repeat no window, and a hash set tells so more cheaply than a sort.
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(bind(_repeated_starts(windows), _covered_words))
 
-    windows = bind(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(windows, count)).otherwise(0)
+    windows = words
+    for length in (1, 2, 4):
+        windows = bind(windows, partial(doubled, length=length))
+    return F.when(F.size(words) > _REPEAT_WINDOW, bind(windows, count)).otherwise(0)
 
 
 def _repeated_starts(windows: Column) -> Column:
@@ -65,5 +66,5 @@ def _repeated_starts(windows: Column) -> Column:
 
 def _covered_words(starts: Column) -> Column:
     """Each window adds the words by which it reaches beyond the one before it."""
-    added = F.transform(starts, lambda at, n: F.least(at - F.get(starts, n - 1), F.lit(REPEAT_WINDOW)))
-    return F.aggregate(added, F.lit(0), lambda total, words: total + words)
+    gaps = F.transform(starts, lambda at, n: at - F.get(starts, n - 1))
+    return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(_REPEAT_WINDOW)))
