@@ -21,6 +21,8 @@ from loadwatch.llm.texts import Words, add_text_columns, ngram_hashes, string_ha
 _BUCKET_BITS = 13
 _FEATURES = 3 << _BUCKET_BITS
 _FEATURE_COLUMNS = "buckets array<short>, values array<float>"
+# Word frequencies count as if a text had this many more words, so no one word decides a short text.
+_SPELLING_PADDING = 100
 # A word's shape keeps its punctuation and one character per run of these: "Hello," is "Aa,".
 _SHAPE_RUNS = {r"[\p{Ll}\p{Lo}\pM]+": "a", r"\p{Lu}+": "A", r"\pN+": "0"}
 
@@ -86,7 +88,8 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ]
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     text, bucket = np.divmod(cells, _FEATURES)
-    return text, bucket, np.sqrt(counts / words.counts[text]).astype(np.float32)
+    padding = np.where(bucket >> _BUCKET_BITS == 0, _SPELLING_PADDING, 0)
+    return text, bucket, np.sqrt(counts / (words.counts[text] + padding)).astype(np.float32)
 
 
 def _feature_lists(texts: pa.Array) -> dict[str, pa.Array]:
