@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Their tables go to a new folder in `spark.checkpoint.dir`."""
+    """Apply the stages to `documents`. Their tables go under `spark.checkpoint.dir`."""
     folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

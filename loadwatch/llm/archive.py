@@ -73,8 +73,8 @@ class Archive:
         headers = self.headers().withColumn(
             "own", F.when(eligible & (F.col("payload_bytes") >= min_payload_bytes), own)
         )
-        owners = headers.groupBy("digest").agg(F.max("own").alias("owner"), F.count("own").alias("n"))
-        marked = attach(headers, owners.where("n > 1").drop("n"), ["digest"], "left")
+        owner = F.when(F.count("own") > 1, F.max("own")).alias("owner")
+        marked = attach(headers, headers.groupBy("digest").agg(owner).dropna(), ["digest"], "left")
         revisits = F.coalesce(F.col("owner") != F.col("own"), F.lit(False))
         head = revisit_head(F.col("owner.id"), F.col("owner.uri"), F.col("owner.date"))
         pointers = marked.where(revisits).select("position", head, F.lit(b""))

@@ -84,7 +84,7 @@ def leave_one_out_scores(
 
 
 def _deal(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
-    """The compressed texts, grouped into blocks of about `block_bytes`, and the number of blocks."""
+    """The compressed texts, grouped into blocks of about `block_bytes`, and how many those are."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     size, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     needed = math.ceil(((size or 0) + 16 * rows) / block_bytes)

@@ -39,8 +39,8 @@ def benchmark_matches(
     `distance` and its `first_word` and `last_word`, counted from 0. Null texts are empty. Items
     under `min_item_words` would match by chance, and are ignored; repeated items count once.
 
-    Tasks get the benchmark in measured blocks of about `index_bytes`, and each block is held against
-    the whole corpus in one scan. No document is shuffled.
+    Tasks get the benchmark in measured blocks of about `index_bytes`, and each block is held
+    against the whole corpus in one scan. No document is shuffled.
     """
     if not 0 <= max_edit_share < 1:
         raise ValueError("max_edit_share must be at least 0 and below 1")

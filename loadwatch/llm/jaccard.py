@@ -129,10 +129,10 @@ def _candidate_cells(
 
     placed = collisions.join(homes.select("node", "block"), "node")
     bucket_blocks = placed.select("bucket", F.col("block").alias("visited")).distinct()
-    visits = join_aggregate(collisions, bucket_blocks, "bucket").select("node", "visited").distinct()
+    visits = join_aggregate(collisions, bucket_blocks, "bucket").select("node", "visited")
     own_text = (homes["node"] == texts["doc_id"]) & (homes["digest"] == F.col("text_digest"))
     with_text = homes.join(texts.withColumnRenamed("digest", "text_digest"), own_text)
-    members = with_text.join(visits, "node").select(
+    members = with_text.join(visits.distinct(), "node").select(
         F.least("block", "visited").alias("low"),
         F.greatest("block", "visited").alias("high"),
         *["block", "node", "copies", "bands", "text"],
@@ -210,7 +210,8 @@ def _shared_shingles(texts: pa.Array, length: int) -> np.ndarray:
     shingle, text = np.divmod(entries[np.diff(entries, prepend=-1) > 0], size)
     own = np.bincount(text, minlength=size)
     in_several = np.bincount(shingle) > 1
-    text, column = text[in_several[shingle]], (in_several.cumsum() - 1)[shingle[in_several[shingle]]]
+    matters = in_several[shingle]
+    text, column = text[matters], (in_several.cumsum() - 1)[shingle[matters]]
     shared, columns = np.zeros((size, size)), in_several.sum()
     width = max(min(_MATRIX_CELLS // size, columns), 1)
     for first in range(0, columns, width):
@@ -225,8 +226,8 @@ def _shared_shingles(texts: pa.Array, length: int) -> np.ndarray:
 def _cell_pairs(similarity: Similarity, cell: pa.Table) -> pa.Table:
     cell, scores = _verify(similarity, cell)
     left, right = np.nonzero(np.triu(scores >= similarity.threshold))
-    node = cell["node"].to_numpy()
-    return pa.table({"doc_id": node[left], "other_id": node[right], "similarity": scores[left, right]})
+    columns = [cell["node"].take(left), cell["node"].take(right), scores[left, right]]
+    return pa.table(columns, ["doc_id", "other_id", "similarity"])
 
 
 def _cell_links(similarity: Similarity, cell: pa.Table) -> pa.Table:

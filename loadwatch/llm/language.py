@@ -93,8 +93,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     pieces, so it is near 0 for text like none of them. Ties go to the first language by code
     point. A null text, one without letters, and any text under an empty model is `und` with 0.
     """
-    kernel = partial(_identify, model)
-    return add_text_columns(docs, kernel, "lang_pred string, score double", block_bytes=_BLOCK_BYTES)
+    schema = "lang_pred string, score double"
+    return add_text_columns(docs, partial(_identify, model), schema, block_bytes=_BLOCK_BYTES)
 
 
 def _split(texts: pa.Array) -> tuple[Words, np.ndarray]:

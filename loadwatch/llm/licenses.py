@@ -3,8 +3,8 @@
 The index lists where each word stands in each template. A file's rarest licence words are looked up
 in it, and each posting says where the template would begin. Where the postings of several words
 agree, the template's key phrases are verified and the rest of its wording is scored. Words are runs
-of ASCII letters, digits and non-ASCII characters, with A-Z in lower case, so line breaks and comment
-marks do not matter.
+of ASCII letters, digits and non-ASCII characters, with A-Z in lower case, so line breaks and
+comment marks do not matter.
 """
 
 import math
@@ -80,7 +80,8 @@ def _vocabulary(templates: Sequence[Template]) -> pa.Array:
 
 def _word_numbers(words: Words, vocabulary: pa.Array) -> np.ndarray:
     """Each word's index in the vocabulary; one past its end for any other word."""
-    return pc.index_in(words.distinct, vocabulary).fill_null(len(vocabulary)).to_numpy()[words.codes]
+    numbers = pc.index_in(words.distinct, vocabulary).fill_null(len(vocabulary))
+    return numbers.to_numpy()[words.codes]
 
 
 def _presence(words: Words, numbers: np.ndarray, vocabulary: pa.Array) -> np.ndarray:

@@ -2,8 +2,8 @@
 
 A source that is to give 1.3 times its size gives every document once, and a second time with chance
 0.3. Independent draws would miss the target by the luck of a few long documents; the cube method
-keeps the chances and hits it. A source is dealt into cells of bounded size, each of which leaves two
-documents undecided at most. Those of many cells fly again together, until one cell is left to land.
+keeps the chances and hits it. A source is dealt into cells of bounded size, each of which leaves
+two documents undecided at most. Those of many cells fly again together, until one is left to land.
 """
 
 import math
@@ -107,10 +107,11 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     Rows that share an id, null included, pool their copies, and one of them stands for all.
     """
     copies = mix.groupBy("doc_id").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    rows = docs.select("doc_id", F.xxhash64("text", "source").alias("key"), F.struct("*").alias("row"))
+    key = F.xxhash64("text", "source").alias("key")
+    rows = docs.select("doc_id", key, F.struct("*").alias("row"))
     chosen = latest_row(join_groups(rows, copies, ["doc_id"]), ["doc_id"], ["key"])
     repeated = chosen.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return repeated.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    return repeated.withColumn("row", F.col("row").withField("copy", F.col("copy"))).select("row.*")
 
 
 def _fly_cell(cell: pa.Table) -> pa.Table:

@@ -1,8 +1,8 @@
 """WARC records as rows, and the files that hold them.
 
-A record is a `position` that orders it, a `head` and a `payload`. The head is the exact bytes of the
-WARC header and, if the block is an HTTP message, of the HTTP header; the payload is the rest of the
-block. Head, payload and two line ends are the record as it stands in a file.
+A record is a `position` that orders it, a `head` and a `payload`. The head is the exact bytes of
+the WARC header and, if the block is an HTTP message, of the HTTP header; the payload is the rest of
+the block. Head, payload and two line ends are the record as it stands in a file.
 """
 
 import hashlib
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -30,7 +31,8 @@ _BATCH_BYTES = 4 << 20
 _PLACE = pa.struct([("path", pa.string()), ("offset", pa.int64())])
 _RECORDS = pa.schema([("position", _PLACE), ("head", pa.binary()), ("payload", pa.binary())])
 # The digits that `conv` writes in base 32, and those of RFC 4648.
-_CONV_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -136,10 +138,15 @@ def _header(opening: str | Column, fields: dict[str, str | Column]) -> Column:
     return F.concat(F.concat_ws("\r\n", F.lit(opening), *lines), F.lit(_BLANK_LINE))
 
 
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """Spark writes paths as they are, and PyArrow wants them escaped if they have a scheme."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+
+
 def _write_files(
     folder: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    system, location = FileSystem.from_uri(folder)
+    system, location = _locate(folder)
     system.create_dir(location)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     row, number = next(rows, None), 0
@@ -159,7 +166,7 @@ def _write_files(
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        system, location = FileSystem.from_uri(path)
+        system, location = _locate(path)
         # PyArrow unzips by the file's extension, member after member.
         with io.BufferedReader(system.open_input_stream(location), 1 << 20) as stream:
             for offset, head, payload in _parse(stream, path):
