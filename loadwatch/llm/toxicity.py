@@ -1,9 +1,9 @@
 """Toxicity scores from a support vector machine on sentences, with a subsequence string kernel.
 
-Two sentences are as alike as the sum of the kernel over their pairs of words. A few hundred landmark
-words stand in for all others (the Nyström method), so a sentence's margin is a sum over its words,
-and each distinct word is compared only once per block. Before that, words lose what is not a letter
-and spaced-out letters are joined, which undoes "i.d.i.o.t" and "i d i o t".
+Two sentences are as alike as the sum of the kernel over their pairs of words. A few hundred
+landmark words stand in for all others (the Nyström method), so a sentence's margin is a sum over
+its words, and each distinct word is compared only once per block. Before that, words lose what is
+not a letter and spaced-out letters are joined, which undoes "i.d.i.o.t" and "i d i o t".
 
 A label may be on a single sentence or on a longer text. All sentences of a clean text are clean; of
 a toxic one, the sentence that looks worst is taken as the toxic one (Andrews et al., 2002).
@@ -37,8 +37,8 @@ from loadwatch.session import materialize
 _MAX_WORD_LENGTH, _MAX_SENTENCE_WORDS = 40, 30
 _BLOCK_BYTES = 8 << 20
 # A disguised copy of a training sentence counts for this much of the sentence itself.
-_DISGUISED_WEIGHT = 0.25
-_EVIDENCE = ["margin", "log_excess", "log_sentences"]
+_DISGUISED_WEIGHT = 0.5
+_EVIDENCE = ["peak", "excess", "log_sentences"]
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,8 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 6000,
-    n_landmarks: int = 320,
-    cost: float = 1.0,
+    n_landmarks: int = 256,
+    cost: float = 0.3,
     passes: int = 3,
 ) -> ToxicityModel:
     """Train on at most `max_examples` of the `labels` (`doc_id`, and `toxic` as 0 or 1).
@@ -116,16 +116,20 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> dict[str, np.ndarray]:
     filled, firsts, n_sentences = np.unique(text, return_index=True, return_counts=True)
     worst = np.lexsort((-margins, text))[firsts]
     # A clean sentence has a margin of -1 or less; whatever exceeds that adds up over the text.
+    # The evidence levels off, or blatant insults would lift the bar above the disguised ones.
     excess = np.add.reduceat(np.maximum(margins + 1, 0) ** 2, firsts)
     evidence = np.full((len(_EVIDENCE), len(texts)), np.nan)
-    evidence[:, filled] = margins[worst], np.log1p(excess), np.log(n_sentences)
+    evidence[:2, filled] = 2 * np.tanh([margins[worst] + 1, np.log1p(excess)])
+    evidence[2, filled] = np.log(n_sentences)
 
-    scores, sentences = np.zeros(len(texts)), np.full(len(texts), None)
+    scores, highest, sentences = (np.full(len(texts), blank) for blank in (0.0, np.nan, None))
+    highest[filled] = margins[worst]
     scores[filled] = sigmoid(model.calibration[:-1] @ evidence[:, filled] + model.calibration[-1])
     spelling = words.distinct.to_numpy(zero_copy_only=False)
     for row, start, end in zip(filled, starts[worst], ends[worst]):
         sentences[row] = " ".join(filter(None, spelling[words.codes[start:end]]))
-    return {"score": scores, "worst_sentence": sentences, **dict(zip(_EVIDENCE, evidence))}
+    verdict = {"score": scores, "margin": highest, "worst_sentence": sentences}
+    return verdict | dict(zip(_EVIDENCE, evidence))
 
 
 def _worst_sentences(examples: DataFrame, model: ToxicityModel) -> pa.Table:
@@ -149,7 +153,10 @@ def _count_texts_with_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _choose_landmarks(examples: DataFrame, n_landmarks: int) -> tuple[Landmarks, np.ndarray]:
-    """The words that lean most surely towards toxic texts, and by how much."""
+    """The words that lean most surely towards toxic texts, and by how much.
+
+    A third of the landmarks are instead their commonest harmless look-alikes, which lean by 0.
+    """
     counted = examples.mapInArrow(_count_texts_with_word, "word string, toxic long, clean long")
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     counts = materialize(counted.where("word != ''").groupBy("word").agg(*sums))
@@ -160,8 +167,17 @@ def _choose_landmarks(examples: DataFrame, n_landmarks: int) -> tuple[Landmarks,
     for_toxic, against = np.log(telling / usual), np.log((1 - telling) / (1 - usual))
     leaning = (F.col("toxic") * float(for_toxic) + F.col("clean") * float(against)).alias("leaning")
     ranked = counts.where("toxic > 0").select("word", leaning).orderBy(F.desc("leaning"), "word")
-    chosen = ranked.limit(n_landmarks).toArrow()
-    return Landmarks(chosen["word"].to_pylist()), np.maximum(chosen["leaning"].to_numpy(), 0)
+    chosen = ranked.limit(n_landmarks - n_landmarks // 3).toArrow().to_pydict()
+    suspects, leanings = Landmarks(chosen["word"]), np.maximum(chosen["leaning"], 0.0)
+
+    def likeness(words: pa.Array) -> dict[str, np.ndarray]:
+        return {"likeness": suspects.compare(words, leanings)}
+
+    harmless = counts.where("clean > toxic").where(~F.col("word").isin(chosen["word"]))
+    compared = add_text_columns(harmless, likeness, "likeness float", F.col("word"))
+    confusable = F.round(F.col("likeness") * F.pow("clean", 1 / 6), 2)
+    alike = compared.orderBy(confusable.desc(), "word").limit(n_landmarks // 3).toArrow()["word"]
+    return Landmarks(chosen["word"] + alike.to_pylist()), np.pad(leanings, (0, len(alike)))
 
 
 def _disguise(sentence: str) -> str:
