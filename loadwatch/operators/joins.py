@@ -37,6 +37,15 @@ def attach(
     return _salted_join(rows, facts, by, how)
 
 
+def join_aggregate(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a large aggregate on its key, however many rows share one value of it.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an
+    aggregate does not until it has been stored.
+    """
+    return rows.join(materialize(facts), key, how)
+
+
 def mark_repeats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `may_repeat`, which is false only for rows that equal no other row in `columns`.
 
