@@ -181,10 +181,11 @@ def _choose_landmarks(examples: DataFrame, n_landmarks: int) -> tuple[Landmarks,
 
 
 def _disguise(sentence: str) -> str:
-    """Slip a stray letter into every word, at a place that only the sentence decides."""
+    """Slip a stray letter into every word, or now and then drop one. The sentence decides how."""
     seed = zlib.crc32(sentence.encode())
-    cuts = [(word, 1 + seed % len(word)) for word in sentence.split()]
-    return " ".join(f"{word[:cut]}x{word[cut:]}" for word, cut in cuts)
+    added, dropped = ("x", 0) if seed % 3 else ("", 1)
+    cuts = [(word, 1 + seed // 3 % max(len(word) - 2, 1)) for word in sentence.split()]
+    return " ".join(word[:cut] + added + word[cut + dropped :] for word, cut in cuts)
 
 
 def _solve_machine(
