@@ -3,18 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwatch.operators.joins import join_aggregate
 from loadwatch.session import materialize
 
 
-def join_aggregate(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate on its key, however many rows share one value of it.
-
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an
-    aggregate does not until it has been stored.
-    """
-    return rows.join(materialize(facts), key, how)
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """From undirected links (`node`, `other`), each `node` with the smallest id it is joined to.
 

@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from loadwatch.llm.components import connected_components, join_aggregate
+from loadwatch.llm.components import connected_components
 from loadwatch.llm.texts import Words, add_text_columns, ngram_hashes, whole_text
+from loadwatch.operators.joins import join_aggregate
 from loadwatch.operators.ordered import latest_row
 from loadwatch.session import materialize
 

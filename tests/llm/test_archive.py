@@ -88,7 +88,7 @@ def test_every_record_is_a_gzip_member_of_its_own(archive, tmp_path):
             members.append(unzipper.decompress(rest))
             rest = unzipper.unused_data
     assert 1 < len(files) < sum(count for _, count in files) == len(ROWS)
-    whole = [head + body + b"\r\n\r\n" for head, body in tuples(archive.records(), "head", "payload")]
+    whole = [head + payload + b"\r\n\r\n" for _, head, payload in tuples(archive.records())]
     assert sorted(members) == sorted(whole)
 
 
@@ -124,11 +124,12 @@ def test_a_cut_off_file_is_an_error(spark, tmp_path, kept_bytes):
 
 
 def test_digests_are_verified_on_the_way_in_and_out(spark, archive, tmp_path):
-    forged = response_records(frame(spark, PAGES, ROWS[:1]), START).withColumn("payload", F.lit(b""))
+    altered = {"payload": F.lit(b"something else")}
+    forged = response_records(frame(spark, PAGES, ROWS[:1]), START).withColumns(altered)
     with pytest.raises(Exception, match="contradicts its digest"):
         Archive(spark, str(tmp_path / "forged")).store(forged)
     archive.headers().write.parquet(str(tmp_path / "headers"))
-    archive.payloads().withColumn("payload", F.lit(b"rot")).write.parquet(str(tmp_path / "payloads"))
+    archive.payloads().withColumns(altered).write.parquet(str(tmp_path / "payloads"))
     with pytest.raises(PySparkException, match="missing or altered"):
         Archive(spark, str(tmp_path)).records().collect()
 

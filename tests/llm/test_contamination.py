@@ -22,7 +22,8 @@ def closest_by_table(pattern, text):
     for end, symbol in enumerate(text):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            replacing = before[row] + (wanted != symbol)
+            column.append(min(replacing, before[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 

@@ -35,7 +35,8 @@ def distance_by_hand(shares, others):
 @pytest.fixture(scope="module")
 def references(spark):
     texts, langs = [*CORPUS, None, " ", "unlabelled words"], [*LANGS, "ka", "blank", None]
-    return language_references(with_clashes(documents(spark, texts, lang=langs), "word", "count"), 5)
+    docs = with_clashes(documents(spark, texts, lang=langs), "word", "count")
+    return language_references(docs, common_words=5)
 
 
 def test_references_hold_each_languages_common_words(references):
@@ -46,8 +47,8 @@ def test_references_hold_each_languages_common_words(references):
 
 
 def test_counts_match_a_count_by_hand(spark, references):
-    dice = Random(1)
-    stutters = ["".join(dice.choices(["a ", "b ", "a\n", "#\n"], [9, 2, 1, 1], k=n)) for n in range(60)]
+    dice, parts = Random(1), ["a ", "b ", "a\n", "#\n"]
+    stutters = ["".join(dice.choices(parts, [9, 2, 1, 1], k=n)) for n in range(60)]
     texts = [*ODD_TEXTS, *stutters, "x\n\n \nx\n \nx\r\n", prose(1, 30_000) + " " + prose(1, 50)]
     found = by_id(check_divergence(documents(spark, texts), references))
     for number, text in enumerate(texts):

@@ -15,15 +15,15 @@ from tests.support import frame, tuples
 
 
 def corpus():
-    """A crowd of near copies, a chain, exact copies, a shared passage, and texts on the threshold."""
+    """A crowd of near copies, a chain, exact copies, a shared passage, and a pair at 0.8."""
     dice = Random(3)
     base, chain, passage, long = (words_of(dice, n) for n in (110, 400, 60, 40_000))
     crowd = [[*base[:at], f"edit{n}", *base[at + 1 :]] for n in range(50) for at in [n * 7 % 110]]
     steps = [chain[start : start + 100] for start in range(0, 300, 8)]
     quoting = [words_of(dice, 50) + passage for _ in range(15)]
     numbered = [f"w{n}" for n in range(30)]
-    on_threshold = [numbered[:12], numbered[:14], numbered[15:23], numbered[15:26]]
-    texts = [" ".join(words) for words in (*crowd, *steps, *quoting, *on_threshold, long, long[50:])]
+    at_limit = [numbered[:12], numbered[:14], numbered[15:23], numbered[15:26]]
+    texts = [" ".join(words) for words in (*crowd, *steps, *quoting, *at_limit, long, long[50:])]
     return [*texts, *texts[:3] * 4, "two words", "Two\nWORDS", "words two", *ODD_TEXTS * 2]
 
 

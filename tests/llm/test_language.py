@@ -48,7 +48,8 @@ def model(spark, vocabulary):
 
 
 def predictions(docs, model):
-    return [row[1:] for row in tuples(identify_language(docs, model), "doc_id", "lang_pred", "score")]
+    identified = identify_language(docs, model)
+    return [row[1:] for row in tuples(identified, "doc_id", "lang_pred", "score")]
 
 
 def test_held_out_texts_of_any_length_get_their_language(spark, model):

@@ -68,8 +68,8 @@ def test_sources_meet_their_targets_from_one_cell_or_three_levels(spark, n_docs,
 
 
 def test_a_document_that_outweighs_its_cell_costs_half_its_size_at_most(spark):
-    rows = [(n, "a", 10 if n else 5000) for n in range(100)]
-    mix = balanced_mix(frame(spark, SIZES, rows), frame(spark, WEIGHTS, [("a", 1)]), 0.7, cell_docs=16)
+    sizes = frame(spark, SIZES, [(n, "a", 10 if n else 5000) for n in range(100)])
+    mix = balanced_mix(sizes, frame(spark, WEIGHTS, [("a", 1)]), 0.7, cell_docs=16)
     assert sum(row["taken"] for row in records(mix)) == pytest.approx(0.7 * 5990, abs=2500)
 
 

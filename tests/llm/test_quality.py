@@ -17,8 +17,8 @@ def of_grade(seed):
 
 
 def judged(docs, model, min_grade=2):
-    graded = grade_quality(docs, model, min_grade)
-    return [row[1:] for row in tuples(graded, "doc_id", "expected_grade", "tail_probability", "kept")]
+    columns = ["doc_id", "expected_grade", "tail_probability", "kept"]
+    return [row[1:] for row in tuples(grade_quality(docs, model, min_grade), *columns)]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,9 @@ def test_repeated_rows_agree_and_clashing_columns_are_replaced(spark, model):
     assert first == second and first[2] is True
 
 
-@pytest.mark.parametrize(("ratings", "verdict"), [([], (None, 1.0, True)), ([(0, 1)], (1, 0, False))])
+@pytest.mark.parametrize(
+    ("ratings", "verdict"), [([], (None, 1.0, True)), ([(0, 1)], (1.0, 0.0, False))]
+)
 def test_fewer_than_two_grades_give_a_constant_model(spark, ratings, verdict):
     docs = documents(spark, [prose(1), junk(1)])
     assert judged(docs, fit_quality(docs, frame(spark, RATINGS, ratings))) == [verdict] * 2

@@ -50,7 +50,8 @@ def test_base_columns_match_their_sql(spark, sample_tables, query, sql):
 def test_every_page_comes_back_from_the_archive(spark, sample_tables):
     pages = stored_rows(sample_tables, "pages")
     expected = sorted((page["page_id"], len(page["html"].encode())) for page in pages)
-    assert tuples(queries.page_archive(spark, sample_tables), "page_id", "payload_bytes") == expected
+    listing = queries.page_archive(spark, sample_tables)
+    assert tuples(listing, "page_id", "payload_bytes") == expected
 
 
 def test_held_out_languages_are_recognised(result_of):

@@ -81,7 +81,8 @@ def test_disguised_insults_are_still_found(spark, model):
 
 
 def test_the_worst_sentence_is_found_at_the_end_of_a_very_long_text(spark, model):
-    docs = documents(spark, [f"{prose(1, 30_000)}\nKa idiot, dimwit buffoon!"] * 2, doc_id=[None] * 2)
+    text = f"{prose(1, 30_000)}\nKa idiot, dimwit buffoon!"
+    docs = documents(spark, [text] * 2, doc_id=[None] * 2)
     found = tuples(score_toxicity(with_clashes(docs, "score"), model), "worst_sentence", "score")
     assert [(sentence, score > 0.3) for sentence, score in found] == [
         ("ka idiot dimwit buffoon", True)
