@@ -1,9 +1,10 @@
 """Strict reading of JSON payloads with built-in expressions only.
 
-`from_json` on its own cannot validate a message: it reads `5` and `"5"` as the same text and
-ignores whatever follows the first value. Two cheap rewrites close both gaps. Every string gets a
-leading tag, so that the parsed text of a value reveals its JSON type, and the payload is wrapped
-in a list whose end marker is reached only if the payload was exactly one value.
+`from_json` on its own cannot validate a message: it reads `5` and `"5"` as the same text, rounds
+fractions to doubles, and ignores whatever follows the first value. Three cheap rewrites close these
+gaps. Every string gets a leading tag, so that the parsed text of a value reveals its JSON type.
+Fractions become strings with another tag, and so keep their text. And the payload is wrapped in a
+list whose end marker is reached only if the payload was exactly one value.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,17 +25,25 @@ Converter = Callable[[Column, DataType], Column]
 
 # A space, so it can follow every quote: it tags a string's start and is harmless after its end.
 _TAG = " "
+_NUMBER_TAG = "#"
 _END = "end"
 # Escapes are spelled out first, which leaves only the quotes that delimit strings.
 _ESCAPES = {"\\\\": r"\u005c", '\\"': r"\u0022"}
-_TAGGED_STRING = rf'"{_TAG}((?:[^"\\]++|\\.)*+")'
+# Passes over strings and plain integers, up to the next number whose text the parser would change.
+_FRAGILE_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"]*+"|(?:-?[1-9][0-9]*+|0)(?![.eE]))*+)'
+    r"(-?(?:[1-9][0-9]*+|0)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,}\]])"
+)
+_TAGGED_VALUE = rf'("){_TAG}((?:[^"\\]++|\\.)*+")|"{_NUMBER_TAG}([^"]*+)"'
+_INTEGER = r"-?[0-9]+\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
-    # The parser's own limits would make a valid message with a very long value look malformed.
+    # The parser's own limits would make a valid message with a long or deep value look malformed.
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
 }
 
 
@@ -51,6 +60,7 @@ def parse_payload(payload: str, names: Sequence[str] | None = None) -> Column:
         spelled_out = F.replace(spelled_out, F.lit(escape), F.lit(code))
     plain = F.try_validate_utf8(F.when(text.contains("\\"), spelled_out).otherwise(text))
     tagged = F.replace(plain, F.lit('"'), F.lit('"' + _TAG))
+    tagged = F.regexp_replace(tagged, _FRAGILE_NUMBER, f'$1"{_NUMBER_TAG}$2"')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END}":""}}]}}'))
     return F.from_json(wrapped, layout, _STRICT_JSON)
 
@@ -82,7 +92,7 @@ def json_type(value: Column) -> Column:
     """string, integer, float, boolean, object or array; null for a missing member or JSON null."""
     return (
         F.when(value.startswith(_TAG), "string")
-        .when(value.rlike(r"\A-?[0-9]+\z"), "integer")
+        .when(value.rlike(rf"\A{_NUMBER_TAG}?{_INTEGER}"), "integer")
         .when(value.isin("true", "false"), "boolean")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
@@ -108,12 +118,25 @@ def strict_value(value: Column, kind: DataType) -> Column:
     """The value as `kind`; null unless it has just that JSON type and fits."""
     if expected_json_type(kind) == "string":
         return string_content(value)
-    return F.when(~value.startswith(_TAG), value.try_cast(kind))
+    return F.when(~value.startswith(_TAG), _number_text(value).try_cast(kind))
 
 
 def lenient_value(value: Column, kind: DataType) -> Column:
     """As `strict_value`, except that a text column takes any other value as its JSON text."""
     if expected_json_type(kind) != "string":
         return strict_value(value, kind)
-    json_text = F.regexp_replace(value, _TAGGED_STRING, '"$1')
+    json_text = F.regexp_replace(_number_text(value), _TAGGED_VALUE, "$1$2$3")
     return F.coalesce(string_content(value), json_text)
+
+
+def repaired_value(value: Column, kind: DataType) -> Column:
+    """As `strict_value`, but a number may stand for its text, and quoted digits for an integer."""
+    if expected_json_type(kind) == "string":
+        mended = F.when(json_type(value).isin("integer", "float"), _number_text(value))
+    else:
+        mended = F.when(value.rlike(rf"\A{_TAG}{_INTEGER}"), string_content(value).try_cast(kind))
+    return F.coalesce(strict_value(value, kind), mended)
+
+
+def _number_text(value: Column) -> Column:
+    return F.ltrim(value, F.lit(_NUMBER_TAG))

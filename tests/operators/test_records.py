@@ -26,7 +26,16 @@ PAYLOADS = [
     ('{"batch_id":"a","source_record_count":true}', "a", None, "wrong_type"),
     ('{"batch_id":"a","source_record_count":2147483648}', "a", None, "wrong_type"),
     ('{"batch_id":123456789012345678901234}', "123456789012345678901234", None, "wrong_type"),
-    ('{"batch_id":1.50}', "1.5", None, "wrong_type"),
+    ('{"batch_id":1.50}', "1.50", None, "wrong_type"),
+    ('{"batch_id":120240101123456.0}', "120240101123456.0", None, "wrong_type"),
+    ('{"batch_id":12345678901234567890.5}', "12345678901234567890.5", None, "wrong_type"),
+    ('{"batch_id": 1e400 ,"source_record_count":-0}', "1e400", 0, "wrong_type"),
+    ('{"batch_id":["#1.0",-2.50E+3,{"1.0":0}]}', '["#1.0",-2.50E+3,{"1.0":0}]', None, "wrong_type"),
+    ('{"other":0.10,"batch_id":"#: 1.50,"}', "#: 1.50,", None, None),
+    ('{"deep":' + "[" * 1200 + "]" * 1200 + ',"batch_id":"a"}', "a", None, None),
+    ('{"batch_id":"a",1.5:2}', None, None, "malformed"),
+    ('{"batch_id":"a","other":01.5}', None, None, "malformed"),
+    ('{"batch_id":"a","other":1.}', None, None, "malformed"),
     ('{"batch_id":{"k":["v",1]}}', '{"k":["v",1]}', None, "wrong_type"),
     ('{"batch_id":"a","source_record_count":-2147483648}', "a", -(2**31), "negative_count"),
     ('{"batch_id":"","source_record_count":-1}', "", -1, "missing_id"),
