@@ -5,7 +5,7 @@ pool, so each grows the same forest and no model has to be collected or broadcas
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,10 @@ from loadwatch.models.forest_parts import (
     in_pool,
     is_usable,
     iso_prediction,
-    pool_rows,
     score_cutoffs,
+    with_ticket,
 )
-from loadwatch.models.isolation_trees import grow_forests, isolation_scores
+from loadwatch.models.isolation_trees import grow_forests, isolation_scores, tree_samples
 from loadwatch.operators.joins import attach
 from loadwatch.operators.quantiles import as_ratio
 from loadwatch.schemas import DOUBLE, layout
@@ -35,6 +35,7 @@ from loadwatch.settings import ForestSettings
 SHARD_ROWS = 100_000
 # Fewer rows are not worth a Python worker of their own.
 _LEAST_TASK_ROWS = 10_000
+_WHOLE_GROUP = {"_shard": 0, "_pooled": True, "_at_home": True, "_is_split": False}
 
 
 def iforest_scores(
@@ -51,25 +52,30 @@ def iforest_scores(
     `iso_pred` is -1 for scores strictly above the group's 1 - contamination quantile, else 1.
     `key` must identify a row. With `explain`, the array `credit` tells how many splits sooner than
     usual each feature got the row isolated; together they account for the whole score. The array
-    `usual` then holds the features' medians in the training pool.
+    `usual` then holds the features' medians among the rows that the trees took.
     """
-    rows, most_rows = df.where(is_usable(features)), df.count()
+    rows = with_ticket(df.where(is_usable(features)), key, settings)
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
-    large = materialize(sizes.where(F.col("_size") > min(pool_rows(settings), shard_rows)))
-    dealt = _deal(attach(rows, large, by, "left", stored=True), key, settings, shard_rows)
+    all_rows, largest = sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
+    if largest > shard_rows:
+        large = sizes.where(F.col("_size") > shard_rows)
+        dealt = _deal(attach(rows, large, by, "left"), settings, shard_rows)
+    else:
+        dealt = rows.withColumns({name: F.lit(value) for name, value in _WHOLE_GROUP.items()})
     # A fixed task count, because scoring costs far more than the rows' bytes suggest.
-    tasks = min(1 + most_rows // _LEAST_TASK_ROWS, shuffle_partitions(df.sparkSession))
+    tasks = min(1 + all_rows // _LEAST_TASK_ROWS, shuffle_partitions(df.sparkSession))
     shards = _line_up(dealt, [*by, "_shard"], tasks).withColumn("_vector", feature_vector(features))
 
     kept = shards.select(*df.columns, "_is_split").schema
     reasons = dict.fromkeys(["credit", "usual"] if explain else [], ArrayType(DOUBLE))
-    scored = shards.select(*kept.names, "_vector", "_place", "_pooled", "_at_home").mapInArrow(
+    inputs = [*kept.names, "_vector", "_ticket", "_place", "_pooled", "_at_home"]
+    scored = shards.select(*inputs).mapInArrow(
         partial(_score_shards, columns=kept.names, settings=settings, explain=explain),
         layout(kept, score=DOUBLE, _own=DOUBLE, **reasons),
     )
     # A shard's own cutoff is right only if it holds its whole group.
     cutoff = F.col("_own")
-    if most_rows > shard_rows and not large.where(F.col("_size") > shard_rows).isEmpty():
+    if largest > shard_rows:
         scored = materialize(scored)
         scored = attach(scored, score_cutoffs(scored.where("_is_split"), by, settings), by, "left")
         cutoff = F.coalesce("cutoff", cutoff)
@@ -126,14 +132,13 @@ def explain_anomalies(
     )
 
 
-def _deal(sized: DataFrame, key: Sequence[str], settings: ForestSettings, limit: int) -> DataFrame:
+def _deal(sized: DataFrame, settings: ForestSettings, limit: int) -> DataFrame:
     """Send each row to its home `_shard`, and copy pooled ones to their group's other shards."""
-    size = F.coalesce("_size", F.lit(1))
-    shards = F.ceil(size / limit)
+    shards = F.ceil(F.coalesce("_size", F.lit(1)) / limit)
     destinations = F.when(F.col("_pooled"), F.sequence(F.lit(0), shards - 1))
     return (
-        sized.withColumn("_home", F.pmod(F.xxhash64(*key), shards))
-        .withColumn("_pooled", in_pool(key, size, settings))
+        sized.withColumn("_home", F.pmod("_ticket", shards))
+        .withColumn("_pooled", F.isnull("_size") | in_pool(F.col("_size"), settings))
         .withColumn("_shard", F.explode(destinations.otherwise(F.array("_home"))))
         .withColumns({"_at_home": F.expr("_shard = _home"), "_is_split": shards > 1})
     )
@@ -180,7 +185,8 @@ def _score_shards(
         points = as_points(shards["_vector"])
         pooled, at_home = shards["_pooled"].to_numpy(), shards["_at_home"].to_numpy()
         pool = points.compress(pooled, axis=1)
-        forests = grow_forests(pool, np.bincount(shard_of[pooled]), settings)
+        lottery = shards["_ticket"].to_numpy()[pooled], np.bincount(shard_of[pooled]), settings
+        forests = grow_forests(pool, *lottery)
 
         is_new = np.diff(shard_of, prepend=-1) > 0
         is_new[1:] |= (points[:, 1:] != points[:, :-1]).any(axis=0)
@@ -192,7 +198,8 @@ def _score_shards(
         cutoffs = _per_shard(scores, home, 1 - settings.contamination)
         added = {"score": scores, "_own": cutoffs[home]}
         if explain:
-            medians = np.array([_per_shard(values, shard_of[pooled], 0.5) for values in pool])
+            taken = reduce(np.logical_or, tree_samples(*lottery))
+            medians = np.array([_per_shard(v[taken], shard_of[pooled][taken], 0.5) for v in pool])
             added["credit"] = _as_vectors(credit[:, own] / settings.trees)
             added["usual"] = _as_vectors(medians[:, home])
         kept = {name: shards[name].filter(at_home) for name in columns}

@@ -1,8 +1,9 @@
 """What both kinds of isolation forest share: usable rows, the training pool and the verdict.
 
-A tree sees only a few hundred rows, so fitting is cheap and scoring is the real work. A large
-group draws its trees' rows from a hash-chosen pool of bounded size, and every row is then scored.
-Results depend on the data and the seed, never on row order or partitioning.
+A tree sees only a few hundred rows, so fitting is cheap and scoring is the real work. In a group of
+any size, each tree takes the rows whose keys hash lowest for that tree. Rows that no tree would
+take can be left out of the pool beforehand, which saves work and changes nothing. Results depend on
+the data and the seed, never on row order or partitioning.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwatch.functions.stats import holds, is_finite
+from loadwatch.models.isolation_trees import LOT_RANGE, TICKET_BITS, lot_factors
 from loadwatch.operators.quantiles import quantiles
 from loadwatch.settings import ForestSettings
 
@@ -43,15 +45,22 @@ def as_points(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).T.copy()
 
 
-def pool_rows(settings: ForestSettings) -> int:
-    """Enough rows that the trees' subsamples overlap little, and never too few for one."""
-    return max(settings.trees * settings.sample_size, 2 * settings.sample_size + 1000)
+def with_ticket(df: DataFrame, key: Sequence[str], settings: ForestSettings) -> DataFrame:
+    """Add the `_ticket` from which every tree draws the row's lot."""
+    return df.withColumn("_ticket", F.xxhash64(F.lit(settings.seed), *key))
 
 
-def in_pool(key: Sequence[str], group_size: Column, settings: ForestSettings) -> Column:
-    """True for about `pool_rows` of a group's rows, or for all of a smaller group's."""
-    ticket = F.try_mod(F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), *key), 1), group_size)
-    return holds(ticket < pool_rows(settings))
+def in_pool(group_size: Column, settings: ForestSettings) -> Column:
+    """Whether any tree may take the row. However large the group, that is some hundreds per tree.
+
+    The bar lies ten deviations above a tree's need, so the odds that it keeps too few are 1e-20.
+    """
+    ample = settings.sample_size + 10 * settings.sample_size**0.5 + 50
+    bar = F.try_divide(F.lit(LOT_RANGE * ample), group_size)
+    high = F.shiftrightunsigned("_ticket", 64 - TICKET_BITS)
+    low = F.col("_ticket").bitwiseAND(2**TICKET_BITS - 1)
+    factors = F.from_json(F.lit(str(lot_factors(settings).tolist())), "array<array<bigint>>")
+    return holds(F.exists(factors, lambda own: (high * own[0] + low * own[1]) % LOT_RANGE < bar))
 
 
 def score_cutoffs(scored: DataFrame, by: Sequence[str], settings: ForestSettings) -> DataFrame:

@@ -12,6 +12,9 @@ import numpy as np
 
 from loadwatch.settings import ForestSettings
 
+# A row's lot for a tree mixes these many high and low bits of its ticket, modulo this prime.
+TICKET_BITS, LOT_RANGE = 30, 2**31 - 1
+
 
 class Trees(NamedTuple):
     """One tree per group as parallel node arrays; node g is the root of group g.
@@ -32,21 +35,36 @@ def expected_depth(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 2, 2 * harmonic - 2 * (sizes - 1) / sizes, sizes - 1)
 
 
-def grow_forests(
-    points: np.ndarray, sizes: np.ndarray, settings: ForestSettings
-) -> Iterator[Trees]:
-    """Tree after tree for consecutive groups of `sizes` points, each from a fresh subsample."""
-    starts = np.cumsum(sizes) - sizes
+def lot_factors(settings: ForestSettings) -> np.ndarray:
+    """For each tree, the two factors that turn a row's ticket into its lot."""
+    return np.random.default_rng(settings.seed).integers(1, LOT_RANGE, (settings.trees, 2))
+
+
+def tree_samples(
+    tickets: np.ndarray, sizes: np.ndarray, settings: ForestSettings
+) -> Iterator[np.ndarray]:
+    """For each tree, a mask of the `sample_size` rows per group that drew its lowest lots."""
+    high = (tickets.view(np.uint64) >> (64 - TICKET_BITS)).view(np.int64)
+    low, starts = tickets % 2**TICKET_BITS, np.cumsum(sizes) - sizes
     oversized = sizes > settings.sample_size
-    for number in range(settings.trees):
-        for_rows, for_splits = np.random.SeedSequence([settings.seed, number]).spawn(2)
+    for high_factor, low_factor in lot_factors(settings):
         chosen = np.repeat(~oversized, sizes)
         for start, size in zip(starts[oversized], sizes[oversized], strict=True):
-            sampler = np.random.default_rng(for_rows)
-            chosen[start + sampler.choice(size, settings.sample_size, replace=False)] = True
-        draws = np.random.default_rng(for_splits).random((2, 2 * settings.sample_size))
-        sample = points.compress(chosen, axis=1)
-        yield _grow(sample, np.minimum(sizes, settings.sample_size), draws)
+            rows = slice(start, start + size)
+            lots = (high[rows] * high_factor + low[rows] * low_factor) % LOT_RANGE
+            lowest = np.argpartition(lots * size + np.arange(size), settings.sample_size)
+            chosen[start + lowest[: settings.sample_size]] = True
+        yield chosen
+
+
+def grow_forests(
+    points: np.ndarray, tickets: np.ndarray, sizes: np.ndarray, settings: ForestSettings
+) -> Iterator[Trees]:
+    """Tree after tree for consecutive groups of `sizes` points, each from its `tree_samples`."""
+    for number, chosen in enumerate(tree_samples(tickets, sizes, settings), 1):
+        draws = np.random.default_rng([settings.seed, number])
+        sample, sample_sizes = points.compress(chosen, axis=1), sizes.clip(max=settings.sample_size)
+        yield _grow(sample, sample_sizes, draws.random((2, 2 * settings.sample_size)))
 
 
 def isolation_scores(

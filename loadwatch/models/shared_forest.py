@@ -17,6 +17,7 @@ from loadwatch.models.forest_parts import (
     is_usable,
     iso_prediction,
     score_cutoffs,
+    with_ticket,
 )
 from loadwatch.models.isolation_trees import Trees, grow_forests, isolation_scores
 from loadwatch.schemas import DOUBLE, INT, layout
@@ -51,13 +52,13 @@ class ForestModel:
     ) -> "ForestModel":
         """Grow the trees from all of `df`'s usable rows; without any, the model scores nothing."""
         rows = df.where(is_usable(features))
-        pool = rows.where(in_pool(key, F.lit(rows.count()), settings))
-        vectors = pool.select(feature_vector(features)).toArrow()[0]
-        if not len(vectors):
+        pool = with_ticket(rows, key, settings).where(in_pool(F.lit(rows.count()), settings))
+        pool = pool.select(feature_vector(features).alias("vector"), "_ticket").toArrow()
+        if not len(pool):
             return cls(())
-        points = as_points(vectors)
-        in_order = points.take(np.lexsort(points), axis=1)
-        return cls(tuple(grow_forests(in_order, np.array([len(vectors)]), settings)))
+        pool = pool.take(np.lexsort(as_points(pool["vector"])))
+        points, tickets = as_points(pool["vector"]), pool["_ticket"].to_numpy()
+        return cls(tuple(grow_forests(points, tickets, np.array([len(pool)]), settings)))
 
     @property
     def can_isolate(self) -> bool:

@@ -38,6 +38,13 @@ def test_a_sharded_group_is_scored_like_a_whole_one_however_it_is_laid_out(spark
     assert sum(verdict == -1 for _, _, verdict in whole) == 150
 
 
+def test_thinning_a_large_group_before_the_shuffle_changes_no_score(spark):
+    large = spark.range(20_000).selectExpr("id", "'hot' AS name", "sin(id) AS a", "id % 97 AS b")
+    whole = scores_of(large)
+    assert scores_of(large, shard_rows=8000) == whole
+    assert tuples(fit_and_judge(large, ["a", "b"], ["id"])[1], "id", "score", "iso_pred") == whole
+
+
 def test_scores_agree_with_the_textbook_and_single_out_the_planted_point(cloud):
     found = scores_of(cloud)
     points = [row[1:] for row in tuples(cloud, "id", "a", "b")]
@@ -77,7 +84,8 @@ GROUP = st.lists(st.tuples(FINITE, FINITE), min_size=1, max_size=12)
 def test_groups_that_share_a_task_do_not_affect_each_other(groups):
     def score(some):
         points, sizes = np.concatenate(some).T.copy(), np.array([*map(len, some)])
-        forest = grow_forests(points, sizes, ForestSettings(trees=3, sample_size=8))
+        tickets = np.concatenate([np.arange(size) for size in sizes])
+        forest = grow_forests(points, tickets, sizes, ForestSettings(trees=3, sample_size=8))
         return isolation_scores(forest, points, np.repeat(np.arange(len(some)), sizes))
 
     together = score(groups)
