@@ -1,8 +1,9 @@
 """The row count to expect from an upstream table at a given time of day and weekday.
 
 Expected count = the median for that quarter of the UTC day, times a weekday factor. Both are
-medians, so the spikes that the model should find do not pull it. The band around the expectation
-comes from how far the table's own training loads strayed from it.
+medians, so the spikes that the model should find do not pull it, and both are drawn towards the
+table's overall median, the more the fewer rows they rest on. The band around the expectation comes
+from how far the table's own training loads strayed from it.
 """
 
 from datetime import timedelta
@@ -17,11 +18,13 @@ from loadwatch.operators.quantiles import quantiles
 from loadwatch.schemas import BY_TABLE, ROW_COUNT
 from loadwatch.session import materialize
 
-# Training rows that a table needs for any model, for a daily profile, and per weekday for a factor.
+# Training rows that a table needs for a model.
 MIN_ROWS = 20
-MIN_ROWS_FOR_DAILY_PROFILE = 80
-MIN_ROWS_PER_WEEKDAY = 10
 
+# A level that rests on n rows moves towards the overall median by this over n, in logarithms.
+_LEVEL_PULL = 0.9
+# A weekday factor is shrunk as if this many more rows had shown no weekly rhythm.
+_PLAIN_WEEKDAY_ROWS = 3
 _WHOLE_DAY = -1
 
 
@@ -31,24 +34,21 @@ def fit_volume_model(training: DataFrame, time: str, coverage: float = 0.9) -> D
     rows = materialize(rows)
 
     spans = rows.withColumn("quarter", F.explode(F.array("quarter", F.lit(_WHOLE_DAY))))
-    table_rows = F.max("value_count")
-    levels = F.map_filter(
-        _lookup("quarter", "level"),
-        lambda quarter, _: (quarter == _WHOLE_DAY) | (table_rows >= MIN_ROWS_FOR_DAILY_PROFILE),
-    )
+    medians = _lookup("quarter", F.struct("level", "value_count"))
     model = materialize(
         quantiles(spans, ROW_COUNT, [*BY_TABLE, "quarter"], {"level": 0.5})
         .groupBy(*BY_TABLE)
-        .agg(table_rows.alias("training_rows"), levels.alias("levels"))
+        .agg(F.max("value_count").alias("training_rows"), medians.alias("levels"))
         .where(F.col("training_rows") >= MIN_ROWS)
+        .withColumn("levels", F.transform_values("levels", lambda _, median: _pulled(median)))
     )
 
     ratios = _ratios(rows, model, _level())
+    trust = F.col("value_count") / (F.col("value_count") + _PLAIN_WEEKDAY_ROWS)
     factors = (
         quantiles(ratios, "ratio", [*BY_TABLE, "weekday"], {"factor": 0.5})
-        .where(F.col("value_count") >= MIN_ROWS_PER_WEEKDAY)
         .groupBy(*BY_TABLE)
-        .agg(_lookup("weekday", "factor").alias("factors"))
+        .agg(_lookup("weekday", F.pow("factor", trust)).alias("factors"))
     )
     model = materialize(join_groups(model, factors, BY_TABLE, "left"))
 
@@ -86,7 +86,14 @@ def _calendar(time: str) -> list[Column]:
     return [quarter.alias("quarter"), F.weekday(utc_date(time)).alias("weekday")]
 
 
-def _lookup(key: str, value: str) -> Column:
+def _pulled(median: Column) -> Column:
+    """The value nearest to the table's overall median that a quarter's median may move to."""
+    overall = F.col("levels")[_WHOLE_DAY]["level"]
+    reach = F.exp(_LEVEL_PULL / median["value_count"])
+    return F.least(F.greatest(overall, median["level"] / reach), median["level"] * reach)
+
+
+def _lookup(key: str, value: Column) -> Column:
     return F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, value))))
 
 

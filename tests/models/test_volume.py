@@ -26,3 +26,15 @@ def test_daily_and_weekly_rhythms_are_learned_despite_spikes(spark):
         assert row["expected_count"] == pytest.approx(usual_count(row["ingested_at"]), rel=0.07)
     assert all(row["flagged"] for row in known if row["row_id"] % 50 == 0)
     assert sum(row["flagged"] for row in known) < 0.15 * len(known)
+
+
+def test_a_daily_rhythm_is_trusted_gradually(spark):
+    sizes = [20, 40, 76, 80, 400]
+    rows = [
+        load(n, 500 if n % 4 else 100, table=f"{size:03}", time=at(hours=n % 4 * 6))
+        for size in sizes
+        for n in range(size)
+    ]
+    model = fit_volume_model(load_frame(spark, rows), "ingested_at").orderBy("table_name")
+    at_night = [dict(row["levels"])[0] for row in records(model)]
+    assert at_night == sorted(at_night, reverse=True) and 100 < at_night[-1] < at_night[0] < 125
