@@ -4,15 +4,13 @@ Each pass removes every value more than a threshold of deviations from the mean
 Equal values leave together, so the passes run on each group's histogram, not on its rows.
 """
 
-import math
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from functools import partial, reduce
-from itertools import accumulate
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwatch.functions.evaluation import bind
 from loadwatch.functions.stats import NOISE
 from loadwatch.operators import moments
 from loadwatch.operators.joins import attach
@@ -68,11 +66,8 @@ def _clip_across_tasks(
     """One aggregation per pass, over the values that are left in the unfinished groups."""
     sums = [column.alias(name) for name, column in moments.power_sums(value, "copies").items()]
     extremes = [F.min(value).alias("least"), F.max(value).alias("most")]
-    centre, margin = F.col("moments.centre").cast("long"), reach * moments.deviation()
-    kept = {
-        "low": F.greatest("least", centre + F.ceil(F.col("moments.offset") - margin)),
-        "high": F.least("most", centre + F.floor(F.col("moments.offset") + margin)),
-    }
+    low, high = _within_reach(F.col("moments"), reach)
+    kept = {"low": F.greatest("least", low), "high": F.least("most", high)}
     remaining, steps = histogram, []
     for number in range(1, max_passes + 1):
         step = materialize(
@@ -94,29 +89,50 @@ def _clip_across_tasks(
 def _clip_within_tasks(
     histogram: DataFrame, value: str, by: Sequence[str], reach: float, max_passes: int
 ) -> DataFrame:
-    bars = F.sort_array(F.collect_list(F.struct(F.col(value).alias("value"), "copies")))
-    clip = F.udf(partial(_passes, reach=reach, max_passes=max_passes), _PASSES, useArrow=True)
-    grouped = histogram.groupBy(*by).agg(bars.alias("bars"))
-    return grouped.select(*by, clip("bars.value", "bars.copies").alias("passes"))
-
-
-def _passes(values: list[int], copies: list[int], reach: float, max_passes: int) -> list[tuple]:
-    """The passes over one sorted histogram. What is left is a range, so prefix sums describe it."""
-    bars = [(int(value), int(count)) for value, count in zip(values, copies, strict=True)]
-    prefixes = [
-        list(accumulate((count * value**power for value, count in bars), initial=0))
-        for power in range(3)
-    ]
-    start, stop, passes = 0, len(bars), []
-    while start < stop and len(passes) < max_passes:
-        n, total, squares = (prefix[stop] - prefix[start] for prefix in prefixes)
-        centre = round(total / n)
-        offset, deviation = (total - centre * n) / n, math.sqrt(n * squares - total**2) / n
-        low = centre + math.ceil(offset - reach * deviation)
-        high = centre + math.floor(offset + reach * deviation)
-        kept = bisect_left(values, low, start, stop), bisect_right(values, high, start, stop)
-        if kept == (start, stop):
-            break
-        passes.append((len(passes) + 1, low, high, (n, float(centre), offset, deviation)))
-        start, stop = kept
-    return passes
+    """All passes as one fold over each group's histogram. A finished group has no bars left."""
+
+    def next_pass(state: Column, number: Column) -> Column:
+        def describe(found: Column) -> Column:
+            return F.array(F.struct(number, *_within_reach(found, reach), found)).cast(_PASSES)
+
+        def apply(step: Column) -> Column:
+            def stays(bar: Column) -> Column:
+                return bar["value"].between(step[0]["low"], step[0]["high"])
+
+            finished = state.withField("bars", F.slice(state["bars"], 1, 0))
+            clipped = _state(F.filter(state["bars"], stays), F.concat(state["passes"], step))
+            return F.when(F.forall(state["bars"], stays), finished).otherwise(clipped)
+
+        advanced = bind(bind(_histogram_moments(state["bars"]), describe), apply)
+        return F.when(F.size(state["bars"]) > 1, advanced).otherwise(state)
+
+    bars = F.collect_list(F.struct(F.col(value).cast("long").alias("value"), "copies"))
+    grouped = histogram.groupBy(*by).agg(bars.alias("bars"), F.sum("copies").alias("n"))
+    start = _state(F.col("bars"), F.array().cast(_PASSES))
+    folded = F.aggregate(F.sequence(F.lit(1), F.lit(max_passes)), start, next_pass)
+    # Among n values, none lies more than sqrt(n - 1) deviations from their mean.
+    return grouped.where(F.col("n") - 1 > reach**2).select(*by, folded["passes"].alias("passes"))
+
+
+def _state(bars: Column, passes: Column) -> Column:
+    return F.struct(bars.alias("bars"), passes.alias("passes"))
+
+
+def _histogram_moments(bars: Column) -> Column:
+    exact = "decimal(38,0)"
+
+    def add(sums: Column, bar: Column) -> Column:
+        copies, value = bar["copies"].cast(exact), bar["value"]
+        powers = F.lit(1), value, value * value
+        return F.array(*[sums[n] + copies * power for n, power in enumerate(powers)])
+
+    def finish(sums: Column) -> Column:
+        return moments.moments_of_sums(sums[0].cast("long"), sums[1], sums[2])
+
+    return F.aggregate(bars, F.lit([0, 0, 0]).cast(f"array<{exact}>"), add, finish)
+
+
+def _within_reach(found: Column, reach: float) -> tuple[Column, Column]:
+    """The least and greatest whole number at most `reach` deviations from the moments' mean."""
+    centre, margin = found["centre"].cast("long"), reach * found["deviation"]
+    return centre + F.ceil(found["offset"] - margin), centre + F.floor(found["offset"] + margin)

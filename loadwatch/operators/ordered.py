@@ -122,12 +122,15 @@ class SlicedWindow:
             return df
         as_json = f"[{','.join(position for _, position in self._cuts)}]"
         cuts = F.from_json(F.lit(as_json), ArrayType(self._position_type))
-        start = {"_position": F.when(self._is_heavy(), self._position), SLICE: F.lit(0)}
-        searching, number = df.withColumns(start), F.col(SLICE)
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            is_behind = F.get(cuts, number + (2**bit - 1)) <= F.col("_position")
-            searching = searching.withColumn(SLICE, number + F.when(is_behind, 2**bit).otherwise(0))
-        return searching.drop("_position")
+
+        def advance(number: Column, stride: Column) -> Column:
+            is_behind = F.get(cuts, number + stride - 1) <= F.col("_position")
+            return F.when(is_behind, number + stride).otherwise(number)
+
+        strides = F.lit([2**bit for bit in reversed(range(len(self._cuts).bit_length()))])
+        found = F.when(F.isnull("_position"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+        placed = df.withColumn("_position", F.when(self._is_heavy(), self._position))
+        return placed.withColumn(SLICE, found).drop("_position")
 
     def join_slices(
         self, sliced: DataFrame, per_slice: DataFrame, columns: Mapping[str, Column]
@@ -169,10 +172,17 @@ class SlicedWindow:
 def trailing_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
     """The last `n` rows of each group, with `recency` counting from 1 for the very last.
 
-    Spark applies the limit in every input task, so a hot group is thinned before the shuffle.
+    Spark applies the limit in every input task, so a hot group is thinned before the shuffle. For
+    an `n` beyond which it does not, a first window within each input task does the thinning.
     """
-    newest_first = Window.partitionBy(*by).orderBy(*[F.desc(name) for name in order])
-    return df.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= n)
+
+    def last_of(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        recency = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, order)))
+        return rows.withColumn("recency", recency).where(F.col("recency") <= n)
+
+    if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = last_of(df.withColumn("_task", F.spark_partition_id()), [*by, "_task"]).drop("_task")
+    return last_of(df, by)
 
 
 def latest_row(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.util import PythonEvalType
 
 from loadwatch.plans.index import all_plans
+from loadwatch.session import session_settings
 from tests.support import physical_plan
 
 ORDERED = [
@@ -47,3 +49,16 @@ def test_ordered_work_is_sliced_and_stays_in_the_jvm(plan_of, name):
     plan = plan_of(name)
     assert re.search(r"hashpartitioning\([^\n]*_slice", plan)
     assert not re.search("Cartesian|NestedLoop|Python|MapInArrow", plan)
+
+
+@pytest.mark.parametrize("name", ["zscore_iterative_clipping", "metric_change_points"])
+def test_no_group_costs_a_python_call_of_its_own(plan_of, name):
+    plan, per_batch = plan_of(name), rf"(?m)pythonUDF.*, {PythonEvalType.SQL_SCALAR_ARROW_UDF}$"
+    assert count_of(r"\w*Python", plan) == len(re.findall(per_batch, plan))
+
+
+@pytest.mark.usefixtures("slicing")
+def test_a_sliced_plan_holds_its_cuts_only_once_per_scan(spark, plan_of):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        plan = plan_of("zscore_rolling")
+    assert 0 < len(re.findall(r"\[\[-?\d{10}", plan)) <= count_of("Scan", plan)
