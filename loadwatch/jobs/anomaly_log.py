@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwatch.functions.times import utc_date
@@ -24,7 +24,7 @@ def backfill_anomalies(
     last_day: date = date.max,
 ) -> None:
     """Replace the log's entries for the micro-batches committed from `first_day` to `last_day`."""
-    in_range = F.col("log_date").between(F.lit(first_day.isoformat()), F.lit(last_day.isoformat()))
+    in_range = f"log_date BETWEEN DATE '{first_day.isoformat()}' AND DATE '{last_day.isoformat()}'"
     commits = loads.groupBy("micro_batch_id").agg(utc_date(F.max("ingested_at")).alias("log_date"))
     commits = materialize(commits.where(in_range))
     # Micro-batch ids grow with time, so this plain range lets the scan skip the other days' files.
@@ -32,17 +32,4 @@ def backfill_anomalies(
     found = detect_anomalies(loads.where(F.col("micro_batch_id").between(first, last)), settings)
     used = {"window_n": F.lit(settings.window_n), "z_threshold": F.lit(float(settings.z_threshold))}
     entries = attach(found, commits, BY_MICRO_BATCH, stored=True).withColumns(used)
-    if log.exists(loads.sparkSession):
-        entries = _covering(log.read(loads.sparkSession, DAILY_LOG).where(in_range), entries)
-    log.replace_partitions(entries, "log_date")
-
-
-def read_daily_log(spark: SparkSession, log: Table) -> DataFrame:
-    return log.read_or_empty(spark, DAILY_LOG).where("anomaly_type IS NOT NULL")
-
-
-def _covering(old: DataFrame, new: DataFrame) -> DataFrame:
-    """A day is overwritten only if it gets a row, so one that has lost all entries gets a blank."""
-    new = materialize(new)
-    emptied = old.select("log_date").distinct().subtract(new.select("log_date").distinct())
-    return new.unionByName(emptied, allowMissingColumns=True)
+    log.replace_where(entries, "log_date", in_range)

@@ -1,7 +1,7 @@
 """Tables derived from the load table and kept current from new arrivals alone.
 
-Increments must be merged in `ingested_at` order. Each stored row remembers the latest commit that
-it includes, so merging an increment a second time changes nothing.
+Increments are numbered, and must be merged in that order. Each stored row remembers the latest
+increment that it includes, so merging one a second time changes nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -37,11 +37,11 @@ def increments(df: DataFrame, order: str, cuts: Sequence[datetime | float]) -> I
 
 
 def write_typed_loads(loads: DataFrame, typed: Table) -> None:
-    """Write the loads with real timestamps, by day. A rerun renews each day that it covers."""
-    typed.replace_partitions(typed_loads(loads), "load_date")
+    """Write the loads with real timestamps, by day. A rerun replaces the whole table."""
+    typed.replace_where(typed_loads(loads), "load_date")
 
 
-def merge_load_outcomes(increment: DataFrame, outcomes: Table) -> None:
+def merge_load_outcomes(increment: DataFrame, number: int, outcomes: Table) -> None:
     """Fold resent and retried records into one row per load, which shows its latest outcome.
 
     The table is laid out by the day inside the batch id, so an increment rewrites only a few days.
@@ -54,7 +54,7 @@ def merge_load_outcomes(increment: DataFrame, outcomes: Table) -> None:
             F.max("row_id").alias("last_row_id"),
             latest.alias("latest"),
             F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("merged_through"),
+            F.lit(number).cast("long").alias("merged_through"),
             F.count("*").alias("deliveries"),
             (F.count_if(has_failed()) > 0).alias("ever_failed"),
         )
@@ -69,13 +69,13 @@ def _fold_outcome(old: Column, new: Column) -> dict[str, Column]:
     shown = ("last_row_id", "process_status", ROW_COUNT, "load_timestamp")
     return {
         **{name: latest[name] for name in shown},
-        "first_ingested_at": old["first_ingested_at"],
+        "first_ingested_at": F.least(old["first_ingested_at"], new["first_ingested_at"]),
         "deliveries": old["deliveries"] + new["deliveries"],
         "ever_failed": old["ever_failed"] | new["ever_failed"],
     }
 
 
-def merge_daily_profile(increment: DataFrame, profile: Table) -> None:
+def merge_daily_profile(increment: DataFrame, number: int, profile: Table) -> None:
     """Add loads to the row-count statistics of their table and their own day, however late."""
     sums = [column.alias(name) for name, column in moments.power_sums(ROW_COUNT).items()]
     changes = (
@@ -85,7 +85,7 @@ def merge_daily_profile(increment: DataFrame, profile: Table) -> None:
             F.count("*").alias("load_count"),
             F.min(ROW_COUNT).alias("min_count"),
             F.max(ROW_COUNT).alias("max_count"),
-            F.max("ingested_at").alias("merged_through"),
+            F.lit(number).cast("long").alias("merged_through"),
             *sums,
         )
     )

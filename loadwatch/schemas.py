@@ -54,6 +54,12 @@ ARRIVAL = layout(topic_partition=LONG, log_offset=LONG, micro_batch_id=LONG, ing
 INGESTED = layout(ARRIVAL, LOAD_RECORD)
 QUARANTINE = layout(MESSAGES, reject_reason=TEXT)
 
+# What became of each quarantined message: its repaired record, or why it stays rejected.
+REPAIRS = layout(
+    layout(topic_partition=LONG, log_offset=LONG, reject_reason=TEXT, remaining_reason=TEXT),
+    LOAD_RECORD,
+)
+
 # Finished loads that wait to be published.
 LOAD_RUNS = layout(
     batch_index=LONG,
@@ -83,6 +89,12 @@ _ANOMALY_FIELDS = layout(
 ANOMALIES = layout(layout(row_id=LONG), _ANOMALY_FIELDS)
 INGESTED_ANOMALIES = layout(layout(topic_partition=LONG, log_offset=LONG), _ANOMALY_FIELDS)
 
+
+def handover_layout(anomalies: StructType) -> StructType:
+    """Anomalies on their way to alerting. Of a micro-batch, the greatest `judgement` counts."""
+    return layout(anomalies, judgement=LONG)
+
+
 # The alert log: one row per micro-batch with anomalies, whether or not the throttle let it out.
 ALERTS = layout(
     micro_batch_id=LONG,

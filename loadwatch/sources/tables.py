@@ -4,8 +4,10 @@ Parquet is the default format. With `format="delta"` and that connector on the c
 same calls become Delta transactions.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from loadwatch.operators.joins import join_groups
+from loadwatch.schemas import TEXT, layout
 from loadwatch.session import cached, session_settings, shared_folder
 from loadwatch.sources import files
 
@@ -21,8 +25,10 @@ DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
 }
-# In file formats, each run of `append_once` has a subfolder named by this column.
+# In file formats, each `append_once` and `put` has a subfolder named by this column.
 WRITE_ID = "write_id"
+# Readers skip this subfolder, which holds the new rows of a rewrite until all are in place.
+_PENDING = "_pending"
 
 # Given the stored row and the incoming row as structs, the columns that need more than replacing.
 Combine = Callable[[Column, Column], Mapping[str, Column]]
@@ -54,13 +60,10 @@ class Table:
 
     def read_or_empty(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """As `read`, for a table that comes into being only with its first row."""
-        if self.exists(spark):
-            return self.read(spark, schema)
-        fields = _as_struct(schema).fields
-        return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+        return self.read(spark, schema) if self.exists(spark) else _no_rows(spark, schema)
 
     def follow(self, spark: SparkSession, schema: StructType | str, **options: str) -> DataFrame:
-        """The table's past and future appends as a stream."""
+        """The table's past and future appends as a stream. It must get no other kind of write."""
         if not self.exists(spark):
             raise FileNotFoundError(f"no table at {self.path}; start the job that writes it first")
         reader = spark.readStream.format(self.format).options(**options)
@@ -90,17 +93,101 @@ class Table:
             output = output.options(txnAppId=writer, txnVersion=version, mergeSchema=True)
             output.mode("append").save(self.path)
             return
-        target = f"{self.path}/{WRITE_ID}={writer}_{version}"
+        target = self._folder_of(f"{writer}_{version}")
         if not files.exists(spark, target):
             staged = f"{self.path}/_staged-{uuid4().hex}"
             output.save(staged)
             files.publish_folder(spark, staged, target)
 
-    def replace_partitions(self, df: DataFrame, partition: str) -> None:
-        """Overwrite the partitions for which `df` has rows, and leave all others alone."""
-        output = df.hint("rebalance", partition).write.format(self.format).partitionBy(partition)
+    def put(self, df: DataFrame, write_id: str, part: str | None = None) -> None:
+        """Store `df` in place of whatever was put under the same id before.
+
+        A column `part` divides the rows into the writes `<write_id>_<part>`, and is not stored.
+        """
+        if self.format == "delta":
+            named = (df.drop(part) if part else df).withColumn(WRITE_ID, F.lit(write_id))
+            options = {"replaceWhere": f"{WRITE_ID} = '{write_id}'", "mergeSchema": True}
+            named.write.save(self.path, self.format, "overwrite", **options)
+        elif part:
+            named = df.withColumn(WRITE_ID, F.concat_ws("_", F.lit(write_id), part))
+            self.replace_partitions(named.drop(part), WRITE_ID)
+        else:
+            df.write.save(self._folder_of(write_id), self.format, "overwrite")
+
+    def withdraw(self, keys: DataFrame, write_ids: Sequence[str] | None = None) -> None:
+        """Take out the rows that equal one of `keys` in its columns.
+
+        Only the writes that hold such rows are rewritten. Naming them spares a search of the table.
+        """
+        spark, key = keys.sparkSession, keys.columns
+        if not self.exists(spark):
+            return
+        if self.format == "delta":
+            same = " AND ".join(f"old.{name} <=> gone.{name}" for name in key)
+            statement = f"MERGE INTO delta.`{self.path}` old USING {{keys}} gone ON {same}"
+            spark.sql(f"{statement} WHEN MATCHED THEN DELETE", keys=keys)
+            return
+        self.finish_rewrite(spark, WRITE_ID)
+        if write_ids is None:
+            stored = self.read(spark, layout(keys.schema, **{WRITE_ID: TEXT}))
+            holders = join_groups(stored, keys, key, "semi").select(WRITE_ID).distinct()
+            write_ids = [write_id for (write_id,) in holders.collect()]
+        folders = [path for path in map(self._folder_of, write_ids) if files.exists(spark, path)]
+        if folders:
+            held = spark.read.load(folders, self.format, basePath=self.path, mergeSchema=True)
+            with self._emptying(held, WRITE_ID):
+                self.rewrite(join_groups(held, keys, key, "anti"), WRITE_ID)
+
+    def replace_partitions(
+        self, df: DataFrame, partition: str, task: Column | None = None, file_rows: int = 0
+    ) -> None:
+        """Overwrite the partitions for which `df` has rows, and leave all others alone.
+
+        Spark sizes the files, unless `task` says which of a partition's rows to write together.
+        A `file_rows` above 0 limits the rows of a file.
+        """
+        dealt = df.hint("rebalance", partition) if task is None else df.repartition(partition, task)
+        options = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": file_rows}
         with session_settings(df.sparkSession, _SPREAD_FILES):
-            output.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+            dealt.write.save(self.path, self.format, "overwrite", partition, **options)
+
+    def replace_where(self, df: DataFrame, partition: str, condition: str = "true") -> None:
+        """Make `df` all that the partitions which meet `condition` hold, by default the table."""
+        if not self.exists(df.sparkSession):
+            self.replace_partitions(df, partition)
+        elif self.format == "delta":
+            df.write.save(self.path, self.format, "overwrite", partition, replaceWhere=condition)
+        else:
+            with self._emptying(self.read(df.sparkSession, df.schema).where(condition), partition):
+                self.replace_partitions(df, partition)
+
+    def rewrite(
+        self, df: DataFrame, partition: str, task: Column | None = None, file_rows: int = 0
+    ) -> None:
+        """As `replace_partitions`, for rows that derive from the very partitions they replace.
+
+        Spark swaps a partition by deleting it and moving the new one in. The rows are therefore
+        stored aside until the swap is over. Call `finish_rewrite` before reading them.
+        """
+        if self.format == "delta":
+            self.replace_partitions(df, partition, task, file_rows)
+            return
+        spark = df.sparkSession
+        staged, pending = f"{self.path}/_staged-{uuid4().hex}", f"{self.path}/{_PENDING}"
+        df.write.parquet(f"{staged}/rows")
+        files.publish_folder(spark, staged, pending)
+        kept_aside = spark.read.schema(df.schema).parquet(f"{pending}/rows")
+        self.replace_partitions(kept_aside, partition, task, file_rows)
+        # One rename ends the rewrite, so that a half-removed folder is never taken for a whole one.
+        files.publish_folder(spark, pending, staged)
+        files.remove_own_folder(spark, staged)
+
+    def finish_rewrite(self, spark: SparkSession, partition: str) -> None:
+        """Complete a `rewrite` that broke off, if there is one. Its rows stay in `_recovered-*`."""
+        pending = f"{self.path}/{_PENDING}"
+        if files.exists(spark, pending):
+            self.replace_partitions(spark.read.parquet(f"{pending}/rows"), partition)
+            files.publish_folder(spark, pending, f"{self.path}/_recovered-{uuid4().hex}")
 
     def merge(
         self,
@@ -119,6 +206,7 @@ class Table:
         if not self.exists(changes.sparkSession):
             self.replace_partitions(changes, partition)
             return
+        self.finish_rewrite(changes.sparkSession, partition)
         with cached(changes):
             # As text, because very old dates do not survive the trip through Python.
             named = changes.select(F.col(partition).cast("string")).distinct()
@@ -130,7 +218,22 @@ class Table:
                 is_touched |= F.isnull(partition)
             stored = self.read(changes.sparkSession, changes.schema).where(is_touched)
             merged = _merge_rows(stored, changes, [*key, partition], version, combine)
-            self.replace_partitions(merged, partition)
+            self.rewrite(merged, partition)
+
+    @contextmanager
+    def _emptying(self, old_rows: DataFrame, partition: str) -> Iterator[None]:
+        """Afterwards, empty those partitions of `old_rows` that the block has not overwritten."""
+        witnesses = old_rows.groupBy(partition).agg(F.min("_metadata.file_path").alias("path"))
+        paths = [unquote(path) for (path,) in witnesses.select("path").collect()]
+        yield
+        nothing = _no_rows(old_rows.sparkSession, old_rows.drop(partition).schema)
+        for path in paths:
+            folder = path.split("/")[-2]
+            if folder.startswith(f"{partition}=") and files.exists(old_rows.sparkSession, path):
+                nothing.write.save(f"{self.path}/{folder}", self.format, "overwrite")
+
+    def _folder_of(self, write_id: str) -> str:
+        return f"{self.path}/{WRITE_ID}={write_id}"
 
     def _load(
         self, reader: DataFrameReader | DataStreamReader, schema: StructType | str | None
@@ -172,6 +275,11 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    fields = _as_struct(schema).fields
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def _merge_rows(
     stored: DataFrame, changes: DataFrame, key: Sequence[str], version: str, combine: Combine | None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from loadwatch.jobs import load_tables
 from loadwatch.jobs.alerting import AlertTables, send_alerts
-from loadwatch.jobs.anomaly_log import backfill_anomalies, read_daily_log
+from loadwatch.jobs.anomaly_log import backfill_anomalies
 from loadwatch.jobs.metric_log import metric_append
 from loadwatch.operators.anomalies import detect_anomalies
 from loadwatch.schemas import LOAD_TABLE, METRICS
@@ -19,12 +19,12 @@ from tests.support import at, frame, load, load_frame, tuples, values
 FIRST_DAY, SECOND_DAY = "2024-03-01-08:00:00", "2024-03-02-08:00:00"
 
 
-def test_an_increment_of_outcomes_counts_once(spark, storage):
+def test_an_increment_of_outcomes_counts_once_even_within_one_commit(spark, storage):
     outcomes = storage.table("outcomes")
     first = [load(1, status="failed", table=None, batch_id="a"), load(2, batch_id="")]
-    second = [load(3, table=None, time=at(5), batch_id="a"), load(4, time=at(5), batch_id="b")]
-    for rows in (first, second, second, first):
-        load_tables.merge_load_outcomes(load_frame(spark, rows), outcomes)
+    second = [load(3, table=None, batch_id="a"), load(4, time=at(5), batch_id="b")]
+    for number, rows in ((1, first), (2, second), (2, second), (1, first)):
+        load_tables.merge_load_outcomes(load_frame(spark, rows), number, outcomes)
     stored = outcomes.read(spark, load_tables.LOAD_OUTCOMES)
     assert tuples(stored, "batch_id", "process_status", "deliveries", "ever_failed") == [
         ("a", "success", 2, True),
@@ -36,8 +36,8 @@ def test_a_late_load_joins_the_profile_of_its_own_day(spark, storage):
     profile = storage.table("profile")
     first = [load(1, 10, table_timestamp=FIRST_DAY), load(2, None, table_timestamp=SECOND_DAY)]
     late = [load(3, 30, time=at(days=5), table_timestamp=FIRST_DAY)]
-    for rows in (first, late, late):
-        load_tables.merge_daily_profile(load_frame(spark, rows), profile)
+    for number, rows in ((1, first), (2, late), (2, late)):
+        load_tables.merge_daily_profile(load_frame(spark, rows), number, profile)
     assert tuples(load_tables.read_daily_profile(spark, profile)) == [
         ("orders", date(2024, 3, 1), 2, 0, 10, 30, 20.0, 10.0),
         ("orders", date(2024, 3, 2), 1, 1, None, None, None, None),
@@ -47,8 +47,9 @@ def test_a_late_load_joins_the_profile_of_its_own_day(spark, storage):
 def test_the_typed_table_is_replaced_and_keeps_undated_rows(spark, storage):
     typed = storage.table("typed")
     loads = load_frame(spark, [load(1, table_timestamp=FIRST_DAY), load(2, table_timestamp="?")])
-    load_tables.write_typed_loads(loads, typed)
-    load_tables.write_typed_loads(loads, typed)
+    misdated = load_frame(spark, [load(1, table_timestamp=SECOND_DAY)])
+    for version in (misdated, loads, loads):
+        load_tables.write_typed_loads(version, typed)
     assert tuples(typed.read(spark), "row_id", "load_date") == [(1, date(2024, 3, 1)), (2, None)]
     assert Path(typed.path, "load_date=2024-03-01").is_dir()
 
@@ -76,7 +77,7 @@ def test_a_backfill_adds_and_removes_entries_in_its_range_only(spark, storage):
     def rerun(day, threshold):
         settings = MonitorSettings(z_threshold=threshold)
         backfill_anomalies(loads, log, settings, at(days=day).date(), at(days=day).date())
-        return tuples(read_daily_log(spark, log), "row_id", "z_threshold")
+        return tuples(log.read(spark), "row_id", "z_threshold")
 
     backfill_anomalies(loads, log)
     assert rerun(1, 5.0) == [(9, 2.5)]

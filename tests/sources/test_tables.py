@@ -10,7 +10,7 @@ from loadwatch.session import materialize, shared_folder
 from loadwatch.sources.csv_reports import read_csv_report, write_csv_report
 from loadwatch.sources.replay import Replay
 from loadwatch.sources.tables import Storage, Table
-from tests.support import frame, tuples, values
+from tests.support import break_next_swap, frame, tuples, values
 
 
 def data_files(table):
@@ -51,6 +51,34 @@ def test_a_merge_takes_newer_versions_and_leaves_other_partitions_alone(spark, s
     assert untouched and untouched < data_files(table)
 
 
+def test_a_merge_that_died_in_its_swap_is_repeated_without_loss(spark, storage, monkeypatch):
+    table, layout = storage.table("sums"), "key string, version int, total int, part int"
+
+    def merge(*rows):
+        changes = frame(spark, layout, rows)
+        table.merge(changes, ["key"], "part", "version", lambda a, b: {"total": a.total + b.total})
+
+    merge(("a", 1, 10, 1), ("b", 1, 20, 1))
+    break_next_swap(monkeypatch)
+    with pytest.raises(OSError):
+        merge(("a", 2, 5, 1))
+    assert table.read(spark, layout).isEmpty()
+    merge(("a", 2, 5, 1))
+    assert tuples(table.read(spark), "key", "total") == [("a", 15), ("b", 20)]
+
+
+def test_withdrawing_keys_rewrites_only_the_writes_that_hold_them(spark, tmp_path):
+    table = Table(str(tmp_path / "some log"))
+    table.put(frame(spark, "id int", [(9,)]), "untouched")
+    untouched = data_files(table)
+    table.put(frame(spark, "id int, note string", [(1, "goes"), (2, "stays")]), "mixed")
+    table.put(frame(spark, "id int", [(7,)]), "emptied")
+    table.put(frame(spark, "id int", [(None,)]), "emptied")
+    table.withdraw(frame(spark, "id int", [(1,), (None,), (5,)]))
+    assert tuples(table.read(spark)) == [(2, "stays"), (9, None)]
+    assert untouched < data_files(table)
+
+
 def test_other_file_formats_work_alike(spark, tmp_path):
     table = Storage(str(tmp_path), "orc").table("log")
     table.append(spark.range(2))

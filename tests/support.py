@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from loadwatch.functions.times import utc
 from loadwatch.schemas import LOAD_TABLE, ROW_COUNT
 from loadwatch.sources.catalog import INPUT_TABLES
+from loadwatch.sources.tables import Table
 from loadwatch.streaming.triggers import AVAILABLE_NOW
 
 START = utc(2024, 3, 1)
@@ -143,6 +144,26 @@ class StreamTrial:
         self.restart()
 
 
+def rows_written_by(action, folder):
+    """How many rows the Parquet files that `action` adds under `folder` hold."""
+    before = set(Path(folder).rglob("*.parquet"))
+    action()
+    return sum(pq.read_metadata(p).num_rows for p in set(Path(folder).rglob("*.parquet")) - before)
+
+
+def break_next_swap(monkeypatch):
+    """Let the next partition swap die after the old partitions are gone, before the new are in."""
+
+    def die(table, df, partition, *_):
+        monkeypatch.undo()
+        for (value,) in df.selectExpr(f"string({partition})").distinct().collect():
+            for path in Path(table.path, f"{partition}={value}").glob("*.parquet"):
+                path.unlink()
+        raise OSError("the application died")
+
+    monkeypatch.setattr(Table, "replace_partitions", die)
+
+
 def forget_last_commit(checkpoint):
     """Leave a checkpoint as a crash does that comes after a trigger's writes, before its commit."""
     for commits in Path(checkpoint).rglob("commits"):
