@@ -72,6 +72,7 @@ def payload_validate(
     schema: StructType = LOAD_RECORD,
     rules: Mapping[str, Column] | None = None,
     payload: str = "payload",
+    convert: payloads.Converter = payloads.strict_value,
 ) -> DataFrame:
     """Add `record` and `reject_reason`, which is null for a good message.
 
@@ -92,12 +93,27 @@ def payload_validate(
         reason = reason.when(broken, name)
     return (
         _with_object(messages, payload, schema.names)
-        .withColumn("record", _record(schema, payloads.strict_value))
+        .withColumn("record", _record(schema, convert))
         .withColumn("reject_reason", reason)
         .drop("_object")
     )
 
 
+def repair_messages(quarantined: DataFrame) -> DataFrame:
+    """Validate rejected messages again, forgiving values that only have the wrong JSON type.
+
+    The result is laid out as `schemas.REPAIRS`; a message that stays rejected has no record.
+    """
+    kept_apart = quarantined.withColumnRenamed("reject_reason", "first_reason")
+    judged = payload_validate(kept_apart, convert=payloads.repaired_value).select(
+        *MESSAGE_KEY,
+        F.col("first_reason").alias("reject_reason"),
+        F.col("reject_reason").alias("remaining_reason"),
+        F.when(F.isnull("reject_reason"), F.col("record")).alias("record"),
+    )
+    return payload_flatten(judged, judged.columns[:-1])
+
+
 def daily_message_quality(messages: DataFrame) -> DataFrame:
     """Per UTC day and `outcome`, 'accepted' or a reason to reject: its messages and their share.
 

@@ -17,3 +17,12 @@ INPUT_TABLES = {
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def follow_input(
+    spark: SparkSession, data_dir: str, name: str, trigger_bytes: int = 16 << 30
+) -> DataFrame:
+    """The table's files as a stream, read where they lie, about `trigger_bytes` at a time."""
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", trigger_bytes)
+    # Written as a pattern, because a stream takes a plain path only if it is a folder.
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

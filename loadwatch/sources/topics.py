@@ -5,6 +5,7 @@ Both deliver the columns of `schemas.MESSAGES`, and both publish a column called
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from loadwatch.sources.tables import Table
 
 DEFAULT_TOPIC = "table-batches"
 
+# Spark hides options that are named like passwords in its plans and logs, but not a private key.
+HIDE_PEM_KEY = {"spark.sql.redaction.options.regex": "(?i)url|keystore[.]key"}
+
 _LOG_ENDS = "topic_partition bigint, last_offset bigint"
 
 
@@ -32,6 +36,24 @@ def mutual_tls_options(
     }
 
 
+def pem_tls_options(
+    authority: str, certificate: str, key: str, key_password: str | None = None
+) -> dict[str, str]:
+    """As `mutual_tls_options`, from three PEM files; the key in PKCS #8.
+
+    Their text travels in the options, so executors need no copy. Set `HIDE_PEM_KEY` on the session.
+    """
+    options = {
+        "kafka.security.protocol": "SSL",
+        "kafka.ssl.truststore.type": "PEM",
+        "kafka.ssl.truststore.certificates": Path(authority).read_text(),
+        "kafka.ssl.keystore.type": "PEM",
+        "kafka.ssl.keystore.certificate.chain": Path(certificate).read_text(),
+        "kafka.ssl.keystore.key": Path(key).read_text(),
+    }
+    return options | ({"kafka.ssl.key.password": key_password} if key_password else {})
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. `options` go to the connector as they are and override the defaults.
