@@ -12,10 +12,12 @@ from datetime import date
 
 from loadwatch.cli import commands
 from loadwatch.cli.watches import WATCHES
+from loadwatch.jobs.compaction import FILE_ROWS
 from loadwatch.plans.index import all_plans
 from loadwatch.settings import DriftThresholds, MonitorSettings
 from loadwatch.sources.topics import DEFAULT_TOPIC
 from loadwatch.streaming.ingest import INGEST_TRIGGER
+from loadwatch.streaming.monitor import USUAL_WAIT
 from loadwatch.streaming.triggers import AVAILABLE_NOW, DEFAULT_TRIGGER
 
 
@@ -25,18 +27,22 @@ class _Help(ArgumentDefaultsHelpFormatter, RawDescriptionHelpFormatter):
 
 def build_parser() -> ArgumentParser:
     """A parser whose result has the subcommand's function as `run`."""
-    streaming = [_storage, _trigger, _progress]
+    triggers = [_trigger, _trigger_size]
+    streaming = [_storage, *triggers, _progress]
     ingesting = [_topic, _subscription, _decoding, *streaming]
     subcommands = {
-        "publish": (commands.publish, [_topic, _format, _publishing, _trigger]),
-        "tail": (commands.tail, [_topic, _subscription, _trigger]),
+        "publish": (commands.publish, [_topic, _format, _publishing, *triggers]),
+        "tail": (commands.tail, [_topic, _subscription, *triggers]),
         "ingest": (commands.ingest, ingesting),
         "monitor": (commands.monitor, [*streaming, _loads, _load_layout, _holding, _detectors]),
-        "alert": (commands.alert, [*streaming, _load_layout, _throttle]),
+        "alert": (commands.alert, [_storage, _trigger, _progress, _load_layout, _throttle]),
         "run": (commands.run_chain, [*ingesting, _holding, _detectors, _throttle]),
         "watch": (commands.watch, [*streaming, _watching]),
         "baseline": (commands.baseline, [_storage, _split_date]),
-        "collect-metrics": (commands.collect_metrics, [_format, _metric_collection]),
+        "collect-metrics": (commands.collect_metrics, [_format, _metric_collection, *triggers]),
+        "replay-quarantine": (commands.replay, [_topic, _format, _replay]),
+        "audit": (commands.audit, [_format, _audit]),
+        "compact": (commands.compact, [_format, _compaction]),
         "drift": (commands.drift, [_format, _split_date, _drift]),
         "backfill": (commands.backfill, [_format, _backfill, _detectors]),
         "report": (commands.report, [_format, _report]),
@@ -66,7 +72,14 @@ def _topic(parser: ArgumentParser) -> None:
     where.add_argument("--topic-folder", type=_location, help="a folder that stands in for Kafka")
     parser.add_argument("--topic", default=DEFAULT_TOPIC, help="the Kafka topic")
     parser.add_argument("--topic-format", default="kafka", help="the connector that reaches it")
-    parser.add_argument(
+    security = parser.add_mutually_exclusive_group()
+    security.add_argument(
+        "--tls-pem",
+        nargs=3,
+        metavar=("CA", "CERTIFICATE", "KEY"),
+        help=f"use mutual TLS from PEM files, with any key password in ${commands.KEY_PASSWORD}",
+    )
+    security.add_argument(
         "--tls",
         nargs=2,
         metavar=("TRUSTSTORE", "KEYSTORE"),
@@ -78,6 +91,7 @@ def _topic(parser: ArgumentParser) -> None:
 
 def _subscription(parser: ArgumentParser) -> None:
     parser.add_argument("--starting-offsets", default="latest", help="where a first start begins")
+    parser.add_argument("--trigger-messages", type=int, help="most Kafka messages in one trigger")
 
 
 def _trigger(parser: ArgumentParser) -> None:
@@ -88,6 +102,12 @@ def _trigger(parser: ArgumentParser) -> None:
     )
 
 
+def _trigger_size(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--trigger-bytes", type=int, help="about how much of a table or folder one trigger reads"
+    )
+
+
 def _format(parser: ArgumentParser) -> None:
     parser.add_argument("--format", default="parquet", help="the tables' format, such as delta")
 
@@ -134,7 +154,13 @@ def _holding(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--complete",
         action="store_true",
-        help="micro-batches arrive whole, so the newest one need not wait for the next",
+        help="micro-batches arrive whole, so the newest one's alert need not wait for more rows",
+    )
+    parser.add_argument(
+        "--max-wait",
+        type=float,
+        default=USUAL_WAIT.total_seconds(),
+        help="most seconds that an alert waits for a lagging or quiet partition",
     )
 
 
@@ -167,6 +193,26 @@ def _metric_collection(parser: ArgumentParser) -> None:
     _add_location(parser, "--loads", "the load table")
     _add_location(parser, "--metrics", "the metric log to append to")
     parser.add_argument("--interval", type=int, default=30, help="seconds per reading")
+    parser.add_argument(
+        "--follow", type=_location, metavar="CHECKPOINT", help="go on collecting as the table grows"
+    )
+
+
+def _replay(parser: ArgumentParser) -> None:
+    _add_location(parser, "--quarantine", "the table of rejected messages")
+    _add_location(parser, "--repairs", "the table that tells what became of each")
+
+
+def _audit(parser: ArgumentParser) -> None:
+    _add_location(parser, "--loads", "the load table, with row ids")
+    _add_location(parser, "--violations", "the table for the offending rows")
+    _add_location(parser, "--scores", "the table for each upstream table's scores")
+
+
+def _compaction(parser: ArgumentParser) -> None:
+    _add_location(parser, "--loads", "a load table that is laid out by ingest_date")
+    _add_day(parser, "--first-open-day", "the first day that may still get rows")
+    parser.add_argument("--file-rows", type=int, default=FILE_ROWS, help="most rows in a file")
 
 
 def _drift(parser: ArgumentParser) -> None:

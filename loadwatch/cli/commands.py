@@ -14,19 +14,30 @@ from loadwatch.cli.watches import BASELINE_BINS, BASELINE_FOREST, Watch
 from loadwatch.functions.times import midnight
 from loadwatch.jobs.alerting import AlertTables
 from loadwatch.jobs.anomaly_log import backfill_anomalies
+from loadwatch.jobs.audit import audit_loads
 from loadwatch.jobs.baselines import store_baseline
+from loadwatch.jobs.compaction import compact_days
 from loadwatch.jobs.drift_monitor import run_drift_monitor
 from loadwatch.jobs.metric_log import collect_load_metrics
 from loadwatch.jobs.publishing import publish_loads
+from loadwatch.jobs.quarantine import replay_quarantine
 from loadwatch.plans.index import all_plans
 from loadwatch.settings import DriftThresholds, ForestSettings, MonitorSettings
 from loadwatch.sources.azure import service_principal_settings
 from loadwatch.sources.tables import DELTA_SETTINGS, Storage, Table
-from loadwatch.sources.topics import FolderTopic, KafkaTopic, Topic, mutual_tls_options
+from loadwatch.sources.topics import (
+    HIDE_PEM_KEY,
+    FolderTopic,
+    KafkaTopic,
+    Topic,
+    mutual_tls_options,
+    pem_tls_options,
+)
 from loadwatch.streaming.alerting import start_alerting
-from loadwatch.streaming.chain import ANOMALY_LOG, LOADS, Chain
+from loadwatch.streaming.chain import ANOMALY_LOG, HANDOVER, LOADS, Chain
 from loadwatch.streaming.ingest import INGEST_TRIGGER, start_console_tail
-from loadwatch.streaming.monitor import USUAL_PATIENCE, start_monitor, start_record_monitor
+from loadwatch.streaming.load_metrics import start_load_metrics
+from loadwatch.streaming.monitor import start_monitor, start_record_monitor
 from loadwatch.streaming.progress import supervise
 from loadwatch.streaming.publishing import start_publishing
 from loadwatch.streaming.triggers import AVAILABLE_NOW, DEFAULT_TRIGGER
@@ -34,6 +45,7 @@ from loadwatch.streaming.triggers import AVAILABLE_NOW, DEFAULT_TRIGGER
 # Environment variables, because other users of a machine can read a command line.
 TRUSTSTORE_PASSWORD = "LOADWATCH_TRUSTSTORE_PASSWORD"
 KEYSTORE_PASSWORD = "LOADWATCH_KEYSTORE_PASSWORD"
+KEY_PASSWORD = "LOADWATCH_KEY_PASSWORD"
 SERVICE_PRINCIPAL = ("AZURE_TENANT_ID", "AZURE_CLIENT_ID", "AZURE_CLIENT_SECRET")
 
 LOAD_LAYOUTS = {
@@ -49,8 +61,9 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     if not args.follow:
         publish_loads(runs.read(spark, schemas.LOAD_RUNS), topic)
         return
-    arriving, trigger = runs.follow(spark, schemas.LOAD_RUNS), args.trigger or DEFAULT_TRIGGER
-    start_publishing(arriving, topic, args.follow, trigger).awaitTermination()
+    arriving = runs.follow(spark, schemas.LOAD_RUNS, **_trigger_size(args))
+    job = start_publishing(arriving, topic, args.follow, args.trigger or DEFAULT_TRIGGER)
+    job.awaitTermination()
 
 
 def tail(spark: SparkSession, args: Namespace) -> None:
@@ -70,22 +83,24 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     """Follow the load table and log its anomalies."""
     storage = _storage(args)
     source = Table(args.loads, args.format) if args.loads else storage.table(LOADS)
-    loads, log = source.follow(spark, LOAD_LAYOUTS[args.layout]), storage.table(ANOMALY_LOG)
-    log.initialise(spark, _anomaly_layout(args))
+    loads = source.follow(spark, LOAD_LAYOUTS[args.layout], **_trigger_size(args))
+    log, handover = storage.table(ANOMALY_LOG), storage.table(HANDOVER)
+    handover.initialise(spark, _handover_layout(args))
     checkpoint, trigger = storage.checkpoint("monitor"), args.trigger or DEFAULT_TRIGGER
+    settings = settings_from(args)
     if args.layout == "bare":
-        job = start_record_monitor(loads, log, checkpoint, trigger, settings_from(args))
+        job = start_record_monitor(loads, log, checkpoint, trigger, settings, handover)
     else:
-        patience = 0 if args.complete else USUAL_PATIENCE
-        job = start_monitor(loads, log, checkpoint, trigger, settings_from(args), patience=patience)
+        max_wait = timedelta(seconds=0 if args.complete else args.max_wait)
+        job = start_monitor(loads, source, log, checkpoint, trigger, settings, handover, max_wait)
     supervise(spark, {"monitor": job}, _progress_log(args))
 
 
 def alert(spark: SparkSession, args: Namespace) -> None:
-    """Follow the anomaly log and put throttled alerts, with their reports, in the outbox."""
+    """Follow the monitor's findings and put throttled alerts, with their reports, in the outbox."""
     storage = _storage(args)
     job = start_alerting(
-        storage.table(ANOMALY_LOG).follow(spark, _anomaly_layout(args)),
+        storage.table(HANDOVER).follow(spark, _handover_layout(args)),
         AlertTables.within(storage),
         storage.checkpoint("alerting"),
         args.trigger or DEFAULT_TRIGGER,
@@ -96,8 +111,13 @@ def alert(spark: SparkSession, args: Namespace) -> None:
 
 def run_chain(spark: SparkSession, args: Namespace) -> None:
     """Run ingest, monitor and alerting together."""
-    min_gap = timedelta(minutes=args.min_gap)
-    chain = replace(_chain(args), settings=settings_from(args), min_gap=min_gap)
+    chain = replace(
+        _chain(args),
+        settings=settings_from(args),
+        min_gap=timedelta(minutes=args.min_gap),
+        max_wait=timedelta(seconds=args.max_wait),
+        monitor_options=_trigger_size(args),
+    )
     if args.trigger == AVAILABLE_NOW:
         chain.catch_up(spark, args.complete, _progress_log(args))
     else:
@@ -106,9 +126,9 @@ def run_chain(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Run further streaming checks on the tables of a storage folder."""
-    jobs = {}
+    jobs, trigger = {}, args.trigger or DEFAULT_TRIGGER
     for name in dict.fromkeys(args.jobs):
-        jobs |= Watch(spark, _storage(args), name, args.trigger or DEFAULT_TRIGGER).start()
+        jobs |= Watch(spark, _storage(args), name, trigger, _trigger_size(args)).start()
     supervise(spark, jobs, _progress_log(args))
 
 
@@ -121,9 +141,33 @@ def baseline(spark: SparkSession, args: Namespace) -> None:
 
 
 def collect_metrics(spark: SparkSession, args: Namespace) -> None:
-    """Append the loads' latency and throughput to the metric log."""
-    loads = _read(spark, args.loads, args.format, schemas.LOAD_RECORD)
-    collect_load_metrics(loads, Table(args.metrics, args.format), timedelta(seconds=args.interval))
+    """Write the loads' latency and throughput to the metric log, once or continually."""
+    loads, log = Table(args.loads, args.format), Table(args.metrics, args.format)
+    every = timedelta(seconds=args.interval)
+    if not args.follow:
+        collect_load_metrics(loads.read(spark, schemas.LOAD_RECORD), log, every)
+        return
+    arriving = loads.follow(spark, schemas.LOAD_RECORD, **_trigger_size(args))
+    job = start_load_metrics(arriving, log, args.follow, args.trigger or DEFAULT_TRIGGER, every)
+    job.awaitTermination()
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Repair quarantined messages that only have mistyped values, and publish them again."""
+    quarantine, repairs = Table(args.quarantine, args.format), Table(args.repairs, args.format)
+    replay_quarantine(spark, quarantine, topic_from(args), repairs)
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Check every stored load against the sender's format, and score each upstream table."""
+    loads = _read(spark, args.loads, args.format, schemas.LOAD_TABLE)
+    audit_loads(loads, Table(args.violations, args.format), Table(args.scores, args.format))
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a load table's finished days."""
+    days = compact_days(spark, Table(args.loads, args.format), args.first_open_day, args.file_rows)
+    print(f"compacted {len(days)} days")
 
 
 def drift(spark: SparkSession, args: Namespace) -> None:
@@ -159,13 +203,19 @@ def spark_settings_from(args: Namespace) -> dict[str, str]:
     settings = dict(DELTA_SETTINGS) if vars(args).get("format") == "delta" else {}
     if args.azure_account:
         settings |= service_principal_settings(args.azure_account, *map(_secret, SERVICE_PRINCIPAL))
+    if vars(args).get("tls_pem"):
+        settings |= HIDE_PEM_KEY
     return settings | dict(args.conf)
 
 
 def topic_from(args: Namespace) -> Topic:
     options = dict(args.option)
     if args.topic_folder:
-        return FolderTopic(args.topic_folder, options)
+        return FolderTopic(args.topic_folder, _trigger_size(args) | options)
+    if vars(args).get("trigger_messages"):
+        options = {"maxOffsetsPerTrigger": str(args.trigger_messages)} | options
+    if args.tls_pem:
+        options = pem_tls_options(*args.tls_pem, os.environ.get(KEY_PASSWORD)) | options
     if args.tls:
         truststore, keystore = args.tls
         secured = mutual_tls_options(
@@ -199,8 +249,14 @@ def _progress_log(args: Namespace) -> Table | None:
     return Table(args.metrics, args.format) if args.metrics else None
 
 
-def _anomaly_layout(args: Namespace) -> StructType:
-    return schemas.INGESTED_ANOMALIES if args.layout == "ingested" else schemas.ANOMALIES
+def _trigger_size(args: Namespace) -> dict[str, str]:
+    size = vars(args).get("trigger_bytes")
+    return {"maxBytesPerTrigger": str(size)} if size else {}
+
+
+def _handover_layout(args: Namespace) -> StructType:
+    by_offset = args.layout == "ingested"
+    return schemas.handover_layout(schemas.INGESTED_ANOMALIES if by_offset else schemas.ANOMALIES)
 
 
 def _read(

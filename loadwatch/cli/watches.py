@@ -4,8 +4,8 @@ Each follows input tables in one storage folder, under the names of `sources.cat
 table there that is named like the job. The docstrings are the command line's help texts.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +27,7 @@ class Watch:
     storage: Storage
     name: str
     trigger: str
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def output(self) -> Table:
@@ -37,7 +38,8 @@ class Watch:
         return self.storage.checkpoint(self.name)
 
     def follow(self, table: str = "table_batches") -> DataFrame:
-        return self.storage.table(table).follow(self.spark, INPUT_TABLES[table])
+        source = self.storage.table(table)
+        return source.follow(self.spark, INPUT_TABLES[table], **self.read_options)
 
     def start(self) -> dict[str, StreamingQuery]:
         started = WATCHES[self.name](self)
@@ -78,7 +80,10 @@ def failure_rates(job: Watch) -> dict[str, StreamingQuery]:
 def table_alerts(job: Watch) -> StreamingQuery:
     """Failure alerts, throttled per table by its mail mode."""
     modes = job.storage.table("monitor_settings").read_or_empty(job.spark, TABLE_SETTINGS)
-    return alerting.start_table_alerts(job.follow(), modes, job.output, job.checkpoint, job.trigger)
+    outbox = job.storage.table("table_alert_outbox")
+    return alerting.start_table_alerts(
+        job.follow(), modes, job.output, job.checkpoint, job.trigger, outbox=outbox
+    )
 
 
 def schema_notices(job: Watch) -> StreamingQuery:

@@ -12,7 +12,7 @@ from loadwatch.sources.catalog import read_input
 from loadwatch.sources.replay import Replay
 from loadwatch.sources.tables import Storage
 from loadwatch.sources.topics import FolderTopic
-from loadwatch.streaming.alerting import read_table_alerts, start_table_alerts
+from loadwatch.streaming.alerting import TABLE_ALERTS, start_table_alerts
 from loadwatch.streaming.chain import Chain
 from loadwatch.streaming.triggers import AVAILABLE_NOW
 
@@ -120,7 +120,7 @@ def alert_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = history.select("ingested_at", "table_name", "process_status")
     for loads in Replay(outcomes, "ingested_at"):
         start_table_alerts(loads, settings, table, checkpoint, AVAILABLE_NOW).awaitTermination()
-    return read_table_alerts(spark, table)
+    return table.read_or_empty(spark, TABLE_ALERTS)
 
 
 ALERT_THROTTLE_STREAM_SQL = f"""

@@ -225,7 +225,7 @@ def failure_incident_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = work.table("incidents"), work.checkpoint("incidents")
     for loads in Replay(_loads(spark, data_dir).select(*_OUTCOME_COLUMNS), "ingested_at"):
         failures.start_incidents(loads, table, checkpoint, AVAILABLE_NOW).awaitTermination()
-    return failures.read_incidents(spark, table, checkpoint)
+    return table.read_or_empty(spark, failures.INCIDENTS)
 
 
 FAILURE_INCIDENT_STREAM_SQL = f"""

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwatch.functions.evaluation import computed_once
 from loadwatch.functions.times import utc
 from loadwatch.jobs.publishing import publish_loads
+from loadwatch.jobs.quarantine import replay_quarantine
 from loadwatch.operators import gaps, records
 from loadwatch.plans.common import MESSAGES, RECORDS
 from loadwatch.schemas import (
@@ -14,10 +16,11 @@ from loadwatch.schemas import (
     LOAD_TABLE,
     MESSAGE_KEY,
     QUARANTINE,
+    REPAIRS,
     ROW_COUNT,
     TEXT,
 )
-from loadwatch.sources.catalog import read_input
+from loadwatch.sources.catalog import follow_input, read_input
 from loadwatch.sources.replay import Replay
 from loadwatch.sources.tables import Storage
 from loadwatch.sources.topics import FolderTopic
@@ -29,11 +32,11 @@ STOPPED_AT = utc(2024, 1, 18)
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load table after the whole topic has been ingested, with a restart halfway."""
+    """The load table after the whole topic has been ingested, straight from its files."""
     work = Storage.scratch(spark, "ingest")
     loads, checkpoint = work.table("loads"), work.checkpoint("ingest")
-    for messages in Replay(read_input(spark, data_dir, "load_messages"), "broker_time", 2):
-        start_ingest(messages, loads, checkpoint, AVAILABLE_NOW).awaitTermination()
+    messages = follow_input(spark, data_dir, "load_messages")
+    start_ingest(messages, loads, checkpoint, AVAILABLE_NOW).awaitTermination()
     return loads.read_or_empty(spark, LOAD_RECORD)
 
 
@@ -44,10 +47,9 @@ def ingest_validated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's fate in a validating ingest: accepted, or quarantined with a reason."""
     work = Storage.scratch(spark, "validated-ingest")
     loads, quarantine = work.table("loads"), work.table("quarantine")
-    for messages in Replay(read_input(spark, data_dir, "load_messages"), "broker_time", 2):
-        start_validated_ingest(
-            messages, loads, quarantine, work.checkpoint("ingest"), AVAILABLE_NOW
-        ).awaitTermination()
+    messages, checkpoint = follow_input(spark, data_dir, "load_messages"), work.checkpoint("ingest")
+    job = start_validated_ingest(messages, loads, quarantine, checkpoint, AVAILABLE_NOW)
+    job.awaitTermination()
     rejected = quarantine.read_or_empty(spark, QUARANTINE)
     both = loads.read_or_empty(spark, INGESTED).unionByName(rejected, allowMissingColumns=True)
     return both.select(*MESSAGE_KEY, "reject_reason", "batch_id", "table_name", ROW_COUNT)
@@ -74,6 +76,42 @@ FROM records
 """
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rejected message's fate in a replay: repaired and published again, or still rejected."""
+    work = Storage.scratch(spark, "quarantine-replay")
+    quarantine, repairs = work.table("quarantine"), work.table("repairs")
+    checked = records.payload_validate(read_input(spark, data_dir, "load_messages"))
+    rejected = checked.withColumn("reject_reason", computed_once(F.col("reject_reason")))
+    quarantine.append(rejected.where("reject_reason IS NOT NULL").select(*QUARANTINE.names))
+    replay_quarantine(spark, quarantine, FolderTopic(work.path("topic")), repairs)
+    return repairs.read(spark, REPAIRS)
+
+
+_REPAIRED = ", ".join(
+    f"""CASE WHEN json_type(document, '{f.name}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN document ->> '{f.name}' END AS {f.name}"""
+    if f.dataType == TEXT
+    else f"""CASE WHEN regexp_full_match(document ->> '{f.name}', '-?[0-9]+')
+        THEN try_cast(document ->> '{f.name}' AS INTEGER) END AS {f.name}"""
+    for f in LOAD_RECORD
+)
+_BEYOND_REPAIR = " OR ".join(
+    f"(json_type(document, '{name}') <> 'NULL' AND {name} IS NULL)" for name in LOAD_FIELDS
+)
+QUARANTINE_REPLAY_SQL = f"""
+WITH verdicts AS ({INGEST_VALIDATED_STREAM_SQL}), {MESSAGES}, repaired AS (
+    SELECT topic_partition, log_offset, reject_reason, document, {_REPAIRED}
+    FROM messages JOIN verdicts USING (topic_partition, log_offset) WHERE reject_reason IS NOT NULL)
+SELECT topic_partition, log_offset, reject_reason,
+    CASE WHEN document IS NULL THEN reject_reason
+         WHEN {_BEYOND_REPAIR} THEN 'wrong_type'
+         WHEN coalesce(batch_id, '') = '' THEN 'missing_id'
+         WHEN source_record_count < 0 THEN 'negative_count' END AS remaining_reason,
+    {", ".join(f"if(remaining_reason IS NULL, {name}, NULL) AS {name}" for name in LOAD_FIELDS)}
+FROM repaired
+"""
+
+
 def message_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """What validation would reject on each day and why: a dry run before it is switched on."""
     return records.daily_message_quality(read_input(spark, data_dir, "load_messages"))

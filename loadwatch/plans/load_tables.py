@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwatch.functions.times import utc
-from loadwatch.jobs import load_tables
+from loadwatch.jobs import audit, load_tables
 from loadwatch.operators import health, records
 from loadwatch.plans.common import LOADS
 from loadwatch.schemas import LOAD_FIELDS, LOAD_TABLE
@@ -106,8 +106,8 @@ def load_outcome_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current outcome of each load, with resends and retries merged in three increments."""
     loads = read_input(spark, data_dir, "table_batches")
     table = Storage.scratch(spark, "load-outcomes").table("outcomes")
-    for increment in load_tables.increments(loads, "ingested_at", OUTCOME_CUTS):
-        load_tables.merge_load_outcomes(increment, table)
+    for number, increment in enumerate(load_tables.increments(loads, "ingested_at", OUTCOME_CUTS)):
+        load_tables.merge_load_outcomes(increment, number, table)
     return table.read_or_empty(spark, load_tables.LOAD_OUTCOMES)
 
 
@@ -125,8 +125,8 @@ def daily_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-count statistics per table and day, built up from three increments of new arrivals."""
     loads = read_input(spark, data_dir, "table_batches")
     table = Storage.scratch(spark, "daily-profile").table("profile")
-    for increment in load_tables.increments(loads, "ingested_at", PROFILE_CUTS):
-        load_tables.merge_daily_profile(increment, table)
+    for number, increment in enumerate(load_tables.increments(loads, "ingested_at", PROFILE_CUTS)):
+        load_tables.merge_daily_profile(increment, number, table)
     return load_tables.read_daily_profile(spark, table)
 
 
@@ -156,3 +156,30 @@ SELECT row_id, ingested_at, {_FIELDS} FROM loads WHERE {_HAS_CONTENT}
 WINDOW copies AS (PARTITION BY {_FIELDS} ORDER BY ingested_at, row_id)
 QUALIFY coalesce(ingested_at > lag(ingested_at) OVER copies + INTERVAL 1 HOUR, true)
 """
+
+
+def load_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each upstream table breaks each rule of the sender's format."""
+    work = Storage.scratch(spark, "audit")
+    loads, scores = read_input(spark, data_dir, "table_batches"), work.table("scores")
+    audit.audit_loads(loads, work.table("violations"), scores)
+    return scores.read(spark, audit.RULE_SCORES)
+
+
+LOAD_RECORD_AUDIT_SQL = f"""
+WITH {LOADS}, checked AS (
+    SELECT table_name, row_id, unnest(map_entries(MAP {{
+        'id': batch_id <> '',
+        'status': failed OR succeeded,
+        'stage': process_stage IN ('raw', 'enriched'),
+        'count': x >= 0,
+        'load_time': if(failed, load_timestamp IS NULL, load_time IS NOT NULL),
+        'error_text': if(failed, error_message <> '', error_message = ''),
+        'start_time': table_time IS NOT NULL AND table_timestamp = batch_start_timestamp,
+        'time_order': start_time <= end_time}}), recursive := true)
+    FROM loads)
+SELECT table_name, key AS rule_name, count(*) AS load_count,
+    count(*) FILTER (value IS NOT true) AS violations, violations / load_count AS violation_rate,
+    min(row_id) FILTER (value IS NOT true) AS first_row_id
+FROM checked GROUP BY table_name, key
+"""

@@ -1,13 +1,13 @@
 """Plans around the monitor and its anomaly log."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwatch import schemas
 from loadwatch.functions.stats import reaches
-from loadwatch.jobs.anomaly_log import backfill_anomalies, read_daily_log
+from loadwatch.jobs.anomaly_log import DAILY_LOG, backfill_anomalies
 from loadwatch.operators import anomalies, table_rules, zscores
 from loadwatch.operators.periods import split_at
 from loadwatch.plans.common import (
@@ -24,7 +24,7 @@ from loadwatch.sources.catalog import read_input
 from loadwatch.sources.csv_reports import read_csv_report, write_csv_report
 from loadwatch.sources.replay import Replay
 from loadwatch.sources.tables import Storage
-from loadwatch.streaming.monitor import start_monitor
+from loadwatch.streaming.monitor import USUAL_WAIT, start_monitor
 from loadwatch.streaming.triggers import AVAILABLE_NOW
 
 MONITOR_ORDER = ("batch_id", "row_id")
@@ -189,7 +189,7 @@ def anomaly_log_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Storage.scratch(spark, "backfill").table("anomalies")
     backfill_anomalies(loads, log)
     backfill_anomalies(loads, log, BACKFILL_SETTINGS, *BACKFILL_DAYS)
-    return read_daily_log(spark, log).select(*_LOG_KEY, "zscore", "window_n")
+    return log.read_or_empty(spark, DAILY_LOG).select(*_LOG_KEY, "zscore", "window_n")
 
 
 ANOMALY_LOG_BACKFILL_SQL = f"""
@@ -235,9 +235,14 @@ def _replay_through_monitor(
     spark: SparkSession, data_dir: str, settings: MonitorSettings
 ) -> DataFrame:
     work = Storage.scratch(spark, "monitor")
-    log, alerts = work.table("anomalies"), work.table("alerts")
+    log, handover = work.table("anomalies"), work.table("handover")
     checkpoint = work.checkpoint("monitor")
     history = anomalies.monitor_projection(read_input(spark, data_dir, "table_batches"))
-    for loads in Replay(history, "micro_batch_id", 2):
-        start_monitor(loads, log, checkpoint, AVAILABLE_NOW, settings, alerts).awaitTermination()
+    # By arrival position, so the restart falls wherever it may, as a rule inside a micro-batch.
+    replay = Replay(history, "row_id", 2)
+    for loads in replay:
+        max_wait = timedelta(0) if replay.is_complete else USUAL_WAIT
+        start_monitor(
+            loads, replay.feed, log, checkpoint, AVAILABLE_NOW, settings, handover, max_wait
+        ).awaitTermination()
     return log.read_or_empty(spark, schemas.ANOMALIES)

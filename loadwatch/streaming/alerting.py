@@ -1,52 +1,72 @@
 """Throttled alerts on a stream: for the monitor as a whole, or per upstream table."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
 from loadwatch.functions.loads import has_failed
 from loadwatch.functions.times import HOUR
 from loadwatch.jobs.alerting import AlertTables, add_reports
 from loadwatch.operators.alerts import alert_digest, throttle_digests
-from loadwatch.operators.joins import attach
+from loadwatch.operators.joins import attach, join_groups
 from loadwatch.operators.table_rules import is_default_or
-from loadwatch.operators.throttle import alert_throttle, last_sent_times
-from loadwatch.schemas import ALERTS, BY_TABLE
+from loadwatch.operators.throttle import alert_throttle
+from loadwatch.schemas import ALERTS, BY_TABLE, LONG, TEXT, TIME, layout
 from loadwatch.sources.tables import Table
-from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
+from loadwatch.streaming.triggers import (
+    DEFAULT_TRIGGER,
+    TRIGGER_NUMBER,
+    Carry,
+    Memory,
+    Step,
+    for_each_trigger,
+)
 
-TABLE_ALERTS = "table_name string, alert_time timestamp, failure_count bigint, sent boolean"
+TABLE_ALERTS = layout(table_name=TEXT, alert_time=TIME, failure_count=LONG, sent=BooleanType())
 
 
 def start_alerting(
-    anomalies: DataFrame,
+    handover: DataFrame,
     tables: AlertTables,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     min_gap: timedelta = HOUR,
 ) -> StreamingQuery:
-    """Follow the anomaly log and send at most one alert per `min_gap`.
+    """Follow the monitor's handover, whole appends at a time; send an alert per `min_gap` at most.
 
-    Only the time of the last sent alert is remembered, so a trigger's cost does not grow with the
-    alert log. Anomalies that reach a micro-batch late raise an alert of their own.
+    The log has one row per micro-batch. If one is judged again, its row is corrected, or removed
+    if no anomaly is left, and it is not sent a second time. Only then are earlier alerts read.
     """
-    clock = Carry(checkpoint, "last_sent", "alert_time timestamp")
+    clock = Carry(checkpoint, "clock", "alert_time timestamp, decided_through bigint")
 
     def alert(batch: DataFrame, step: Step) -> None:
         earlier = clock.recall(step)
-        throttled = throttle_digests(alert_digest(batch), min_gap, earlier)
+        judgements = batch.groupBy("micro_batch_id").agg(F.max("judgement").alias("judgement"))
+        anomalies = batch.join(judgements, judgements.columns, "semi").select(*batch.columns)
+        anomalies = anomalies.where("anomaly_type IS NOT NULL").drop("judgement")
+        throttled = throttle_digests(alert_digest(anomalies), min_gap, earlier.select("alert_time"))
         decided = step.cache(throttled.select(*ALERTS.names))
-        step.append(tables.log, decided)
         due = decided.where("sent").drop("sent")
+
+        decided_through = earlier.agg(F.max("decided_through")).first()[0]
+        again = judgements.where(F.col("micro_batch_id") <= decided_through).drop("judgement")
+        if again.isEmpty():
+            step.append(tables.log, decided)
+        else:
+            posted = tables.outbox.read_or_empty(step.spark, ALERTS)
+            step.upsert(tables.log, _keep_posted(decided, posted), again)
+            due = due.join(posted, "micro_batch_id", "anti")
         if not due.isEmpty():
             reports = tables.reports and f"{tables.reports}/trigger={step.number}"
-            step.append(tables.outbox, add_reports(due, batch, reports))
-        clock.keep(step, _advance(earlier, decided, by=[]))
+            step.append(tables.outbox, add_reports(due, anomalies, reports))
+
+        marks = earlier.union(decided.selectExpr("IF(sent, alert_time, NULL)", "micro_batch_id"))
+        clock.keep(step, marks.agg(*[F.max(name).alias(name) for name in marks.columns]))
 
-    return for_each_trigger(anomalies, alert, checkpoint, trigger)
+    return for_each_trigger(handover, alert, checkpoint, trigger)
 
 
 def start_table_alerts(
@@ -56,33 +76,47 @@ def start_table_alerts(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     min_gap: timedelta = HOUR,
+    outbox: Table | None = None,
 ) -> StreamingQuery:
-    """Raise an alert per upstream table and commit with failures, each table on its own clock.
+    """Store one alert per upstream table and commit with failures, each table on its own clock.
 
-    A table is throttled unless `settings` give it an `email_mode` other than 'hourly'.
+    A table is throttled unless `settings` give it an `email_mode` other than 'hourly'. If a commit
+    is read in two triggers, its row is completed. `outbox`, which can be followed, gets each sent
+    alert once, as it stood then. Loads must arrive in `ingested_at` order.
     """
-    clocks = Carry(checkpoint, "last_sent", "table_name string, alert_time timestamp")
-    modes = settings.select("table_name", "email_mode")
+    last_alerts = Memory(checkpoint, "last_alerts", layout(TABLE_ALERTS, last_sent=TIME), BY_TABLE)
+    modes, key = settings.select("table_name", "email_mode"), [*BY_TABLE, "alert_time"]
 
     def alert(failures: DataFrame, step: Step) -> None:
-        earlier = clocks.recall(step)
-        raised = failures.groupBy(*BY_TABLE, "alert_time").agg(F.count("*").alias("failure_count"))
-        throttled = step.cache(alert_throttle(raised, BY_TABLE, min_gap, last_sent=earlier))
-        sent = F.col("sent") | ~is_default_or("email_mode", "hourly")
-        configured = attach(throttled, modes, BY_TABLE, "left", stored=True)
-        step.append(alerts, configured.select(*raised.columns, sent.alias("sent")))
-        clocks.keep(step, _advance(earlier, throttled, BY_TABLE))
+        raised = step.cache(failures.groupBy(*key).agg(F.count("*").alias("arrived")))
+        earlier = step.cache(last_alerts.recall(step, raised))
+        clocks = earlier.selectExpr("table_name", "last_sent AS alert_time")
+        throttled = alert_throttle(raised, BY_TABLE, min_gap, last_sent=clocks)
+        throttled = attach(throttled, modes, BY_TABLE, "left", stored=True)
+        is_due = F.col("passes") | ~is_default_or("email_mode", "hourly")
+        decided = step.cache(
+            join_groups(throttled.withColumnRenamed("sent", "passes"), earlier, key, "left")
+            .withColumn("failure_count", F.zeroifnull("failure_count") + F.col("arrived"))
+            .withColumn("sent", F.coalesce("sent", is_due))
+        )
+        continued = decided.where(F.isnotnull(TRIGGER_NUMBER)).select(*key, TRIGGER_NUMBER)
+        step.upsert(alerts, decided.select(*TABLE_ALERTS.names), continued)
+        if outbox:
+            newly_sent = decided.where(F.col("sent") & F.isnull(TRIGGER_NUMBER))
+            step.append(outbox, newly_sent.select(*key, "failure_count"))
+
+        timed = decided.withColumn("last_sent", F.when(F.col("passes"), F.col("alert_time")))
+        latest = [F.max_by(name, "order").alias(name) for name in TABLE_ALERTS.names[1:]]
+        both = timed.unionByName(earlier, allowMissingColumns=True)
+        both = both.withColumn("order", F.struct("alert_time", "failure_count")).groupBy(*BY_TABLE)
+        last_alerts.add(step, both.agg(*latest, F.max("last_sent").alias("last_sent")))
 
     failures = loads.where(has_failed()).selectExpr("table_name", "ingested_at AS alert_time")
     return for_each_trigger(failures, alert, checkpoint, trigger, reads_once=True)
 
 
-def read_table_alerts(spark: SparkSession, alerts: Table) -> DataFrame:
-    """One row per alert. A commit that was read in two triggers is stored in two pieces."""
-    pieces = alerts.read_or_empty(spark, TABLE_ALERTS).groupBy("table_name", "alert_time")
-    return pieces.agg(F.sum("failure_count").alias("failure_count"), F.max("sent").alias("sent"))
-
-
-def _advance(clocks: DataFrame, decided: DataFrame, by: Sequence[str]) -> DataFrame:
-    sent_before = clocks.withColumn("sent", F.lit(True))
-    return last_sent_times(sent_before.union(decided.select(*sent_before.columns)), by)
+def _keep_posted(decided: DataFrame, posted: DataFrame) -> DataFrame:
+    """An alert that went out earlier stays sent, under the subject that it had."""
+    subjects = posted.selectExpr("micro_batch_id", "subject AS posted")
+    kept = {"sent": F.expr("sent OR posted IS NOT NULL"), "subject": F.nvl("posted", "subject")}
+    return decided.join(subjects, "micro_batch_id", "left").withColumns(kept).drop("posted")

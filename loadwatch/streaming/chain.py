@@ -1,5 +1,6 @@
 """Ingest, monitor and alerting as one chain. The stages meet only at tables."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwatch.functions.times import HOUR
 from loadwatch.jobs.alerting import AlertTables
-from loadwatch.schemas import INGESTED, INGESTED_ANOMALIES
+from loadwatch.schemas import INGESTED, INGESTED_ANOMALIES, handover_layout
 from loadwatch.settings import MonitorSettings
 from loadwatch.sources import files
 from loadwatch.sources.tables import Storage, Table
@@ -20,12 +21,15 @@ from loadwatch.streaming.ingest import (
     start_numbered_ingest,
     start_validated_ingest,
 )
-from loadwatch.streaming.monitor import USUAL_PATIENCE, start_monitor
+from loadwatch.streaming.monitor import USUAL_WAIT, start_monitor
 from loadwatch.streaming.progress import supervise
 from loadwatch.streaming.triggers import AVAILABLE_NOW, DEFAULT_TRIGGER
 
 # Names of the chain's tables within its storage folder.
 LOADS, QUARANTINED, ANOMALY_LOG = "table_batches", "quarantine", "table_anomalies"
+HANDOVER = "anomaly_handover"
+
+_HANDED_OVER = handover_layout(INGESTED_ANOMALIES)
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,7 @@ class Chain:
 
     Every stage has its own checkpoint, and can be stopped and resumed without the others. With
     `validate`, bad messages are quarantined, and with `add_row_ids`, loads get a `row_id`.
+    `monitor_options` go to the stream source from which the monitor reads the loads.
     """
 
     topic: Topic
@@ -44,6 +49,8 @@ class Chain:
     min_gap: timedelta = HOUR
     with_reports: bool = True
     add_row_ids: bool = False
+    max_wait: timedelta = USUAL_WAIT
+    monitor_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def loads(self) -> Table:
@@ -53,6 +60,10 @@ class Chain:
     def anomalies(self) -> Table:
         return self.storage.table(ANOMALY_LOG)
 
+    @property
+    def handover(self) -> Table:
+        return self.storage.table(HANDOVER)
+
     @property
     def alerts(self) -> AlertTables:
         return AlertTables.within(self.storage, self.with_reports)
@@ -90,16 +101,22 @@ class Chain:
     def start_monitor(
         self, spark: SparkSession, trigger: str, complete: bool = False
     ) -> StreamingQuery:
-        """The ingest may stop amid a micro-batch, so the newest waits unless it is `complete`."""
-        loads, checkpoint = self.loads.follow(spark, INGESTED), self.storage.checkpoint("monitor")
-        self.anomalies.initialise(spark, INGESTED_ANOMALIES)
-        patience = 0 if complete else USUAL_PATIENCE
+        """The newest micro-batches' alerts wait for more rows, unless the loads are `complete`."""
+        loads = self.loads.follow(spark, INGESTED, **self.monitor_options)
+        self.handover.initialise(spark, _HANDED_OVER)
         return start_monitor(
-            loads, self.anomalies, checkpoint, trigger, self.settings, patience=patience
+            loads,
+            self.loads,
+            self.anomalies,
+            self.storage.checkpoint("monitor"),
+            trigger,
+            self.settings,
+            self.handover,
+            timedelta(0) if complete else self.max_wait,
         )
 
     def start_alerting(self, spark: SparkSession, trigger: str) -> StreamingQuery:
-        anomalies = self.anomalies.follow(spark, INGESTED_ANOMALIES)
+        anomalies = self.handover.follow(spark, _HANDED_OVER)
         checkpoint = self.storage.checkpoint("alerting")
         return start_alerting(anomalies, self.alerts, checkpoint, trigger, self.min_gap)
 

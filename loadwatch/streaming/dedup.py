@@ -12,7 +12,9 @@ from loadwatch.functions.times import HOUR, interval_number, shift_time
 from loadwatch.operators.joins import latest_time, mark_repeats
 from loadwatch.schemas import LOAD_FIELDS
 from loadwatch.sources.tables import Table
-from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
+from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Memory, Step, for_each_trigger
+
+_COLUMNS = ("row_id", "ingested_at", *LOAD_FIELDS)
 
 
 def start_load_dedup(
@@ -25,34 +27,37 @@ def start_load_dedup(
     """Append each record unless an equal one, kept or not, came at most `within` before it.
 
     All-null records are dropped. `dropDuplicatesWithinWatermark` would keep an arbitrary copy and
-    not extend the period with each repeat. Loads must arrive in `ingested_at` order.
+    not extend the period with each repeat. Only a digest and a time are remembered of each record,
+    and are written once. Loads must arrive in `ingested_at` order.
     """
-    records = loads.where(has_content()).select("row_id", "ingested_at", *LOAD_FIELDS)
-    recent = Carry(checkpoint, "recent_records", records.drop("row_id").schema)
+    text = F.to_json(F.struct(*LOAD_FIELDS), {"ignoreNullFields": "false"})
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    records = loads.where(has_content()).select(*_COLUMNS, digest)
+    seen = Memory(checkpoint, "digests", records.select("digest", "ingested_at").schema, ["digest"])
 
     def deduplicate(batch: DataFrame, step: Step) -> None:
-        rows = batch.unionByName(recent.recall(step), allowMissingColumns=True)
-        step.append(cleaned, first_copies(rows, within).where("row_id IS NOT NULL"))
-        horizon = shift_time(latest_time(rows, "ingested_at"), -within)
-        still_recent = rows.where(F.col("ingested_at") >= horizon).groupBy(*LOAD_FIELDS)
-        recent.keep(step, still_recent.agg(F.max("ingested_at").alias("ingested_at")))
+        rows = batch.unionByName(step.cache(seen.recall(step, batch)), allowMissingColumns=True)
+        step.append(cleaned, _first_copies(rows, within).where("row_id IS NOT NULL"))
+        horizon = shift_time(latest_time(batch, "ingested_at"), -within)
+        is_recent = ~holds(F.col("ingested_at") < horizon)
+        last_seen = F.max("ingested_at").alias("ingested_at")
+        seen.add(step, batch.where(is_recent).groupBy("digest").agg(last_seen), needed=is_recent)
 
     return for_each_trigger(records, deduplicate, checkpoint, trigger)
 
 
-def first_copies(loads: DataFrame, within: timedelta = HOUR) -> DataFrame:
-    """The records that no equal record precedes by `within` or less.
+def _first_copies(loads: DataFrame, within: timedelta) -> DataFrame:
+    """The records that no record with the same digest precedes by `within` or less.
 
     Records without any copy are never shuffled. Of the others, only the first copy inside a clock
     interval of that length can qualify, so a flood of copies shrinks to one row per interval.
     """
-    columns = ["row_id", "ingested_at", *LOAD_FIELDS]
-    marked = mark_repeats(loads, LOAD_FIELDS)
+    marked = mark_repeats(loads, ["digest"])
     lone, copied = marked.where("NOT may_repeat"), marked.where("may_repeat")
-    bursts = copied.groupBy(*LOAD_FIELDS, interval_number("ingested_at", within)).agg(
-        F.min(F.struct("ingested_at", "row_id")).alias("first"), F.max("ingested_at").alias("last")
-    )
-    previous = F.lag("last").over(Window.partitionBy(*LOAD_FIELDS).orderBy("last"))
+    first = F.min(F.struct("ingested_at", "row_id", *LOAD_FIELDS)).alias("first")
+    bursts = copied.groupBy("digest", interval_number("ingested_at", within))
+    bursts = bursts.agg(first, F.max("ingested_at").alias("last"))
+    previous = F.lag("last").over(Window.partitionBy("digest").orderBy("last"))
     is_repeat = holds(F.col("first.ingested_at") <= shift_time(previous, within))
     kept = bursts.withColumn("is_repeat", is_repeat).where("NOT is_repeat")
-    return lone.select(*columns).unionByName(kept.select("first.*", *LOAD_FIELDS))
+    return lone.select(*_COLUMNS).unionByName(kept.select("first.*"))

@@ -1,35 +1,51 @@
-"""Failures over time, in Spark's own event-time windows: sliding rates and incidents.
-
-Spark's watermark starts at 1970, so loads must not have been ingested before that.
-"""
+"""Failures over time: rates in sliding windows, and incidents."""
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwatch.functions.loads import has_failed, records_carried
-from loadwatch.functions.times import month_of, parse_wire_time, shift_time, utc_date
-from loadwatch.session import session_settings
-from loadwatch.sources import files
+from loadwatch.functions.times import (
+    interval_number,
+    month_of,
+    parse_wire_time,
+    shift_time,
+    utc_date,
+)
+from loadwatch.operators.ordered import latest_row, rows_so_far
+from loadwatch.schemas import BY_TABLE, LONG, TEXT, TIME, layout
 from loadwatch.sources.tables import Table
-from loadwatch.streaming.triggers import DEFAULT_TRIGGER, append_stream, state_stores, upsert_stream
+from loadwatch.streaming.triggers import (
+    DEFAULT_TRIGGER,
+    PART,
+    PART_ROWS,
+    TRIGGER_NUMBER,
+    Memory,
+    Step,
+    append_stream,
+    for_each_trigger,
+    in_parts,
+    state_stores,
+    upsert_stream,
+)
 
 FAILURE_RATES = """
     process_stage string, window_start timestamp, load_count bigint, failed_count bigint,
     failure_rate double
 """
-INCIDENTS = """
-    table_name string, first_failure timestamp, last_failure timestamp, failure_count bigint,
-    records_affected bigint
-"""
+INCIDENTS = layout(
+    table_name=TEXT,
+    first_failure=TIME,
+    last_failure=TIME,
+    failure_count=LONG,
+    records_affected=LONG,
+)
 
-# Every input task then sends a hot table's sessions through the shuffle, not its rows.
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+# Spark's watermark starts at 1970 and drops what is older. On this clock even the year 1 is later.
+_CLOCK_AHEAD = timedelta(weeks=104_000)
 
 
 def start_failure_rates(
@@ -41,12 +57,14 @@ def start_failure_rates(
     length: str = "1 hour",
     slide: str = "15 minutes",
     max_delay: timedelta = timedelta(hours=2),
+    state_partitions: int = 8,
 ) -> dict[str, StreamingQuery]:
     """Keep each stage's failure rate per sliding window up to date, open windows included.
 
     A load whose time is unreadable, after its ingestion or over `max_delay` before it goes to
     `set_aside` with the reason. Lateness is thus a fact about the row and not about the trigger,
     and if loads arrive in `ingested_at` order the watermark only frees state and drops nothing.
+    The state is a row per stage and open window, in `state_partitions` at most.
     """
     event_time = F.col("event_time")
     reason = (
@@ -58,23 +76,24 @@ def start_failure_rates(
     judged = timed.withColumn("set_aside_reason", reason)
     windows = (
         judged.where("set_aside_reason IS NULL")
+        .withColumn("event_time", shift_time(event_time, _CLOCK_AHEAD))
         .withWatermark("event_time", f"{max_delay.total_seconds():.0f} seconds")
         .groupBy("process_stage", F.window("event_time", length, slide))
         .agg(F.count("*").alias("load_count"), F.count_if(has_failed()).alias("failed_count"))
+        .withColumn("window_start", shift_time("window.start", -_CLOCK_AHEAD))
         .select(
             "process_stage",
-            F.col("window.start").alias("window_start"),
+            "window_start",
             "load_count",
             "failed_count",
             F.expr("failed_count / load_count AS failure_rate"),
-            month_of(utc_date("window.start")).alias("month"),
+            month_of(utc_date("window_start")).alias("month"),
         )
     )
     key = ["process_stage", "window_start"]
     merge = partial(rates.merge, key=key, partition="month", version="load_count")
     rejects = judged.where("set_aside_reason IS NOT NULL").drop("event_time")
-    spark = loads.sparkSession
-    with state_stores(spark, at_most=spark.sparkContext.defaultParallelism):
+    with state_stores(loads.sparkSession, at_most=state_partitions):
         counting = upsert_stream(windows, merge, f"{checkpoint}/rates", trigger)
     return {
         "failure_rates": counting,
@@ -87,38 +106,54 @@ def start_incidents(
     incidents: Table,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
-    gap: str = "30 minutes",
+    gap: timedelta = timedelta(minutes=30),
+    part_rows: int = PART_ROWS,
 ) -> StreamingQuery:
-    """Group each table's failures that are at most `gap` apart, and append each group once it ends.
+    """Group each table's failures that are at most `gap` apart, and keep one row for each group.
 
-    Loads must arrive in `ingested_at` order.
+    An incident is in the table from its first failure on, and its row grows with it. Loads must
+    arrive in `ingested_at` order.
     """
-    # A delay above zero, so that a commit which is read in two triggers does not count as late.
-    clocked = loads.withWatermark("ingested_at", "1 second")
-    # Successes must move the clock too. A filter that mentions the time stays above the watermark.
-    failure_time = F.when(has_failed(), F.col("ingested_at"))
-    sessions = (
-        clocked.where(failure_time.isNotNull())
-        .groupBy("table_name", F.session_window("ingested_at", gap))
-        .agg(
-            F.min("ingested_at").alias("first_failure"),
-            F.max("ingested_at").alias("last_failure"),
-            F.count("*").alias("failure_count"),
-            F.sum(records_carried()).alias("records_affected"),
-        )
+    last_incidents = Memory(checkpoint, "last_incidents", layout(INCIDENTS, part=LONG), BY_TABLE)
+    key = [*BY_TABLE, "first_failure"]
+
+    def extend(batch: DataFrame, step: Step) -> None:
+        rows = batch.unionByName(last_incidents.recall(step, batch), allowMissingColumns=True)
+        changed = step.cache(_join_incidents(rows, gap).where("is_new"))
+        grown = changed.where(F.isnotnull(TRIGGER_NUMBER)).select(*key, TRIGGER_NUMBER, PART)
+        current = in_parts(changed.select(*INCIDENTS.names), key, part_rows)
+        step.upsert(incidents, current, grown)
+        last_incidents.add(step, latest_row(current, BY_TABLE, ["first_failure"]))
+
+    failures = loads.where(has_failed()).select(
+        "table_name",
+        F.col("ingested_at").alias("first_failure"),
+        F.col("ingested_at").alias("last_failure"),
+        F.lit(1).alias("failure_count"),
+        records_carried().alias("records_affected"),
+        F.lit(True).alias("is_new"),
+    )
+    return for_each_trigger(failures, extend, checkpoint, trigger)
+
+
+def _join_incidents(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Join pieces that are at most `gap` apart.
+
+    Those that end inside one clock interval of that length always are, and are joined before the
+    shuffle. A hot table then sends a row per interval to its window.
+    """
+    joined = [
+        F.min("first_failure").alias("first_failure"),
+        *[F.max(name).alias(name) for name in ("last_failure", "is_new", TRIGGER_NUMBER, PART)],
+        *[F.sum(name).alias(name) for name in ("failure_count", "records_affected")],
+    ]
+    in_order = Window.partitionBy(*BY_TABLE).orderBy("last_failure")
+    after_calm = F.col("first_failure") > shift_time(F.lag("last_failure").over(in_order), gap)
+    return (
+        pieces.groupBy(*BY_TABLE, interval_number("last_failure", gap))
+        .agg(*joined)
+        .withColumn("after_calm", after_calm)
+        .withColumn("incident", F.count_if("after_calm").over(rows_so_far(in_order)))
+        .groupBy(*BY_TABLE, "incident")
+        .agg(*joined)
     )
-    spark = loads.sparkSession
-    with (
-        state_stores(spark, at_most=spark.sparkContext.defaultParallelism),
-        session_settings(spark, _MERGE_BEFORE_SHUFFLE),
-    ):
-        return append_stream(sessions.drop("session_window"), incidents, checkpoint, trigger)
-
-
-def read_incidents(spark: SparkSession, incidents: Table, checkpoint: str) -> DataFrame:
-    """All incidents of a stopped job: the ended ones it stored and the open ones in its state."""
-    ended = incidents.read_or_empty(spark, INCIDENTS)
-    if not files.exists(spark, f"{checkpoint}/state"):
-        return ended
-    state = spark.read.format("statestore").load(checkpoint).select("value.*")
-    return ended.union(state.select("table_name", "min", "max", "count", "sum"))

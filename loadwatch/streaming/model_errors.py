@@ -10,10 +10,10 @@ from loadwatch.functions.stats import holds
 from loadwatch.functions.times import month_of, shift_time, utc_date
 from loadwatch.operators.joins import attach, latest_times
 from loadwatch.operators.verdicts import latest_verdict_times, standing_label
-from loadwatch.schemas import INT, TIME, VERDICTS, layout
+from loadwatch.schemas import INT, LONG, TIME, VERDICTS, layout
 from loadwatch.session import materialize
 from loadwatch.sources.tables import Table
-from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
+from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Memory, Step, for_each_trigger
 
 DAILY_ERRORS = """
     observed_date date, predictions bigint, labelled bigint, false_alarms bigint, misses bigint,
@@ -22,8 +22,9 @@ DAILY_ERRORS = """
 
 _PREDICTION = ("profile_id", "observed_at", "prediction")
 _VERDICT_TIMES = ("called_bad_at", "called_good_at")
-# Predictions whose time for verdicts is not up, and verdicts whose prediction is yet to come.
-_WAITING = layout(VERDICTS, observed_at=TIME, prediction=INT, **dict.fromkeys(_VERDICT_TIMES, TIME))
+_REVIEWED = layout(
+    profile_id=LONG, observed_at=TIME, prediction=INT, **dict.fromkeys(_VERDICT_TIMES, TIME)
+)
 _TALLIES = ("predictions", "labelled", "false_alarms", "misses")
 
 
@@ -41,14 +42,17 @@ def start_error_tracking(
     A prediction counts at once, and its day is corrected as verdicts come in or change. The tallies
     are running sums, so `daily_errors` belongs to this one checkpoint.
     """
-    waiting = Carry(checkpoint, "waiting", _WAITING)
+    # Predictions whose time for verdicts is not up, and verdicts whose prediction is yet to come.
+    waiting = Memory(checkpoint, "predictions", _REVIEWED, ["profile_id"])
+    early = Memory(checkpoint, "early_verdicts", VERDICTS, ["profile_id"], DataFrame.distinct)
     deadline = shift_time("observed_at", wait)
 
     def track(batch: DataFrame, step: Step) -> None:
-        fresh = batch.withColumn("is_new", F.lit(True))
-        rows = fresh.unionByName(waiting.recall(step), allowMissingColumns=True)
-        predictions = rows.where("prediction IS NOT NULL")
-        heard = rows.where("is_bad IS NOT NULL").select(*VERDICTS.names)
+        fresh = batch.where("prediction IS NOT NULL").selectExpr(*_PREDICTION, "true AS is_new")
+        reviews = batch.where("is_bad IS NOT NULL").select(*VERDICTS.names)
+        reviewed = step.cache(waiting.recall(step, reviews))
+        predictions = fresh.unionByName(reviewed, allowMissingColumns=True)
+        heard = reviews.union(early.recall(step, fresh).select(*VERDICTS.names))
         observed = predictions.select("profile_id", "observed_at")
         paired = materialize(attach(heard, observed, ["profile_id"], "left", stored=True))
         in_time = paired.where(F.col("reviewed_at").between(F.col("observed_at"), deadline))
@@ -59,10 +63,9 @@ def start_error_tracking(
         daily_errors.merge(changes, ["observed_date"], "month", "trigger_number", _add_tallies)
 
         last_reviewed, last_observed = latest_times(batch, "reviewed_at", "observed_at")
-        still_open = labelled.where(~holds(deadline < last_reviewed))
-        early = paired.where(F.isnull("observed_at") & ~holds(F.col("reviewed_at") < last_observed))
-        both = still_open.unionByName(early, allowMissingColumns=True)
-        waiting.keep(step, both.select(*_WAITING.names))
+        waiting.add(step, labelled, needed=~holds(deadline < last_reviewed))
+        unpaired = paired.where("observed_at IS NULL")
+        early.add(step, unpaired, needed=~holds(F.col("reviewed_at") < last_observed))
 
     events = (
         profiles.where("prediction IN (0, 1)")

@@ -1,59 +1,86 @@
-"""The monitor: follows the load table and logs the anomalies of each micro-batch."""
+"""The monitor: follows the load table and logs the anomalies of each micro-batch.
 
-from datetime import UTC, datetime
-from functools import partial
+After every trigger the log equals the batch result on the loads read so far, wherever triggers and
+restarts fall. Micro-batches that may still grow are carried along and judged again with each new
+row. Those that count as whole are written for good and handed over for alerting. Should a straggler
+reach one of these after all, it is read back from the load table and its entries are replaced.
+"""
+
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwatch.operators.alerts import alert_digest
 from loadwatch.operators.anomalies import MONITORED_FIELDS, detect_anomalies, monitor_projection
-from loadwatch.schemas import LONG, layout
-from loadwatch.session import materialize
+from loadwatch.operators.joins import attach
+from loadwatch.schemas import BY_MICRO_BATCH, TEXT, layout
+from loadwatch.session import materialize, small_frame
 from loadwatch.settings import MonitorSettings
 from loadwatch.sources.tables import Table
 from loadwatch.streaming.progress import observe_arrivals
+from loadwatch.streaming.settling import Frontier
 from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
 
-# Triggers in a row without a load, after which the newest micro-batch counts as complete.
-USUAL_PATIENCE = 2
+# How long a micro-batch's alert waits at most for a sender that lags or is quiet.
+USUAL_WAIT = timedelta(minutes=5)
+
+_FRONTIER = layout(frontier=TEXT)
 
 
 def start_monitor(
     loads: DataFrame,
+    source: Table,
     anomalies: Table,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     settings: MonitorSettings = MonitorSettings(),
-    alerts: Table | None = None,
-    patience: int | None = None,
+    handover: Table | None = None,
+    max_wait: timedelta = USUAL_WAIT,
 ) -> StreamingQuery:
-    """Append anomalies to `anomalies` and, if given, one unthrottled alert each to `alerts`.
+    """Keep `anomalies` up to date with the stream `loads` of the table `source`.
 
-    An empty or clean trigger writes to neither. Where the source may spread a micro-batch over
-    several triggers, give a `patience` on every start: the newest micro-batch then waits until a
-    later one begins or it has not grown for that many triggers. With 0 it is judged at once.
+    `handover`, which can be followed, gets the anomalies of each micro-batch once it is whole, and
+    all of them again, under a greater `judgement`, after a straggler. Clean loads write to neither.
     """
     projected = observe_arrivals(monitor_projection(loads), "ingested_at")
-    waiting = Carry(checkpoint, "open_micro_batch", layout(projected.schema, trigger_number=LONG))
-    judge = partial(_judge, settings=settings, anomalies=anomalies, alerts=alerts)
-
-    def judge_when_whole(batch: DataFrame, step: Step) -> None:
-        arrived = batch.where("micro_batch_id IS NOT NULL")
-        rows = waiting.recall(step).union(arrived.select("*", F.lit(step.number)))
-        newest = rows.agg(F.max(F.struct("micro_batch_id", "trigger_number"))).first()[0]
-        if newest is None:
+    frontiers = Carry(checkpoint, "frontier", _FRONTIER)
+    growing = Carry(checkpoint, "growing_micro_batches", projected.schema)
+    number = F.col("micro_batch_id")
+
+    def judge(batch: DataFrame, step: Step) -> None:
+        stored = frontiers.recall(step).first()
+        before = Frontier.from_json(stored["frontier"]) if stored else Frontier()
+        now, oldest, newest = _extent(batch)
+        after = before.advanced(newest, now, max_wait)
+        frontiers.keep(step, small_frame(step.spark, [{"frontier": after.to_json()}], _FRONTIER))
+        if not newest and not before.waiting:
             return
-        if step.number - newest["trigger_number"] < patience:
-            is_open = F.col("micro_batch_id") == newest["micro_batch_id"]
-            waiting.keep(step, rows.where(is_open))
-            rows = rows.where(~is_open)
-        judge(rows.drop("trigger_number"), step)
 
-    if patience is None:
-        return for_each_trigger(projected, judge, checkpoint, trigger)
-    return for_each_trigger(_with_heartbeat(projected), judge_when_whole, checkpoint, trigger)
+        arrived, is_whole = batch.select(*projected.columns), number < after.settled_below
+        rows = growing.recall(step).union(arrived.where(number >= before.settled_below))
+        reopened = None
+        if newest and oldest < before.settled_below:
+            late = number.between(oldest, before.settled_below - 1)
+            reopened = materialize(arrived.where(late).select(number).distinct())
+            history = source.read(step.spark, projected.schema, recursiveFileLookup="true")
+            rows = rows.union(attach(history.where(late), reopened, BY_MICRO_BATCH, stored=True))
+        if after.waiting:
+            growing.keep(step, rows.where(~is_whole))
+
+        found = step.cache(detect_anomalies(rows, settings))
+        has_whole, has_growing = found.agg(F.bool_or(is_whole), F.bool_or(~is_whole)).first()
+        if has_growing or (before.waiting and anomalies.exists(step.spark)):
+            anomalies.put(found.where(~is_whole), f"{step.query_id}_growing")
+        if reopened is not None and (has_whole or anomalies.exists(step.spark)):
+            step.upsert(anomalies, found.where(is_whole), reopened)
+            # A row without an anomaly tells that a micro-batch was judged again, even if as clean.
+            _hand_over(step, handover, found.where(is_whole).unionByName(reopened, True))
+        elif has_whole:
+            step.append(anomalies, found.where(is_whole))
+            _hand_over(step, handover, found.where(is_whole))
+
+    return for_each_trigger(_with_clock(projected), judge, checkpoint, trigger)
 
 
 def start_record_monitor(
@@ -62,6 +89,7 @@ def start_record_monitor(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     settings: MonitorSettings = MonitorSettings(),
+    handover: Table | None = None,
 ) -> StreamingQuery:
     """Monitor a table of bare load records, such as one that another ingest fills.
 
@@ -74,25 +102,39 @@ def start_record_monitor(
             "micro_batch_id": F.lit(step.number).cast("long"),
             "ingested_at": F.lit(datetime.now(UTC)),
         }
-        _judge(materialize(batch.withColumns(arrival)), step, settings, anomalies, alerts=None)
+        found = step.cache(detect_anomalies(materialize(batch.withColumns(arrival)), settings))
+        if not found.isEmpty():
+            step.append(anomalies, found)
+            _hand_over(step, handover, found)
 
     monitored = records.select(*MONITORED_FIELDS)
     return for_each_trigger(monitored, judge, checkpoint, trigger, reads_once=True)
 
 
-def _judge(
-    loads: DataFrame, step: Step, settings: MonitorSettings, anomalies: Table, alerts: Table | None
-) -> None:
-    found = step.cache(detect_anomalies(loads, settings))
-    if found.isEmpty():
-        return
-    step.append(anomalies, found)
-    if alerts:
-        step.append(alerts, alert_digest(found, loads))
+def _hand_over(step: Step, handover: Table | None, anomalies: DataFrame) -> None:
+    if handover:
+        step.append(handover, anomalies.withColumn("judgement", F.lit(step.number).cast("long")))
 
 
-def _with_heartbeat(stream: DataFrame) -> DataFrame:
-    """Add a row of nulls to every trigger, because Spark skips the triggers that have no input."""
+def _extent(batch: DataFrame) -> tuple[float, int | None, dict[str, int]]:
+    """The trigger's time, its oldest micro-batch, and the newest one of each topic partition."""
+    sender = F.col("topic_partition") if "topic_partition" in batch.columns else F.lit("all")
+    extremes = F.max("trigger_time"), F.min("micro_batch_id"), F.max("micro_batch_id")
+    senders = batch.groupBy(sender.cast("string")).agg(*extremes).collect()
+    spans = {name: (oldest, newest) for name, _, oldest, newest in senders if newest is not None}
+    return (
+        max(time for _, time, _, _ in senders),
+        min((oldest for oldest, _ in spans.values()), default=None),
+        {name: newest for name, (_, newest) in spans.items()},
+    )
+
+
+def _with_clock(stream: DataFrame) -> DataFrame:
+    """Add `trigger_time`, which is the same again if a trigger is repeated.
+
+    Spark skips triggers without input, so each gets a row of nulls, and a wait can run out.
+    """
     beats = stream.sparkSession.readStream.format("rate-micro-batch")
     blank = beats.options(rowsPerBatch=1, numPartitions=1).load().select()
-    return stream.unionByName(blank, allowMissingColumns=True)
+    ticking = stream.unionByName(blank, allowMissingColumns=True)
+    return ticking.withColumn("trigger_time", F.current_timestamp().cast("double"))

@@ -1,12 +1,19 @@
 """The streaming jobs' own latency, throughput and lag, written to the metric log."""
 
 from collections.abc import Iterator, Mapping
+from contextlib import nullcontext
 from datetime import datetime, timedelta
+from queue import SimpleQueue
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryProgress,
+)
 
 from loadwatch.schemas import METRICS
 from loadwatch.session import small_frame
@@ -21,25 +28,51 @@ def observe_arrivals(stream: DataFrame, time: str) -> DataFrame:
     return stream.observe(_ARRIVALS, F.count("*").alias("rows"), newest)
 
 
-class ProgressRecorder:
+class ProgressRecorder(StreamingQueryListener):
     """Copies the progress reports of named jobs to the metric log, each trigger once.
 
     Readings are named like `throughput.ingest`, so the metric checks and rollups apply to them.
+    Inside a `with` block it listens, as a query itself keeps only its last hundred reports.
     """
 
-    def __init__(self, spark: SparkSession, metrics: Table) -> None:
-        self._spark, self._metrics = spark, metrics
-        self._recorded_through: dict[str, int] = {}
+    def __init__(self, spark: SparkSession, metrics: Table, jobs: Mapping[str, StreamingQuery]):
+        self._spark, self._metrics, self._jobs = spark, metrics, dict(jobs)
+        self._heard = {query.id: SimpleQueue() for query in jobs.values()}
+        self._recorded_through = dict.fromkeys(jobs, -1)
 
-    def record(self, job: str, query: StreamingQuery, source_end: float | None = None) -> None:
+    def __enter__(self) -> "ProgressRecorder":
+        self._spark.streams.addListener(self)
+        for query in self._jobs.values():
+            for progress in query.recentProgress:
+                self._heard[query.id].put(progress)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """A start gives no reading."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if reports := self._heard.get(str(event.progress.id)):
+            reports.put(event.progress)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        """Nor does an end."""
+
+    def record(self, job: str, source_end: float | None = None) -> None:
         """Lag is measured up to the present, or for stored history up to its last Unix second."""
-        done = self._recorded_through.get(query.id, -1)
-        fresh = [p for p in query.recentProgress if p.batchId > done and "addBatch" in p.durationMs]
+        query = self._jobs[job]
+        # The newest reports may still be on their way to the listener.
+        reports, heard = list(query.recentProgress), self._heard[query.id]
+        while not heard.empty():
+            reports.append(heard.get())
+        done = self._recorded_through[job]
+        fresh = {p.batchId: p for p in reports if p.batchId > done and "addBatch" in p.durationMs}
         if fresh:
-            rows = [row for progress in fresh for row in _readings(job, progress, source_end)]
-            readings = small_frame(self._spark, rows, METRICS)
-            self._metrics.append_once(readings, query.id, fresh[-1].batchId)
-            self._recorded_through[query.id] = fresh[-1].batchId
+            rows = [row for p in fresh.values() for row in _readings(job, p, source_end)]
+            self._metrics.append_once(small_frame(self._spark, rows, METRICS), query.id, max(fresh))
+            self._recorded_through[job] = max(fresh)
 
 
 def supervise(
@@ -47,18 +80,19 @@ def supervise(
     jobs: Mapping[str, StreamingQuery],
     metrics: Table | None = None,
     every: timedelta = timedelta(seconds=30),
+    source_end: float | None = None,
 ) -> None:
     """Wait until all `jobs` have ended, recording their progress. One failure stops them all."""
-    recorder = ProgressRecorder(spark, metrics) if metrics else None
     running = dict(jobs)
     patience = max(1, round(every.total_seconds() / max(len(jobs), 1)))
     try:
-        while running:
-            for job, query in list(running.items()):
-                if query.awaitTermination(patience):
-                    del running[job]
-                if recorder:
-                    recorder.record(job, query)
+        with ProgressRecorder(spark, metrics, jobs) if metrics else nullcontext() as recorder:
+            while running:
+                for job, query in list(running.items()):
+                    if query.awaitTermination(patience):
+                        del running[job]
+                    if recorder:
+                        recorder.record(job, source_end)
     finally:
         for query in running.values():
             query.stop()

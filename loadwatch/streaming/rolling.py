@@ -1,6 +1,8 @@
 """Detectors that judge every arriving row against a memory of the rows before it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,17 +11,23 @@ from loadwatch.operators.metrics import finite_readings
 from loadwatch.operators.ordered import latest_row, trailing_rows
 from loadwatch.operators.smoothing import with_ewma
 from loadwatch.operators.zscores import zscore_rolling
-from loadwatch.schemas import BY_TABLE, INT, METRICS, ROW_COUNT, layout
+from loadwatch.schemas import BY_TABLE, DOUBLE, METRICS, ROW_COUNT, layout
 from loadwatch.settings import MonitorSettings
 from loadwatch.sources.tables import Table
-from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
+from loadwatch.streaming.triggers import (
+    DEFAULT_TRIGGER,
+    TRIGGER_NUMBER,
+    Memory,
+    Step,
+    for_each_trigger,
+)
 
 ZSCORE_HITS = f"row_id bigint, table_name string, batch_id string, {ROW_COUNT} int, zscore double"
 SMOOTHED_POINTS = (
     "metric_name string, recorded_at timestamp, metric_value double, ewma double, flagged boolean"
 )
 
-# A metric resumes from two carried rows: the average before its last point, and that point.
+# A metric resumes from two rows: the average before its last point, and that point.
 _PRIOR_AVERAGE, _LAST_POINT, _NEW_POINT = range(3)
 
 
@@ -32,15 +40,16 @@ def start_rolling_zscore(
 ) -> StreamingQuery:
     """Test each load against its table's last loads. They must arrive in `row_id` order."""
     counts = loads.select("row_id", "table_name", "batch_id", ROW_COUNT)
-    recent = Carry(checkpoint, "recent_loads", counts.schema)
     n, order = settings.window_n, ["row_id"]
+    last_loads = partial(trailing_rows, by=BY_TABLE, order=order, n=n - 1)
+    recent = Memory(checkpoint, "last_loads", counts.schema, BY_TABLE, last_loads)
 
     def score(batch: DataFrame, step: Step) -> None:
         fresh = batch.withColumn("is_new", F.lit(True))
-        rows = fresh.unionByName(recent.recall(step), allowMissingColumns=True)
+        rows = fresh.unionByName(step.cache(recent.recall(step, batch)), allowMissingColumns=True)
         found = zscore_rolling(rows, ROW_COUNT, BY_TABLE, order, n, settings.z_threshold)
         step.append(hits, found.where("is_new").select(*batch.columns, "zscore"))
-        recent.keep(step, trailing_rows(rows, BY_TABLE, order, n - 1).select(*batch.columns))
+        recent.add(step, last_loads(batch))
 
     return for_each_trigger(counts, score, checkpoint, trigger)
 
@@ -56,14 +65,24 @@ def start_metric_smoothing(
     """Append each metric's points with their exponentially weighted average over about `span`.
 
     A point is the greatest reading of a metric at one time. It is flagged if it strays from the
-    average before it by more than a share `tolerance`. A late point is judged where it arrives.
+    average before it by more than a share `tolerance`. If a point's readings come in two triggers,
+    its row is corrected. Readings must arrive in time order; a late one is judged where it arrives.
     """
-    resume = Carry(checkpoint, "averages", layout(METRICS, role=INT))
     by, order, alpha = ["metric_name"], ["role", "recorded_at"], 2 / (span + 1)
+    last_points = Memory(checkpoint, "last_points", layout(METRICS, previous_ewma=DOUBLE), by)
+    key = [*by, "recorded_at"]
 
     def smooth(batch: DataFrame, step: Step) -> None:
-        readings = resume.recall(step).union(batch.withColumn("role", F.lit(_NEW_POINT)))
-        merged = readings.groupBy("metric_name", "recorded_at").agg(
+        earlier = step.cache(last_points.recall(step, batch))
+        resumed = earlier.selectExpr(
+            "metric_name",
+            f"""stack(2,
+                previous_ewma, NULL, {_PRIOR_AVERAGE},
+                metric_value, recorded_at, {_LAST_POINT}
+            ) AS (metric_value, recorded_at, role)""",
+        ).where("metric_value IS NOT NULL")
+        readings = resumed.union(batch.withColumn("role", F.lit(_NEW_POINT)))
+        merged = readings.groupBy(*key).agg(
             F.max("metric_value").alias("metric_value"),
             F.min("role").alias("role"),
             (F.max("role") == _NEW_POINT).alias("is_new"),
@@ -71,22 +90,9 @@ def start_metric_smoothing(
         smoothed = step.cache(with_ewma(merged, "metric_value", by, order, alpha, readings))
         excess = F.expr("abs(metric_value - previous_ewma)") - tolerance * F.abs("previous_ewma")
         judged = smoothed.where("is_new").withColumn("flagged", holds(excess > NOISE))
-        step.append(points, judged.select(*by, "recorded_at", "metric_value", "ewma", "flagged"))
-
-        carried = latest_row(smoothed, by, order).selectExpr(
-            "metric_name",
-            f"""stack(2,
-                previous_ewma, NULL, {_PRIOR_AVERAGE},
-                metric_value, recorded_at, {_LAST_POINT}
-            ) AS (metric_value, recorded_at, role)""",
-        )
-        resume.keep(step, carried.where("metric_value IS NOT NULL"))
+        is_resumed = F.col("role") == _LAST_POINT
+        divided = earlier.select(*key, TRIGGER_NUMBER).join(judged.where(is_resumed), key, "semi")
+        step.upsert(points, judged.select(*key, "metric_value", "ewma", "flagged"), divided)
+        last_points.add(step, latest_row(smoothed, by, order))
 
     return for_each_trigger(finite_readings(metrics), smooth, checkpoint, trigger)
-
-
-def read_smoothed_points(spark: SparkSession, points: Table) -> DataFrame:
-    """One row per point. If its readings came in two triggers, the greater one stands."""
-    stored = points.read_or_empty(spark, SMOOTHED_POINTS)
-    standing = [F.max_by(name, "metric_value").alias(name) for name in stored.columns[2:]]
-    return stored.groupBy("metric_name", "recorded_at").agg(*standing)

@@ -11,29 +11,53 @@ from loadwatch.functions.stats import holds
 from loadwatch.functions.times import shift_time, utc_date
 from loadwatch.operators.gaps import pauses
 from loadwatch.operators.joins import attach, join_groups, latest_time
-from loadwatch.schemas import BY_TABLE, ROW_COUNT
+from loadwatch.schemas import BY_TABLE, INT, LONG, ROW_COUNT, TEXT, TIME, layout
 from loadwatch.session import materialize
 from loadwatch.sources.tables import Table
-from loadwatch.streaming.triggers import DEFAULT_TRIGGER, Carry, Step, for_each_trigger
-
-TABLE_STATUS = """
-    table_name string, last_row_id bigint, last_status string, last_count int, load_count bigint,
-    failed_count bigint, last_success_at timestamp, failures_since_success bigint
-"""
+from loadwatch.streaming.triggers import (
+    DEFAULT_TRIGGER,
+    PART,
+    PART_ROWS,
+    TRIGGER_NUMBER,
+    Memory,
+    Step,
+    for_each_trigger,
+    in_parts,
+)
+
+TABLE_STATUS = layout(
+    table_name=TEXT,
+    last_row_id=LONG,
+    last_status=TEXT,
+    last_count=INT,
+    load_count=LONG,
+    failed_count=LONG,
+    last_success_at=TIME,
+    failures_since_success=LONG,
+)
 SILENCES = "table_name string, last_seen timestamp, alert_time timestamp, resumed_at timestamp"
 
-_STATUS_BUCKETS = 8
-
 
 def start_table_status(
-    loads: DataFrame, status: Table, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    loads: DataFrame,
+    status: Table,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    part_rows: int = PART_ROWS,
 ) -> StreamingQuery:
-    """Keep one row per upstream table up to date. Loads must arrive in `row_id` order."""
+    """Keep one row per upstream table up to date. Loads must arrive in `row_id` order.
 
-    def update(batch: DataFrame, _: Step) -> None:
-        bucket = F.pmod(F.xxhash64("table_name"), F.lit(_STATUS_BUCKETS))
-        changes = table_status(batch).withColumn("bucket", bucket)
-        status.merge(changes, BY_TABLE, "bucket", version="last_row_id", combine=_continue_status)
+    A trigger writes the tables that it heard from, in parts of about `part_rows`, and takes their
+    old rows out of the parts that held them. No other part is read or written.
+    """
+    known = Memory(checkpoint, "status", layout(TABLE_STATUS, part=LONG), BY_TABLE)
+
+    def update(batch: DataFrame, step: Step) -> None:
+        earlier = step.cache(known.recall(step, batch))
+        current = step.cache(_continue_status(earlier, table_status(batch)))
+        current = in_parts(current, BY_TABLE, part_rows)
+        step.upsert(status, current, earlier.select(*BY_TABLE, TRIGGER_NUMBER, PART))
+        known.add(step, current)
 
     outcomes = loads.select("row_id", "ingested_at", "table_name", "process_status", ROW_COUNT)
     return for_each_trigger(outcomes, update, checkpoint, trigger)
@@ -71,14 +95,17 @@ def table_status(loads: DataFrame) -> DataFrame:
     return status.fillna(0, "failures_since_success")
 
 
-def _continue_status(old: Column, new: Column) -> dict[str, Column]:
-    still_failing = F.when(new["last_success_at"].isNull(), old["failures_since_success"])
-    return {
-        "load_count": old["load_count"] + new["load_count"],
-        "failed_count": old["failed_count"] + new["failed_count"],
-        "last_success_at": F.coalesce(new["last_success_at"], old["last_success_at"]),
-        "failures_since_success": F.zeroifnull(still_failing) + new["failures_since_success"],
+def _continue_status(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `table_status` of a trigger's loads, added to that of the loads before."""
+    still_failing = F.when(F.isnull("last_success_at"), F.col("old.failures_since_success"))
+    continued = {
+        "load_count": F.zeroifnull("old.load_count") + F.col("load_count"),
+        "failed_count": F.zeroifnull("old.failed_count") + F.col("failed_count"),
+        "last_success_at": F.coalesce("last_success_at", "old.last_success_at"),
+        "failures_since_success": F.zeroifnull(still_failing) + F.col("failures_since_success"),
     }
+    old = earlier.select(*BY_TABLE, F.struct("*").alias("old"))
+    return join_groups(changes, old, BY_TABLE, "left").withColumns(continued).drop("old")
 
 
 def start_silence_watch(
@@ -93,19 +120,23 @@ def start_silence_watch(
     The clock is the latest `ingested_at` of any row, and loads must arrive in that order.
     """
     arrivals = loads.select("table_name", "ingested_at")
-    last_seen = Carry(checkpoint, "last_seen", arrivals.schema)
+    last_seen = Memory(checkpoint, "last_arrivals", arrivals.schema, BY_TABLE)
 
     def watch(batch: DataFrame, step: Step) -> None:
-        earlier = last_seen.recall(step)
-        found = step.cache(pauses(earlier.union(batch), "ingested_at", BY_TABLE, limit))
+        known = last_seen.entries(step)
+        before, now = latest_time(known, "ingested_at"), latest_time(batch, "ingested_at")
+
+        def falls_due(time: str) -> Column:
+            is_due, was_due = (F.col(time) < shift_time(clock, -limit) for clock in (now, before))
+            return is_due & ~holds(was_due)
+
+        concerned = batch.union(known.where(falls_due("ingested_at")).select(*batch.columns))
+        earlier = last_seen.recall(step, concerned).select(*batch.columns)
+        found = pauses(earlier.union(batch), "ingested_at", BY_TABLE, limit)
         alert_time, is_over = shift_time("last_seen", limit), F.isnotnull("resumed_at")
-        was_due = holds(alert_time < latest_time(earlier, "ingested_at"))
-        is_due = alert_time < latest_time(found, "last_seen")
-        news = found.where(F.isnotnull("table_name") & (is_over | (is_due & ~was_due))).withColumns(
-            {"alert_time": alert_time, "alert_date": utc_date(alert_time), "is_over": is_over}
-        )
-        silences.merge(news, ["table_name", "last_seen"], "alert_date", version="is_over")
-        still_open = found.where(~is_over)
-        last_seen.keep(step, still_open.selectExpr("table_name", "last_seen AS ingested_at"))
+        news = found.where(F.isnotnull("table_name") & (is_over | falls_due("last_seen")))
+        filing = {"alert_time": alert_time, "alert_date": utc_date(alert_time), "is_over": is_over}
+        silences.merge(news.withColumns(filing), [*BY_TABLE, "last_seen"], "alert_date", "is_over")
+        last_seen.add(step, batch.groupBy(*BY_TABLE).agg(F.max("ingested_at").alias("ingested_at")))
 
-    return for_each_trigger(arrivals, watch, checkpoint, trigger, reads_once=True)
+    return for_each_trigger(arrivals, watch, checkpoint, trigger)

@@ -1,13 +1,19 @@
 """Starting streaming queries, and making per-trigger code safe to repeat."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from loadwatch.operators.joins import join_groups
+from loadwatch.operators.ordered import latest_row
+from loadwatch.schemas import LONG, layout
 from loadwatch.session import cached, session_settings, shuffle_partitions
 from loadwatch.sources import files
 from loadwatch.sources.tables import Table
@@ -15,6 +21,10 @@ from loadwatch.sources.tables import Table
 # A trigger is a processing-time interval, or this: work off what is there and then stop.
 AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "30 seconds"
+# The column that tells which trigger a remembered row is from.
+TRIGGER_NUMBER = "trigger_number"
+# The column that divides a large upsert, and the usual rows of one part.
+PART, PART_ROWS = "part", 2000
 
 
 @dataclass
@@ -34,21 +44,40 @@ class Step:
         """This trigger's one append to `table`, skipped if an earlier attempt got that far."""
         table.append_once(df, self.query_id, self.number)
 
+    def upsert(self, table: Table, df: DataFrame, replaced: DataFrame) -> None:
+        """This trigger's one write to `table`: `df`, in place of the rows with the `replaced` keys.
+
+        If `replaced` also has the `TRIGGER_NUMBER` that wrote each row, and its `PART` where
+        they are written `in_parts`, no other write is even opened.
+        """
+        origin = [name for name in (TRIGGER_NUMBER, PART) if name in replaced.columns]
+        holders = None
+        if origin:
+            named = replaced.select(F.concat_ws("_", F.lit(self.query_id), *origin)).distinct()
+            holders = [write_id for (write_id,) in named.collect()]
+        table.withdraw(replaced.drop(*origin), holders)
+        table.put(df, f"{self.query_id}_{self.number}", PART if PART in df.columns else None)
+
+
+def in_parts(df: DataFrame, by: Sequence[str], part_rows: int) -> DataFrame:
+    """Add a `PART` for every `part_rows` rows, so that replacing one later rewrites few others."""
+    parts = max(math.ceil(df.count() / part_rows), 1)
+    return df.withColumn(PART, F.pmod(F.xxhash64(*by), F.lit(parts)))
+
 
 class Carry:
-    """Rows that each trigger hands to the next, stored with the query's checkpoint.
+    """A few rows that each trigger hands to the next, stored with the query's checkpoint.
 
-    Spark's per-key state sends all of a key's rows to one task. Carried rows are instead put in
-    front of the next trigger's rows, so the batch operators can split a hot key as usual.
+    With a `span` above 1, that many triggers in a row add to one table.
     """
 
-    def __init__(self, checkpoint: str, name: str, schema: StructType | str) -> None:
+    def __init__(self, checkpoint: str, name: str, schema: StructType | str, span: int = 1) -> None:
         self._folder = f"{checkpoint}/carried/{name}"
-        self._schema = schema
+        self._schema, self._span = schema, span
         self._written: list[Table] = []
 
     def recall(self, step: Step) -> DataFrame:
-        """What the trigger before `step` kept, if anything."""
+        """The table of the trigger before `step`, if it kept anything."""
         return self._table(step.number - 1).read_or_empty(step.spark, self._schema)
 
     def keep(self, step: Step, rows: DataFrame) -> None:
@@ -61,7 +90,47 @@ class Carry:
             files.remove_own_folder(step.spark, self._written.pop(0).path)
 
     def _table(self, number: int) -> Table:
-        return Table(f"{self._folder}/{number}")
+        return Table(f"{self._folder}/{number // self._span}")
+
+
+class Memory:
+    """What a query remembers about each key in `by`, however many keys there are.
+
+    Spark's per-key state sends all of a key's rows to one task. Remembered rows are instead put in
+    front of a trigger's rows, so the batch operators can split a hot key as usual. A trigger
+    fetches the keys that it needs and adds only their changes. `condense` reduces a key's entries
+    to what counts, by default the latest one; every `span` triggers that is done for all keys.
+    """
+
+    def __init__(
+        self,
+        checkpoint: str,
+        name: str,
+        schema: StructType,
+        by: Sequence[str],
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+        span: int = 120,
+    ) -> None:
+        self._columns, self._by, self._span = [*schema.names, TRIGGER_NUMBER], list(by), span
+        self._log = Carry(checkpoint, name, layout(schema, **{TRIGGER_NUMBER: LONG}), span)
+        self._condense = condense or partial(latest_row, by=by, order=[TRIGGER_NUMBER])
+
+    def entries(self, step: Step) -> DataFrame:
+        """Everything that earlier triggers added, some of it outdated."""
+        return self._log.recall(step).where(F.col(TRIGGER_NUMBER) < step.number)
+
+    def recall(self, step: Step, keys: DataFrame) -> DataFrame:
+        """What counts about the keys that occur in `keys`."""
+        own = join_groups(self.entries(step), keys.select(*self._by).distinct(), self._by, "semi")
+        return self._condense(own).select(*self._columns)
+
+    def add(self, step: Step, changes: DataFrame, needed: Column | None = None) -> None:
+        """Call this once on every trigger. Rows that are no longer `needed` may be forgotten."""
+        rows = changes.withColumn(TRIGGER_NUMBER, F.lit(step.number).cast("long"))
+        rows = rows.select(*self._columns)
+        if step.number % self._span == 0:
+            rows = rows.union(self._condense(self.entries(step)).select(*self._columns))
+        self._log.keep(step, rows if needed is None else rows.where(needed))
 
 
 def append_stream(stream: DataFrame, table: Table, checkpoint: str, trigger: str) -> StreamingQuery:

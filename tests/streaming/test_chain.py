@@ -2,24 +2,26 @@
 
 import time
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loadwatch.schemas import ALERTS, INGESTED, LOAD_TABLE, MESSAGES, ROW_COUNT
+from loadwatch.schemas import ALERTS, INGESTED, MESSAGES, ROW_COUNT
+from loadwatch.session import session_settings
+from loadwatch.sources.catalog import follow_input
 from loadwatch.sources.topics import FolderTopic
 from loadwatch.streaming import ingest
 from loadwatch.streaming.chain import Chain
-from loadwatch.streaming.monitor import start_monitor
 from loadwatch.streaming.progress import supervise
-from loadwatch.streaming.triggers import AVAILABLE_NOW, for_each_trigger
-from tests.support import StreamTrial, at, forget_last_commit, frame, load, message, tuples, values
+from loadwatch.streaming.triggers import AVAILABLE_NOW, append_stream, for_each_trigger
+from tests.support import StreamTrial, at, forget_last_commit, frame, message, tuples, values
 
 
-def sent(offset, count=100, status="success", minutes=0):
+def sent(offset, count=100, status="success", minutes=0, partition=0):
     record = {"batch_id": f"{offset:03}", ROW_COUNT: count, "process_status": status}
-    return message(offset, record, at(minutes))
+    return message(offset, record, at(minutes), partition)
 
 
 def test_only_the_first_start_skips_the_backlog(spark, storage):
@@ -59,23 +61,12 @@ def test_row_ids_go_on_where_the_last_trigger_stopped(spark, storage):
     assert tuples(loads.read(spark), "row_id", "log_offset") == [(1, 4), (2, 5), (3, 9)]
 
 
-def test_the_monitor_writes_nothing_for_clean_loads_and_nothing_twice(spark, storage):
-    log, alerts = storage.table("log"), storage.table("alerts")
-    job = partial(start_monitor, anomalies=log, alerts=alerts)
-    trial = StreamTrial(spark, storage, LOAD_TABLE, job)
-    trial.deliver([load(1)])
-    assert not log.exists(spark) and not alerts.exists(spark)
-    trial.deliver([load(2, status="failed", micro_batch_id=1)])
-    trial.repeat_last_trigger()
-    assert tuples(log.read(spark), "row_id", "anomaly_type") == [(2, "failed")]
-    assert tuples(alerts.read(spark), "micro_batch_id", "severity") == [(1, "high")]
-
-
 def test_the_chain_judges_a_micro_batch_whole_even_if_a_stop_divides_it(spark, storage):
     topic = FolderTopic(storage.path("topic"))
     chain = Chain(topic, storage, "earliest")
     topic.table.append(frame(spark, MESSAGES, map(sent, range(5))))
-    chain.catch_up(spark)
+    for _ in range(3):
+        chain.catch_up(spark)
     later = [sent(9, count=999), sent(10, 1, "failed", 30), sent(11, 1, "failed", 60)]
     topic.table.append(frame(spark, MESSAGES, [*map(sent, range(5, 9)), *later]))
     chain.catch_up(spark, complete=True)
@@ -91,10 +82,68 @@ def test_the_chain_judges_a_micro_batch_whole_even_if_a_stop_divides_it(spark, s
     assert values(chain.alerts.outbox.read(spark), "alert_time") == [at(0.5), at(60.5)]
 
 
+@pytest.fixture
+def alerts_after(spark, storage):
+    """Sends messages through one chain, and gives its stored alert log and outbox."""
+    topic = FolderTopic(storage.path("topic"))
+    chain, shown = Chain(topic, storage, "earliest"), ["alert_time", "failed_count", "zscore"]
+
+    def run(*messages, complete=False):
+        topic.table.append(frame(spark, MESSAGES, messages))
+        chain.catch_up(spark, complete)
+        log = chain.alerts.log.read_or_empty(spark, ALERTS)
+        outbox = chain.alerts.outbox.read_or_empty(spark, ALERTS)
+        return tuples(log, *shown, "sent"), tuples(outbox, *shown)
+
+    return run
+
+
+def test_an_alert_waits_for_a_lagging_partition(alerts_after):
+    ahead = [sent(0, status="failed"), *map(sent, range(1, 7)), sent(20, 1, "failed", 10)]
+    assert alerts_after(*ahead, sent(7, partition=1)) == ([], [])
+    behind = [sent(8, 100, "failed", 0, 1), sent(9, 999, partition=1), sent(10, 1, "success", 5, 1)]
+    whole = (at(0.5), 2, pytest.approx(3))
+    assert alerts_after(*behind) == ([(*whole, True)], [whole])
+
+
+def test_a_straggler_corrects_the_alert_log_and_sends_nothing_twice(storage, alerts_after):
+    spiked = [*(sent(n, minutes=10) for n in range(10, 19)), sent(19, 999, minutes=10)]
+    log, outbox = alerts_after(sent(0, status="failed"), *spiked, complete=True)
+    assert log == [(at(0.5), 1, None, True), (at(10.5), 0, pytest.approx(3), False)]
+    stragglers = sent(1, status="failed", partition=1), sent(20, minutes=10, partition=1)
+    assert alerts_after(*stragglers) == ([(at(0.5), 2, None, True)], outbox)
+    forget_last_commit(storage.path("checkpoints"))
+    assert alerts_after() == ([(at(0.5), 2, None, True)], [(at(0.5), 1, None)])
+
+
+def test_a_stored_topic_is_streamed_in_place_in_triggers_of_a_given_size(spark, storage):
+    loads, checkpoint = storage.table("loads"), storage.checkpoint("ingest")
+    for offsets in ([0, 1], [2]):
+        for offset in offsets:
+            file = frame(spark, MESSAGES, [sent(offset)]).coalesce(1)
+            file.write.mode("append").parquet(storage.path("load_messages.parquet"))
+        messages = follow_input(spark, storage.root, "load_messages", trigger_bytes=1)
+        job = ingest.start_ingest(messages, loads, checkpoint, AVAILABLE_NOW)
+        job.awaitTermination()
+        assert [progress.numInputRows for progress in job.recentProgress] == [1] * len(offsets)
+    assert values(loads.read(spark, INGESTED), "log_offset") == [0, 1, 2]
+
+
+def test_no_reading_is_lost_between_two_polls(spark, storage):
+    feed, copy, log = map(storage.table, ("feed", "copy", "metrics"))
+    feed.append(spark.range(6, numPartitions=6))
+    stream = feed.follow(spark, "id bigint", maxFilesPerTrigger="1")
+    with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"}):
+        job = append_stream(stream, copy, storage.checkpoint("copy"), AVAILABLE_NOW)
+        supervise(spark, {"copy": job}, log, every=timedelta(hours=1))
+    rows_read = log.read(spark).where("metric_name = 'input_rows.copy'")
+    assert values(rows_read, "metric_value") == [1] * 6
+
+
 def test_the_last_failure_is_reported_when_the_topic_falls_quiet(spark, storage):
     topic = FolderTopic(storage.path("topic"))
     topic.table.append(frame(spark, MESSAGES, [sent(1, status="failed")]))
-    chain = Chain(topic, storage, "earliest")
+    chain = Chain(topic, storage, "earliest", max_wait=timedelta(seconds=1))
     stages, deadline = chain.start(spark, "200 milliseconds"), time.monotonic() + 120
     try:
         while chain.alerts.outbox.read_or_empty(spark, ALERTS).isEmpty():

@@ -5,10 +5,11 @@ from functools import partial
 
 import pytest
 
+from loadwatch.functions.times import utc
 from loadwatch.operators.bins import baseline_profile
 from loadwatch.schemas import LOAD_TABLE, MESSAGES, METRICS, PROFILES, TABLE_SETTINGS, VERDICTS
 from loadwatch.streaming import alerting, dedup, drift, failures, model_errors, rolling, status
-from tests.support import StreamTrial, at, frame, load, message, tuples, values
+from tests.support import StreamTrial, at, frame, load, message, rows_written_by, tuples, values
 
 
 @pytest.fixture
@@ -48,19 +49,21 @@ def test_each_copy_extends_the_hour_in_which_the_next_is_dropped(spark, trial_of
     assert values(output.read(spark), "row_id") == [1, 4, 6]
 
 
-def test_each_table_keeps_its_own_alert_clock(spark, trial_of, output):
+def test_each_table_keeps_its_own_alert_clock(spark, storage, trial_of, output):
+    outbox = storage.table("outbox")
     settings = frame(spark, TABLE_SETTINGS, [{"table_name": "urgent", "email_mode": "instant"}])
-    trial = trial_of(alerting.start_table_alerts, settings=settings, alerts=output)
+    trial = trial_of(alerting.start_table_alerts, settings=settings, alerts=output, outbox=outbox)
     trial.deliver([failure(1, 0), failure(2, 0, "urgent")])
     trial.deliver([failure(3, 0), failure(4, 59), failure(5, 59, "urgent"), failure(6, 60)])
     trial.repeat_last_trigger()
-    assert tuples(alerting.read_table_alerts(spark, output)) == [
+    assert tuples(output.read(spark)) == [
         ("orders", at(0), 2, True),
         ("orders", at(59), 1, False),
         ("orders", at(60), 1, True),
         ("urgent", at(0), 1, True),
         ("urgent", at(59), 1, True),
     ]
+    assert values(outbox.read(spark), "alert_time") == [at(0), at(0), at(59), at(60)]
 
 
 def test_failures_add_up_until_the_next_success(spark, trial_of, output):
@@ -90,7 +93,8 @@ def test_an_open_incident_is_not_split_by_a_restart(spark, trial_of, output):
     trial = trial_of(failures.start_incidents, incidents=output)
     trial.deliver([failure(1, 0), failure(2, 30, "other")])
     trial.deliver([failure(3, 30), load(4, time=at(40)), failure(5, 60), failure(6, 90.1)])
-    assert tuples(failures.read_incidents(spark, output, trial.checkpoint)) == [
+    trial.repeat_last_trigger()
+    assert tuples(output.read(spark)) == [
         ("orders", at(0), at(60), 3, 30),
         ("orders", at(90.1), at(90.1), 1, 10),
         ("other", at(30), at(30), 1, 10),
@@ -103,6 +107,55 @@ def test_an_incident_ends_even_if_nothing_ever_fails_again(spark, trial_of, outp
     assert tuples(output.read(spark, failures.INCIDENTS)) == [("orders", at(0), at(0), 1, 10)]
 
 
+def test_a_failure_before_1970_is_in_an_incident_and_in_four_windows(spark, storage, output):
+    eve, rates, set_aside = utc(1969, 12, 31, 12), storage.table("rates"), storage.table("aside")
+    old = load(1, status="failed", time=eve, table_timestamp="1969-12-31-12:00:00")
+
+    def start_both(loads, checkpoint, trigger):
+        jobs = failures.start_failure_rates(loads, rates, set_aside, checkpoint, trigger)
+        incidents = failures.start_incidents(loads, output, f"{checkpoint}/incidents", trigger)
+        return jobs | {"incidents": incidents}
+
+    StreamTrial(spark, storage, LOAD_TABLE, start_both).deliver([old])
+    assert tuples(output.read(spark)) == [("orders", eve, eve, 1, 100)]
+    starts = [*(utc(1969, 12, 31, 11, minute) for minute in (15, 30, 45)), eve]
+    assert values(rates.read(spark), "window_start") == starts
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        dedup.start_load_dedup,
+        rolling.start_rolling_zscore,
+        status.start_silence_watch,
+        failures.start_incidents,
+        alerting.start_table_alerts,
+        rolling.start_metric_smoothing,
+        model_errors.start_error_tracking,
+        status.start_table_status,
+    ],
+)
+def test_a_small_trigger_after_a_large_one_writes_little(spark, storage, output, start):
+    replaces_rows = start in (status.start_table_status, failures.start_incidents)
+
+    def job(loads, checkpoint, trigger):
+        inputs, options = [loads], {"part_rows": 20} if replaces_rows else {}
+        if start is alerting.start_table_alerts:
+            inputs.append(frame(spark, TABLE_SETTINGS, []))
+        elif start is rolling.start_metric_smoothing:
+            inputs = [loads.selectExpr("table_name", "1d", "ingested_at").toDF(*METRICS.names)]
+        elif start is model_errors.start_error_tracking:
+            events = loads.selectExpr("row_id", "1", "ingested_at")
+            predictions = events.toDF("profile_id", "prediction", "observed_at")
+            inputs = [predictions, events.toDF(*VERDICTS.names)]
+        return start(*inputs, output, checkpoint, trigger, **options)
+
+    trial = StreamTrial(spark, storage, LOAD_TABLE, job)
+    trial.deliver([failure(n, 0, f"table {n}") for n in range(1000)])
+    small = partial(trial.deliver, [failure(1000 + n, 1, f"table {n}") for n in range(5)])
+    assert rows_written_by(small, storage.root) <= (160 if replaces_rows else 15)
+
+
 def test_windows_take_delayed_loads_up_to_the_limit(spark, storage, trial_of, output):
     set_aside, began = storage.table("set_aside"), {"table_timestamp": "2024-03-01-00:14:00"}
     trial = trial_of(failures.start_failure_rates, rates=output, set_aside=set_aside)
@@ -121,7 +174,7 @@ def test_an_average_resumes_and_a_divided_point_is_corrected(spark, trial_of, ou
     trial.deliver([("lag", 10.0, at(0)), ("lag", 12.0, at(1))])
     trial.deliver([("lag", 30.0, at(1)), ("lag", 30.0, at(2)), ("lag", None, at(3))])
     trial.repeat_last_trigger()
-    assert tuples(rolling.read_smoothed_points(spark, output)) == [
+    assert tuples(output.read(spark)) == [
         ("lag", at(0), 10.0, 10.0, False),
         ("lag", at(1), 30.0, 20.0, True),
         ("lag", at(2), 30.0, 25.0, False),

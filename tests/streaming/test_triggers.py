@@ -6,11 +6,13 @@ from loadwatch.session import shuffle_partitions
 from loadwatch.streaming.triggers import (
     AVAILABLE_NOW,
     Carry,
+    Memory,
+    Step,
     for_each_trigger,
     state_stores,
     upsert_stream,
 )
-from tests.support import values
+from tests.support import frame, tuples, values
 
 
 def test_a_run_discards_only_its_own_spent_carries(spark, storage):
@@ -33,6 +35,19 @@ def test_a_run_discards_only_its_own_spent_carries(spark, storage):
     assert values(spark.read.parquet(str(copies[-1])), "id") == [11]
 
 
+def test_a_memory_condenses_now_and_then_and_survives_repeated_triggers(spark, storage):
+    keys = frame(spark, "key string, value int", [("a", 0), ("b", 0), (None, 0), ("old", 0)])
+    memory = Memory(storage.checkpoint("m"), "values", keys.schema, ["key"], span=2)
+    for number, row in enumerate([(None, 5), ("old", 1), ("a", 6), ("a", 7), ("b", 8)]):
+        for _ in range(2):
+            needed = F.col("value") >= number
+            memory.add(Step(spark, "query", number), frame(spark, keys.schema, [row]), needed)
+    last = Step(spark, "query", 5)
+    assert tuples(memory.recall(Step(spark, "query", 3), keys.where("key = 'a'"))) == [("a", 6, 2)]
+    assert tuples(memory.recall(last, keys)) == [(None, 5, 0), ("a", 7, 3), ("b", 8, 4)]
+    assert memory.entries(last).count() == 3
+
+
 def test_state_partitions_are_limited_for_one_query_only(spark, storage):
     feed, before, totals = storage.table("feed"), shuffle_partitions(spark), []
     feed.append(spark.range(3))

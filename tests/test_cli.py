@@ -1,5 +1,6 @@
 """The command line, run against folders. All host names and secrets here are made up."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -9,12 +10,13 @@ from loadwatch.cli import main
 from loadwatch.cli.arguments import build_parser
 from loadwatch.cli.commands import settings_from, spark_settings_from, topic_from
 from loadwatch.cli.watches import WATCHES
+from loadwatch.jobs.compaction import append_by_day
 from loadwatch.plans.index import all_plans
-from loadwatch.schemas import LOAD_FIELDS, LOAD_RUNS
+from loadwatch.schemas import LOAD_FIELDS, LOAD_RUNS, METRICS, QUARANTINE
 from loadwatch.session import session_settings
 from loadwatch.settings import MonitorSettings
 from loadwatch.sources.catalog import INPUT_TABLES
-from tests.support import at, frame, load, load_frame, tuples, values
+from tests.support import at, frame, load, load_frame, message, tuples, values
 
 ZONE = "spark.sql.session.timeZone"
 ONCE = "--storage {0} --trigger available-now"
@@ -44,7 +46,7 @@ def published(spark, storage, run):
 
 def test_stage_by_stage_from_finished_loads_to_the_outbox(spark, storage, run, published):
     run(f"ingest {published} {ONCE} --metrics {{0}}/progress")
-    run(f"monitor {ONCE} --complete")
+    run(f"monitor {ONCE} --complete --trigger-bytes 1000000")
     run(f"alert {ONCE}")
     assert values(storage.table("table_anomalies").read(spark), "batch_id") == ["120240301000100"]
     assert values(storage.table("outbox").read(spark), "anomaly_count") == [1]
@@ -104,6 +106,7 @@ def test_a_second_drift_run_replaces_the_findings_of_the_first(spark, storage, r
     "line",
     [
         "collect-metrics --metrics {0}/out --interval 60",
+        "audit --violations {0}/violations --scores {0}/out",
         "backfill --log {0}/out --first-day 2024-01-04 --last-day 2024-01-05",
     ],
 )
@@ -112,6 +115,47 @@ def test_batch_commands_write_their_tables(spark, storage, run, line):
     assert not storage.table("out").read(spark).isEmpty()
 
 
+def test_a_following_collector_revises_an_interval_and_keeps_other_readings(spark, storage, run):
+    log, line = storage.table("log"), "collect-metrics --loads {0}/loads --metrics {0}/log"
+    log.append(frame(spark, METRICS, [("consumer_lag", 4.0, at(0))]))
+    for number in range(2):
+        ended = load(number, 45, batch_end_timestamp="2024-03-01-00:00:10")
+        storage.table("loads").append(load_frame(spark, [ended]))
+        run(line + " --follow {0}/checkpoint --trigger available-now")
+    found = tuples(log.read(spark), "metric_name", "metric_value")
+    assert found == [("consumer_lag", 4.0), ("throughput", 3.0)]
+
+
+def test_upkeep_commands(spark, storage, run, capsys):
+    rejected = [(*message(0, {"batch_id": 7}), "wrong_type")]
+    storage.table("bad").append(frame(spark, QUARANTINE, rejected))
+    run("replay-quarantine --quarantine {0}/bad --repairs {0}/repairs --topic-folder {0}/topic")
+    assert storage.table("topic").read(spark).count() == 1
+    for number in range(2):
+        append_by_day(load_frame(spark, [load(number)]), storage.table("loads"))
+    run("compact --loads {0}/loads --first-open-day 2024-03-02")
+    assert "compacted 1 days" in capsys.readouterr().out
+
+
+def test_pem_files_and_trigger_size_reach_the_connector(tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    for name in ("ca", "cert", "key"):
+        Path(name).write_text(f"made-up {name}")
+    line = "tail --servers broker.example:9093 --tls-pem ca cert key --trigger-messages 500"
+    args = build_parser().parse_args(line.split())
+    assert topic_from(args).options == {
+        "kafka.security.protocol": "SSL",
+        "kafka.ssl.truststore.type": "PEM",
+        "kafka.ssl.truststore.certificates": "made-up ca",
+        "kafka.ssl.keystore.type": "PEM",
+        "kafka.ssl.keystore.certificate.chain": "made-up cert",
+        "kafka.ssl.keystore.key": "made-up key",
+        "maxOffsetsPerTrigger": "500",
+    }
+    hidden = spark_settings_from(args)["spark.sql.redaction.options.regex"]
+    assert re.search(hidden, "kafka.ssl.keystore.key")
+
+
 def test_a_report_is_stored_whole(spark, storage, run, awkward_tables):
     run(f"report overdue_tables --data {awkward_tables} --output {{0}}/out")
     assert storage.table("out").read(spark).count() == 7
