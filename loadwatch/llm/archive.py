@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwatch.llm.warc import base32_sha1, revisit_head, warc_field
-from loadwatch.operators.joins import attach, mark_repeats
+from loadwatch.operators.joins import attach, join_aggregate, mark_repeats
 from loadwatch.session import materialize
 
+# An archive is written once and kept for long, so it is worth a slow, tight compression.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -81,7 +84,7 @@ class Archive:
         return self.records(marked.where(~revisits)).union(pointers)
 
     def _write(self, table: DataFrame, name: str) -> None:
-        table.write.parquet(f"{self.path}/{name}", compression="zstd")
+        table.write.options(**_COMPRESSION).parquet(f"{self.path}/{name}")
 
 
 def resolve_revisits(records: DataFrame, key: Column) -> DataFrame:
@@ -104,7 +107,8 @@ def resolve_revisits(records: DataFrame, key: Column) -> DataFrame:
     whole = listed.where(~is_revisit)
     targets = whole.select(F.col("id").alias("target"), F.col("key").alias("refers_to"), *facts)
     revisits = listed.where(is_revisit).drop(*facts)
-    resolved = revisits.join(materialize(targets.dropDuplicates(["target"])), "target", "left")
+    wanted = targets.join(revisits.select("target").distinct(), "target", "semi")
+    resolved = join_aggregate(revisits, wanted.dropDuplicates(["target"]), "target", "left")
     return whole.unionByName(resolved, allowMissingColumns=True).drop("id", "target")
 
 
