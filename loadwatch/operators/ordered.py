@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from loadwatch.functions.evaluation import computed_once
 from loadwatch.operators.joins import join_groups
 from loadwatch.session import shuffle_partitions, unsliced_rows
 
@@ -84,7 +85,22 @@ class SlicedWindow:
 
     def running_totals(self, df: DataFrame, amounts: Sequence[str]) -> DataFrame:
         """Add `<amount>_so_far`, this row included, and `<amount>_total` of non-null amounts."""
-        return self._add_totals(df, df, {name: F.sum(name) for name in amounts})
+        local, offsets, combined = {}, {}, {}
+        for name in amounts:
+            added, so_far, total = F.sum(name), f"{name}_so_far", f"{name}_total"
+            local[so_far] = added.over(rows_so_far(self.in_slice))
+            local[total] = added.over(all_rows(self.in_slice))
+            offsets[f"_{so_far}"] = added.over(rows_before(self.across_slices))
+            offsets[f"_{total}"] = added.over(all_rows(self.across_slices))
+            combined[so_far] = F.expr(f"{so_far} + coalesce(_{so_far}, 0)")
+            combined[total] = F.coalesce(f"_{total}", total)
+        totalled = self.with_slice(df).withColumns(local)
+        if not self.is_cut:
+            return totalled
+        sums = [F.sum(name).alias(name) for name in amounts]
+        per_slice = self._heavy_rows(df).groupBy(*self.slice_key).agg(*sums)
+        joined = self.join_slices(totalled, per_slice, offsets)
+        return joined.withColumns(combined).drop(SLICE, *offsets)
 
     def cumulative(self, df: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
         """One row per group and distinct `order` value, with the `running_totals` of `counts`.
@@ -93,7 +109,7 @@ class SlicedWindow:
         of equal values shrinks to one row.
         """
         distinct = df.groupBy(*self.by, *self.order).agg(*_named(counts))
-        return self._add_totals(distinct, df, counts)
+        return self.running_totals(distinct, list(counts))
 
     def row_numbers(self, df: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1, as a bigint."""
@@ -139,34 +155,19 @@ class SlicedWindow:
 
         Groups that are not cut get nulls. The broadcast thus holds at most two rows per cut.
         """
-        facts = per_slice.where(self._is_heavy()).select(*self.slice_key, *_named(columns))
+        facts = self._only_heavy(per_slice).select(*self.slice_key, *_named(columns))
         return join_groups(sliced, F.broadcast(facts), self.slice_key, "left")
 
     def _is_heavy(self) -> Column:
         return self._group.isin(sorted({group for group, _ in self._cuts}))
 
     def _heavy_rows(self, df: DataFrame) -> DataFrame:
-        return self.with_slice(df.where(self._is_heavy()))
+        return self.with_slice(self._only_heavy(df))
 
-    def _add_totals(
-        self, df: DataFrame, source: DataFrame, sums: Mapping[str, Column]
-    ) -> DataFrame:
-        """Total the columns of `df` named in `sums`, which add up a whole slice of `source`."""
-        local, offsets, combined = {}, {}, {}
-        for name in sums:
-            added, so_far, total = F.sum(name), f"{name}_so_far", f"{name}_total"
-            local[so_far] = added.over(rows_so_far(self.in_slice))
-            local[total] = added.over(all_rows(self.in_slice))
-            offsets[f"_{so_far}"] = added.over(rows_before(self.across_slices))
-            offsets[f"_{total}"] = added.over(all_rows(self.across_slices))
-            combined[so_far] = F.expr(f"{so_far} + coalesce(_{so_far}, 0)")
-            combined[total] = F.coalesce(f"_{total}", total)
-        totalled = self.with_slice(df).withColumns(local)
-        if not self.is_cut:
-            return totalled
-        per_slice = self._heavy_rows(source).groupBy(*self.slice_key).agg(*_named(sums))
-        joined = self.join_slices(totalled, per_slice, offsets)
-        return joined.withColumns(combined).drop(SLICE, *offsets)
+    def _only_heavy(self, df: DataFrame) -> DataFrame:
+        """A filter that stays above any shuffle in `df`, which other readers can then share."""
+        flagged = df.withColumn("_is_heavy", computed_once(self._is_heavy()))
+        return flagged.where("_is_heavy").drop("_is_heavy")
 
 
 def trailing_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], n: int) -> DataFrame:

@@ -12,6 +12,7 @@ from loadwatch.operators.joins import attach, join_groups
 from loadwatch.operators.ordered import SlicedWindow
 from loadwatch.operators.quantiles import quantiles
 from loadwatch.operators.readings import feature_readings, with_placeholders
+from loadwatch.operators.verdicts import with_labels
 
 
 def iqr_fences(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5) -> DataFrame:
@@ -122,24 +123,30 @@ def detector_agreement(
 
 
 def evaluate_detectors(
-    labelled: DataFrame, features: Sequence[str], by: Sequence[str], threshold: float = 2.5
+    profiles: DataFrame,
+    verdicts: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str],
+    threshold: float = 2.5,
 ) -> DataFrame:
     """Confusion counts, precision and recall of the z-score and fence detectors on each feature.
 
-    `label` is 1, 0 or null. Unlabelled rows shape the limits but are not scored.
+    Profiles without a verdict shape the limits but are not scored.
     """
-    readings = feature_readings(labelled, features, [*by, "label"]).where("value IS NOT NULL")
-    groups = [*by, "feature"]
-    judged = attach(readings.where("label IS NOT NULL"), _limits(readings, "value", groups), groups)
+    groups, has_value = [*by, "feature"], F.isnotnull("value")
+    limits = _limits(feature_readings(profiles, features, by).where(has_value), "value", groups)
+    labelled = with_labels(profiles, verdicts).where("label IS NOT NULL")
+    readings = feature_readings(labelled, features, [*by, "label"]).where(has_value)
+    judged = attach(readings, limits, groups)
     excess = F.abs(F.col("value") - moments.mean()) - threshold * moments.deviation()
-    verdicts = judged.select(
+    flags = judged.select(
         "feature",
         "label",
         holds(excess > NOISE).alias("zscore"),
         fence_side("value", NOISE).isNotNull().alias("iqr"),
     )
     confusion = (
-        with_placeholders(verdicts, feature=features)
+        with_placeholders(flags, feature=features)
         .unpivot(["feature", "label"], ["zscore", "iqr"], "detector", "flagged")
         .groupBy("detector", "feature")
         .agg(

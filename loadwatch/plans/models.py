@@ -12,8 +12,7 @@ from loadwatch.operators.periods import split_at
 from loadwatch.operators.records import with_event_time
 from loadwatch.plans.common import BASELINE_END
 from loadwatch.schemas import BY_MICRO_BATCH, BY_TABLE, MEASURES, ROW_COUNT
-from loadwatch.sources.catalog import read_input
-from loadwatch.sources.replay import Replay
+from loadwatch.sources.catalog import follow_input, read_input
 from loadwatch.sources.tables import Storage
 from loadwatch.streaming.drift import PROFILE_SCORES, start_forest_scoring
 from loadwatch.streaming.triggers import AVAILABLE_NOW
@@ -60,14 +59,13 @@ def iforest_saved_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's scores under a forest fitted on it, and later loads' under the saved copy."""
     work = Storage.scratch(spark, "saved-forest")
     saved, scores, checkpoint = work.table("model"), work.table("scores"), work.checkpoint("scores")
-    profiles = read_input(spark, data_dir, "load_features")
-    base, cur = split_at(profiles, "observed_at", BASELINE_END)
+    base, _ = split_at(read_input(spark, data_dir, "load_features"), "observed_at", BASELINE_END)
     model, baseline = fit_and_judge(base, MEASURES, _PROFILE_KEY)
     if model.can_isolate:
         model.save(spark, saved)
-        for arriving in Replay(cur.select("profile_id", *MEASURES), "profile_id", 2):
-            job = start_forest_scoring(arriving, saved, scores, checkpoint, AVAILABLE_NOW)
-            job.awaitTermination()
+        profiles = follow_input(spark, data_dir, "load_features")
+        _, arriving = split_at(profiles, "observed_at", BASELINE_END)
+        start_forest_scoring(arriving, saved, scores, checkpoint, AVAILABLE_NOW).awaitTermination()
     baseline = baseline.where(F.isnotnull("score") & model.can_isolate)
     current = scores.read_or_empty(spark, PROFILE_SCORES)
     both = baseline.withColumn("period_name", F.lit("baseline")).unionByName(

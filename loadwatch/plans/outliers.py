@@ -8,7 +8,6 @@ from loadwatch.operators import outliers, zscores
 from loadwatch.operators.clipping import zscore_clipping
 from loadwatch.operators.readings import feature_readings
 from loadwatch.operators.records import wire_timestamps, with_event_time
-from loadwatch.operators.verdicts import with_labels
 from loadwatch.plans.common import LABELS, LOADS, READINGS, deviation_sql, zscore_sql
 from loadwatch.schemas import BY_TABLE, MEASURES, ROW_COUNT
 from loadwatch.settings import MonitorSettings
@@ -188,10 +187,9 @@ FROM judged GROUP BY ALL
 
 def detector_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the z-score and fence detectors agree with people's verdicts, on each measure."""
-    labelled = with_labels(
-        read_input(spark, data_dir, "load_features"), read_input(spark, data_dir, "load_reviews")
-    )
-    return outliers.evaluate_detectors(labelled, MEASURES, BY_TABLE)
+    profiles = read_input(spark, data_dir, "load_features")
+    verdicts = read_input(spark, data_dir, "load_reviews")
+    return outliers.evaluate_detectors(profiles, verdicts, MEASURES, BY_TABLE)
 
 
 DETECTOR_LABEL_EVALUATION_SQL = f"""

@@ -62,3 +62,11 @@ def test_a_sliced_plan_holds_its_cuts_only_once_per_scan(spark, plan_of):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         plan = plan_of("zscore_rolling")
     assert 0 < len(re.findall(r"\[\[-?\d{10}", plan)) <= count_of("Scan", plan)
+
+
+@pytest.mark.usefixtures("slicing")
+def test_sliced_drift_checks_share_one_histogram(spark, awkward_tables, capsys):
+    result = all_plans()["psi_drift"](spark, awkward_tables)
+    result.collect()
+    executed = physical_plan(result, capsys).split("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1
