@@ -11,7 +11,7 @@ a toxic one, the sentence that looks worst is taken as the toxic one (Andrews et
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -46,7 +46,8 @@ class ToxicityModel:
     landmarks: Landmarks
     weights: np.ndarray  # one per landmark
     bias: float
-    calibration: np.ndarray  # logistic coefficients of the evidence, then the intercept
+    # Logistic coefficients of the evidence, then the intercept.
+    calibration: np.ndarray = field(default_factory=lambda: np.zeros(len(_EVIDENCE) + 1))
 
 
 def fit_toxicity(
@@ -67,9 +68,11 @@ def fit_toxicity(
     examples = labelled_texts(docs, labels, max_examples)
     examples = materialize(examples.withColumn("text", _join_spaced_letters(F.col("text"))))
     landmarks, leaning = _choose_landmarks(examples, n_landmarks)
-    model, clean = ToxicityModel(landmarks, leaning, 0.0, np.zeros(len(_EVIDENCE) + 1)), set()
-    for _ in range(passes):
-        worst = _worst_sentences(examples, model)
+    model, clean = ToxicityModel(landmarks, np.tanh(leaning / 5), bias=-1.0), set()
+    for number in range(passes):
+        # Once there is a machine, the first sentence that it calls toxic will do. Always taking the
+        # very worst would only teach it again the insults that it knows best.
+        worst = _worst_sentences(examples, model, enough=0.0 if number else np.inf)
         # Clean sentences that once looked bad stay in, so that the passes do not go in circles.
         clean.update(worst.filter(~pc.field("label"))["worst_sentence"].to_pylist())
         toxic = worst.filter(pc.field("label"))["worst_sentence"].to_pylist()
@@ -104,7 +107,8 @@ def _split(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.flatnonzero(in_sentence % _MAX_SENTENCE_WORDS == 0)
 
 
-def _judge(model: ToxicityModel, texts: pa.Array) -> dict[str, np.ndarray]:
+def _judge(model: ToxicityModel, texts: pa.Array, enough: float = np.inf) -> dict[str, np.ndarray]:
+    """Each text's verdict and evidence. All margins from `enough` on count as equally bad."""
     words, starts = _split(texts)
     per_word = model.landmarks.compare(words.distinct, model.weights).astype(float)
     margins = np.add.reduceat(per_word[words.codes], starts) + model.bias
@@ -114,7 +118,7 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> dict[str, np.ndarray]:
 
     text = words.text[starts]
     filled, firsts, n_sentences = np.unique(text, return_index=True, return_counts=True)
-    worst = np.lexsort((-margins, text))[firsts]
+    worst = np.lexsort((-np.minimum(margins, enough), text))[firsts]
     # A clean sentence has a margin of -1 or less; whatever exceeds that adds up over the text.
     # The evidence levels off, or blatant insults would lift the bar above the disguised ones.
     excess = np.add.reduceat(np.maximum(margins + 1, 0) ** 2, firsts)
@@ -132,10 +136,11 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> dict[str, np.ndarray]:
     return verdict | dict(zip(_EVIDENCE, evidence))
 
 
-def _worst_sentences(examples: DataFrame, model: ToxicityModel) -> pa.Table:
+def _worst_sentences(examples: DataFrame, model: ToxicityModel, enough: float = np.inf) -> pa.Table:
     """One short row for each example that has words, in a fixed order."""
     schema = ", ".join(["worst_sentence string", *(f"{name} double" for name in _EVIDENCE)])
-    judged = add_text_columns(examples, partial(_judge, model), schema, block_bytes=_BLOCK_BYTES)
+    judge = partial(_judge, model, enough=enough)
+    judged = add_text_columns(examples, judge, schema, block_bytes=_BLOCK_BYTES)
     found = judged.drop("text").toArrow().drop_null()
     return found.sort_by([(name, "ascending") for name in found.column_names])
 
