@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadwatch.llm.mixing import balanced_mix, document_sizes
 from loadwatch.llm.quality import fit_quality, grade_quality
 from loadwatch.operators.ordered import SlicedWindow
+from loadwatch.sources import files
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -14,10 +15,21 @@ JUNK, RUDE, GOOD = 0, 1, 2
 SOURCE_WEIGHTS = [3, 1, 2]
 MIX_SHARE, MAX_EPOCHS = 1.5, 2
 
+# Bytes of Parquet below which Spark cuts no file, and bytes of documents that keep a task busy.
+_LEAST_SPLIT, _WORTH_A_TASK = 4 << 20, 1 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `benchmark` and `pages`."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of `documents`, `labels`, `benchmark` and `pages`.
+
+    Documents cost far more than their bytes suggest. A corpus that is too small for Spark to cut
+    into a task per core is therefore dealt out.
+    """
+    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    if name != "documents" or (size := files.total_bytes(spark, path)) >= cores * _LEAST_SPLIT:
+        return table
+    return table.repartition(min(cores, 1 + size // _WORTH_A_TASK), "doc_id")
 
 
 def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:

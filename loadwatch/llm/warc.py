@@ -155,8 +155,9 @@ def _write_files(
         with system.open_output_stream(unfinished, buffer_size=1 << 20) as file:
             while row and file.tell() < file_bytes:
                 head, payload, part = row
-                file.write(zlib.compress(head + payload + _BLANK_LINE.encode(), level=4, wbits=31))
-                content.update(head)
+                member = zlib.compress(head + payload + _BLANK_LINE.encode(), level=4, wbits=31)
+                file.write(member)
+                content.update(member)
                 row, count = next(rows, None), count + 1
         name, number = f"part-{part:05}-{number:03}-{content.hexdigest()[:32]}.warc.gz", number + 1
         system.move(unfinished, f"{location}/{name}")

@@ -60,7 +60,7 @@ def test_sources_meet_their_targets_from_one_cell_or_three_levels(spark, n_docs,
     mix = balanced_mix(frame(spark, SIZES, rows), weights, 0.9, cell_docs=cell_docs)
     for own in grouped(records(mix), "source").values():
         epochs = own[0]["target"] / own[0]["source_size"]
-        assert {row["copies"] for row in own} == {int(epochs), int(epochs) + 1}
+        assert {row["copies"] for row in own} == {np.floor(epochs), np.ceil(epochs)}
         assert sum(row["copies"] for row in own) == pytest.approx(epochs * len(own), abs=2)
         assert sum(row["taken"] for row in own) == pytest.approx(own[0]["target"], rel=0.005)
     shuffled = frame(spark, SIZES, rows[::-1]).repartition(5)
