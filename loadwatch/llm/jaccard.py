@@ -1,6 +1,6 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
-1. Equal texts collapse into one node, so a crowd of copies costs no more than one document.
+1. Equal texts collapse into one node, so any number of copies cost no more than one document.
 2. Nodes are shuffled on their band hashes. Two nodes that share a bucket are candidates.
 3. Every node with a candidate is put into a block of bounded size, if possible with its
    neighbours. Its text goes to one cell for each block in which it has a candidate.
@@ -8,6 +8,9 @@
 
 Each candidate pair meets in exactly one cell. No bucket is capped, and none is gathered in one task
 or expanded into rows of pairs: a large bucket only means more cells.
+
+Counting links takes every such cell. Dropping duplicates does not: a few cells per block show that
+most of a large bucket is one crowd, and its members then need not meet each other again.
 """
 
 from dataclasses import dataclass
@@ -16,12 +19,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from loadwatch.functions.stats import holds
 from loadwatch.llm.components import connected_components
 from loadwatch.llm.texts import Words, add_text_columns, ngram_hashes, whole_text
-from loadwatch.operators.joins import join_aggregate
+from loadwatch.operators.joins import join_aggregate, join_groups
 from loadwatch.operators.ordered import latest_row
 from loadwatch.session import materialize
 
@@ -63,9 +67,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     reaches. A null text or one without words is linked to nothing. Rows without an id are left
     out, and rows that share an id are one document, with the text that has the largest digest.
     """
-    signed, nodes, cells = _candidate_cells(docs, similarity)
-    schema = "node long, other long, links long"
-    found = materialize(cells.applyInArrow(lambda cell: _cell_links(similarity, cell), schema))
+    signed, nodes = _distinct_texts(docs, similarity)
+    found = _links(_all_cells(docs, nodes, similarity), similarity)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     per_text = (
         nodes.join(links, "node", "left")
@@ -89,14 +92,17 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     The smallest id stands for all copies of a text. Odd rows are as in `near_duplicate_classes`,
     which is the better choice where many texts are alike, since links grow with their square.
     """
-    _, _, cells = _candidate_cells(docs, similarity)
+    cells = _all_cells(docs, _distinct_texts(docs, similarity)[1], similarity)
     schema = "doc_id long, other_id long, similarity double"
     return cells.applyInArrow(lambda cell: _cell_pairs(similarity, cell), schema)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each of the `near_duplicate_classes`: that with the smallest id."""
-    firsts = near_duplicate_classes(docs, similarity).where("doc_id = class_id").select("doc_id")
+    signed, nodes = _distinct_texts(docs, similarity)
+    followers = connected_components(_spanning_links(docs, nodes, similarity))
+    roots = nodes.join(followers, "node", "anti").select("node")
+    firsts = signed.where("n_words = 0").select("doc_id").union(roots)
     rows = _digested(docs.select("doc_id", "text", F.struct("*").alias("row"))).drop("text")
     return latest_row(rows, ["doc_id"], ["digest"]).join(firsts, "doc_id").select("row.*")
 
@@ -110,51 +116,116 @@ def _digested(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").withColumns(columns)
 
 
-def _candidate_cells(
-    docs: DataFrame, similarity: Similarity
-) -> tuple[DataFrame, DataFrame, GroupedData]:
-    """The signed documents, their distinct texts as nodes, and those texts grouped into cells."""
+def _distinct_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each document's digest and band hashes, and a `node` for each distinct text with words."""
     texts = _digested(docs.select("doc_id", "text"))
     sign = partial(_sign, similarity.shingle_words, *similarity.banding())
     signed = add_text_columns(
         texts, sign, "n_words long, bands array<long>", block_bytes=_SIGNING_BYTES
     )
     signed = materialize(latest_row(signed.drop("text"), ["doc_id"], ["digest"]))
-    nodes = materialize(
-        signed.where("n_words > 0")
-        .groupBy("digest", "n_words", "bands")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    )
-    collisions = materialize(_collisions(nodes))
-    homes = materialize(_home_blocks(nodes, collisions, similarity))
-
-    placed = collisions.join(homes.select("node", "block"), "node")
-    bucket_blocks = placed.select("bucket", F.col("block").alias("visited")).distinct()
-    visits = join_aggregate(collisions, bucket_blocks, "bucket").select("node", "visited")
-    own_text = (homes["node"] == texts["doc_id"]) & (homes["digest"] == F.col("text_digest"))
-    with_text = homes.join(texts.withColumnRenamed("digest", "text_digest"), own_text)
-    members = with_text.join(visits.distinct(), "node").select(
-        F.least("block", "visited").alias("low"),
-        F.greatest("block", "visited").alias("high"),
-        *["block", "node", "copies", "bands", "text"],
-    )
-    return signed, nodes, members.groupBy("low", "high")
+    nodes = signed.where("n_words > 0").groupBy("digest", "n_words", "bands")
+    nodes = nodes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    return signed, materialize(nodes)
+
 
+def _collisions(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (`bucket`, `node`) rows of shared buckets, and those nodes with their `anchor`.
 
-def _collisions(nodes: DataFrame) -> DataFrame:
-    """The (`bucket`, `node`) rows of buckets with several nodes, with the `lowest` of them."""
+    A node's anchor is the lowest node in any of its buckets, so neighbours tend to have the same.
+    """
     postings = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = postings.groupBy("bucket").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
-    return join_aggregate(postings, buckets.where("n > 1").drop("n"), "bucket")
+    collisions = materialize(join_aggregate(postings, buckets.where("n > 1").drop("n"), "bucket"))
+    anchors = collisions.groupBy("node").agg(F.min("lowest").alias("anchor"))
+    return collisions, materialize(nodes.join(anchors, "node"))
+
+
+def _all_cells(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> GroupedData:
+    collisions, colliding = _collisions(nodes)
+    homes = _home_blocks(colliding, similarity)
+    return _cells(_with_texts(colliding, docs), _visits(collisions, homes))
+
+
+def _spanning_links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links to connect every class, at a cost that is linear in the size of a crowd."""
+    collisions, colliding = _collisions(nodes)
+    texts, homes = _with_texts(colliding, docs), _home_blocks(colliding, similarity)
+    crowded = homes.where("blocks > 1")
+    if crowded.isEmpty():
+        return _links(_cells(texts, _visits(collisions, homes)), similarity)
+
+    texts = materialize(texts)
+    early = _links(_cells(texts, _probes(collisions, crowded)), similarity)
+    linked = colliding.join(connected_components(early), "node").withColumnRenamed("root", "crowd")
+    large = linked.groupBy("crowd").agg(F.sum(_load(similarity)).alias("load")).where("load > 0.5")
+    homes = _home_blocks(colliding, similarity, join_aggregate(linked, large, "crowd"))
+    return early.union(_links(_cells(texts, _visits(collisions, homes)), similarity))
+
+
+def _home_blocks(
+    colliding: DataFrame, similarity: Similarity, crowds: DataFrame | None = None
+) -> DataFrame:
+    """Deal the nodes of each known `crowd`, or else of each anchor, over as few blocks as fit."""
+    nodes = colliding.select("node", "n_words", "anchor", F.lit(None).cast("long").alias("crowd"))
+    if crowds is not None:
+        nodes = nodes.drop("crowd").join(crowds.select("node", "crowd"), "node", "left")
+    grouped = nodes.withColumn("group", F.xxhash64(F.nvl("crowd", "anchor"), F.isnull("crowd")))
+    needed = grouped.groupBy("group").agg(F.ceil(F.sum(_load(similarity))).alias("blocks"))
+    return materialize(
+        join_aggregate(grouped, needed, "group")
+        .withColumn("slice", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("block", _block("slice"))
+    )
+
+
+def _load(similarity: Similarity) -> Column:
+    """The share of a block that a node takes up."""
+    return F.greatest(F.col("n_words") / similarity.block_words, F.lit(1 / similarity.block_texts))
+
+
+def _block(slice_number: str) -> Column:
+    return F.xxhash64("group", slice_number)
+
 
+def _visits(collisions: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each node with every block that holds a candidate of it from outside its own crowd."""
+    placed = collisions.join(homes.select("node", "block", "crowd"), "node")
+    hosts = materialize(placed.selectExpr("bucket", "crowd AS host", "block AS visited").distinct())
+    guests = hosts.selectExpr("bucket", "host AS crowd").distinct()
+    routes = materialize(guests.join(hosts, "bucket").where(~holds(F.expr("crowd = host"))))
+    visits = join_groups(placed, routes, ["bucket", "crowd"])
+    return visits.select("node", "block", "visited").distinct()
 
-def _home_blocks(nodes: DataFrame, collisions: DataFrame, similarity: Similarity) -> DataFrame:
-    """Nodes with the same lowest candidate share a `block`, or are dealt over as many as needed."""
-    anchored = nodes.join(collisions.groupBy("node").agg(F.min("lowest").alias("anchor")), "node")
-    load = F.greatest(F.col("n_words") / similarity.block_words, F.lit(1 / similarity.block_texts))
-    needed = anchored.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
-    return join_aggregate(anchored, needed, "anchor").select(*nodes.columns, block)
+
+def _probes(collisions: DataFrame, homes: DataFrame) -> DataFrame:
+    """A few visits that reveal crowds: blocks meet themselves and their group's first one.
+
+    First blocks also meet each other, since one crowd may have several anchors.
+    """
+    others = F.explode(F.expr("IF(slice = 0, sequence(1, blocks - 1), array(0, slice))"))
+    within_groups = homes.withColumn("other", others).select("node", "block", _block("other"))
+    return _visits(collisions, homes.where("slice = 0")).union(within_groups)
+
+
+def _with_texts(colliding: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = _digested(docs.select("doc_id", "text")).withColumnRenamed("doc_id", "node")
+    return colliding.join(texts, ["node", "digest"]).select("node", "copies", "bands", "text")
+
+
+def _cells(texts: DataFrame, visits: DataFrame) -> GroupedData:
+    members = texts.join(visits, "node").select(
+        F.least("block", "visited").alias("low"),
+        F.greatest("block", "visited").alias("high"),
+        "block",
+        *texts.columns,
+    )
+    return members.groupBy("low", "high")
+
+
+def _links(cells: GroupedData, similarity: Similarity) -> DataFrame:
+    schema = "node long, other long, links long"
+    return materialize(cells.applyInArrow(lambda cell: _cell_links(similarity, cell), schema))
 
 
 def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@ from random import Random
 
 import pytest
 
+from loadwatch.llm import jaccard
 from loadwatch.llm.components import connected_components
 from loadwatch.llm.jaccard import (
     Similarity,
@@ -11,7 +12,7 @@ from loadwatch.llm.jaccard import (
     similar_pairs,
 )
 from tests.llm.made_up import ODD_TEXTS, documents, with_clashes, words_of
-from tests.support import frame, tuples
+from tests.support import frame, tuples, values
 
 
 def corpus():
@@ -65,6 +66,25 @@ def test_each_link_between_different_texts_is_listed_once(spark):
     assert 0.8 in LINKS.values()
 
 
+def test_skipping_the_pairs_inside_a_crowd_changes_no_class(spark):
+    kept = drop_near_duplicates(documents(spark, TEXTS), Similarity(block_texts=7))
+    roots = smallest_reachable(range(len(TEXTS)), LINKS)
+    assert values(kept, "doc_id") == sorted(set(roots.values()))
+
+
+def test_dropping_a_crowd_ships_each_text_only_a_few_times(spark, monkeypatch):
+    base, shipped, make_cells = " ".join(words_of(Random(1), 60)), [], jaccard._cells
+
+    def counted_cells(texts, visits):
+        shipped.append(visits.count())
+        return make_cells(texts, visits)
+
+    monkeypatch.setattr(jaccard, "_cells", counted_cells)
+    crowd = documents(spark, [f"{base} {n}" for n in range(800)])
+    assert values(drop_near_duplicates(crowd, Similarity(block_texts=20)), "doc_id") == [0]
+    assert sum(shipped) < 5 * 800
+
+
 def test_one_row_of_each_class_stays(spark):
     texts = ["a b c", "A  B C", "a b c", "other", "other", "no id", None]
     docs = with_clashes(documents(spark, texts, doc_id=[5, 4, 6, 7, 7, None, 8]), "row", "digest")
