@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages that each leave a Parquet table.
 
-Every stage reads the five columns of `documents` and drops any others. An empty input gives an
-empty output. What happens to odd rows is told stage by stage.
+Every stage reads the five columns of `documents` and drops any others. Texts of any length are
+read whole, and an empty input gives an empty output. Repeated rows fare alike until the third stage
+keeps one of them. What happens to nulls is told stage by stage; `n_chars` is only passed on.
 """
 
 import uuid

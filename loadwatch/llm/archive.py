@@ -28,9 +28,9 @@ class Archive:
     def store(self, records: DataFrame) -> None:
         """Create the archive from `records` (`position`, `head`, `payload`); it must not exist.
 
-        A null head or payload is empty. Repeated rows stay repeated. A payload that contradicts
-        the SHA-1 in its own head is an error. Payloads that occur once are not shuffled, and copies
-        are thinned in every task before they are.
+        A null head or payload is empty. Repeated rows stay repeated, and no rows give an empty
+        archive. A payload that contradicts the SHA-1 in its own head is an error. Copies are
+        thinned in every task; if few enough payloads have any, the others are not even shuffled.
         """
         filled = {name: F.coalesce(name, F.lit(b"")) for name in ("head", "payload")}
         records = records.select("position", "head", "payload").withColumns(filled)

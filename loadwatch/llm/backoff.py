@@ -64,6 +64,8 @@ def backoff_scores(
     times `alpha` for each longer one that is unknown. An unknown word backs off once more, to
     1 / (all words + 1). Of the `n_words`, `n_unseen` are unknown and `n_full_order` end a known
     n-gram of the highest order. A null text or one without words scores 0, with null perplexity.
+    Texts of any length count whole, and rows with a null or repeated id like any others. Further
+    columns are ignored, and no rows give no rows.
     """
     blocks, _ = _deal(docs, block_bytes)
     ngrams = _explode(blocks, counts.order, counts.shards)

@@ -38,6 +38,8 @@ def benchmark_matches(
     changed, added or dropped. The row gives the closest passage, the first of equals: its
     `distance` and its `first_word` and `last_word`, counted from 0. Null texts are empty. Items
     under `min_item_words` would match by chance, and are ignored; repeated items count once.
+    Texts of any length are searched whole, null ids are passed on, further columns are ignored, and
+    if either table is empty nothing matches.
 
     Tasks get the benchmark in measured blocks of about `index_bytes`, and each block is held
     against the whole corpus in one scan. No document is shuffled.

@@ -102,6 +102,9 @@ def check_divergence(
     language label. `base_failed` marks a text that is too short or repeats too much, such as a null
     or empty one. Any other is kept unless a distance that counts is too large. Distances are null
     without words or without references, and then reject nothing.
+
+    Each row is judged alone and whole, whatever its id, length or repeats; no rows give no rows.
+    Input columns with the added names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
 

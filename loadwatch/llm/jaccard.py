@@ -1,6 +1,6 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
-1. Equal texts collapse into one node, so any number of copies cost no more than one document.
+1. Equal texts collapse into one node, so any number of copies costs no more than one document.
 2. Nodes are shuffled on their band hashes. Two nodes that share a bucket are candidates.
 3. Every node with a candidate is put into a block of bounded size, if possible with its
    neighbours. Its text goes to one cell for each block in which it has a candidate.
@@ -66,6 +66,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     document's partners, copies included; `class_id` is the smallest id that a chain of links
     reaches. A null text or one without words is linked to nothing. Rows without an id are left
     out, and rows that share an id are one document, with the text that has the largest digest.
+    Texts of any length count whole, other columns are ignored, and no rows give no rows.
     """
     signed, nodes = _distinct_texts(docs, similarity)
     found = _links(_all_cells(docs, nodes, similarity), similarity)
@@ -210,7 +211,8 @@ def _probes(collisions: DataFrame, homes: DataFrame) -> DataFrame:
 
 def _with_texts(colliding: DataFrame, docs: DataFrame) -> DataFrame:
     texts = _digested(docs.select("doc_id", "text")).withColumnRenamed("doc_id", "node")
-    return colliding.join(texts, ["node", "digest"]).select("node", "copies", "bands", "text")
+    found = colliding.join(texts, ["node", "digest"]).select("node", "copies", "bands", "text")
+    return found.dropDuplicates(["node"])
 
 
 def _cells(texts: DataFrame, visits: DataFrame) -> GroupedData:

@@ -92,6 +92,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is that language's posterior among the learned ones and an even spread over all
     pieces, so it is near 0 for text like none of them. Ties go to the first language by code
     point. A null text, one without letters, and any text under an empty model is `und` with 0.
+
+    Each row is judged alone and whole, whatever its id, length or repeats; no rows give no rows.
+    Input columns with the added names are replaced.
     """
     schema = "lang_pred string, score double"
     return add_text_columns(docs, partial(_identify, model), schema, block_bytes=_BLOCK_BYTES)

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadwatch.llm.license_templates import TEMPLATES, Template
 from loadwatch.llm.texts import (
@@ -63,8 +62,11 @@ def scan_licenses(
 
     A match has the `template` name, its `label`, the `first_word` and `last_word` that agree with
     the template, counted from 0, and a `score`: the share of the template's words, by
-    `license_word_weights`, found near their places. Matches may overlap, and each repeat of a
-    notice is listed. A null or empty text has no words and an empty list.
+    `license_word_weights`, found near their places. Matches may overlap; those that begin together
+    are in order of name. Each repeat of a notice is listed. A null or empty text has no matches.
+
+    Each row is judged alone and whole, whatever its id, length or repeats; no rows give no rows.
+    Input columns with the added names are replaced.
     """
     index = _Index(templates, weights, rules)
     return add_text_columns(docs, index.scan, f"n_words long, licenses array<{_MATCH}>")

@@ -65,10 +65,13 @@ def balanced_mix(
     """For each row of `document_sizes`: its `copies` in the mix and the words so `taken`.
 
     The rows also get the `source_size` and `target` of `source_targets`. A source misses its target
-    by at most half of one document, and its expected number of copies by less than two. Empty
-    documents count as documents, and repeated rows each on their own. Reruns agree, however the
-    input is partitioned. `cell_docs`, at least 4, is how many documents fly together on average.
+    by at most half of one document, and its expected number of copies by less than two. Documents
+    are never cut, however long. Empty ones count as documents, rows with a null or repeated id each
+    on their own, and equal sizes go in order of id, so reruns agree under any partitioning. Further
+    columns are ignored, and no rows give no rows. About `cell_docs` documents fly together.
     """
+    if cell_docs < 2 * cube.CONSTRAINTS:
+        raise ValueError("a cell must hold at least the leftovers of two others")
     targets = source_targets(sizes, weights, total_share, max_epochs)
     cells = math.ceil((targets.agg(F.max("source_docs")).first()[0] or 1) / cell_docs)
     epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))

@@ -60,6 +60,9 @@ def grade_quality(
     A document is kept if that probability is at least `min_probability`. A null text or one
     without words has no expected grade, probability 0, and goes. A model that saw no rating has
     no expected grades either, and keeps every text that has words.
+
+    Each row is judged alone and whole, whatever its id, length or repeats; no rows give no rows.
+    Input columns with the added names are replaced.
     """
     graded = add_text_columns(
         docs, partial(_grade, model, min_grade), "expected_grade double, tail_probability double"

@@ -6,7 +6,7 @@ its words, and each distinct word is compared only once per block. Before that,
 not a letter and spaced-out letters are joined, which undoes "i.d.i.o.t" and "i d i o t".
 
 A label may be on a single sentence or on a longer text. All sentences of a clean text are clean; of
-a toxic one, the sentence that looks worst is taken as the toxic one (Andrews et al., 2002).
+a toxic one, one sentence that looks bad is taken as the toxic one (Andrews et al., 2002).
 """
 
 import zlib
@@ -62,7 +62,7 @@ def fit_toxicity(
 
     In each pass Spark finds the worst sentence of every example under the current model, and the
     machine is solved again on those few. Null ids and labels are left out, and equal texts with
-    equal labels count once. Without a toxic example, every text scores near 0.
+    equal labels count once. Without a toxic example, every text scores 0.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     examples = labelled_texts(docs, labels, max_examples)
@@ -85,6 +85,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     `worst_sentence` is the first one with the highest `margin`, as the model reads it. A null text
     or one without words scores 0 and has neither.
+
+    Each row is judged alone and whole, whatever its id, length or repeats; no rows give no rows.
+    Input columns with the added names are replaced.
     """
     schema = "score double, margin double, worst_sentence string"
     text = _join_spaced_letters(whole_text())

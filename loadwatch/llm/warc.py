@@ -53,7 +53,8 @@ def response_records(pages: DataFrame, fetched_at: datetime) -> DataFrame:
 
     The payload is the html in UTF-8, empty for null. The id is the `position`, and is also kept in
     a Page-ID field. A missing url becomes about:blank, and its spaces and line breaks are escaped.
-    Record ids derive from the content, so reruns and repeated rows give equal records.
+    Record ids derive from the content, so reruns and repeated rows give equal records. No page is
+    truncated, and further columns are ignored.
     """
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
     for character in "\r\n\t ":
