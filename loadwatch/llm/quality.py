@@ -4,6 +4,7 @@ In the cumulative-link model (McCullagh, 1980) one weight vector places a text o
 and ordered thresholds cut that scale into grades: P(grade > k) = sigmoid(w·x - threshold[k]).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -111,6 +112,8 @@ def _fit(sample: pa.Table, penalty: float) -> QualityModel:
     text = pc.list_parent_indices(sample["buckets"]).to_numpy()
     bucket = pc.list_flatten(sample["buckets"]).to_numpy()
     value = pc.list_flatten(sample["values"]).to_numpy()
+    per_text = _sparse_product(text, bucket, value, len(rank))
+    per_bucket = _sparse_product(bucket, text, value, _FEATURES)
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first threshold is free and the gaps are exponentials, which keeps the order."""
@@ -119,12 +122,12 @@ def _fit(sample: pa.Table, penalty: float) -> QualityModel:
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpack(point)
-        latent = np.bincount(text, weights[bucket] * value, len(rank))
+        latent = per_text(weights)
         cuts = np.array([-np.inf, *thresholds, np.inf])
         below, up_to = sigmoid(cuts[rank] - latent), sigmoid(cuts[rank + 1] - latent)
         likelihood = np.maximum(up_to - below, 1e-12)
         by_lower, by_upper = below * (1 - below) / likelihood, -up_to * (1 - up_to) / likelihood
-        by_weight = np.bincount(bucket, -(by_lower + by_upper)[text] * value, _FEATURES)
+        by_weight = per_bucket(-by_lower - by_upper)
         by_cut = np.bincount(rank, by_lower, len(cuts)) + np.bincount(rank + 1, by_upper, len(cuts))
         by_gap = np.cumsum(by_cut[-2:0:-1])[::-1] * [1, *np.diff(thresholds)]
         loss = penalty / 2 * weights @ weights - np.log(likelihood).sum()
@@ -133,6 +136,23 @@ def _fit(sample: pa.Table, penalty: float) -> QualityModel:
     return QualityModel(*unpack(minimize(objective, np.zeros(_FEATURES + len(grades) - 1))), grades)
 
 
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """Multiplication by the matrix with these entries, laid out for being done many times."""
+    order = np.argsort(rows, kind="stable")
+    filled, starts = np.unique(rows[order], return_index=True)
+    columns, values, terms = columns[order].astype(np.intp), values[order], np.empty(len(order))
+
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        product = np.zeros(height)
+        np.multiply(vector.take(columns, out=terms, mode="clip"), values, out=terms)
+        product[filled] = np.add.reduceat(terms, starts)
+        return product
+
+    return multiply
+
+
 def _grade(model: QualityModel, min_grade: float, texts: pa.Array) -> dict[str, np.ndarray]:
     words = Words.split(texts)
     expected, tail = np.nan, 1.0
