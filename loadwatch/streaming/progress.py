@@ -29,7 +29,7 @@ def observe_arrivals(stream: DataFrame, time: str) -> DataFrame:
 
 
 class ProgressRecorder(StreamingQueryListener):
-    """Copies the progress reports of named jobs to the metric log, each trigger once.
+    """Copies the progress reports of named jobs to the metric log, once per trigger with input.
 
     Readings are named like `throughput.ingest`, so the metric checks and rollups apply to them.
     Inside a `with` block it listens, as a query itself keeps only its last hundred reports.
@@ -69,8 +69,7 @@ class ProgressRecorder(StreamingQueryListener):
             reports.append(heard.get())
         done = self._recorded_through[job]
         fresh = {p.batchId: p for p in reports if p.batchId > done and "addBatch" in p.durationMs}
-        if fresh:
-            rows = [row for p in fresh.values() for row in _readings(job, p, source_end)]
+        if rows := [row for p in fresh.values() for row in _readings(job, p, source_end)]:
             self._metrics.append_once(small_frame(self._spark, rows, METRICS), query.id, max(fresh))
             self._recorded_through[job] = max(fresh)
 
@@ -103,8 +102,10 @@ def _readings(job: str, progress: StreamingQueryProgress, until: float | None) -
     ended = datetime.fromisoformat(progress.timestamp) + timedelta(seconds=seconds)
     arrivals = progress.observedMetrics.get(_ARRIVALS)
     rows = arrivals["rows"] if arrivals else progress.numInputRows
+    if not rows:
+        return
     values = {"input_rows": rows, "batch_latency": seconds}
-    if rows and seconds:
+    if seconds:
         values["throughput"] = rows / seconds
     if arrivals and arrivals["newest"] is not None:
         values["consumer_lag"] = max((until or ended.timestamp()) - arrivals["newest"], 0)
