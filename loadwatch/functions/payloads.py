@@ -34,6 +34,8 @@ _FRAGILE_NUMBER = (
     r'\G((?:[^"0-9-]++|"[^"]*+"|(?:-?[1-9][0-9]*+|0)(?![.eE]))*+)'
     r"(-?(?:[1-9][0-9]*+|0)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,}\]])"
 )
+# Most payloads have no such number, and this finds out more quickly.
+_SIGN_OF_FRAGILE_NUMBER = r"[0-9](?:[.eE]|(?<=-0)[^0-9])"
 _TAGGED_VALUE = rf'("){_TAG}((?:[^"\\]++|\\.)*+")|"{_NUMBER_TAG}([^"]*+)"'
 _INTEGER = r"-?[0-9]+\z"
 _STRICT_JSON = {
@@ -60,7 +62,8 @@ def parse_payload(payload: str, names: Sequence[str] | None = None) -> Column:
         spelled_out = F.replace(spelled_out, F.lit(escape), F.lit(code))
     plain = F.try_validate_utf8(F.when(text.contains("\\"), spelled_out).otherwise(text))
     tagged = F.replace(plain, F.lit('"'), F.lit('"' + _TAG))
-    tagged = F.regexp_replace(tagged, _FRAGILE_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    with_numbers = F.regexp_replace(tagged, _FRAGILE_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    tagged = F.when(text.rlike(_SIGN_OF_FRAGILE_NUMBER), with_numbers).otherwise(tagged)
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END}":""}}]}}'))
     return F.from_json(wrapped, layout, _STRICT_JSON)
 
