@@ -49,7 +49,7 @@ def start_monitor(
     number = F.col("micro_batch_id")
 
     def judge(batch: DataFrame, step: Step) -> None:
-        stored = frontiers.recall(step).first()
+        stored = frontiers.recall(step).first() if step.number else None
         before = Frontier.from_json(stored["frontier"]) if stored else Frontier()
         now, oldest, newest = _extent(batch)
         after = before.advanced(newest, now, max_wait)
@@ -68,7 +68,8 @@ def start_monitor(
         if after.waiting:
             growing.keep(step, rows.where(~is_whole))
 
-        found = step.cache(detect_anomalies(rows, settings))
+        # Anomalies are few, and would otherwise be written as a small file per input task.
+        found = step.cache(detect_anomalies(rows, settings).hint("rebalance"))
         has_whole, has_growing = found.agg(F.bool_or(is_whole), F.bool_or(~is_whole)).first()
         if has_growing or (before.waiting and anomalies.exists(step.spark)):
             anomalies.put(found.where(~is_whole), f"{step.query_id}_growing")
