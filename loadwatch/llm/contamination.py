@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadwatch.llm.texts import Words, blocks, ngram_hashes, plain, whole_text
+from loadwatch.operators.joins import attach
 from loadwatch.session import materialize
 
 _MATCH_COLUMNS = ["doc_id", "item_id", "item_words", "distance", "first_word", "last_word"]
@@ -77,9 +78,13 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """The rows of `docs` whose id, null included, is in none of the `matches`."""
-    same_id = F.expr("docs.doc_id <=> matches.doc_id")
-    return docs.alias("docs").join(matches.alias("matches"), same_id, "left_anti")
+    """The rows of `docs` whose id, null included, is in none of the `matches`.
+
+    The texts are shuffled only if the matched ids are measured to be too many to broadcast.
+    """
+    matched = matches.select("doc_id", F.lit(True).alias("hit")).distinct()
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return attach(rows, matched, ["doc_id"], "left").where("hit IS NULL").select("row.*")
 
 
 def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
