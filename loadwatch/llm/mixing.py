@@ -109,10 +109,11 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     Rows that share an id, null included, pool their copies, and one of them stands for all.
     """
-    copies = mix.groupBy("doc_id").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    key = F.xxhash64("text", "source").alias("key")
-    rows = docs.select("doc_id", key, F.struct("*").alias("row"))
-    chosen = latest_row(join_groups(rows, copies, ["doc_id"]), ["doc_id"], ["key"])
+    # Inside a struct, null ids match each other, and the window and the join share one shuffle.
+    own_id, tie_break = F.struct("doc_id").alias("id"), F.xxhash64("text", "source").alias("key")
+    copies = mix.groupBy(own_id).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(own_id, tie_break, F.struct("*").alias("row"))
+    chosen = latest_row(rows, ["id"], ["key"]).join(copies, "id")
     repeated = chosen.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     return repeated.withColumn("row", F.col("row").withField("copy", F.col("copy"))).select("row.*")
 
