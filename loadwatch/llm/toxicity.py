@@ -1,6 +1,6 @@
 """Toxicity scores from a support vector machine on sentences, with a subsequence string kernel.
 
-Two sentences are as alike as the sum of the kernel over their pairs of words. A few hundred
+Two sentences are as alike as the sum of the kernel over their pairs of distinct words. A few hundred
 landmark words stand in for all others (the Nyström method), so a sentence's margin is a sum over
 its words, and each distinct word is compared only once per block. Before that, words lose what is
 not a letter and spaced-out letters are joined, which undoes "i.d.i.o.t" and "i d i o t".
@@ -15,6 +15,7 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -110,11 +111,18 @@ def _split(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.flatnonzero(in_sentence % _MAX_SENTENCE_WORDS == 0)
 
 
+def _first_mentions(words: Words, starts: np.ndarray) -> np.ndarray:
+    """Whether each word is new to its sentence. Repeats would add a faint likeness up to an insult."""
+    sentence = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words.codes)))
+    return ~pd.Index(sentence * len(words.distinct) + words.codes).duplicated()
+
+
 def _judge(model: ToxicityModel, texts: pa.Array, enough: float = np.inf) -> dict[str, np.ndarray]:
     """Each text's verdict and evidence. All margins from `enough` on count as equally bad."""
     words, starts = _split(texts)
     per_word = model.landmarks.compare(words.distinct, model.weights).astype(float)
-    margins = np.add.reduceat(per_word[words.codes], starts) + model.bias
+    counted = per_word[words.codes] * _first_mentions(words, starts)
+    margins = np.add.reduceat(counted, starts) + model.bias
     has_letters = np.logical_or.reduceat(matches(words.distinct, ".")[words.codes], starts)
     ends = np.append(starts, len(words.codes))[1:]
     starts, ends, margins = starts[has_letters], ends[has_letters], margins[has_letters]
@@ -208,7 +216,8 @@ def _solve_machine(
     for rows in blocks(sentences, 128 << 10):
         words = Words.split(sentences[rows])
         per_word = model.landmarks.compare(words.distinct, projection)
-        features[rows] = np.add.reduceat(per_word[words.codes], words.bounds[:-1])
+        counted = per_word[words.codes] * _first_mentions(words, words.bounds[:-1])[:, None]
+        features[rows] = np.add.reduceat(counted, words.bounds[:-1])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         normal, bias = point[:-1], point[-1]

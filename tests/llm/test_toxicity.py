@@ -89,6 +89,12 @@ def test_the_worst_sentence_is_found_at_the_end_of_a_very_long_text(spark, model
     ] * 2
 
 
+def test_repeating_a_harmless_look_alike_does_not_make_it_an_insult(spark, model):
+    docs = documents(spark, ["ka riot", "ka " + "riot " * 25])
+    once, repeated = tuples(score_toxicity(docs, model), "doc_id", "margin", "score")
+    assert repeated[1:] == pytest.approx(once[1:]) and repeated[2] < 0.3
+
+
 def test_texts_without_words_score_zero(spark, model):
     *wordless, long = scores(spark, model, [None, "", "\n", "12 + 34", LONG_WORD])
     assert wordless == [0.0] * 4 and 0 <= long < 0.3
