@@ -10,11 +10,17 @@ in size. No table is pruned, broadcast or gathered.
 A row per n-gram would shuffle many times the corpus. The n-grams that one block has in one shard
 therefore travel as one row of 40-bit fingerprints, and their counts come back in the same order.
 A shard holds about a million n-grams, so one lookup in a million meets another n-gram's count.
+
+With millions of blocks and shards, such rows would hold one n-gram each, and a frequent n-gram's
+shard would get a row from every block. A block is thus cut into `MAX_FAN` parts at most. A team of
+as many blocks adds up each part and cuts it again, until the parts are shards. The counts return
+the same way. Every group has at most `MAX_FAN` rows a side, with about one block's n-grams in all.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -27,32 +33,60 @@ from pyspark.sql import functions as F
 from loadwatch.llm.texts import Words, add_text_columns, ngram_hashes, plain
 
 BLOCK_BYTES = 8 << 20
+# This leaves a few hundred n-grams in a row, and two cuts then serve over 100 TB.
+MAX_FAN = 4096
 
-_FINGERPRINT_BYTES = 5
-_FINGERPRINT_BITS = 8 * _FINGERPRINT_BYTES
+_FINGERPRINT_BITS = 40
 # A count takes one byte. This value means that it is the next one in `large_counts`.
 _LARGE = 255
-_SHARD_KEY = ["n", "shard"]
+_GROUP = ["n", "shard", "team"]
 _FOUND = "n int, shard int, block int, counts binary, large_counts array<long>"
+_NGRAMS = f"{_FOUND}, team int, keys binary"
 _SCORES = "doc_id long, n_words long, n_unseen long, n_full_order long, log_score double"
 
 
+@dataclass(frozen=True)
+class Sharding:
+    """The range of n-gram hashes, cut `cuts` times over into `fan` parts."""
+
+    fan: int
+    cuts: int
+
+    @classmethod
+    def for_blocks(cls, n_blocks: int, max_fan: int) -> "Sharding":
+        """At least a shard per block, in as few cuts as `max_fan` allows."""
+        if max_fan < 2:
+            raise ValueError("max_fan must be at least 2")
+        cuts = next(cuts for cuts in itertools.count(1) if max_fan**cuts >= n_blocks)
+        return cls(next(fan for fan in itertools.count(1) if fan**cuts >= n_blocks), cuts)
+
+    def width(self, cut: int) -> int:
+        """How many hash values a part spans after that many cuts."""
+        return min(self.fan ** (self.cuts - cut) << _FINGERPRINT_BITS, 2**64 - 1)
+
+    def key_bytes(self, cut: int) -> int:
+        return math.ceil((self.width(cut) - 1).bit_length() / 8)
+
+
 @dataclass(frozen=True)
 class NgramCounts:
     """Count tables of the orders 0 (all words) to `order`. They can be stored as Parquet.
 
-    A shard has one row for each block of the corpus; an n-gram's count is the sum over them.
+    A shard has up to `sharding.fan` rows; an n-gram's count is the sum over them.
     """
 
     table: DataFrame
     order: int
-    shards: int
+    sharding: Sharding
 
 
-def count_ngrams(corpus: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> NgramCounts:
+def count_ngrams(
+    corpus: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES, max_fan: int = MAX_FAN
+) -> NgramCounts:
     """Count the n-grams of every row's text, in lower case and without punctuation."""
-    blocks, shards = _deal(corpus, block_bytes)
-    return NgramCounts(_explode(blocks, order, shards), order, shards)
+    blocks, n_blocks = _deal(corpus, block_bytes)
+    sharding = Sharding.for_blocks(n_blocks, max_fan)
+    return NgramCounts(_explode(blocks, order, sharding)[-1], order, sharding)
 
 
 def backoff_scores(
@@ -66,23 +100,33 @@ def backoff_scores(
     n-gram of the highest order. A null text or one without words scores 0, with null perplexity.
     Texts of any length count whole, and rows with a null or repeated id like any others. Further
     columns are ignored, and no rows give no rows.
+
+    Where `docs` outweigh the counted corpus, each team of their blocks gets its own copy of the
+    tables. The copies together are about as large as the n-grams that are looked up in them.
     """
-    blocks, _ = _deal(docs, block_bytes)
-    ngrams = _explode(blocks, counts.order, counts.shards)
-    return _score(blocks, ngrams, counts, alpha, leave_out=False)
+    blocks, n_blocks = _deal(docs, block_bytes)
+    last_team = (n_blocks - 1) // counts.sharding.fan**counts.sharding.cuts
+    copies = counts.table.withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(last_team))))
+    ngrams = _explode(blocks, counts.order, counts.sharding)
+    return _score(blocks, ngrams, replace(counts, table=copies), alpha, leave_out=False)
 
 
 def leave_one_out_scores(
-    docs: DataFrame, order: int = 3, alpha: float = 0.4, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    order: int = 3,
+    alpha: float = 0.4,
+    block_bytes: int = BLOCK_BYTES,
+    max_fan: int = MAX_FAN,
 ) -> DataFrame:
     """The `backoff_scores` of each row under the counts of all other rows, its repeats included.
 
     With its own n-grams counted, no text would ever back off.
     """
-    blocks, shards = _deal(docs, block_bytes)
+    blocks, n_blocks = _deal(docs, block_bytes)
+    sharding = Sharding.for_blocks(n_blocks, max_fan)
     # The same rows are the counts and the lookups, so Spark shuffles them only once.
-    ngrams = _explode(blocks, order, shards)
-    return _score(blocks, ngrams, NgramCounts(ngrams, order, shards), alpha, leave_out=True)
+    ngrams = _explode(blocks, order, sharding)
+    return _score(blocks, ngrams, NgramCounts(ngrams[-1], order, sharding), alpha, leave_out=True)
 
 
 def _deal(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
@@ -96,19 +140,37 @@ def _deal(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
     return packed.groupBy("block"), n_blocks
 
 
-def _explode(blocks: GroupedData, order: int, shards: int) -> DataFrame:
-    schema = f"{_FOUND}, keys binary"
-    return blocks.applyInArrow(lambda block: _count_block(order, shards, block), schema)
+def _explode(blocks: GroupedData, order: int, sharding: Sharding) -> list[DataFrame]:
+    """The packed n-grams after each cut; after the last they are in shards."""
+
+    def cut_again(ngrams: DataFrame, cut: int) -> DataFrame:
+        parts = ngrams.groupBy(*_GROUP)
+        return parts.applyInArrow(lambda rows: _count_team(sharding, cut, rows), _NGRAMS)
+
+    first = blocks.applyInArrow(lambda block: _count_block(order, sharding, block), _NGRAMS)
+    return list(itertools.accumulate(range(1, sharding.cuts), cut_again, initial=first))
+
+
+def _look_up(ngrams: list[DataFrame], counts: NgramCounts, cut: int = 1) -> DataFrame:
+    """For each row of the n-grams after that `cut`, their counts in the same order."""
+    asking, sharding = ngrams[cut - 1].groupBy(*_GROUP), counts.sharding
+    if cut == sharding.cuts:
+        answers, join = counts.table.toDF(*counts.table.columns).groupBy(*_GROUP), _join_shard
+    else:
+        whole = F.expr(f"int(shard DIV {sharding.fan})")
+        finer = _look_up(ngrams, counts, cut + 1).withColumn("whole", whole)
+        answers, join = finer.groupBy("n", "whole", "block"), _hand_back
+    return asking.cogroup(answers).applyInArrow(
+        lambda rows, found: join(sharding, cut, rows, found), _FOUND
+    )
 
 
 def _score(
-    blocks: GroupedData, ngrams: DataFrame, counts: NgramCounts, alpha: float, leave_out: bool
+    blocks: GroupedData, ngrams: list[DataFrame], counts: NgramCounts, alpha: float, leave_out: bool
 ) -> DataFrame:
-    table, order, shards = counts.table.toDF(*counts.table.columns), counts.order, counts.shards
-    paired = ngrams.groupBy(*_SHARD_KEY).cogroup(table.groupBy(*_SHARD_KEY))
-    found = paired.applyInArrow(_join_shard, _FOUND)
-    scores = blocks.cogroup(found.groupBy("block")).applyInArrow(
-        lambda block, own: _score_block(order, shards, alpha, leave_out, block, own), _SCORES
+    order, sharding = counts.order, counts.sharding
+    scores = blocks.cogroup(_look_up(ngrams, counts).groupBy("block")).applyInArrow(
+        lambda block, own: _score_block(order, sharding, alpha, leave_out, block, own), _SCORES
     )
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
@@ -123,49 +185,53 @@ def _words(block: pa.Table) -> Words:
     return Words.split(pa.array(texts, pa.string()))
 
 
-def _ngram_keys(words: Words, order: int, shards: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngram_keys(
+    words: Words, order: int, sharding: Sharding
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For n = 0 to `order`: the words that end an n-gram, and each one's shard and fingerprint."""
     hashes, positions = words.hashes(), words.positions
     for n in range(order + 1):
         ends = np.flatnonzero(positions >= n - 1)
-        yield ends, ngram_hashes(hashes, n)[ends] % min(shards << _FINGERPRINT_BITS, 2**64 - 1)
-
-
-def _count_block(order: int, shards: int, block: pa.Table) -> pa.Table:
-    tables = []
-    for n, (_, keys) in enumerate(_ngram_keys(_words(block), order, shards)):
-        keys, counts = np.unique(keys, return_counts=True)
-        shard, sizes = np.unique((keys >> _FINGERPRINT_BITS).astype(np.int32), return_counts=True)
-        bounds = np.append(0, sizes.cumsum())
-        fingerprints = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_FINGERPRINT_BYTES]
-        columns = {
-            "n": np.full(len(shard), n, np.int32),
-            "shard": shard,
-            "block": pa.repeat(block["block"][0], len(shard)),
-            **_pack_counts(counts, bounds),
-            "keys": _binary_rows(fingerprints, bounds * _FINGERPRINT_BYTES),
-        }
-        tables.append(pa.table(columns))
-    return pa.concat_tables(tables)
+        yield ends, ngram_hashes(hashes, n)[ends] % sharding.width(0)
 
 
-def _join_shard(ngrams: pa.Table, table: pa.Table) -> pa.Table:
+def _count_block(order: int, sharding: Sharding, block: pa.Table) -> pa.Table:
+    number = block["block"][0].as_py()
+    return pa.concat_tables(
+        _pack(sharding, 1, n, number, *np.unique(keys, return_counts=True))
+        for n, (_, keys) in enumerate(_ngram_keys(_words(block), order, sharding))
+    )
+
+
+def _count_team(sharding: Sharding, cut: int, rows: pa.Table) -> pa.Table:
+    """Add up one part of a team's n-grams and cut it again. The team goes on as one block."""
+    n, shard, team = (rows[name][0].as_py() for name in _GROUP)
+    keys, entry = np.unique(_keys(sharding, cut, rows), return_inverse=True)
+    totals = np.bincount(entry, _counts(rows)).astype(np.int64)
+    return _pack(sharding, cut + 1, n, team, keys + shard * sharding.width(cut), totals)
+
+
+def _join_shard(sharding: Sharding, cut: int, ngrams: pa.Table, table: pa.Table) -> pa.Table:
     """Add up one shard of the count table, and look the exploded n-grams up in it."""
-    entry, known = pd.factorize(_fingerprints(table))
+    entry, known = pd.factorize(_keys(sharding, cut, table))
     # The extra last total is the 0 that an unknown n-gram finds.
     totals = np.bincount(entry, _counts(table), len(known) + 1).astype(np.int64)
-    found = totals[pd.Index(known).get_indexer(_fingerprints(ngrams))]
-    sizes = pc.binary_length(ngrams["keys"]).to_numpy() // _FINGERPRINT_BYTES
-    places = {name: ngrams[name] for name in (*_SHARD_KEY, "block")}
-    return pa.table(places | _pack_counts(found, np.append(0, sizes.cumsum())))
+    found = totals[pd.Index(known).get_indexer(_keys(sharding, cut, ngrams))]
+    return _answer(sharding, cut, ngrams, found)
+
+
+def _hand_back(sharding: Sharding, cut: int, ngrams: pa.Table, found: pa.Table) -> pa.Table:
+    """Share out the counts that were found for a team among its blocks."""
+    entry = np.unique(_keys(sharding, cut, ngrams), return_inverse=True)[1]
+    return _answer(sharding, cut, ngrams, _counts(found.sort_by("shard"))[entry])
 
 
 def _score_block(
-    order: int, shards: int, alpha: float, leave_out: bool, block: pa.Table, found: pa.Table
+    order: int, sharding: Sharding, alpha: float, leave_out: bool, block: pa.Table, found: pa.Table
 ) -> pa.Table:
     words, known = _words(block), []
     scores, shorter = np.zeros(len(words.codes)), np.zeros(len(words.codes))
-    for n, (ends, keys) in enumerate(_ngram_keys(words, order, shards)):
+    for n, (ends, keys) in enumerate(_ngram_keys(words, order, sharding)):
         entry = np.unique(keys, return_inverse=True)[1]
         counts = _counts(found.filter(pc.field("n") == n).sort_by("shard"))[entry]
         if leave_out:
@@ -189,6 +255,28 @@ def _score_block(
     )
 
 
+def _pack(
+    sharding: Sharding, cut: int, n: int, block: int, keys: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """One row for each part that the ascending `keys` fall into, with their places inside it."""
+    part, places = np.divmod(keys, sharding.width(cut))
+    shard, sizes = np.unique(part.astype(np.int32), return_counts=True)
+    bounds, size = np.append(0, sizes.cumsum()), sharding.key_bytes(cut)
+    shortened = places.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :size]
+    origin = {"n": n, "block": block, "team": block // sharding.fan}
+    return pa.table(
+        {name: np.full(len(shard), value, np.int32) for name, value in origin.items()}
+        | {"shard": shard, "keys": _binary_rows(shortened, bounds * size)}
+        | _pack_counts(counts, bounds)
+    )
+
+
+def _answer(sharding: Sharding, cut: int, ngrams: pa.Table, counts: np.ndarray) -> pa.Table:
+    sizes = pc.binary_length(ngrams["keys"]).to_numpy() // sharding.key_bytes(cut)
+    places = {name: ngrams[name] for name in ("n", "shard", "block")}
+    return pa.table(places | _pack_counts(counts, np.append(0, sizes.cumsum())))
+
+
 def _binary_rows(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data.tobytes())]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
@@ -212,6 +300,6 @@ def _counts(rows: pa.Table) -> np.ndarray:
     return counts
 
 
-def _fingerprints(rows: pa.Table) -> np.ndarray:
-    packed = _all_bytes(rows["keys"]).reshape(-1, _FINGERPRINT_BYTES)
-    return np.pad(packed, [(0, 0), (0, 8 - _FINGERPRINT_BYTES)]).view("<i8").ravel()
+def _keys(sharding: Sharding, cut: int, rows: pa.Table) -> np.ndarray:
+    packed = _all_bytes(rows["keys"]).reshape(-1, sharding.key_bytes(cut))
+    return np.pad(packed, [(0, 0), (0, 8 - packed.shape[1])]).view("<u8").ravel()

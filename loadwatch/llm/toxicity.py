@@ -1,6 +1,6 @@
 """Toxicity scores from a support vector machine on sentences, with a subsequence string kernel.
 
-Two sentences are as alike as the sum of the kernel over their pairs of distinct words. A few hundred
+Two sentences are as alike as the kernel's sum over their pairs of distinct words. A few hundred
 landmark words stand in for all others (the Nyström method), so a sentence's margin is a sum over
 its words, and each distinct word is compared only once per block. Before that, words lose what is
 not a letter and spaced-out letters are joined, which undoes "i.d.i.o.t" and "i d i o t".
@@ -112,7 +112,7 @@ def _split(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 def _first_mentions(words: Words, starts: np.ndarray) -> np.ndarray:
-    """Whether each word is new to its sentence. Repeats would add a faint likeness up to an insult."""
+    """Whether each word is new to its sentence. Repeated, a faint likeness would add up."""
     sentence = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words.codes)))
     return ~pd.Index(sentence * len(words.distinct) + words.codes).duplicated()
 

@@ -6,9 +6,9 @@ from random import Random
 import pytest
 import regex
 
-from loadwatch.llm.backoff import backoff_scores, count_ngrams, leave_one_out_scores
+from loadwatch.llm.backoff import Sharding, backoff_scores, count_ngrams, leave_one_out_scores
 from tests.llm.made_up import LONG_WORD, by_id, documents, prose, with_clashes
-from tests.support import tuples
+from tests.support import physical_plan, tuples, values
 
 TEXTS = [*map(prose, range(25)), prose(0), "ka " * 700, prose(1, 20_000), "a", None, "?", LONG_WORD]
 FIGURES = ["n_words", "n_unseen", "n_full_order", "log_score"]
@@ -62,6 +62,41 @@ def test_stored_counts_score_other_texts(spark, tmp_path):
     assert found[0]["perplexity"] < found[1]["perplexity"] < found[2]["perplexity"]
 
 
+@pytest.mark.parametrize("max_fan", [2, 5])
+def test_cutting_in_several_steps_changes_no_score(spark, max_fan):
+    docs = documents(spark, TEXTS)
+    stepwise = leave_one_out_scores(docs, block_bytes=30_000, max_fan=max_fan)
+    assert by_id(stepwise) == by_id(leave_one_out_scores(docs))
+
+
+def test_each_cut_is_computed_once(spark, capsys):
+    scores = leave_one_out_scores(documents(spark, TEXTS), block_bytes=2000, max_fan=50)
+    scores.collect()
+    executed = physical_plan(scores, capsys).split("== Initial Plan ==")[0]
+    assert executed.count("FlatMapGroupsInArrow") == 2
+
+
+def test_a_word_of_every_block_does_not_crowd_its_shard(spark):
+    docs = documents(spark, [f"ka {n}" for n in range(200)])
+    counts = count_ngrams(docs, order=1, block_bytes=160, max_fan=3)
+    assert max(values(counts.table.groupBy("n", "shard").count(), "count")) == 3
+
+
+@pytest.mark.parametrize("max_fan", [3, 100])
+def test_a_large_corpus_is_scored_against_copies_of_small_counts(spark, max_fan):
+    counts = count_ngrams(documents(spark, TEXTS[:5]), max_fan=max_fan)
+    found = by_id(backoff_scores(documents(spark, TEXTS), counts, block_bytes=10_000))
+    by_hand = sum((ngrams_of(text, 3) for text in TEXTS[:5]), Counter())
+    for number, text in enumerate(TEXTS):
+        expected = score_by_hand(text, by_hand, 3)
+        assert [found[number][name] for name in FIGURES] == pytest.approx(expected)
+
+
+def test_two_cuts_serve_a_hundred_terabytes():
+    sharding = Sharding.for_blocks(10**14 // (8 << 20), 4096)
+    assert (sharding.cuts, sharding.key_bytes(1), sharding.key_bytes(2)) == (2, 7, 5)
+
+
 def test_repeated_rows_count_for_each_other(spark):
     scores = leave_one_out_scores(documents(spark, ["a b c"] * 2, doc_id=[None] * 2))
     assert tuples(scores, "doc_id", "log_score") == [(None, pytest.approx(math.log(1 / 3)))] * 2
