@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwatch.functions.stats import exceeds, holds, percentage_point_change, two_sample_scale
 from loadwatch.functions.times import midnight
-from loadwatch.operators.drift import distribution_shift, moment_drift
+from loadwatch.operators.drift import distribution_shift
 from loadwatch.operators.metrics import metric_shift, worsening
 from loadwatch.operators.periods import periods_around
 from loadwatch.operators.readings import value_grid
@@ -43,7 +43,6 @@ def feature_findings(periods: DataFrame, limits: DriftThresholds) -> DataFrame:
     measured = (
         value_grid(periods.sparkSession, feature=MEASURES)
         .join(distribution_shift(periods, MEASURES), "feature", "left")
-        .join(moment_drift(periods, MEASURES), "feature", "left")
         .selectExpr("*", "base_rows - base_n AS base_nulls", "cur_rows - cur_n AS cur_nulls")
     )
     psi, distance, shift = F.col("psi"), F.col("ks_distance"), F.col("mean_shift")

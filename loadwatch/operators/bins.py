@@ -66,7 +66,7 @@ def psi_by_bin(
     fractions = [k / bins for k in range(1, bins)]
     sketched = F.percentile_approx("value", fractions, round(1 / rank_error))
     readings = feature_readings(periods, features, ["is_current"])
-    base_values = readings.where("NOT is_current AND value IS NOT NULL")
+    base_values = feature_readings(periods.where("NOT is_current"), features).dropna()
     edges = dict(base_values.groupBy("feature").agg(sketched).collect())
 
     binned = with_bins(readings, edges)

@@ -42,7 +42,7 @@ def cumulative_counts(
 def distribution_shift(
     periods: DataFrame, features: Sequence[str], by: Sequence[str] = (), bins: int = 10
 ) -> DataFrame:
-    """`psi`, `drift_pct` and `ks_distance` from one sort, with the rows and values behind them.
+    """`psi`, `drift_pct`, `ks_distance` and `mean_shift` from one sort, with the rows behind them.
 
     The bins are right-closed and of equal baseline weight, plus one for nulls. Edge k is the
     ceil(kn / bins)-th baseline value. It lies below a value just when kn / bins or more baseline
@@ -57,11 +57,12 @@ def distribution_shift(
     shares = {
         "base_share": F.try_divide("base_rows", F.sum("base_rows").over(whole)),
         "cur_share": F.try_divide("cur_rows", F.sum("cur_rows").over(whole)),
+        "base_mean": F.try_divide(F.sum("base_sum").over(whole), "base_n"),
     }
     return (
         cumulative_counts(periods, features, by)
         .groupBy(*groups, bin_number.alias("bin"))
-        .agg(*sizes, *_ks_parts())
+        .agg(*sizes, *_ks_parts(), *_moment_parts())
         .withColumns(shares)
         .groupBy(*groups)
         .agg(
@@ -69,6 +70,7 @@ def distribution_shift(
             *[F.max(name).alias(name) for name in ("base_n", "cur_n", "ks_distance")],
             F.sum(psi_term(F.col("base_share"), F.col("cur_share"))).alias("psi"),
             F.expr("50 * sum(abs(cur_share - base_share))").alias("drift_pct"),
+            _mean_shift().alias("mean_shift"),
         )
     )
 
@@ -232,6 +234,32 @@ def _ks_parts() -> list[Column]:
     ]
 
 
+def _moment_parts() -> list[Column]:
+    """Aggregates over a bin's distinct values: their sums, and the baseline's scatter in the bin.
+
+    Spark has no weighted variance. Two of its co-moments give one without squaring large values.
+    """
+    base_sum = F.expr("sum(base * value)")
+    value = F.when(F.col("base") > 0, F.col("value"))
+    mean = F.try_divide(base_sum, F.sum("base"))
+    scatter = F.regr_sxy(F.col("base") * value, value) - mean * F.regr_sxy("base", value)
+    return [
+        base_sum.alias("base_sum"),
+        F.expr("sum(cur * value)").alias("cur_sum"),
+        F.count(value).alias("base_distinct"),
+        scatter.alias("base_scatter"),
+    ]
+
+
+def _mean_shift() -> Column:
+    """Aggregate over bins: the mean's change in baseline deviations; null for a flat baseline."""
+    between_bins = F.expr("base_rows * pow(try_divide(base_sum, base_rows) - base_mean, 2)")
+    variance = F.try_divide(F.sum(F.col("base_scatter") + between_bins), F.max("base_n"))
+    deviation = F.when(F.sum("base_distinct") > 1, F.nanvl(F.sqrt(variance), F.lit(None)))
+    change = F.try_divide(F.sum("cur_sum"), F.max("cur_n")) - F.max("base_mean")
+    return F.try_divide(change, deviation)
+
+
 def _ks_test(cumulative: DataFrame, groups: Sequence[str], alpha: float) -> DataFrame:
     critical = ks_coefficient(alpha) * two_sample_scale("base_n", "cur_n")
     verdict = {"critical_value": critical, "drifted": holds(F.col("ks_distance") > critical)}

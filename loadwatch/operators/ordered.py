@@ -109,6 +109,9 @@ class SlicedWindow:
         of equal values shrinks to one row.
         """
         distinct = df.groupBy(*self.by, *self.order).agg(*_named(counts))
+        if self.is_cut:
+            # Rows and slice totals share this shuffle only if neither has a count pruned from it.
+            distinct = distinct.select(*self.by, *self.order, F.inline(F.array(F.struct(*counts))))
         return self.running_totals(distinct, list(counts))
 
     def row_numbers(self, df: DataFrame, name: str) -> DataFrame:

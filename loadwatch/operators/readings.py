@@ -11,7 +11,9 @@ from loadwatch.functions.stats import finite
 def feature_readings(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and numeric feature. NaN and infinite values become null."""
     cleaned = df.select(*keep, *[finite(name).alias(name) for name in features])
-    return cleaned.unpivot(list(keep), list(features), "feature", "value")
+    # Unless the kept columns are new ones, two readers' plans differ and cannot share a shuffle.
+    renewed = [F.col(name).alias(name) for name in keep]
+    return cleaned.unpivot(renewed, list(features), "feature", "value")
 
 
 def category_readings(

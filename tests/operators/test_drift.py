@@ -1,6 +1,7 @@
 """Drift statistics on distributions whose answers are known."""
 
 import math
+from statistics import mean, pstdev
 
 import pytest
 
@@ -31,6 +32,20 @@ def test_stability_index_and_moved_share(spark):
     ]
 
 
+def test_the_mean_shift_follows_from_the_counts_of_distinct_values(spark):
+    near_limit = [2_000_000_000 + n * n % 47 for n in range(500)]
+    spread_out = {
+        "large": (near_limit, [value + 9 for value in near_limit]),
+        "tied": ([-1.5] * 30 + [0.0, 0.25, 8.0], [2.0] * 3),
+    }
+    undefined = {"flat": ([0.1] * 7 + [None], [5.0]), "new": ([], [1.0]), "gone": ([1.0, 2.0], [])}
+    shift = drift.distribution_shift(periods(spark, spread_out | undefined), ["x"], ["name"])
+    assert dict(tuples(shift, "name", "mean_shift")) == dict.fromkeys(undefined) | {
+        name: pytest.approx((mean(current) - mean(base)) / pstdev(base))
+        for name, (base, current) in spread_out.items()
+    }
+
+
 def test_ks_distance_is_symmetric_and_moves_ties_together(spark):
     groups = {
         "apart": ([0] * 20, [1] * 20),

@@ -5,8 +5,13 @@ import re
 import pytest
 from pyspark.util import PythonEvalType
 
+from loadwatch.functions.times import utc
+from loadwatch.jobs.drift_monitor import feature_findings
+from loadwatch.operators.periods import periods_around
 from loadwatch.plans.index import all_plans
 from loadwatch.session import session_settings
+from loadwatch.settings import DriftThresholds
+from loadwatch.sources.catalog import read_input
 from tests.support import physical_plan
 
 ORDERED = [
@@ -30,6 +35,13 @@ def count_of(operator, plan):
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
 
+def scans_of_sliced_run(result, capsys):
+    result.collect()
+    plan = physical_plan(result, capsys)
+    assert "_slice" in plan
+    return plan.split("== Initial Plan ==")[0].count("Scan parquet")
+
+
 def test_the_monitor_shuffles_once_and_leaves_error_texts_on_disk(plan_of):
     plan = plan_of("monitor_batch")
     assert count_of("Exchange", plan) == 1
@@ -66,7 +78,13 @@ def test_a_sliced_plan_holds_its_cuts_only_once_per_scan(spark, plan_of):
 
 @pytest.mark.usefixtures("slicing")
 def test_sliced_drift_checks_share_one_histogram(spark, awkward_tables, capsys):
-    result = all_plans()["psi_drift"](spark, awkward_tables)
-    result.collect()
-    executed = physical_plan(result, capsys).split("== Initial Plan ==")[0]
-    assert executed.count("Scan parquet") == 1
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        result = all_plans()["psi_drift"](spark, awkward_tables)
+    assert scans_of_sliced_run(result, capsys) == 1
+
+
+@pytest.mark.usefixtures("slicing")
+def test_the_drift_monitor_gets_all_feature_checks_from_one_scan(spark, awkward_tables, capsys):
+    profiles = read_input(spark, awkward_tables, "load_features")
+    periods = periods_around(profiles, "observed_at", utc(2024, 1, 16))
+    assert scans_of_sliced_run(feature_findings(periods, DriftThresholds()), capsys) == 1
