@@ -32,15 +32,23 @@ class Archive:
         archive. A payload that contradicts the SHA-1 in its own head is an error. Copies are
         thinned in every task; if few enough payloads have any, the others are not even shuffled.
         """
-        filled = {name: F.coalesce(name, F.lit(b"")) for name in ("head", "payload")}
-        records = records.select("position", "head", "payload").withColumns(filled)
-        marked = mark_repeats(records.select("payload"), ["payload"])
-        payloads = marked.where("NOT may_repeat").union(marked.where("may_repeat").distinct())
-        self._write(payloads.select(_address().alias("digest"), "payload"), "payloads")
+        payloads, headers = _take_apart(records)
+        self._write(payloads, "payloads")
         # The heads come last, so that an archive with heads has all its payloads.
-        digest = _checked(_address(), _agrees_with_head(), "a payload contradicts its digest in ")
-        size = F.octet_length("payload").cast("long").alias("payload_bytes")
-        self._write(records.select("position", "head", digest.alias("digest"), size), "headers")
+        self._write(headers, "headers")
+
+    def add(self, records: DataFrame) -> None:
+        """As `store`, for a later crawl: only payloads that the archive lacks are written.
+
+        Records that it holds already are skipped, so a run that broke off can be repeated. No
+        stored file is rewritten, and no stored payload is read. One job may add at a time.
+        """
+        payloads, headers = _take_apart(records)
+        unknown = payloads.join(self.payloads().select("digest"), "digest", "anti")
+        self._write(unknown, "payloads", "append")
+        identity = F.struct("position", "digest", F.sha2("head", 256).alias("head")).alias("id")
+        unseen = headers.select("*", identity).join(self.headers().select(identity), "id", "anti")
+        self._write(unseen.drop("id"), "headers", "append")
 
     def headers(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/headers")
@@ -83,8 +91,8 @@ class Archive:
         pointers = marked.where(revisits).select("position", head, F.lit(b""))
         return self.records(marked.where(~revisits)).union(pointers)
 
-    def _write(self, table: DataFrame, name: str) -> None:
-        table.write.options(**_COMPRESSION).parquet(f"{self.path}/{name}")
+    def _write(self, table: DataFrame, name: str, mode: str = "error") -> None:
+        table.write.options(**_COMPRESSION).parquet(f"{self.path}/{name}", mode)
 
 
 def resolve_revisits(records: DataFrame, key: Column) -> DataFrame:
@@ -112,6 +120,20 @@ def resolve_revisits(records: DataFrame, key: Column) -> DataFrame:
     return whole.unionByName(resolved, allowMissingColumns=True).drop("id", "target")
 
 
+def _take_apart(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that `records` give to the archive's payloads and to its headers."""
+    filled = {name: F.coalesce(name, F.lit(b"")) for name in ("head", "payload")}
+    records = records.select("position", "head", "payload").withColumns(filled)
+    marked = mark_repeats(records.select("payload"), ["payload"])
+    payloads = marked.where("NOT may_repeat").union(marked.where("may_repeat").distinct())
+    digest = _checked(_address(), _agrees_with_head(), "a payload contradicts its digest in ")
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    return (
+        payloads.select(_address().alias("digest"), "payload"),
+        records.select("position", "head", digest.alias("digest"), size),
+    )
+
+
 def _address() -> Column:
     return F.unhex(F.sha2("payload", 256))
 

@@ -79,6 +79,16 @@ def test_a_crowd_of_copies_needs_no_broadcast(spark, tmp_path):
     assert {row[0]: row[4] for row in found if row[4]} == dict.fromkeys(range(0, 297, 3), 297)
 
 
+def test_a_later_crawl_adds_only_new_payloads_however_often_it_is_added(spark, archive, tmp_path):
+    first, second = [ROWS[0], ROWS[3]], [*ROWS[1:3], *ROWS[4:]]
+    growing = Archive(spark, str(tmp_path))
+    growing.store(response_records(frame(spark, PAGES, first), START))
+    for crawl in (second, second, []):
+        growing.add(response_records(frame(spark, PAGES, crawl), START))
+    assert tuples(growing.payloads()) == tuples(archive.payloads())
+    assert tuples(growing.records()) == tuples(archive.records())
+
+
 def test_every_record_is_a_gzip_member_of_its_own(archive, tmp_path):
     files, members = tuples(write_warc(archive.records().coalesce(1), str(tmp_path), 700)), []
     for path, _ in files:
