Read each trigger's records once in load_dedup_stream

Symptom: After the first trigger, load_dedup_stream read and digested a large part of every trigger's records twice.
Evidence: The memory lookup and the search for copies both found the trigger's cache empty and filled it at the same time on different executors; on 1.2 million loads that was 427,091 extra rows, and later jobs each ran a stage to fill it again.
Fix: Take the trigger's latest time, which is needed anyway, first, so that a single reader fills the cache.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 650 -> 679 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 24.35 -> 16.47 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2905 -> 2843 s, shuffle 22.56 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 202.97 -> 133.40 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 649 -> 683 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 24.56 -> 16.45 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -36,9 +36,10 @@ def start_load_dedup(
     seen = Memory(checkpoint, "digests", records.select("digest", "ingested_at").schema, ["digest"])
 
     def deduplicate(batch: DataFrame, step: Step) -> None:
+        # This comes first to fill the cache: two readers that find it empty both read the input.
+        horizon = shift_time(latest_time(batch, "ingested_at"), -within)
         rows = batch.unionByName(step.cache(seen.recall(step, batch)), allowMissingColumns=True)
         step.append(cleaned, _first_copies(rows, within).where("row_id IS NOT NULL"))
-        horizon = shift_time(latest_time(batch, "ingested_at"), -within)
         is_recent = ~holds(F.col("ingested_at") < horizon)
         last_seen = F.max("ingested_at").alias("ingested_at")
         seen.add(step, batch.where(is_recent).groupBy("digest").agg(last_seen), needed=is_recent)
