@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def partition_exists(spark: SparkSession, path: str, column: str, value: str | None) -> bool:
+    """Whether `path` has the subfolder to which Spark writes the rows with this value, as text."""
+    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return exists(spark, f"{path}/{naming.getPartitionPathString(column, value)}")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     system, location = _resolve(spark, path)
     return system.getContentSummary(location).getLength()

@@ -32,6 +32,27 @@ def test_an_increment_of_outcomes_counts_once_even_within_one_commit(spark, stor
     ]
 
 
+def test_outcomes_merge_into_known_and_new_days_whatever_the_rows(spark, storage):
+    outcomes, old, new = storage.table("outcomes"), "120240301080000", "220240302080000"
+    resent = load(3, None, None, None, batch_id=new)
+    increments = [
+        [],
+        [load(1, status="failed", batch_id=old)],
+        [load(2, batch_id=old), resent, resent, load(4, batch_id="?"), load(5, batch_id=None)],
+        [load(6, batch_id="")],
+        [load(7, status="failed", batch_id="?")],
+    ]
+    for number, rows in enumerate(increments):
+        for _ in range(2):
+            load_tables.merge_load_outcomes(load_frame(spark, rows), number, outcomes)
+    stored = outcomes.read(spark, load_tables.LOAD_OUTCOMES)
+    assert tuples(stored, "batch_id", "table_name", "last_row_id", "deliveries", "ever_failed") == [
+        (old, "orders", 2, 2, True),
+        (new, None, 3, 2, False),
+        ("?", "orders", 7, 2, True),
+    ]
+
+
 def test_a_late_load_joins_the_profile_of_its_own_day(spark, storage):
     profile = storage.table("profile")
     first = [load(1, 10, table_timestamp=FIRST_DAY), load(2, None, table_timestamp=SECOND_DAY)]

@@ -67,6 +67,41 @@ def test_a_merge_that_died_in_its_swap_is_repeated_without_loss(spark, storage,
     assert tuples(table.read(spark), "key", "total") == [("a", 15), ("b", 20)]
 
 
+def test_a_merge_stores_aside_only_the_partitions_that_it_replaces(spark, storage, monkeypatch):
+    table, layout = storage.table("sums"), "key string, version int, total int, part int"
+
+    def merge(*rows):
+        changes = frame(spark, layout, rows)
+        table.merge(changes, ["key"], "part", "version", lambda a, b: {"total": a.total + b.total})
+
+    merge(("a", 1, 10, 1), ("b", 1, 20, 1))
+    second = [("a", 2, 5, 1), ("c", 2, 30, 2), ("d", 2, 40, None)]
+    break_next_swap(monkeypatch)
+    with pytest.raises(OSError):
+        merge(*second)
+    assert values(spark.read.parquet(f"{table.path}/_pending/rows"), "key") == ["a", "b"]
+    for _ in range(2):
+        merge(*second)
+        stored = tuples(table.read(spark, layout), "key", "total")
+        assert stored == [("a", 15), ("b", 20), ("c", 30), ("d", 40)]
+
+
+@pytest.mark.parametrize(
+    "parts",
+    [
+        "NULL, 'a/b', 'x=1', '50%', '%2F', 'two words', '12:00'",
+        "NULL, DATE '0001-01-01', DATE '1582-10-10', DATE '9999-12-31'",
+    ],
+)
+def test_a_merge_keeps_the_rows_of_oddly_named_partitions(spark, storage, parts):
+    table, rows = storage.table("keyed"), spark.sql(f"SELECT explode(array({parts})) AS part")
+    first, second = (rows.selectExpr(f"{n} AS key", f"{n} AS version", "part") for n in (1, 2))
+    for changes in (first, second):
+        table.merge(changes, ["key"], "part", "version")
+    stored, shown = table.read(spark, first.schema), ("key", "string(part)")
+    assert tuples(stored.selectExpr(*shown)) == tuples(first.union(second).selectExpr(*shown))
+
+
 def test_withdrawing_keys_rewrites_only_the_writes_that_hold_them(spark, tmp_path):
     table = Table(str(tmp_path / "some log"))
     table.put(frame(spark, "id int", [(9,)]), "untouched")
