Read each trigger's loads once in zscore_rolling_stream

Symptom: After the first trigger, zscore_rolling_stream read a large part of every trigger's loads twice.
Evidence: The memory lookup and the count that plans the window both found the trigger's cache empty and filled it at the same time on different executors; on 1.2 million loads that was 361,924 extra rows, and later jobs ran stages to fill it again.
Fix: Store each table's last loads first, so that a single reader fills the cache; a trigger never recalls its own entries, so repeating one stays safe.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 435 -> 421 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.10 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1189 -> 1234 s, shuffle 2.86 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 36.03 -> 24.60 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 410 -> 425 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 4.08 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -45,11 +45,13 @@ def start_rolling_zscore(
     recent = Memory(checkpoint, "last_loads", counts.schema, BY_TABLE, last_loads)
 
     def score(batch: DataFrame, step: Step) -> None:
+        # This comes first to fill the cache: two readers that find it empty both read the input.
+        # A trigger never recalls what it has added itself, even when it is repeated.
+        recent.add(step, last_loads(batch))
         fresh = batch.withColumn("is_new", F.lit(True))
         rows = fresh.unionByName(step.cache(recent.recall(step, batch)), allowMissingColumns=True)
         found = zscore_rolling(rows, ROW_COUNT, BY_TABLE, order, n, settings.z_threshold)
         step.append(hits, found.where("is_new").select(*batch.columns, "zscore"))
-        recent.add(step, last_loads(batch))
 
     return for_each_trigger(counts, score, checkpoint, trigger)
 

@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from loadwatch.functions.times import utc
 from loadwatch.operators.bins import baseline_profile
@@ -58,6 +59,33 @@ def test_a_window_of_counts_spans_restarts(spark, trial_of, output):
     assert tuples(output.read(spark), "row_id", "zscore") == [(10, pytest.approx(3))]
 
 
+def test_loads_are_cached_before_the_lookup_and_the_scoring_share_them(
+    trial_of, output, lookup_plans
+):
+    trial = trial_of(rolling.start_rolling_zscore, hits=output)
+    trial.deliver([load(1)])
+    trial.deliver([load(2), load(3)])
+    assert list(map(cached_rows, lookup_plans)) == [[1], [2]]
+
+
+def test_a_window_holds_null_counts_and_repeated_ids_through_a_crash(
+    spark, trial_of, output, monkeypatch
+):
+    def die(*_):
+        monkeypatch.undo()
+        raise OSError("the application died")
+
+    trial = trial_of(rolling.start_rolling_zscore, hits=output)
+    repeated = [load(i // 2, table=None) for i in range(9)]
+    trial.deliver([*repeated, *map(load, range(10, 18)), load(18, None)])
+    trial.deliver([])
+    monkeypatch.setattr(rolling, "zscore_rolling", die)
+    with pytest.raises(StreamingQueryException):
+        trial.deliver([load(20, 999, table=None), load(21, 999)])
+    trial.restart()
+    assert tuples(output.read(spark), "row_id", "zscore") == [(20, pytest.approx(3))]
+
+
 def test_each_copy_extends_the_hour_in_which_the_next_is_dropped(spark, trial_of, output):
     def copy(row_id, minutes, **changes):
         return load(row_id, time=at(minutes), batch_id="a", **changes)
